@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +23,26 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal. Braces are escaped because Spark would substitute ``${variables}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def sql_name(*parts: str) -> str:
+    """A dotted Spark SQL identifier that is safe whatever characters its parts hold."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """``rows.select(*names)`` in one call to the JVM instead of several per column, which tells on wide tables."""
+    return rows.selectExpr(*map(sql_name, names))
+
+
+def struct_of(names: Iterable[str]) -> Column:
+    """``struct(*names)``, built like :func:`pick`."""
+    return F.expr(f"struct({', '.join(map(sql_name, names))})")
+
+
 def loose_name(name: Column) -> Column:
     """A name that groups and joins as the source database compares it: ignoring case, accents and Unicode form.
 

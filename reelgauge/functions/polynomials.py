@@ -3,6 +3,8 @@
 On an evenly spaced index the polynomials ``1``, ``2x - (n-1)`` and ``6x² - 6(n-1)x + (n-1)(n-2)`` are orthogonal
 (Forsythe, 1957), so each gets its coefficient from one ratio and no system has to be solved. A fit needs only four
 sums, which lets one aggregation or window fit millions of series at once.
+
+Arguments are Spark SQL expressions, usually column names.
 """
 
 from __future__ import annotations
@@ -13,43 +15,42 @@ from pyspark.sql import functions as F
 DEGREES = (0, 1, 2)
 
 
-def check_degree(degree: int) -> None:
-    if degree not in DEGREES:
-        raise ValueError(f"degree must be one of {DEGREES}, got {degree}")
-
-
-def moment_sums(x: Column, y: Column, window: WindowSpec | None = None) -> dict[str, Column]:
+def moment_sums(x: str, y: str, window: WindowSpec | None = None) -> dict[str, Column]:
     """The aggregates ``n``, ``sum_y``, ``sum_xy`` and ``sum_xxy``, for a grouping or over a window."""
-    x, y = x.cast("double"), y.cast("double")
-    sums = {"n": F.count(y), "sum_y": F.sum(y), "sum_xy": F.sum(x * y), "sum_xxy": F.sum(x * x * y)}
+    sums = {
+        "n": F.expr(f"count({y})"),
+        "sum_y": F.expr(f"sum(double({y}))"),
+        "sum_xy": F.expr(f"sum(double({y}) * ({x}))"),
+        "sum_xxy": F.expr(f"sum(double({y}) * ({x}) * ({x}))"),
+    }
     return sums if window is None else {name: total.over(window) for name, total in sums.items()}
 
 
-def coefficients(degree: int | Column) -> dict[str, Column]:
+def coefficients(degree: int | str) -> dict[str, Column]:
     """``b0``, ``b1`` and ``b2`` of ``b0 + b1*x + b2*x²`` from the columns of :func:`moment_sums`.
 
     Two points do not determine a quadratic. They get the one with the smallest ``b1² + b2²``, so ``b1 = b2``.
     """
-    if isinstance(degree, int):
-        check_degree(degree)
-    degree = F.lit(degree)
-    n, sum_y, sum_xy, sum_xxy = F.col("n").cast("double"), F.col("sum_y"), F.col("sum_xy"), F.col("sum_xxy")
-    last = n - 1
-    linear_scale = n * (n * n - 1)
-    slope = F.when((degree >= 1) & (n >= 2), 6 * (2 * sum_xy - last * sum_y) / linear_scale).otherwise(0.0)
-    curvature = 30 * (6 * sum_xxy - 6 * last * sum_xy + last * (n - 2) * sum_y) / (linear_scale * (n * n - 4))
-    b2 = F.when(degree < 2, 0.0).when(n >= 3, curvature).otherwise(slope / 2)
-    b0 = (sum_y - slope * (n * last / 2) + b2 * (n * last * (n - 2) / 6)) / n
-    return {"b0": b0, "b1": slope - b2 * last, "b2": b2}
-
-
-def fitted_value(x: Column) -> Column:
+    if isinstance(degree, int) and degree not in DEGREES:
+        raise ValueError(f"degree must be one of {DEGREES}, got {degree}")
+    linear = "(2 * sum_xy - (n - 1) * sum_y) * 6 / (double(n) * (n * n - 1))"
+    quadratic = "(6 * sum_xxy - 6 * (n - 1) * sum_xy + (n - 1) * (n - 2) * sum_y) * 30"
+    quadratic += " / (double(n) * (n * n - 1) * (n * n - 4))"
+    slope = f"IF({degree} >= 1 AND n >= 2, {linear}, 0)"
+    b2 = f"CASE WHEN {degree} < 2 THEN 0 WHEN n >= 3 THEN {quadratic} ELSE {slope} / 2 END"
+    return {
+        "b0": F.expr(f"(sum_y - {slope} * (n * (n - 1) / 2) + {b2} * (double(n) * (n - 1) * (n - 2) / 6)) / n"),
+        "b1": F.expr(f"{slope} - {b2} * (n - 1)"),
+        "b2": F.expr(b2),
+    }
+
+
+def fitted_value(x: str) -> Column:
     """The polynomial in the columns ``b0``, ``b1`` and ``b2`` at ``x``."""
-    return F.col("b0") + x * (F.col("b1") + x * F.col("b2"))
+    return F.expr(f"b0 + ({x}) * (b1 + ({x}) * b2)")
 
 
-def quadratic_leverage(x: Column, n: Column) -> Column:
+def quadratic_leverage(x: str) -> Column:
     """The variance of a quadratic fitted to ``n >= 3`` points when read at ``x``, in units of the noise variance."""
-    x, n = x.cast("double"), n.cast("double")
-    linear, quadratic = 2 * x - (n - 1), 6 * x * (x - (n - 1)) + (n - 1) * (n - 2)
-    return (1 + (3 * linear * linear + 5 * quadratic * quadratic / (n * n - 4)) / (n * n - 1)) / n
+    linear, quadratic = f"2D * ({x}) - (n - 1)", f"6D * ({x}) * ({x} - (n - 1)) + (n - 1) * (n - 2)"
+    return F.expr(f"(1 + (3 * pow({linear}, 2) + 5 * pow({quadratic}, 2) / (n * n - 4)) / (n * n - 1)) / n")

@@ -62,12 +62,6 @@ def utc_hour_start(instant: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
-def utc_text(instant: Column) -> Column:
-    """``YYYY-MM-DD hh:mm:ss`` in UTC, fractions of a second dropped."""
-    wall_clock_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), wall_clock_epoch).cast("string")
-
-
 def future_dates(last_day: Column, horizon: int = 3) -> Column:
     """The ``horizon`` calendar days after ``last_day``, as an array to explode."""
     if horizon < 1:

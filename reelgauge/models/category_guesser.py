@@ -1,93 +1,121 @@
-"""Suggesting a video's category from its texts, its creator and its length.
+"""Suggesting a video's category from its texts, its length and its creator's account.
 
-The model is naive Bayes in sparse form. A video is a set of clues: the words and pairs of Chinese characters in its
-whole title, description and feed post, its account, and its length band. A category starts from its log frequency and
-gains, for each clue, the logarithm of how much more common the clue makes it. Only clues that clearly favour a
-category are stored for it, so scoring touches a few categories per video instead of all of them. The model is a
-table, so neither the vocabulary nor the number of accounts has to fit in memory.
+The model is naive Bayes in sparse form. A category starts from how often the account has used it, smoothed by how
+common it is overall. It then gains, for each of the video's clues, the logarithm of how much more common that clue
+makes it. Clues are the length band and the words and pairs of Chinese characters in the whole title, description and
+feed post. A clue is stored only for the categories that it clearly favours, so scoring weighs a few categories per
+video instead of all. The model is three tables, so neither vocabulary nor accounts have to fit in memory.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import join_lookup
 from reelgauge.sources import files
-from reelgauge.workspace import checkpoint, spread
-
-MODEL_SCHEMA = "clue string, videos bigint, votes array<struct<category: string, log_prior: double, weight: double>>"
-
-# A text clue votes for a category if it makes that at least twice as common, with a log-likelihood ratio that chance
-# reaches in about one of 100,000 pairs of clue and category.
+from reelgauge.workspace import checkpoint, run_together, spread
+
+# A choice orders best first: its cost is the negated score, and ties go to the first name.
+_CHOICE = "struct<cost: double, category: string>"
+MODEL_TABLES = {
+    "categories": "category string, size bigint, prior double",
+    "accounts": f"owner_mid bigint, videos bigint, habits map<string, double>, usual {_CHOICE}",
+    "clues": "clue string, videos bigint, votes array<struct<category: string, prior: double, weight: decimal(8, 6)>>",
+}
+
+# A clue votes for a category if it makes that at least twice as common, occurs in 1% of its videos, and has a
+# log-likelihood ratio that chance reaches in about one of 100,000 pairs of clue and category.
 MIN_LIFT = 2.0
+MIN_COVERAGE = 0.01
 MIN_EVIDENCE = 10.0
 
-_WORD = r"[\p{L}\p{N}&&[^\p{IsHan}]]{2,}"
-_CHARACTER_PAIR = r"(?=(\p{IsHan}{2}))"
-_ACCOUNT, _LENGTH, _EVERY_VIDEO = "account:", "length:", "any:"
+_IDEOGRAPH = r"\x{4e00}-\x{9fff}\x{3400}-\x{4dbf}\x{20000}-\x{3ffff}"
+_WORD = rf"[[^{_IDEOGRAPH}]&&[\p{{L}}\p{{N}}]]{{2,}}"
+_CHARACTER_PAIR = rf"(?=([{_IDEOGRAPH}]{{2}}))"
 
 
 def _clues() -> Column:
     text = F.lower(F.concat_ws(" ", "title", "description", "dynamic"))
-    in_text = F.concat(F.regexp_extract_all(text, F.lit(_WORD), 0), F.regexp_extract_all(text, F.lit(_CHARACTER_PAIR), 1))
-    others = F.array(
-        F.lit(_EVERY_VIDEO),
-        F.concat(F.lit(_ACCOUNT), F.col("owner_mid").cast("string")),
-        F.concat(F.lit(_LENGTH), F.floor(F.log2("duration")).cast("string")),
-    )
-    return F.explode(F.array_union(in_text, others)).alias("clue")
-
+    words, pairs = F.regexp_extract_all(text, F.lit(_WORD), 0), F.regexp_extract_all(text, F.lit(_CHARACTER_PAIR), 1)
+    length_band = F.concat_ws("", F.lit("length:"), F.floor(F.log2("duration")).cast("string"))
+    return F.explode(F.array_distinct(F.concat(words, pairs, F.array(length_band)))).alias("clue")
 
-def is_labelled() -> Column:
-    return F.col("tname") != ""
 
-
-def train(stored: DataFrame, model_folder: str) -> None:
-    """Learn from the stored videos that have a category, and save the model as ``<model_folder>/clues``."""
-    labelled = stored.where(is_labelled()).withColumnRenamed("tname", "category")
-    sizes = labelled.groupBy("category").agg(F.count("*").alias("size"))
-    priors = checkpoint(sizes.withColumn("prior", F.col("size") / sizes.agg(F.sum("size")).scalar()))
-    counts = (
-        spread(join_lookup(labelled, priors, ["category"], load="size", spread_by="aid"), "aid")
-        .select("category", "prior", _clues())
-        .where(F.col("clue").isNotNull())
-        .groupBy("clue", "category", "prior")
+def _account_habits(labelled: DataFrame) -> DataFrame:
+    weight = F.log1p(F.col("seen") / F.col("prior"))
+    return (
+        labelled.where(F.col("owner_mid").isNotNull())
+        .groupBy("owner_mid", "category", "prior")
         .agg(F.count("*").alias("seen"))
+        .groupBy("owner_mid")
+        .agg(
+            F.sum("seen").alias("videos"),
+            F.map_from_entries(F.collect_list(F.struct("category", weight))).alias("habits"),
+            F.min(F.struct((-F.log("prior") - weight).alias("cost"), "category")).alias("usual"),
+        )
     )
 
-    # These windows hold one row per category, however common the clue.
-    per_clue = Window.partitionBy("clue")
-    clue, seen, expected = F.col("clue"), F.col("seen"), F.col("videos") * F.col("prior")
-    is_telling = (seen >= MIN_LIFT * expected) & (seen * F.log(seen / expected) - seen + expected >= MIN_EVIDENCE)
-    weight = (
-        F.when(clue == _EVERY_VIDEO, F.when(seen == F.col("most_seen"), 0.0))
-        .when(clue.startswith(_ACCOUNT), F.log1p(seen / F.col("prior")))
-        .when(is_telling, F.log(seen / expected))
-    )
-    vote = F.struct("category", F.log("prior").alias("log_prior"), "weight")
-    model = (
-        counts.withColumns({"videos": F.sum(seen).over(per_clue), "most_seen": F.max(seen).over(per_clue)})
-        .withColumn("weight", weight)
-        .where(F.col("weight").isNotNull())
+
+def _clue_votes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
+    counts = spread(labelled, "aid").select("category", _clues()).groupBy("clue", "category").agg(F.count("*").alias("seen"))
+    # The window holds one row per category, however common the clue.
+    totalled = counts.withColumn("videos", F.sum("seen").over(Window.partitionBy("clue")))
+    seen, expected = F.col("seen"), F.col("videos") * F.col("prior")
+    log_lift = F.log(seen / expected)
+    # Weights are decimals, so that the order in which they are added cannot decide a tie.
+    vote = F.struct("category", "prior", log_lift.cast("decimal(8, 6)").alias("weight"))
+    return (
+        join_lookup(totalled, categories, ["category"], load="size", spread_by="clue")
+        .where((seen >= MIN_LIFT * expected) & (seen >= MIN_COVERAGE * F.col("size")))
+        .where(seen * log_lift - seen + expected >= MIN_EVIDENCE)
         .groupBy("clue", "videos")
         .agg(F.collect_list(vote).alias("votes"))
     )
-    files.save(model, model_folder, "clues")
+
+
+def train(stored: DataFrame, model_folder: str) -> None:
+    """Learn from the stored videos whose category is neither null nor empty, and save the model's tables."""
+    labelled = stored.where(F.col("tname") != "").withColumnRenamed("tname", "category")
+    sizes = labelled.groupBy("category").agg(F.count("*").alias("size"))
+    categories = checkpoint(sizes.withColumn("prior", F.col("size") / sizes.agg(F.sum("size")).scalar()))
+    tables = {
+        "categories": categories,
+        "accounts": _account_habits(join_lookup(labelled, categories, ["category"], load="size", spread_by="aid")),
+        "clues": _clue_votes(labelled, categories),
+    }
+    run_together(stored.sparkSession, [partial(files.save, rows, model_folder, name) for name, rows in tables.items()])
 
 
 def score(stored: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``predicted_tname`` from a saved model: the commonest category if no clue votes, null if there is none."""
-    model = stored.sparkSession.read.schema(MODEL_SCHEMA).parquet(files.child(model_folder, "clues"))
-    clues = spread(stored, "aid").select("aid", _clues())
-    # Votes are summed as decimals, so that the order of addition cannot decide a tie.
-    total = F.sum(F.col("weight").cast("decimal(8,6)")) + F.col("log_prior")
-    best = (
-        join_lookup(clues, model, ["clue"], load="videos", spread_by="aid")
+    """Add ``predicted_tname`` from a saved model; it is null only if the model was trained on nothing.
+
+    The candidates are the categories that a video's clues vote for, and the account's usual or else the commonest one.
+    """
+    categories, accounts, clues = (
+        stored.sparkSession.read.schema(schema).parquet(files.child(model_folder, name))
+        for name, schema in MODEL_TABLES.items()
+    )
+    votes = (
+        join_lookup(spread(stored, "aid").select("aid", _clues()), clues, ["clue"], load="videos", spread_by="aid")
         .select("aid", F.inline("votes"))
-        .groupBy("aid", "category", "log_prior")
-        .agg(total.alias("score"))
+        .groupBy("aid", "category", "prior")
+        .agg((F.log("prior") + F.sum("weight")).alias("score"))
         .groupBy("aid")
-        .agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("predicted_tname"))
+        .agg(F.collect_list(F.struct("category", "score")).alias("votes"))
+    )
+
+    def choice(vote: Column) -> Column:
+        habit = F.coalesce(F.try_element_at("habits", vote["category"]), F.lit(0.0))
+        return F.struct((-vote["score"] - habit).alias("cost"), vote["category"].alias("category"))
+
+    commonest = categories.agg(F.min(F.struct((-F.log("prior")).alias("cost"), "category"))).scalar()
+    best = F.least(F.array_min(F.transform("votes", choice)), F.coalesce("usual", commonest))
+    with_votes = stored.join(votes, "aid", "left")
+    return (
+        join_lookup(with_votes, accounts, ["owner_mid"], load="videos", spread_by="aid", how="left")
+        .withColumn("predicted_tname", best["category"])
+        .drop("votes", "videos", "habits", "usual")
     )
-    return stored.join(best, "aid", "left")

@@ -1,54 +1,90 @@
-"""Segments of videos by their mix of interactions per view."""
+"""Segments of videos by their mix of interactions per view, found by k-means.
+
+Lloyd's iterations run over all videos, each as one aggregation. They start from the best of several fits to a small
+sample, so a handful of them is enough and nothing has to be cached. Spark ML's KMeans cannot be given a start, takes
+dozens of passes from its own, and fails when there are fewer distinct points than clusters.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.columns import all_of, sum_of
-from reelgauge.functions.numbers import constant_array, log_scale
 from reelgauge.schema import COUNTERS, INTERACTIONS
 from reelgauge.sources import files
+from reelgauge.workspace import small_frame
 
 COORDINATES = tuple(f"log_{metric}_rate" for metric in INTERACTIONS)
+CENTRES_SCHEMA = ", ".join(["cluster int", "video_count bigint", *[f"{name} double" for name in COORDINATES]])
+
+START_SAMPLE = 5_000
+START_ATTEMPTS = 5
+MAX_ITERATIONS = 100
+
+# Iterations end once no centre moves by more than this share of the root-mean-square distance to the centres.
+SETTLED_MOVE = 0.005
 
 
 def engagement_points(videos: DataFrame) -> DataFrame:
     """The videos whose counters are all positive, each as the six logarithms of its interactions per view."""
-    rates = [
-        log_scale(F.col(f"{metric}_count") / F.col("view_count")).alias(name)
-        for metric, name in zip(INTERACTIONS, COORDINATES, strict=True)
-    ]
-    return videos.where(all_of(F.col(name) > 0 for name in COUNTERS)).select("aid", *rates)
+    rates = [f"log10({metric}_count / view_count) AS log_{metric}_rate" for metric in INTERACTIONS]
+    return videos.where(" AND ".join(f"{name} > 0" for name in COUNTERS)).selectExpr("aid", *rates)
+
+
+def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The cost and up to ``k`` centres of k-means++ on the sample (Arthur and Vassilvitskii, 2007)."""
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
+    centres = rng.choice(sample, 1)
+    while len(centres) < k and (costs := squared_distances(centres).min(axis=1)).any():
+        centres = np.vstack([centres, rng.choice(sample, p=costs / costs.sum())])
+    for _ in range(MAX_ITERATIONS):
+        nearest = squared_distances(centres).argmin(axis=1)
+        centres, before = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]), centres
+        if np.array_equal(centres, before):
+            break
+    return squared_distances(centres).min(axis=1).sum(), centres
 
-def _distance_to_centre(centres: DataFrame, k: int) -> Column:
-    positions = np.zeros((k, len(COORDINATES)))
-    for centre in centres.collect():
-        positions[centre.cluster] = [centre[name] for name in COORDINATES]
-    gaps = [F.col(name) - F.get(constant_array(axis), "cluster") for name, axis in zip(COORDINATES, positions.T, strict=True)]
-    return F.sqrt(sum_of(gap * gap for gap in gaps))
 
+def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Drawn by hash, the sample and so the clusters are the same however the videos are partitioned."""
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), "aid")).limit(START_SAMPLE).drop("aid").collect()
+    if not drawn:
+        return np.zeros((1, len(COORDINATES)))
+    rng = np.random.default_rng(seed)
+    return min((_fit_sample(np.array(drawn), k, rng) for _ in range(START_ATTEMPTS)), key=lambda fit: fit[0])[1]
 
-def engagement_clusters(
-    videos: DataFrame, model_folder: str, k: int = 5, max_iterations: int = 40, seed: int = 0
-) -> DataFrame:
-    """Assign every fully counted video a k-means ``cluster`` and its ``distance`` from that cluster's mean point.
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    def to(centre: np.ndarray) -> str:
+        gaps = [f"({name} - ({value}D))" for name, value in zip(COORDINATES, centre, strict=True)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(to, centres))})")
+
+
+def engagement_clusters(videos: DataFrame, model_folder: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """Assign every fully counted video a ``cluster`` and its ``distance`` from that cluster's mean point.
 
     The mean points and their video counts are saved as ``<model_folder>/centres``.
     """
     points = engagement_points(videos)
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        vectors = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-        k_means = KMeans(k=k, maxIter=max_iterations, tol=1e-3, seed=seed, predictionCol="cluster")
-        assigned = k_means.fit(vectors).transform(vectors)
-
-    means = [F.avg(name).alias(name) for name in COORDINATES]
-    centres = assigned.groupBy("cluster").agg(F.count("*").alias("video_count"), *means)
-    saved = files.save(centres, model_folder, "centres")
-    return assigned.select("aid", "cluster", _distance_to_centre(saved, k).alias("distance"))
+    summary = [F.count("*").alias("videos"), *[F.avg(name).alias(name) for name in COORDINATES], F.sum("cost").alias("cost")]
+    centres = _starting_centres(points, k, seed)
+    for _ in range(MAX_ITERATIONS):
+        assigned = points.withColumn("costs", _squared_distances(centres)).selectExpr(
+            "*", "array_min(costs) AS cost", "int(array_position(costs, array_min(costs))) - 1 AS cluster"
+        )
+        clusters = assigned.groupBy("cluster").agg(*summary).collect()
+        before = centres.copy()
+        for row in clusters:
+            centres[row.cluster] = [row[name] for name in COORDINATES]
+        mean_cost = sum(row.cost for row in clusters) / max(sum(row.videos for row in clusters), 1)
+        if np.linalg.norm(centres - before, axis=1).max() <= SETTLED_MOVE * np.sqrt(mean_cost) + 1e-12:
+            break
+
+    files.save(small_frame(videos.sparkSession, [row[:-1] for row in clusters], CENTRES_SCHEMA), model_folder, "centres")
+    return assigned.select("aid", "cluster", F.sqrt(F.get(_squared_distances(centres), "cluster")).alias("distance"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.columns import sum_of
-from reelgauge.workspace import checkpoint, small_frame
+from reelgauge.workspace import small_frame
 
 WEIGHTS_SCHEMA = "feature string, weight double, mean double, low double, high double"
 INTERCEPT = "(intercept)"
@@ -20,45 +20,40 @@ INTERCEPT = "(intercept)"
 PENALTY_ROWS = 5.0
 
 
-def fit_linear(rows: DataFrame, features: Mapping[str, Column], label: Column, logistic: bool = False) -> DataFrame:
-    """Fit ``label`` on the named features and return the weights, with each feature's training mean and range.
+def fit_linear(rows: DataFrame, features: Mapping[str, str], label: str, logistic: bool = False) -> DataFrame:
+    """Fit ``label`` on the named features, all SQL expressions; return the weights with each feature's mean and range.
 
     A null feature counts as its mean, and features that never vary are left out. Without rows, features or variation in
     the label, the model is a constant.
     """
-    training = checkpoint(
-        rows.select(label.cast("double").alias("label"), *[value.cast("double").alias(n) for n, value in features.items()])
-    )
-    spans = [
-        F.struct(F.avg(name).alias("mean"), F.min(name).alias("low"), F.max(name).alias("high"), F.std(name).alias("sd"))
-        for name in training.columns
-    ]
-    count, target, *feature_spans = training.agg(F.count("*"), *spans).first()
-    varying = {name: span for name, span in zip(features, feature_spans, strict=True) if span.low != span.high}
+    training = rows.selectExpr(*[f"double({sql}) AS {name}" for name, sql in {"label": label, **features}.items()])
+    summaries = [f"struct(avg({n}) AS mean, min({n}) AS low, max({n}) AS high, std({n}) AS sd)" for n in training.columns]
+    [(count, target, *spans)] = training.selectExpr("count(*)", *summaries).collect()
+    varying = {name: span for name, span in zip(features, spans, strict=True) if span.low != span.high}
 
     if not varying or target.low == target.high:
         mean = target.mean or 0.0
         intercept = math.log((count * mean + 1) / (count * (1 - mean) + 1)) if logistic else mean
         return small_frame(rows.sparkSession, [(INTERCEPT, intercept, None, None, None)], WEIGHTS_SCHEMA)
 
-    scaled = [F.coalesce((F.col(name) - span.mean) / span.sd, F.lit(0.0)) for name, span in varying.items()]
-    regression = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian", regParam=PENALTY_ROWS / count, tol=1e-4
+    scaled = ", ".join(f"coalesce(({name} - ({span.mean}D)) / {span.sd}D, 0)" for name, span in varying.items())
+    estimator = LogisticRegression(tol=1e-5) if logistic else GeneralizedLinearRegression()
+    model = estimator.setRegParam(PENALTY_ROWS / count).fit(
+        training.select("label", array_to_vector(F.expr(f"array({scaled})")).alias("features"))
     )
-    model = regression.fit(training.select("label", array_to_vector(F.array(*scaled)).alias("features")))
     weights = [(INTERCEPT, model.intercept, None, None, None)]
     for (name, span), weight in zip(varying.items(), model.coefficients.toArray(), strict=True):
         weights.append((name, weight / span.sd, span.mean, span.low, span.high))
     return small_frame(rows.sparkSession, weights, WEIGHTS_SCHEMA)
 
 
-def linear_score(weights: DataFrame, features: Mapping[str, Column]) -> Column:
+def linear_score(weights: DataFrame, features: Mapping[str, str]) -> Column:
     """The linear predictor, never null. Features are held within their training range, so it is always finite."""
     terms = []
-    for row in sorted(weights.collect()):
-        if row.feature == INTERCEPT:
-            terms.append(F.lit(row.weight))
+    for feature, weight, mean, low, high in sorted(weights.collect()):
+        if feature == INTERCEPT:
+            terms.append(f"{weight}D")
         else:
-            value = F.coalesce(features[row.feature].cast("double"), F.lit(row.mean))
-            terms.append((F.least(F.greatest(value, F.lit(row.low)), F.lit(row.high)) - row.mean) * row.weight)
-    return sum_of(terms)
+            value = f"least(greatest(coalesce(double({features[feature]}), {mean}D), {low}D), {high}D)"
+            terms.append(f"({value} - ({mean}D)) * {weight}D")
+    return F.expr(" + ".join(terms))

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.columns import sum_of
-from reelgauge.functions.numbers import constant_array, log_scale
+from reelgauge.functions.numbers import log_scale
 from reelgauge.functions.times import duration_minutes
 from reelgauge.operators.durations import duration_counts
-from reelgauge.workspace import checkpoint, small_frame
-
-DISTINCT_LENGTHS_PER_TASK = 500_000
+from reelgauge.workspace import checkpoint, fits_one_task, size_of, small_frame
 
 
 class Mixture(NamedTuple):
@@ -26,41 +24,28 @@ class Mixture(NamedTuple):
     deviations: np.ndarray
 
 
-def _expectation_step(values: DataFrame, components: int) -> Callable[[Mixture], np.ndarray]:
-    """A function that sums, in one pass, each component's responsibility and its first two moments about the mean."""
-    # Indexing the parameters by a column keeps them out of the generated code, so all passes share one compilation.
-    log_height, mean, deviation = (
-        [F.get("parameters", F.col("origin") + (kind * components + index)) for index in range(components)]
-        for kind in range(3)
-    )
-    offsets = [F.col("value") - centre for centre in mean]
-    log_densities = {
-        f"log_density_{index}": log_height[index] - (offset / deviation[index]) ** 2 / 2
-        for index, offset in enumerate(offsets)
-    }
-    # Densities are taken relative to the greatest, so that they cannot all underflow far out in a tail.
-    greatest = F.array_max(F.array(*log_densities))
-    relative = [F.exp(F.col(name) - greatest) for name in log_densities]
-    shares = [F.col("weight") * density / sum_of(relative) for density in relative]
-    sums = [
-        F.sum(term)
-        for share, offset in zip(shares, offsets, strict=True)
-        for term in (share, share * offset, share * offset * offset)
-    ]
+def _expectation_step(mixture: Mixture) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that sums each component's responsibility, and its first two moments about the mean, over its batches."""
+    weights, means, deviations = mixture
 
-    def moments(mixture: Mixture) -> np.ndarray:
-        with np.errstate(divide="ignore"):
-            log_heights = np.log(mixture.weights / mixture.deviations)
-        parameters = constant_array([*log_heights, *mixture.means, *mixture.deviations])
-        [row] = values.withColumn("parameters", parameters).withColumns(log_densities).agg(*sums).collect()
-        return np.reshape(row, (components, 3)).T
+    def sum_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = np.zeros((3, len(means)))
+        for batch in batches:
+            offsets = batch["value"].to_numpy()[:, None] - means
+            with np.errstate(divide="ignore"):
+                log_densities = np.log(weights / deviations) - (offsets / deviations) ** 2 / 2
+            # Densities are taken relative to the greatest, so that they cannot all underflow far out in a tail.
+            densities = np.exp(log_densities - log_densities.max(axis=1, keepdims=True))
+            shares = densities / densities.sum(axis=1, keepdims=True) * batch["weight"].to_numpy()[:, None]
+            moments += [(shares * offsets**power).sum(axis=0) for power in range(3)]
+        yield pa.record_batch({"position": np.arange(moments.size), "total": moments.ravel()})
 
-    return moments
+    return sum_moments
 
 
 def _maximisation_step(mixture: Mixture, moments: np.ndarray, min_deviation: float) -> Mixture:
     """The mixture that the moments call for. A component without responsibility keeps its mean and deviation."""
-    mass, first, second = moments
+    mass, first, second = moments.reshape(3, -1)
     is_alive = mass > 0
     shift, spread = (np.divide(total, mass, out=np.zeros_like(mass), where=is_alive) for total in (first, second))
     deviations = np.sqrt(np.maximum(spread - shift**2, min_deviation**2))
@@ -76,21 +61,26 @@ def duration_mixture(
 ) -> DataFrame:
     """Fit the formats by expectation-maximisation on log10 minutes, from the given starting components.
 
-    Returns each ``component`` with its ``weight``, its ``median_minutes`` and ``log_sd``. The videos are scanned once;
-    the iterations run over the counts of the distinct positive lengths.
+    Returns each ``component`` with its ``weight``, its ``median_minutes`` and ``log_sd``. One aggregation reduces the
+    videos to counts of the distinct positive lengths, 21,600 at most for six hours. If those measure small, the
+    iterations run on them in memory; otherwise each iteration is a Spark job over them.
     """
     schema = "component int, weight double, median_minutes double, log_sd double"
-    values = checkpoint(
-        duration_counts(videos.where(F.col("duration") > 0)).select(
-            log_scale(duration_minutes(F.col("duration"))).alias("value"), "weight", F.lit(0).alias("origin")
-        )
-    )
-    distinct_lengths = values.count()
-    if distinct_lengths == 0:
+    value = log_scale(duration_minutes(F.col("duration"))).alias("value")
+    lengths = checkpoint(duration_counts(videos.where(F.col("duration") > 0)).select(value, "weight"))
+    if size_of(lengths) == 0:
         return small_frame(videos.sparkSession, [], schema)
+    in_memory = lengths.toArrow().to_batches() if fits_one_task(lengths) else None
+
+    def moments(mixture: Mixture) -> np.ndarray:
+        if in_memory:
+            [sums] = _expectation_step(mixture)(in_memory)
+        else:
+            per_task = lengths.mapInArrow(_expectation_step(mixture), "position long, total double")
+            sums = per_task.groupBy("position").agg(F.sum("total").alias("total")).toArrow().sort_by("position")
+        return sums["total"].to_numpy()
 
     size = len(start_means)
-    moments = _expectation_step(values.coalesce(1 + distinct_lengths // DISTINCT_LENGTHS_PER_TASK), size)
     mixture = Mixture(np.full(size, 1 / size), np.array(start_means, dtype=float), np.full(size, start_deviation))
     for _ in range(iterations):
         mixture = _maximisation_step(mixture, moments(mixture), min_deviation)

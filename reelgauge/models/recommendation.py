@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.models.linear import WEIGHTS_SCHEMA, fit_linear, linear_score
 from reelgauge.schema import INTERACTIONS
 from reelgauge.sources import files
 
+# True if the editors wrote a note, false if it is empty, null if unknown.
+IS_RECOMMENDED = "rcmd_reason != ''"
 
-def is_recommended() -> Column:
-    """True if the editors wrote a note, false if it is empty, null if unknown."""
-    return F.col("rcmd_reason") != ""
-
-
-def _features() -> dict[str, Column]:
-    """Logarithms of size and of interactions per view. Counts of zero or less give null, which counts as typical."""
-    log_views = F.log("view_count")
-    rates = {f"log_{metric}_rate": F.log(f"{metric}_count") - log_views for metric in INTERACTIONS}
-    return {"log_views": log_views, "log_duration": F.log("duration"), **rates}
+# The logarithm of a count of zero or less is null, which the model takes as a typical value.
+FEATURES = {
+    "log_views": "ln(view_count)",
+    "log_duration": "ln(duration)",
+    **{f"log_{metric}_rate": f"ln({metric}_count) - ln(view_count)" for metric in INTERACTIONS},
+}
 
 
 def train(stored: DataFrame, model_folder: str) -> None:
     """Learn from the stored videos whose note is known, and save the weights."""
-    labelled = stored.where(is_recommended().isNotNull())
-    files.save(fit_linear(labelled, _features(), is_recommended(), logistic=True), model_folder, "weights")
+    labelled = stored.where(F.col("rcmd_reason").isNotNull())
+    files.save(fit_linear(labelled, FEATURES, IS_RECOMMENDED, logistic=True), model_folder, "weights")
 
 
 def score(stored: DataFrame, model_folder: str) -> DataFrame:
     """Add the ``probability`` of a note from a saved model. It is never null."""
     weights = stored.sparkSession.read.schema(WEIGHTS_SCHEMA).parquet(files.child(model_folder, "weights"))
-    return stored.withColumn("probability", 1 / (1 + F.exp(-linear_score(weights, _features()))))
+    return stored.withColumn("probability", 1 / (1 + F.exp(-linear_score(weights, FEATURES))))

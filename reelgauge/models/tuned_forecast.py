@@ -32,7 +32,7 @@ def _weekday_effect(deviation: Column, window: WindowSpec) -> Column:
 def _recent_sums(history: int | None, by_day: WindowSpec) -> Column:
     """The moment sums of the last ``history`` days, with x counted from the first of them."""
     frame = by_day.rowsBetween(Window.unboundedPreceding if history is None else 1 - history, Window.currentRow)
-    sums = moment_sums(F.col("x"), F.col("view_count"), frame)
+    sums = moment_sums("x", "view_count", frame)
     start = F.col("x") + 1 - sums["n"]
     return F.struct(
         F.lit(history).cast("int").alias("history_days"),
@@ -83,7 +83,7 @@ def tune(
     """
     origins = _origins(day_index(daily_stats(videos, tz, ["tname"]), ["tname"]), histories, horizon)
     is_latest = F.col("days_after") == 0
-    predicted = fitted_value(F.col("n") - 1 + F.col("target") - F.col("x"))
+    predicted = fitted_value("n - 1 + target - x")
     error = F.abs(predicted + F.when(F.col("uses_weekdays"), F.col("effect")).otherwise(0.0) - F.col("actual"))
     kept = {"n": F.col("n"), "last_day": F.col("pubdate_day"), **{name: F.col(name) for name in ("b0", "b1", "b2")}}
     latest_effects = F.array(*[F.max(F.when(is_latest, F.col("weekday_effects")[day])) for day in range(7)])
@@ -91,7 +91,7 @@ def tune(
         origins.where(F.col("days_after") <= trial_days)
         .select("*", F.inline("fits"))
         .withColumn("degree", F.explode(F.lit(list(DEGREES))))
-        .withColumns(coefficients(F.col("degree")))
+        .withColumns(coefficients("degree"))
         .withColumn("uses_weekdays", F.explode(F.lit([False, True])))
         .select("*", F.inline("outcomes"))
         .groupBy("tname", "degree", "history_days", "uses_weekdays")

@@ -11,27 +11,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import log_scale
-from reelgauge.functions.times import epoch_to_timestamp
+from reelgauge.functions.times import FIRST_SECOND, LAST_SECOND
 from reelgauge.models.effects import fit_effects
 from reelgauge.models.linear import WEIGHTS_SCHEMA, fit_linear, linear_score
 from reelgauge.operators.joins import join_lookup
 from reelgauge.sources import files
 from reelgauge.workspace import run_together
 
-EFFECT_TOLERANCE = 1e-2
-
+LOG_VIEWS = "log10(view_count)"
+FEATURES = {
+    "log_duration": "ln(duration)",
+    "log_duration_squared": "pow(ln(duration), 2)",
+    "publication_time": f"IF(pubdate BETWEEN {FIRST_SECOND} AND {LAST_SECOND}, pubdate, NULL)",
+    "log_title_length": "log1p(char_length(title))",
+    "log_pixels": "ln(dimension_width) + ln(dimension_height)",
+    "log_aspect_ratio": "ln(dimension_width) - ln(dimension_height)",
+}
 
-def _features() -> dict[str, Column]:
-    log_duration, log_width, log_height = map(F.log, ("duration", "dimension_width", "dimension_height"))
-    return {
-        "log_duration": log_duration,
-        "log_duration_squared": log_duration * log_duration,
-        "publication_time": F.unix_seconds(epoch_to_timestamp(F.col("pubdate"))),
-        "log_title_length": F.log1p(F.char_length("title")),
-        "log_pixels": log_width + log_height,
-        "log_aspect_ratio": log_width - log_height,
-    }
+# Effects that are right to 1% predict as well as exact ones, in a third of the passes.
+EFFECT_TOLERANCE = 1e-2
 
 
 def _effect_keys() -> dict[str, Column]:
@@ -42,10 +40,9 @@ def _effect_keys() -> dict[str, Column]:
 
 def train(stored: DataFrame, model_folder: str, penalty: float = 3.0) -> None:
     """Learn log10 views from the stored videos that have any, and save the model's three tables."""
-    watched, features = stored.where(F.col("view_count") > 0), _features()
-    log_views = log_scale(F.col("view_count"))
-    weights = fit_linear(watched, features, log_views)
-    residuals = watched.withColumns({**_effect_keys(), "y": log_views - linear_score(weights, features)})
+    watched = stored.where(F.col("view_count") > 0)
+    weights = fit_linear(watched, FEATURES, LOG_VIEWS)
+    residuals = watched.withColumns({**_effect_keys(), "y": F.expr(LOG_VIEWS) - linear_score(weights, FEATURES)})
     effects = fit_effects(residuals, penalty, EFFECT_TOLERANCE)
     tables = {"weights": weights, "creator_effects": effects.creators, "category_effects": effects.categories}
     run_together(stored.sparkSession, [partial(files.save, rows, model_folder, name) for name, rows in tables.items()])
@@ -55,7 +52,7 @@ def score(stored: DataFrame, model_folder: str) -> DataFrame:
     """Add ``predicted_log_views`` from a saved model. Unseen creators and categories have no effect."""
     spark = stored.sparkSession
     weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(files.child(model_folder, "weights"))
-    scored = stored.withColumns({**_effect_keys(), "predicted_log_views": linear_score(weights, _features())})
+    scored = stored.withColumns({**_effect_keys(), "predicted_log_views": linear_score(weights, FEATURES)})
     for key in ("creator", "category"):
         schema = f"{key} string, video_count bigint, effect double"
         effects = spark.read.schema(schema).parquet(files.child(model_folder, f"{key}_effects"))

@@ -36,8 +36,10 @@ def category_share(videos: DataFrame) -> DataFrame:
 
 def categories_by_count(videos: DataFrame) -> DataFrame:
     """The slices of the category pie chart, largest first: shares with their ``share_label`` and ``place``."""
-    labelled = category_share(videos).withColumn("share_label", format_label(F.col("share_pct"), "percent"))
-    return with_place(labelled, "video_count", "tname")
+    share = F.col("video_count") * 100 / F.col("video_count_overall")
+    return with_place(category_counts(videos), "video_count", "tname").select(
+        "tname", "video_count", share.alias("share_pct"), format_label(share, "percent").alias("share_label"), "place"
+    )
 
 
 def category_avg_views(videos: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def category_avg_views(videos: DataFrame) -> DataFrame:
 
 def categories_by_avg_views(videos: DataFrame) -> DataFrame:
     """All categories with their ``place`` by mean views, highest first."""
-    return with_place(category_avg_views(videos), "avg_view_count", "tname")
+    return with_place(category_avg_views(videos), "avg_view_count", "tname").drop("avg_view_count_overall")
 
 
 def category_coverage(videos: DataFrame, categories: DataFrame) -> DataFrame:

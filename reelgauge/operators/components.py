@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import join_lookup
-from reelgauge.workspace import materialize
+from reelgauge.workspace import checkpoint, fits_one_task, materialize
 
-# A graph this small (1.6 MB) is finished in memory, which saves the last twenty or so contractions.
-FINISH_IN_MEMORY_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, finish_in_memory: int = FINISH_IN_MEMORY_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has an edge ``(a, b)`` to another with one node of its ``component``.
 
     In each contraction every node merges into the neighbour, or itself, with the least hash. That shrinks any graph
     by a constant factor on average, long chains included, so the number of contractions is logarithmic and each is
-    cheaper than the last. Hubs are handled by partial aggregation and salted joins.
+    cheaper than the last. Hubs are handled by partial aggregation and salted joins. Once the graph is down to a few
+    megabytes it is finished in memory, which saves the last twenty or so contractions.
     """
     merges = []
-    edges = _simple_graph(edges)
-    while edges.count() > finish_in_memory:
+    edges = checkpoint(_simple_graph(edges))
+    while not fits_one_task(edges):
         merges.append(_choose_representatives(edges, seed=len(merges)))
-        edges = _simple_graph(_relabel(_relabel(edges, "a", "b", merges[-1]), "b", "a", merges[-1]))
+        merged = _relabel(_relabel(edges, "a", "b", merges[-1]), "b", "a", merges[-1])
+        edges = materialize(_simple_graph(merged), "edges")
 
     labels = _components_in_memory(edges)
     for merge in reversed(merges):
@@ -37,8 +36,7 @@ def connected_components(edges: DataFrame, finish_in_memory: int = FINISH_IN_MEM
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:

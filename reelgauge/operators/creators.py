@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import magnitude, whole_quotient
 from reelgauge.functions.times import publish_day, publish_month
 from reelgauge.operators.grouping import overall_and_by_category
-from reelgauge.operators.joins import fits_broadcast, join_on
-from reelgauge.operators.ordering import best_first, running, top_per_group
-from reelgauge.workspace import checkpoint
+from reelgauge.operators.joins import join_on
+from reelgauge.operators.ordering import best_first, running, top_per_group, value_blocks
+from reelgauge.workspace import checkpoint, fits_broadcast
 
 
 def creator_totals(videos: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,25 +85,28 @@ def creator_concentration(videos: DataFrame) -> DataFrame:
     levels = checkpoint(totals.groupBy("scope", "tname", "total").agg(F.count("*").alias("tied")))
 
     total, tied = F.col("total"), F.col("tied")
-    accumulated = running(
-        levels,
-        {"creators": tied, "views": total * tied},
-        by=["scope", "tname"],
-        order=[total.desc()],
-        block=-magnitude(total),
-    ).withColumnsRenamed({"creators_overall": "creator_count", "views_overall": "total_views"})
-
-    creator_count, total_views = F.col("creator_count"), F.col("total_views")
-    larger, smaller = F.col("creators") - tied, creator_count - F.col("creators")
-    in_top_ten = F.greatest(F.lit(0), F.least(tied, 10 - larger))
-    half = total_views - whole_quotient(total_views, F.lit(2))
-    short_of_half = half - (F.col("views") - total * tied)
-    reaching_half = F.when(short_of_half.between(1, total * tied), larger + whole_quotient(short_of_half - 1, total) + 1)
-    differences = F.sum((total * tied).cast("decimal(19,0)") * (smaller - larger))
-    return accumulated.groupBy("scope", "tname", "creator_count", "total_views").agg(
-        (F.sum(total * in_top_ten) / total_views * 100).alias("top_ten_share_pct"),
-        F.min(reaching_half).alias("creators_for_half"),
-        (differences.cast("double") / creator_count / total_views).alias("gini"),
+    sums = {"creators": tied, "views": total * tied}
+    return (
+        running(levels, sums, by=["scope", "tname"], order=[total.desc()], block=value_blocks(levels, -total))
+        .withColumnsRenamed({"creators_overall": "creator_count", "views_overall": "total_views"})
+        .selectExpr(
+            "*",
+            "creators - tied AS larger",
+            "creator_count - creators AS smaller",
+            "total_views - total_views DIV 2 - (views - views_tied) AS short_of_half",
+        )
+        .selectExpr(
+            "*",
+            "total * greatest(0, least(tied, 10 - larger)) AS views_in_top_ten",
+            "IF(short_of_half BETWEEN 1 AND views_tied, larger + (short_of_half - 1) DIV total + 1, NULL) AS half_at",
+            "CAST(views_tied AS decimal(19, 0)) * (smaller - larger) AS differences",
+        )
+        .groupBy("scope", "tname", "creator_count", "total_views")
+        .agg(
+            (F.sum("views_in_top_ten") / F.col("total_views") * 100).alias("top_ten_share_pct"),
+            F.min("half_at").alias("creators_for_half"),
+            (F.sum("differences").cast("double") / F.col("creator_count") / F.col("total_views")).alias("gini"),
+        )
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.components import FINISH_IN_MEMORY_EDGES, connected_components
+from reelgauge.operators.components import connected_components
 from reelgauge.operators.joins import join_lookup
 from reelgauge.workspace import checkpoint
 
 
-def creator_identity_groups(stored: DataFrame, finish_in_memory: int = FINISH_IN_MEMORY_EDGES) -> DataFrame:
+def creator_identity_groups(stored: DataFrame) -> DataFrame:
     """Per ``owner_mid``, its group: all accounts it is linked to through shared names, over chains of any length.
 
     ``group_mid`` is the group's smallest account, followed by the group's numbers of accounts and names and its views.
@@ -30,7 +30,7 @@ def creator_identity_groups(stored: DataFrame, finish_in_memory: int = FINISH_IN
     )
     linked = join_lookup(usages, shared_names, ["name"], load="holders", spread_by="owner_mid", how="left")
     edges = linked.select(F.col("owner_mid").alias("a"), F.col("first_mid").alias("b"))
-    components = connected_components(edges, finish_in_memory).withColumnRenamed("node", "owner_mid")
+    components = connected_components(edges).withColumnRenamed("node", "owner_mid")
 
     # A name is counted at its smallest account, so that a group's names can be summed without another distinct.
     owns_name = F.col("name").isNotNull() & (F.coalesce("first_mid", "owner_mid") == F.col("owner_mid"))

@@ -6,7 +6,7 @@ metric's log-log scatter plot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,39 +81,34 @@ def interaction_loglog_fit(videos: DataFrame) -> DataFrame:
     return overall_and_by_category(view_interaction_pairs(videos), ["metric"], *least_squares_line(), correlation)
 
 
+def _with_ranks(rows: DataFrame, counted: DataFrame, value: str, counts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """Add ``group_<name>`` and ``subgroup_<name>``: the mean rank of ``value`` in ``counted``, overall and by category."""
+    standings = value_standings(counted, value, {**counts, "load": F.count("*")}, by=by, within="tname")
+    levels = [f"{level}_{name}" for name in counts for level in ("group", "subgroup")]
+    keys = [value, *by, "tname"]
+    ranks = standings.selectExpr(*keys, "load", *[f"{upto} - ({upto}_tied - 1) / 2 AS {upto}" for upto in levels])
+    return join_lookup(rows, checkpoint(ranks), keys, load="load", spread_by="aid").drop("load")
+
+
 def interaction_rank_correlation(videos: DataFrame) -> DataFrame:
     """Spearman's ``rho`` between views and each metric, overall and per category; ties share their mean rank.
 
-    Pairs are never sorted. Exact ranks are worked out for the distinct counts and then looked up.
+    Pairs are never sorted. Exact ranks are worked out for the distinct counts and then looked up: those by views once
+    per video for all four metrics together, and those by the metric once per pair.
     """
-    pairs = view_interaction_pairs(videos)
-    axes = ["view_count", "metric_count"]
-    counts = pairs.unpivot(["metric", "tname"], axes, "axis", "count")
+    watched = videos.where(F.col("view_count") > 0)
+    pairs_per_metric = {metric: F.count_if(F.col(_counter(metric)) > 0) for metric in PLOTTED_METRICS}
+    by_views = _with_ranks(watched, watched, "view_count", pairs_per_metric, by=[])
 
-    def mean_rank(level: str) -> Column:
-        return (F.col(f"{level}_upto") - (F.col(f"{level}_ties") - 1) / 2).alias(level)
-
-    standings = value_standings(counts, "count", by=["metric", "axis"], within="tname")
-    ranks = checkpoint(
-        standings.select("axis", "metric", "tname", "count", "subgroup_ties", mean_rank("group"), mean_rank("subgroup"))
-    )
+    per_metric = ", ".join(f"'{metric}', {_counter(metric)}, group_{metric}, subgroup_{metric}" for metric in PLOTTED_METRICS)
+    pairs = by_views.selectExpr(
+        "aid", "tname", f"stack({len(PLOTTED_METRICS)}, {per_metric}) AS (metric, metric_count, group_x, subgroup_x)"
+    ).where(F.col("metric_count") > 0)
+    ranked = _with_ranks(pairs, view_interaction_pairs(videos), "metric_count", {"y": F.count("*")}, by=["metric"])
 
-    ranked = pairs.select("aid", "metric", "tname", *axes)
-    for axis in axes:
-        names = {"count": axis, "group": f"{axis}_overall", "subgroup": f"{axis}_in_category"}
-        lookup = ranks.where(F.col("axis") == axis).drop("axis").withColumnsRenamed(names)
-        ranked = join_lookup(ranked, lookup, [axis, "metric", "tname"], load="subgroup_ties", spread_by="aid")
-        ranked = ranked.drop("subgroup_ties")
-
-    def in_scope(scope: str, tname: Column, suffix: str) -> Column:
-        x, y = (F.col(f"{axis}_{suffix}") for axis in axes)
-        return F.struct(F.lit(scope).alias("scope"), tname.alias("tname"), x.alias("x"), y.alias("y"))
-
-    scopes = F.array(
-        in_scope("all", F.lit(None).cast("string"), "overall"), in_scope("category", F.col("tname"), "in_category")
-    )
+    scopes = "stack(2, 'all', NULL, group_x, group_y, 'category', tname, subgroup_x, subgroup_y) AS (scope, tname, x, y)"
     return (
-        ranked.select("metric", F.inline(scopes))
+        ranked.selectExpr("metric", scopes)
         .groupBy("scope", "tname", "metric")
         .agg(F.count("*").alias("pair_count"), _correlation("x", "y").alias("rho"))
     )
@@ -177,7 +172,12 @@ def scatter_sample(videos: DataFrame, per_group: int = 200, seed: int = 0) -> Da
     sample is the same in any row order and after any task retry.
     """
     group = ["metric", "tname"]
-    pairs = view_interaction_pairs(videos)
-    drawn = top_per_group(pairs, group, [F.xxhash64(F.lit(seed), "metric", "aid"), F.col("aid")], per_group)
-    weights = pairs.groupBy(*group).agg(F.greatest(F.count("*") / per_group, F.lit(1.0)).alias("weight"))
-    return join_on(drawn, weights, group).select("metric", "aid", "tname", "view_count", "metric_count", "weight")
+    pairs = view_interaction_pairs(videos).withColumn("draw", F.xxhash64(F.lit(seed), "metric", "aid"))
+    sizes = checkpoint(pairs.groupBy(*group).agg(F.count("*").alias("n")))
+    # Only about 2k + 100 of the lowest draws need sorting; the chance that they are fewer than k is under 1e-21
+    # (Meng, Scalable Simple Random Sampling and Stratified Sampling, 2013).
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * per_group + 100) / F.col("n")
+    contenders = join_lookup(pairs, sizes, group, load="n", spread_by="aid").where(is_low)
+    weight = F.greatest(F.col("n") / per_group, F.lit(1.0)).alias("weight")
+    drawn = top_per_group(contenders, group, [F.col("draw"), F.col("aid")], per_group)
+    return drawn.select("metric", "aid", "tname", "view_count", "metric_count", weight)

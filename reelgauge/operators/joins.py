@@ -4,42 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from reelgauge.functions.columns import all_of, sum_of
-from reelgauge.workspace import checkpoint
+from reelgauge.functions.columns import sql_name
+from reelgauge.workspace import BROADCAST_LIMIT_SETTING, checkpoint, fits_broadcast, size_limit, total_bytes
 
-BROADCAST_LIMIT_SETTING = "spark.reelgauge.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-
-# A key outside the 1,000 busiest holds under 0.1% of the rows; adaptive execution splits what skew is left.
-HOT_KEYS = 1_000
-SALTS_PER_HOT_KEY = 512
-
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
-_BYTES_PER_FIELD = 8
+# A key outside the 200 busiest holds under 0.5% of the rows; adaptive execution splits what skew is left.
+HOT_KEYS = 200
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once, from ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
-def _fits_broadcast(frame: DataFrame) -> Column:
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    variable = [field.name for field in frame.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable]
-    row_bytes = sum_of([F.lit(_BYTES_PER_FIELD * (len(frame.columns) + 1)).cast("long"), *widths])
-    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure the uncompressed size of a saved frame against ``spark.reelgauge.broadcastLimitBytes``."""
-    return frame.agg(_fits_broadcast(frame)).first()[0]
+    matches = " AND ".join(f"{sql_name(key)} <=> {sql_name(alias)}" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(matches), how).drop(*aliases.values())
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -54,8 +33,10 @@ def matching(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     batch is looked up without shuffling the table.
     """
     keys = wanted.select(key).where(F.col(key).isNotNull())
-    low, high, is_small = keys.agg(F.min(key), F.max(key), _fits_broadcast(keys)).first()
-    return stored.where(F.col(key).between(low, high)).join(F.broadcast(keys) if is_small else keys, key, "left_semi")
+    [(low, high, size)] = keys.agg(F.min(key), F.max(key), total_bytes(keys)).collect()
+    is_small = size <= size_limit(stored.sparkSession, BROADCAST_LIMIT_SETTING)
+    in_range = stored.where(F.col(key).between(low, high))
+    return in_range.join(F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi")
 
 
 def join_lookup(
@@ -71,7 +52,8 @@ def join_lookup(
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     busiest = lookup.orderBy(F.desc(load), *keys).limit(HOT_KEYS).select(*keys).distinct()
-    hot_keys = F.broadcast(checkpoint(busiest.withColumn("_salts", F.lit(SALTS_PER_HOT_KEY))))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = F.broadcast(checkpoint(busiest.withColumn("_salts", F.lit(4 * partitions))))
     salts = F.coalesce("_salts", F.lit(1))
     salted_rows = join_on(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = join_on(lookup, hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -9,63 +9,69 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import magnitude, whole_quotient
-from reelgauge.operators.joins import join_lookup, join_on
-from reelgauge.workspace import checkpoint
+from reelgauge.functions.numbers import magnitude
+from reelgauge.operators.joins import join_lookup
+from reelgauge.workspace import checkpoint, fits_one_task, size_of
 
 # The median search counts values in blocks about 2% wide, then splits the middle block 2,048 ways.
 _COARSE_STEPS = 32
 _FINE_STEPS = 65_536
 
 
+def value_blocks(saved: DataFrame, value: Column) -> Column | None:
+    """Blocks for :func:`running` along an ascending ``value``: finer for more data, none if one task can take it all."""
+    if fits_one_task(saved):
+        return None
+    return magnitude(value, steps_per_doubling=min(max(size_of(saved) // 2**23, 16), 4_096))
+
+
 def running(
     rows: DataFrame,
     values: Mapping[str, Column],
     *,
     by: Sequence[str],
     order: Sequence[Column],
-    block: Column,
-    aggregate: Callable[[str], Column] = F.sum,
+    block: Column | None,
+    aggregate: Callable[[Column], Column] = F.sum,
 ) -> DataFrame:
     """Accumulate ``values`` along ``order`` within each group of ``by``.
 
-    For each name in ``values`` this adds the column ``name``, aggregated up to and including the row, and
-    ``name_overall``, aggregated over the group. ``aggregate`` must combine its own results, as sum, min and max do.
-    ``block`` must never decrease along ``order``, nulls last. ``rows`` is read twice.
+    For each name in ``values`` this adds three aggregates: ``name`` up to and including the row and those tied with
+    it, ``name_tied`` over just those, and ``name_overall`` over the group. ``aggregate`` must combine its own results,
+    as sum, min and max do. ``block`` must never decrease along ``order``, nulls last; ``rows`` is then read twice.
+    Without a block this is a plain window, for input known to be small.
     """
-    names = list(values)
-    blocked = rows.withColumns({**values, "_block": block})
+    terms = {name: F.col(name) for name in values}
 
-    earlier_blocks = (
-        Window.partitionBy(*by).orderBy(F.asc_nulls_last("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    all_blocks = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def over(window: WindowSpec, suffix: str = "") -> dict[str, Column]:
+        return {name + suffix: aggregate(term).over(window) for name, term in terms.items()}
+
+    def within(ordered: WindowSpec) -> dict[str, Column]:
+        return over(ordered) | over(ordered.rangeBetween(Window.currentRow, Window.currentRow), "_tied")
+
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    if block is None:
+        in_group = Window.partitionBy(*by).orderBy(*order)
+        return rows.withColumns(values).withColumns(within(in_group) | over(in_group.rowsBetween(*whole), "_overall"))
+
+    blocked = rows.withColumns({**values, "_block": block})
+    by_block = Window.partitionBy(*by).orderBy(F.asc_nulls_last("_block"))
+    earlier_blocks = over(by_block.rowsBetween(Window.unboundedPreceding, -1))
     carried_in = (
         blocked.groupBy(*by, "_block")
-        .agg(*[aggregate(name).alias(name) for name in names])
-        .select(
-            *by,
-            "_block",
-            F.lit(True).alias("_carried"),
-            *[aggregate(name).over(all_blocks).alias(f"{name}_overall") for name in names],
-            *[aggregate(name).over(earlier_blocks).alias(name) for name in names],
-        )
+        .agg(*[aggregate(term).alias(name) for name, term in terms.items()])
+        .withColumns(earlier_blocks | over(by_block.rowsBetween(*whole), "_overall") | {"_carried": F.lit(True)})
     )
 
     # What the earlier blocks add up to enters each block as an extra first row, which saves a join.
-    so_far = (
-        Window.partitionBy(*by, "_block")
-        .orderBy(F.asc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    accumulated = {name: aggregate(name).over(so_far) for name in names}
-    overall = {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in names}
+    in_block = Window.partitionBy("_block", *by).orderBy(F.asc_nulls_last("_carried"), *order)
+    overall = {f"{name}_overall": F.first(f"{name}_overall").over(in_block) for name in values}
     return (
         blocked.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns(accumulated | overall)
+        .withColumns(within(in_block) | overall)
         .where(F.col("_carried").isNull())
         .drop("_block", "_carried")
     )
@@ -77,11 +83,12 @@ def best_first(measure: str, name: str) -> list[Column]:
 
 
 def with_place(rows: DataFrame, measure: str, name: str) -> DataFrame:
-    """Number all rows 1, 2, ... as ``place``, best first, and return them in that order."""
-    ranked = running(
-        checkpoint(rows), {"place": F.lit(1)}, by=[], order=best_first(measure, name), block=-magnitude(F.col(measure))
-    )
-    return ranked.select(*rows.columns, F.col("place").cast("int")).orderBy("place")
+    """Sort rows with a unique ``name`` best first, adding their ``place`` and the sum ``<measure>_overall``."""
+    saved = checkpoint(rows)
+    values = {"place": F.lit(1), "_sum": F.col(measure)}
+    ranked = running(saved, values, by=[], order=best_first(measure, name), block=value_blocks(saved, -F.col(measure)))
+    overall = F.col("_sum_overall").alias(f"{measure}_overall")
+    return ranked.select(*rows.columns, F.col("place").cast("int"), overall).orderBy("place")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -103,23 +110,20 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k
     return trim(rows, *by)
 
 
-def value_standings(rows: DataFrame, value: str, *, by: Sequence[str], within: str) -> DataFrame:
-    """Where each distinct non-null ``value`` stands in its group ``by``, and in the subgroup ``within`` of it.
+def value_standings(
+    rows: DataFrame, value: str, counts: Mapping[str, Column], *, by: Sequence[str] = (), within: str
+) -> DataFrame:
+    """Where each distinct non-null ``value`` stands in its group ``by``, and in the subgroup ``within`` of that.
 
-    One row per group, subgroup and value. ``group_ties`` counts the group's rows with that value, ``group_upto``
-    those with no greater value and ``group_size`` all of them. The ``subgroup_`` columns are the same for the subgroup.
+    One row per group, subgroup and value. Each aggregate in ``counts`` is accumulated from the least value up, which
+    gives the three columns of :func:`running` for both ``group_<name>`` and ``subgroup_<name>``.
     """
-
-    def standings(counts: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-        ranked = running(counts, {"upto": F.col("ties")}, by=keys, order=[F.asc(value)], block=magnitude(F.col(value)))
-        return ranked.withColumnsRenamed(
-            {"ties": f"{prefix}_ties", "upto": f"{prefix}_upto", "upto_overall": f"{prefix}_size"}
-        )
-
-    subgroup_counts = checkpoint(rows.groupBy(*by, within, value).agg(F.count("*").alias("ties")))
-    group_counts = subgroup_counts.groupBy(*by, value).agg(F.sum("ties").alias("ties"))
-    in_subgroup = standings(subgroup_counts, [*by, within], "subgroup")
-    return join_on(in_subgroup, standings(group_counts, by, "group"), [value, *by])
+    standings = checkpoint(rows.groupBy(value, *by, within).agg(*[count.alias(name) for name, count in counts.items()]))
+    block = value_blocks(standings, F.col(value))
+    for level, keys in (("subgroup", [*by, within]), ("group", by)):
+        values = {f"{level}_{name}": F.col(name) for name in counts}
+        standings = running(standings, values, by=keys, order=[F.asc(value)], block=block)
+    return standings
 
 
 def exact_median(
@@ -146,32 +150,21 @@ def exact_median(
         }
     )
 
-    def holds_middle(before: Column, count: Column) -> Column:
-        size = F.col("value_count")
-        lower, upper = whole_quotient(size + 1, F.lit(2)), whole_quotient(size, F.lit(2)) + 1
-        return (before < upper) & (before + count >= lower)
-
-    middle_blocks = checkpoint(located.where(holds_middle(F.col("_before"), F.col("_in_block"))))
-    candidates = (
-        join_lookup(
-            blocked.select(*by, "_coarse", value, spread_by),
-            middle_blocks,
-            [*by, "_coarse"],
-            load="_in_block",
-            spread_by=spread_by,
-        )
-        .groupBy(*by, "_coarse", "_before", "value_count", *totals, value)
-        .agg(F.count(value).alias("_ties"))
+    def holds_middle(before: str, count: str) -> str:
+        """Whether the ``count`` values that follow the first ``before`` include one of the middle two."""
+        return f"{before} <= value_count DIV 2 AND {before} + {count} >= (value_count + 1) DIV 2"
+
+    middle_blocks = checkpoint(located.where(holds_middle("_before", "_in_block")))
+    in_middle = join_lookup(
+        blocked.select(*by, "_coarse", value, spread_by), middle_blocks, ["_coarse", *by], load="_in_block", spread_by=spread_by
     )
-    placed = running(
-        checkpoint(candidates),
-        {"_upto": F.col("_ties")},
-        by=[*by, "_coarse"],
-        order=[F.asc(value)],
-        block=magnitude(F.col(value), _FINE_STEPS),
+    candidates = checkpoint(
+        in_middle.groupBy(*by, "_coarse", "_before", "value_count", *totals, value).agg(F.count(value).alias("_ties"))
     )
+    block = None if fits_one_task(candidates) else magnitude(F.col(value), _FINE_STEPS)
     return (
-        placed.where(holds_middle(F.col("_before") + F.col("_upto") - F.col("_ties"), F.col("_ties")))
+        running(candidates, {"_upto": F.col("_ties")}, by=[*by, "_coarse"], order=[F.asc(value)], block=block)
+        .where(holds_middle("_before + _upto - _ties", "_ties"))
         .groupBy(*by, "value_count", *totals)
         .agg(F.avg(value).alias("median"))
     )

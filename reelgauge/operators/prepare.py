@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.columns import pick
 from reelgauge.functions.times import duration_minutes, epoch_to_timestamp
 from reelgauge.schema import COUNTERS
 
 ANALYSED_COLUMNS = ("aid", "title", "tname", "owner_name", "pubdate", "duration", *COUNTERS)
 
+_VIEW_LOCK = threading.Lock()
+
 
 def with_derived_columns(stored: DataFrame) -> DataFrame:
     """Turn ``pubdate`` from epoch seconds into a timestamp and add ``duration_min``; keep everything else."""
@@ -20,7 +25,7 @@ def with_derived_columns(stored: DataFrame) -> DataFrame:
 
 def prepare_videos(stored: DataFrame) -> DataFrame:
     """The fourteen columns that operators expect of an argument named ``videos``. No row is dropped."""
-    return with_derived_columns(stored.select(*ANALYSED_COLUMNS))
+    return with_derived_columns(pick(stored, ANALYSED_COLUMNS))
 
 
 def row_count(videos: DataFrame) -> DataFrame:
@@ -30,5 +35,7 @@ def row_count(videos: DataFrame) -> DataFrame:
 
 def sql_query(videos: DataFrame, sql: str, view: str = "videos") -> DataFrame:
     """Expose ``videos`` as a temporary view and answer a Spark SQL statement over it."""
-    videos.createOrReplaceTempView(view)
-    return videos.sparkSession.sql(sql)
+    # The statement binds to the view at once, so the lock keeps concurrent callers from reading each other's videos.
+    with _VIEW_LOCK:
+        videos.createOrReplaceTempView(view)
+        return videos.sparkSession.sql(sql)

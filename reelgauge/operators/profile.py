@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
 
-_MICROS_PER_SECOND = 1_000_000
+from reelgauge.functions.columns import sql_name
 
 
-def _cell(field: StructField) -> tuple[Column, Column, Column]:
-    """A value as its size, plus whatever else tells it from other values of that size: a remainder or the text."""
-    value = F.col(field.name)
-    no_remainder, no_text = F.lit(None).cast("int"), F.lit(None).cast("string")
+def _cell(field: StructField) -> str:
+    """SQL for a value's size, and for what tells it from other values of that size: a remainder or the text."""
+    value = sql_name(field.name)
     if isinstance(field.dataType, StringType):
-        return F.char_length(value).cast("long"), no_remainder, value
+        return f"bigint(char_length({value})), int(NULL), {value}"
     if isinstance(field.dataType, TimestampType):
-        return F.unix_seconds(value), F.pmod(F.unix_micros(value), F.lit(_MICROS_PER_SECOND)).cast("int"), no_text
+        return f"unix_seconds({value}), int(pmod(unix_micros({value}), 1000000)), string(NULL)"
     if isinstance(field.dataType, IntegralType):
-        return value.cast("long"), no_remainder, no_text
+        return f"bigint({value}), int(NULL), string(NULL)"
     raise TypeError(f"cannot profile column {field.name} of type {field.dataType.simpleString()}")
 
 
@@ -29,9 +28,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     counts the distinct values of all columns together, and every figure is read off those counts.
     """
     fields = table.schema.fields
-    cells = [part for index, field in enumerate(fields) for part in (F.lit(index), *_cell(field))]
+    cells = ", ".join(f"{index}, {_cell(field)}" for index, field in enumerate(fields))
     distinct_values = (
-        table.select(F.stack(F.lit(len(fields)), *cells).alias("index", "size", "remainder", "text"))
+        table.selectExpr(f"stack({len(fields)}, {cells}) AS (index, size, remainder, text)")
         .groupBy("index", "size", "remainder", "text")
         .agg(F.count("*").alias("rows"))
     )

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.columns import all_of, loose_name
+from reelgauge.functions.columns import all_of, loose_name, sql_name, sql_string
 from reelgauge.operators.joins import broadcast_if_small, join_lookup
 from reelgauge.schema import TEXT, TableSpec
 from reelgauge.workspace import checkpoint
@@ -25,21 +25,20 @@ class Admission(NamedTuple):
     rejected: DataFrame
 
 
-def row_rules(table: TableSpec) -> dict[str, Column]:
-    """For each rule that a row can break by itself, its reason and the condition under which it is broken."""
-    nulls = {f"null:{column.reported_name}": F.col(column.name).isNull() for column in table.columns if column.required}
-    lengths = {
-        f"too_long:{column.reported_name}": F.char_length(column.name) > column.max_length
-        for column in table.columns
-        if column.max_length is not None
+def row_rules(table: TableSpec) -> dict[str, str]:
+    """For each rule that a row can break by itself, its reason and the SQL condition under which it is broken."""
+    required = [column for column in table.columns if column.required]
+    limited = [column for column in table.columns if column.max_length is not None]
+    return {f"null:{column.reported_name}": f"{sql_name(column.name)} IS NULL" for column in required} | {
+        f"too_long:{column.reported_name}": f"char_length({sql_name(column.name)}) > {column.max_length}"
+        for column in limited
     }
-    return nulls | lengths
 
 
 def first_broken_rule(table: TableSpec) -> Column:
     """The reason for the first of :func:`row_rules` that a row breaks, or null."""
-    reasons = [F.when(is_broken, reason) for reason, is_broken in row_rules(table).items()]
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
+    cases = " ".join(f"WHEN {is_broken} THEN {sql_string(reason)}" for reason, is_broken in row_rules(table).items())
+    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS string)")
 
 
 def valid_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -72,8 +71,8 @@ def validate_rows(offers: DataFrame, table: TableSpec) -> DataFrame:
     flag per rule are shuffled, never the text.
     """
     rules, key_columns = row_rules(table), _key_columns(table)
-    flags = [is_broken.alias(reason) for reason, is_broken in rules.items()]
-    flagged = distinct_offers = checkpoint(offers.select("offer_id", *key_columns, *flags).distinct())
+    flags = [f"{is_broken} AS {sql_name(reason)}" for reason, is_broken in rules.items()]
+    flagged = distinct_offers = checkpoint(offers.selectExpr("offer_id", *key_columns, *flags).distinct())
 
     reasons = [F.when(F.col(reason), reason) for reason in rules]
     for key in table.keys:

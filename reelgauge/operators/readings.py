@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgauge.functions.columns import struct_of
 from reelgauge.schema import COUNTERS
 
 HISTORY_BLOCK_SECONDS = 300
@@ -34,7 +35,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("aid").isNotNull())
         .groupBy("aid")
-        .agg(F.max_by(F.struct(*others), recency()).alias("latest"))
+        .agg(F.max_by(struct_of(others), recency()).alias("latest"))
         .select("aid", "latest.*")
     )
 
@@ -65,7 +66,7 @@ def counter_history(readings: DataFrame) -> DataFrame:
     timeline = (
         readings.where(F.col("aid").isNotNull() & F.col("insert_time").isNotNull())
         .groupBy("aid", F.col("insert_time").alias("valid_from"))
-        .agg(F.max_by(F.struct(*COUNTERS), F.struct("offer_id")).alias("counters"))
+        .agg(F.max_by(struct_of(COUNTERS), F.struct("offer_id")).alias("counters"))
         .withColumn("block", F.floor(F.unix_seconds("valid_from") / HISTORY_BLOCK_SECONDS))
     )
 

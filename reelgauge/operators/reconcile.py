@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.columns import sql_name, sql_string, struct_of
 from reelgauge.schema import TableSpec
 
 
@@ -18,15 +19,16 @@ def reconcile(dumped: DataFrame, stored: DataFrame, table: TableSpec, position:
     """
     key = list(table.keys[0])
     compared = [name for name in table.names if name not in key]
-    values = F.struct(*compared)
+    values = struct_of(compared)
     both = (
         dumped.groupBy(*key)
         .agg(F.min_by(values, F.struct(*position)).alias("dumped"))
         .join(stored.select(*key, values.alias("stored")), key, "full")
     )
-    differences = F.concat_ws(
-        ",", *[F.when(~F.col("dumped")[name].eqNullSafe(F.col("stored")[name]), name) for name in compared]
-    )
+    if_different = [
+        f"IF({sql_name('dumped', name)} <=> {sql_name('stored', name)}, NULL, {sql_string(name)})" for name in compared
+    ]
+    differences = F.expr(f"concat_ws(',', {', '.join(if_different)})")
     status = (
         F.when(F.col("stored").isNull(), "dump_only")
         .when(F.col("dumped").isNull(), "table_only")

@@ -57,7 +57,7 @@ def trend_features(daily: DataFrame, degree: int = 2, horizon: int = 3) -> DataF
 
 def trend_models(daily: DataFrame, degree: int = 2, by: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty series: ``n``, ``last_day``, ``mean_views`` and the coefficients ``b0``, ``b1``, ``b2``."""
-    sums = [total.alias(name) for name, total in moment_sums(F.col("x"), F.col("view_count")).items()]
+    sums = [total.alias(name) for name, total in moment_sums("x", "view_count").items()]
     return (
         day_index(daily, by)
         .groupBy(*by)
@@ -71,12 +71,12 @@ def trend_models(daily: DataFrame, degree: int = 2, by: Sequence[str] = ()) -> D
 def with_trend(daily: DataFrame, degree: int, by: Sequence[str] = (), measure: str = "view_count") -> DataFrame:
     """Each day of the series with its model's columns, its ``fitted`` value and its ``residual``."""
     series = Window.partitionBy(*by)
-    sums = moment_sums(F.col("x"), F.col(measure), series)
+    sums = moment_sums("x", measure, series)
     return (
         day_index(daily, by, measure)
         .withColumns({**sums, "last_day": F.max("pubdate_day").over(series)})
         .withColumns(coefficients(degree))
-        .withColumn("fitted", fitted_value(F.col("x")))
+        .withColumn("fitted", fitted_value("x"))
         .withColumn("residual", F.col(measure) - F.col("fitted"))
     )
 
@@ -115,7 +115,7 @@ def trend_fitted(daily: DataFrame, degree: int = 2) -> DataFrame:
 
 def predict(models: DataFrame, horizon: int = 3) -> DataFrame:
     """Repeat each of :func:`trend_models` for the days ahead, with ``forecast_date`` and ``predicted_views``."""
-    return future_days(models, horizon).withColumn("predicted_views", fitted_value(F.col("x")))
+    return future_days(models, horizon).withColumn("predicted_views", fitted_value("x"))
 
 
 def view_forecast(daily: DataFrame, degree: int = 2, horizon: int = 3) -> DataFrame:
@@ -128,7 +128,7 @@ def trend_series(daily: DataFrame, degree: int = 2, horizon: int = 3) -> DataFra
     """The three lines of the trend chart as ``day``, ``series`` ('actual', 'fitted' or 'forecast') and ``value``."""
     day = F.col("pubdate_day")
     lines = [(day, "actual", F.col("view_count").cast("double")), (day, "fitted", F.col("fitted"))]
-    lines += [(F.date_add(day, step), "forecast", fitted_value(F.col("x") + step)) for step in range(1, horizon + 1)]
+    lines += [(F.date_add(day, step), "forecast", fitted_value(f"x + {step}")) for step in range(1, horizon + 1)]
     points = [F.struct(on.alias("day"), F.lit(name).alias("series"), value.alias("value")) for on, name, value in lines]
     of_day = F.when(day == F.col("last_day"), F.array(*points)).otherwise(F.array(*points[:2]))
     return with_trend(daily, degree).select(F.inline(of_day))
@@ -143,7 +143,7 @@ def category_view_forecast(videos: DataFrame, degree: int = 2, horizon: int = 3,
 def creator_view_forecast(videos: DataFrame, degree: int = 2, tz: str = "UTC") -> DataFrame:
     """Per creator, the mean views of a publishing day and the views predicted for the next one."""
     models = trend_models(daily_stats(videos, tz, ["owner_name"]), degree, ["owner_name"])
-    return models.select("owner_name", "n", "last_day", "mean_views", fitted_value(F.col("n")).alias("predicted_views"))
+    return models.select("owner_name", "n", "last_day", "mean_views", fitted_value("n").alias("predicted_views"))
 
 
 def forecast_error_bands(daily: DataFrame, horizon: int = 3) -> DataFrame:
@@ -154,9 +154,9 @@ def forecast_error_bands(daily: DataFrame, horizon: int = 3) -> DataFrame:
     measures = daily.unpivot("pubdate_day", list(DAILY_MEASURES), "measure", "value")
     models = _scored_models(measures, 2, ["measure"], "value").where(F.col("n") > 3)
     noise_variance = F.col("residual_squares") / (F.col("n") - 3)
-    std_error = F.sqrt(noise_variance * (1 + quadratic_leverage(F.col("x"), F.col("n"))))
+    std_error = F.sqrt(noise_variance * (1 + quadratic_leverage("x")))
     return future_days(models, horizon).select(
-        "measure", "forecast_date", fitted_value(F.col("x")).alias("predicted"), std_error.alias("std_error")
+        "measure", "forecast_date", fitted_value("x").alias("predicted"), std_error.alias("std_error")
     )
 
 
@@ -169,13 +169,13 @@ def forecast_backtest(daily: DataFrame, horizon: int = 3, min_history: int = 3)
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outcomes = F.array(*[F.lead("view_count", step).over(by_date) for step in range(1, horizon + 1)])
     model, step, error = F.col("model"), F.col("step"), F.col("error")
-    predicted = F.when(model == "last", F.col("view_count")).otherwise(fitted_value(F.col("x") + step))
+    predicted = F.when(model == "last", F.col("view_count")).otherwise(fitted_value("x + step"))
     return (
         day_index(daily)
-        .withColumns({**moment_sums(F.col("x"), F.col("view_count"), so_far), "outcomes": outcomes})
+        .withColumns({**moment_sums("x", "view_count", so_far), "outcomes": outcomes})
         .where(F.col("n") >= min_history)
         .withColumn("model", F.explode(F.lit(["quadratic", "linear", "last"])))
-        .withColumns(coefficients(F.when(model == "quadratic", 2).otherwise(1)))
+        .withColumns(coefficients("IF(model = 'quadratic', 2, 1)"))
         .select("*", F.posexplode("outcomes").alias("step", "actual"))
         .where(F.col("actual").isNotNull())
         .withColumn("step", step + 1)

@@ -18,14 +18,16 @@ def video_view_percentiles(videos: DataFrame) -> DataFrame:
     Tied videos get equal values, and videos without a view count are left out.
     """
     counted = videos.where(F.col("view_count").isNotNull()).select("aid", "tname", "view_count")
-    places = []
-    for label, level in (("overall", "group"), ("category", "subgroup")):
-        size, upto = F.col(f"{level}_size"), F.col(f"{level}_upto")
-        places += [(size - upto + 1).alias(f"{label}_rank"), (upto * 100 / size).alias(f"{label}_pct")]
-    standings = value_standings(counted, "view_count", by=[], within="tname")
-    lookup = checkpoint(standings.select("view_count", "tname", "subgroup_ties", *places))
-    placed = join_lookup(counted, lookup, ["view_count", "tname"], load="subgroup_ties", spread_by="aid")
-    return placed.drop("subgroup_ties")
+    places = value_standings(counted, "view_count", {"videos": F.count("*")}, within="tname").selectExpr(
+        "view_count",
+        "tname",
+        "videos",
+        "group_videos_overall - group_videos + 1 AS overall_rank",
+        "group_videos * 100 / group_videos_overall AS overall_pct",
+        "subgroup_videos_overall - subgroup_videos + 1 AS category_rank",
+        "subgroup_videos * 100 / subgroup_videos_overall AS category_pct",
+    )
+    return join_lookup(counted, checkpoint(places), ["view_count", "tname"], load="videos", spread_by="aid").drop("videos")
 
 
 def weekly_top_videos(videos: DataFrame, k: int = 10, tz: str = "UTC") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from reelgauge.functions.columns import pick
 from reelgauge.operators.joins import matching
 from reelgauge.operators.quality import admit, first_broken_rule
 from reelgauge.operators.readings import as_readings, counter_history, latest_readings, superseding
@@ -46,7 +47,7 @@ class InsertOnlyTable:
 
     def insert(self, offers: DataFrame) -> None:
         """Append the valid offers whose keys neither a stored row nor a valid offer with a smaller id has."""
-        distinct = offers.select("offer_id", *self.table.names).dropDuplicates(["offer_id"])
+        distinct = pick(offers, self.rows.schema.names).dropDuplicates(["offer_id"])
         candidates = materialize(distinct.withColumn("reason", first_broken_rule(self.table)), "offers")
         rivals = self._rivals(candidates)
         admitted, rejected = admit(candidates, self.table, ["offer_id"], stored=rivals)
@@ -81,12 +82,12 @@ class LatestReadings:
     def seed(self, stored: DataFrame) -> None:
         """Start from the rows of ``stored``, unless the table has been started already."""
         if self.table.next_version() == 0:
-            self.table.replace(as_readings(stored).withColumns({"replaced": F.lit(None), "merged_in": F.lit(None)}))
+            self.table.replace(as_readings(stored))
 
     def merge(self, readings: DataFrame) -> None:
         """Write, as one version, the readings that are later than all others of their video."""
         version = self.table.next_version()
-        latest = checkpoint(latest_readings(readings.select(*self._columns)))
+        latest = checkpoint(latest_readings(pick(readings, self._columns)))
         winners = superseding(latest, matching(self.table.read(), latest, "aid"), self._carried)
         self.table.add(winners.withColumn("merged_in", F.lit(version)), version)
 

@@ -20,7 +20,7 @@ from reelgauge.functions.literals import ESCAPES
 from reelgauge.operators.quality import admit
 from reelgauge.schema import BIGINT, INT, TEXT, TIMESTAMP, ColumnSpec, TableSpec
 from reelgauge.sources import files
-from reelgauge.sources.catalog import declare_table, load_table
+from reelgauge.sources.catalog import create_database, declare_table, load_table
 from reelgauge.sources.dump_layouts import declarations, with_latest_marker
 from reelgauge.sources.dump_tuples import POSITION, check_tuples, split_all_tuples
 from reelgauge.workspace import checkpoint, materialize, run_together, scratch_folder, small_frame
@@ -132,6 +132,7 @@ def restore_as_declared(lines: DataFrame, database: str, rejects_folder: str) ->
     per dump and table with nulls for the declaration.
     """
     spark = lines.sparkSession
+    create_database(spark, database)
     layout_id = F.concat(F.lit("x"), F.sha2(F.to_json(F.struct("table_name", "body")), 256))
     has_columns = F.exists("body", lambda line: line.startswith("  `"))
     declared = checkpoint(declarations(lines).where(has_columns).withColumn("layout_id", layout_id))

@@ -37,7 +37,7 @@ def predict_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, model_folder = stored_videos(spark, data_dir), scratch_folder(spark, "recommendation-model")
     recommendation.train(stored.where(~_held_out()), model_folder)
     return recommendation.score(stored, model_folder).select(
-        "aid", _held_out(), recommendation.is_recommended().alias("recommended"), "probability"
+        "aid", _held_out(), F.expr(recommendation.IS_RECOMMENDED).alias("recommended"), "probability"
     )
 
 

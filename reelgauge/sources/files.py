@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or a folder with anything in it, without listing all of a large one."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.listStatusIterator(hadoop_path).hasNext()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from reelgauge.operators.joins import join_on
 from reelgauge.sources import files
+from reelgauge.workspace import small_frame
 
 _FOLDER_NAME = re.compile(r"(?P<version>\d{10})-\d{4}-(?P<kind>full|delta)")
 
@@ -106,7 +107,7 @@ class VersionedTable:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
-            return self.spark.range(0).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[commit.folder for commit in commits])
 
     def _newest_per_key(self, deltas: Sequence[_Commit]) -> DataFrame:
@@ -117,6 +118,5 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         stems = (files.child(self.path, f"{version:010d}-{attempt:04d}") for attempt in itertools.count())
         stem = next(s for s in stems if not any(files.exists(self.spark, f"{s}-{k}") for k in ("full", "delta")))
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        self._own_folders.write_parquet(typed, f"{stem}-{kind}")
+        self._own_folders.write_parquet(rows.to(self.schema), f"{stem}-{kind}")
         return f"{stem}-{kind}"

@@ -8,17 +8,26 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from reelgauge.functions.columns import sql_name
 from reelgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+SINGLE_TASK_LIMIT_SETTING = "spark.reelgauge.singleTaskLimitBytes"
+BROADCAST_LIMIT_SETTING = "spark.reelgauge.broadcastLimitBytes"
+DEFAULT_LIMITS = {SINGLE_TASK_LIMIT_SETTING: 4 * 2**20, BROADCAST_LIMIT_SETTING: 32 * 2**20}
+
+MAX_CONCURRENT_JOBS = 10
+
+_known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 Result = TypeVar("Result")
 
@@ -41,10 +50,53 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def _width(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes a value takes in one of Spark's rows."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (size, item) -> size + {_width('item', data_type.elementType)}), 8)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["8", *[_width(f"{value}.{sql_name(field.name)}", field.dataType) for field in data_type]])
+    return "8"
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """The aggregate for the uncompressed size of ``frame``."""
+    widths = [_width(sql_name(field.name), field.dataType) for field in frame.schema]
+    return F.expr(f"coalesce(sum({' + '.join(['8L', *widths])}), 0) AS bytes")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, now, and continue from the saved rows. Suits aggregates that are read repeatedly."""
+    """Compute ``frame`` once, now, and continue from the saved rows. Their size is measured on the way."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    observed = frame.observe("checkpoint_size", total_bytes(frame))
+    saved = observed.checkpoint()
+    # Read directly: an Observation object waits for a listener event, which a busy application may drop.
+    metrics = observed._jdf.queryExecution().observedMetrics().get("checkpoint_size")
+    if metrics.isDefined():
+        _known_sizes[saved] = metrics.get().getLong(0)
+    return saved
+
+
+def size_of(saved: DataFrame) -> int:
+    """The uncompressed size of a saved frame in bytes: free for a :func:`checkpoint`, one scan for any other."""
+    if saved not in _known_sizes:
+        _known_sizes[saved] = saved.agg(total_bytes(saved)).collect()[0][0]
+    return _known_sizes[saved]
+
+
+def size_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+
+
+def fits_one_task(saved: DataFrame) -> bool:
+    """Whether a saved frame is so small that splitting the work on it would cost more than it saves."""
+    return size_of(saved) <= size_limit(saved.sparkSession, SINGLE_TASK_LIMIT_SETTING)
+
+
+def fits_broadcast(saved: DataFrame) -> bool:
+    return size_of(saved) <= size_limit(saved.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -63,13 +115,20 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition ahead of costly per-row work, but only if the input is too small to occupy every core."""
+    """Repartition ahead of costly per-row work, but only an input with fewer partitions or files than there are cores.
+
+    An input that makes more partitions than there are cores is never shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    partitions = rows.rdd.getNumPartitions()
+    # The splits of a Parquet file are empty where it has no row group, so few files may still mean few busy tasks.
+    if partitions < cores or (partitions == cores and 0 < len(rows.inputFiles()) < cores):
+        return rows.repartition(cores, *keys)
+    return rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few fitted parameters. Going through Arrow spares starting Python workers for them."""
-    struct = StructType.fromDDL(schema)
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows, such as fitted parameters. Going through Arrow spares starting Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
