@@ -15,10 +15,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 

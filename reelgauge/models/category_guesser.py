@@ -26,11 +26,13 @@ MODEL_TABLES = {
     "clues": "clue string, videos bigint, votes array<struct<category: string, prior: double, weight: decimal(8, 6)>>",
 }
 
-# A clue votes for a category if it makes that at least twice as common, occurs in 1% of its videos, and has a
-# log-likelihood ratio that chance reaches in about one of 100,000 pairs of clue and category.
+# A clue votes for a category if it makes that at least twice as common, with a log-likelihood ratio that chance reaches
+# in about one of 100,000 pairs. It must also occur in 2% of the category's videos, which bounds the clues per category,
+# and the category must have 5% of the clue's videos, which bounds the votes per clue.
 MIN_LIFT = 2.0
-MIN_COVERAGE = 0.01
 MIN_EVIDENCE = 10.0
+MIN_COVERAGE = 0.02
+MIN_PRECISION = 0.05
 
 _IDEOGRAPH = r"\x{4e00}-\x{9fff}\x{3400}-\x{4dbf}\x{20000}-\x{3ffff}"
 _WORD = rf"[[^{_IDEOGRAPH}]&&[\p{{L}}\p{{N}}]]{{2,}}"
@@ -60,7 +62,8 @@ def _account_habits(labelled: DataFrame) -> DataFrame:
 
 
 def _clue_votes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
-    counts = spread(labelled, "aid").select("category", _clues()).groupBy("clue", "category").agg(F.count("*").alias("seen"))
+    clues = spread(labelled, "aid").select("category", _clues())
+    counts = clues.groupBy("clue", "category").agg(F.count("*").alias("seen"))
     # The window holds one row per category, however common the clue.
     totalled = counts.withColumn("videos", F.sum("seen").over(Window.partitionBy("clue")))
     seen, expected = F.col("seen"), F.col("videos") * F.col("prior")
@@ -69,7 +72,7 @@ def _clue_votes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
     vote = F.struct("category", "prior", log_lift.cast("decimal(8, 6)").alias("weight"))
     return (
         join_lookup(totalled, categories, ["category"], load="size", spread_by="clue")
-        .where((seen >= MIN_LIFT * expected) & (seen >= MIN_COVERAGE * F.col("size")))
+        .where(seen >= F.greatest(MIN_LIFT * expected, MIN_COVERAGE * F.col("size"), MIN_PRECISION * F.col("videos")))
         .where(seen * log_lift - seen + expected >= MIN_EVIDENCE)
         .groupBy("clue", "videos")
         .agg(F.collect_list(vote).alias("votes"))

@@ -18,13 +18,10 @@ from reelgauge.workspace import small_frame
 COORDINATES = tuple(f"log_{metric}_rate" for metric in INTERACTIONS)
 CENTRES_SCHEMA = ", ".join(["cluster int", "video_count bigint", *[f"{name} double" for name in COORDINATES]])
 
-START_SAMPLE = 5_000
-START_ATTEMPTS = 5
+START_SAMPLE = 10_000
+START_ATTEMPTS = 4
 MAX_ITERATIONS = 100
 
-# Iterations end once no centre moves by more than this share of the root-mean-square distance to the centres.
-SETTLED_MOVE = 0.005
-
 
 def engagement_points(videos: DataFrame) -> DataFrame:
     """The videos whose counters are all positive, each as the six logarithms of its interactions per view."""
@@ -42,8 +39,9 @@ def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> tuple[f
     while len(centres) < k and (costs := squared_distances(centres).min(axis=1)).any():
         centres = np.vstack([centres, rng.choice(sample, p=costs / costs.sum())])
     for _ in range(MAX_ITERATIONS):
-        nearest = squared_distances(centres).argmin(axis=1)
-        centres, before = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]), centres
+        nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
+        membership = nearest == np.unique(nearest)[:, None]
+        centres, before = membership @ sample / membership.sum(axis=1, keepdims=True), centres
         if np.array_equal(centres, before):
             break
     return squared_distances(centres).min(axis=1).sum(), centres
@@ -66,25 +64,34 @@ def _squared_distances(centres: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(to, centres))})")
 
 
-def engagement_clusters(videos: DataFrame, model_folder: str, k: int = 5, seed: int = 0) -> DataFrame:
+def _assign(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
+    nearest = F.expr("int(array_position(costs, array_min(costs))) - 1")
+    return points.withColumn("costs", _squared_distances(centres)).withColumn(name, nearest).drop("costs")
+
+
+def engagement_clusters(
+    videos: DataFrame, model_folder: str, k: int = 5, max_misplaced: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Assign every fully counted video a ``cluster`` and its ``distance`` from that cluster's mean point.
 
-    The mean points and their video counts are saved as ``<model_folder>/centres``.
+    Iterations end once at most the share ``max_misplaced`` of the videos is nearer to another cluster's mean than to
+    their own. The mean points and their video counts are saved as ``<model_folder>/centres``.
     """
     points = engagement_points(videos)
-    summary = [F.count("*").alias("videos"), *[F.avg(name).alias(name) for name in COORDINATES], F.sum("cost").alias("cost")]
+    summary = [F.count("*").alias("videos"), *[F.avg(name).alias(name) for name in COORDINATES]]
     centres = _starting_centres(points, k, seed)
-    for _ in range(MAX_ITERATIONS):
-        assigned = points.withColumn("costs", _squared_distances(centres)).selectExpr(
-            "*", "array_min(costs) AS cost", "int(array_position(costs, array_min(costs))) - 1 AS cluster"
-        )
-        clusters = assigned.groupBy("cluster").agg(*summary).collect()
-        before = centres.copy()
-        for row in clusters:
-            centres[row.cluster] = [row[name] for name in COORDINATES]
-        mean_cost = sum(row.cost for row in clusters) / max(sum(row.videos for row in clusters), 1)
-        if np.linalg.norm(centres - before, axis=1).max() <= SETTLED_MOVE * np.sqrt(mean_cost) + 1e-12:
+    clusters = _assign(points, centres, "cluster").groupBy("cluster").agg(*summary).collect()
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        assigned, means = _assign(points, centres, "cluster"), centres.copy()
+        for cluster, _, *mean in clusters:
+            means[cluster] = mean
+        # One pass both judges this assignment and sums up the next.
+        misplaced = F.count_if(F.col("cluster") != F.col("nearest")).alias("misplaced")
+        following = _assign(assigned, means, "nearest").groupBy("nearest").agg(*summary, misplaced).collect()
+        is_settled = sum(row.misplaced for row in following) <= max_misplaced * sum(row.videos for row in following)
+        if is_settled or iteration == MAX_ITERATIONS:
             break
+        centres, clusters = means, [row[:-1] for row in following]
 
-    files.save(small_frame(videos.sparkSession, [row[:-1] for row in clusters], CENTRES_SCHEMA), model_folder, "centres")
-    return assigned.select("aid", "cluster", F.sqrt(F.get(_squared_distances(centres), "cluster")).alias("distance"))
+    files.save(small_frame(videos.sparkSession, clusters, CENTRES_SCHEMA).coalesce(1), model_folder, "centres")
+    return assigned.select("aid", "cluster", F.sqrt(F.get(_squared_distances(means), "cluster")).alias("distance"))

@@ -6,22 +6,21 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import constant_array, log_scale
-from reelgauge.operators.joins import join_lookup
-from reelgauge.workspace import checkpoint, small_frame
+from reelgauge.operators.joins import join_lookup, join_on
+from reelgauge.workspace import checkpoint, materialize, small_frame
 
-# The solver keeps a few numbers per category in memory, as any Spark ML model keeps its coefficients.
-MAX_CATEGORIES = 1_000_000
+# Up to this many categories, the solver keeps a few numbers for each in memory, as Spark ML keeps coefficients.
+CATEGORIES_IN_MEMORY = 100_000
 MAX_ITERATIONS = 1_000
 
 
 class Effects(NamedTuple):
-    """A fitted model: the ``mean``, and tables of ``creator`` and ``category`` with ``video_count`` and ``effect``."""
+    """Tables of ``creator`` and of ``category``, each with its ``video_count`` and ``effect``."""
 
-    mean: float
     creators: DataFrame
     categories: DataFrame
 
@@ -51,28 +50,18 @@ def _over_cells(term: Callable[[Column], Column]) -> Column:
     return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + term(cell))
 
 
-def fit_effects(observations: DataFrame, penalty: float, tolerance: float) -> Effects:
-    """Fit ``y = mean + creator effect + category effect``, adding ``penalty`` times each squared effect to the loss.
+def _solve_by_elimination(cells: DataFrame, categories: list[Row], penalty: float, tolerance: float) -> Effects:
+    """Given the category effects, each creator's has a closed form. Substituting it leaves one unknown per category.
 
-    Given the category effects, each creator's effect has a closed form. Substituting it leaves a system with one
-    unknown per category, which is solved by conjugate gradients without ever being formed: a product with it is one
-    pass over the creators, each stored as a row with one cell per category that they publish in.
+    That system is solved by conjugate gradients without ever being formed: a product with it is one pass over the
+    creators, each stored as a row with one cell per category that they publish in, and shuffles only the sums.
     """
-    spark = observations.sparkSession
-    cells = checkpoint(observations.groupBy("creator", "category").agg(F.count("*").alias("n"), F.sum("y").alias("y")))
-    totals = cells.groupBy("category").agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
-    categories = totals.orderBy("category").limit(MAX_CATEGORIES + 1).collect()
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; the column does not seem to hold category names")
-    mean = sum(row.y for row in categories) / max(sum(row.n for row in categories), 1)
-
-    numbered = [(row.category, row.n, index) for index, row in enumerate(categories)]
-    indexes = small_frame(spark, numbered, "category string, video_count bigint, index int")
-    cell = F.struct("index", "n", (F.col("y") - F.col("n") * mean).alias("y"))
+    numbered = [(*category, index) for index, category in enumerate(categories)]
+    indexes = small_frame(cells.sparkSession, numbered, "category string, video_count bigint, index int")
     creators = checkpoint(
         join_lookup(cells, indexes, ["category"], load="video_count", spread_by="creator")
         .groupBy("creator")
-        .agg(F.sum("n").alias("video_count"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(F.sum("n").alias("video_count"), F.sort_array(F.collect_list(F.struct("index", "n", "y"))).alias("cells"))
     )
     n, shrunk_count = F.col("n"), F.col("video_count") + penalty
 
@@ -90,25 +79,61 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float) -> Ef
         [absorbed] = per_category(exposure(direction), n * F.col("level"))
         return sizes * direction - absorbed
 
-    sizes = np.array([row.n + penalty for row in categories])
+    sizes = np.array([category.video_count + penalty for category in categories])
     own_level = _over_cells(lambda cell: cell["y"]) / shrunk_count
     target, overlap = per_category(own_level, F.col("y") - n * F.col("level"), n * (n / shrunk_count))
     solution = conjugate_gradient(multiply, target, sizes - overlap, tolerance)
     return Effects(
-        mean,
         creators.select("creator", "video_count", (own_level - exposure(solution)).alias("effect")),
         indexes.select("category", "video_count", F.get(constant_array(solution), "index").alias("effect")),
     )
 
 
+def _solve_by_alternation(cells: DataFrame, categories: DataFrame, penalty: float, tolerance: float) -> Effects:
+    """Refit creators and categories in turn. This takes more passes, but keeps both sets of effects in tables."""
+
+    def refit(kind: str, other_kind: str, others: DataFrame) -> DataFrame:
+        joined = join_lookup(cells, others, [other_kind], load="video_count", spread_by=kind)
+        effect = F.sum(F.col("y") - F.col("n") * F.col("effect")) / (F.sum("n") + penalty)
+        return materialize(joined.groupBy(kind).agg(F.sum("n").alias("video_count"), effect.alias("effect")), "effects")
+
+    categories = checkpoint(categories.withColumn("effect", F.lit(0.0)))
+    for _ in range(MAX_ITERATIONS):
+        creators = refit("creator", "category", categories)
+        refitted = refit("category", "creator", creators)
+        moves = join_on(refitted, categories.select("category", F.col("effect").alias("before")), ["category"])
+        move, total, count = moves.selectExpr("max(abs(effect - before))", "sum(effect)", "count(*)").first()
+        if move <= tolerance:
+            return Effects(creators, refitted)
+        # Moving a constant from all categories to all creators changes only the penalty, which alternation alone would
+        # take thousands of turns to even out.
+        creator_total, creator_count = creators.selectExpr("sum(effect)", "count(*)").first()
+        categories = refitted.withColumn("effect", F.col("effect") - (total - creator_total) / (count + creator_count))
+    raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
+
+
+def fit_effects(observations: DataFrame, penalty: float, tolerance: float) -> Effects:
+    """Fit ``y = mean + creator effect + category effect``, adding ``penalty`` times each squared effect to the loss.
+
+    The observations are read once, into one cell per creator and category.
+    """
+    sums = checkpoint(observations.groupBy("creator", "category").agg(F.count("*").alias("n"), F.sum("y").alias("y")))
+    [(mean,)] = sums.agg(F.sum("y") / F.sum("n")).collect()
+    cells = sums.withColumn("y", F.col("y") - F.col("n") * (mean or 0.0))
+    categories = cells.groupBy("category").agg(F.sum("n").alias("video_count"))
+    listed = categories.orderBy("category").limit(CATEGORIES_IN_MEMORY + 1).collect()
+    if len(listed) > CATEGORIES_IN_MEMORY:
+        return _solve_by_alternation(cells, categories, penalty, tolerance)
+    return _solve_by_elimination(cells, listed, penalty, tolerance)
+
+
 def creator_category_effects(videos: DataFrame, penalty: float = 5.0, tolerance: float = 1e-10) -> DataFrame:
     """The factor by which each creator and each category multiplies views, the other held equal.
 
     The model is fitted to log10 views, and ``penalty`` pulls names with few videos towards a factor of 1.
     """
-    observations = videos.where(F.col("view_count") > 0).select(
-        F.col("owner_name").alias("creator"), F.col("tname").alias("category"), log_scale(F.col("view_count")).alias("y")
-    )
+    watched = videos.where(F.col("view_count") > 0).withColumn("y", log_scale(F.col("view_count")))
+    observations = watched.withColumnsRenamed({"owner_name": "creator", "tname": "category"})
     effects = fit_effects(observations, penalty, tolerance)
 
     def factors(table: DataFrame, kind: str) -> DataFrame:

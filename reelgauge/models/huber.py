@@ -78,12 +78,11 @@ def minimise(
     """Descend from each start; one call of ``evaluate`` serves all series."""
     descents = [Descent(start, first) for start, first in zip(starts, evaluate(starts), strict=True)]
     for _ in range(MAX_PASSES):
-        moving = [not descent.is_done(threshold) for descent in descents]
-        if not any(moving):
+        if all(descent.is_done(threshold) for descent in descents):
             return descents
-        trials = [descent.coefficients + moves * descent.step() for descent, moves in zip(descents, moving, strict=True)]
-        for descent, moves, coefficients, trial in zip(descents, moving, trials, evaluate(trials), strict=True):
-            if moves:
+        trials = [descent.coefficients + descent.step() for descent in descents]
+        for descent, coefficients, trial in zip(descents, trials, evaluate(trials), strict=True):
+            if not descent.is_done(threshold):
                 descent.consider(coefficients, trial)
     raise ArithmeticError(f"the Huber fit did not converge in {MAX_PASSES} passes")
 

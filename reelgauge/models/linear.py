@@ -27,8 +27,8 @@ def fit_linear(rows: DataFrame, features: Mapping[str, str], label: str, logisti
     the label, the model is a constant.
     """
     training = rows.selectExpr(*[f"double({sql}) AS {name}" for name, sql in {"label": label, **features}.items()])
-    summaries = [f"struct(avg({n}) AS mean, min({n}) AS low, max({n}) AS high, std({n}) AS sd)" for n in training.columns]
-    [(count, target, *spans)] = training.selectExpr("count(*)", *summaries).collect()
+    summary = "struct(avg({0}) AS mean, min({0}) AS low, max({0}) AS high, std({0}) AS sd)"
+    [(count, target, *spans)] = training.selectExpr("count(*)", *map(summary.format, training.columns)).collect()
     varying = {name: span for name, span in zip(features, spans, strict=True) if span.low != span.high}
 
     if not varying or target.low == target.high:

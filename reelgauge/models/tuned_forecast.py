@@ -24,48 +24,64 @@ HISTORIES = (14, 56, 182, None)
 WEEKDAY_SHRINKAGE = 2
 
 
-def _weekday_effect(deviation: Column, window: WindowSpec) -> Column:
-    total = F.coalesce(F.sum(deviation).over(window), F.lit(0.0))
-    return total / (F.count(deviation).over(window) + WEEKDAY_SHRINKAGE)
-
-
-def _recent_sums(history: int | None, by_day: WindowSpec) -> Column:
-    """The moment sums of the last ``history`` days, with x counted from the first of them."""
-    frame = by_day.rowsBetween(Window.unboundedPreceding if history is None else 1 - history, Window.currentRow)
-    sums = moment_sums("x", "view_count", frame)
-    start = F.col("x") + 1 - sums["n"]
-    return F.struct(
-        F.lit(history).cast("int").alias("history_days"),
-        sums["n"].alias("n"),
-        sums["sum_y"].alias("sum_y"),
-        (sums["sum_xy"] - start * sums["sum_y"]).alias("sum_xy"),
-        (sums["sum_xxy"] - start * (2 * sums["sum_xy"] - start * sums["sum_y"])).alias("sum_xxy"),
-    )
+def _weekday_effect(window: WindowSpec) -> Column:
+    total = F.coalesce(F.sum("deviation").over(window), F.lit(0.0))
+    return total / (F.count("deviation").over(window) + WEEKDAY_SHRINKAGE)
 
 
 def _origins(series: DataFrame, histories: Sequence[int | None], horizon: int) -> DataFrame:
-    """Every day as a forecast origin: its ``fits`` per history, its ``weekday_effects`` and the ``outcomes`` ahead."""
+    """Every day as a forecast origin, with what its candidates are fitted from and the ``outcomes`` they are tried on.
+
+    ``sums`` are the moment sums up to the day, and ``starts`` holds those up to the start of each history.
+    """
     by_day = Window.partitionBy("tname").orderBy("x")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weekday, deviation = F.col("weekday"), F.col("deviation")
-    # A day's own effect comes from days at least a horizon earlier, so that no origin sees its future.
-    same_weekday = Window.partitionBy("tname", "weekday").orderBy("x").rangeBetween(Window.unboundedPreceding, -horizon)
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    same_weekday = Window.partitionBy("tname", "weekday").orderBy("x")
+
+    sums = F.struct(*[total.alias(name) for name, total in moment_sums("x", "view_count", so_far).items()])
     week_mean = F.avg("view_count").over(by_day.rowsBetween(-6, Window.currentRow))
-    outcome = F.struct(F.col("view_count").alias("actual"), "effect", F.col("x").alias("target"))
-    return (
-        series.withColumns(
-            {"weekday": F.weekday("pubdate_day"), "deviation": F.when(F.col("x") >= 6, F.col("view_count") - week_mean)}
+    deviation = F.when(F.col("x") >= 6, F.col("view_count") - week_mean)
+    effects = {
+        # In trials a day's effect comes from days at least a horizon earlier, so that no origin sees its future.
+        "trial_effect": _weekday_effect(same_weekday.rangeBetween(Window.unboundedPreceding, -horizon)),
+        "final_effect": _weekday_effect(same_weekday.rowsBetween(*whole)),
+    }
+    starts = [
+        F.struct(
+            F.lit(history).cast("int").alias("history_days"),
+            (F.lag("sums", history).over(by_day) if history else F.lit(None)).alias("before"),
         )
-        .withColumn("effect", _weekday_effect(deviation, same_weekday))
+        for history in histories
+    ]
+    outcome = F.expr("struct(view_count AS actual, trial_effect AS effect, x AS target)")
+    per_weekday = F.collect_set(F.struct("weekday", "final_effect")).over(by_day.rowsBetween(*whole))
+    return (
+        series.withColumns({"sums": sums, "weekday": F.weekday("pubdate_day"), "deviation": deviation})
+        .withColumns(effects)
         .withColumns(
             {
-                "fits": F.array(*[_recent_sums(history, by_day) for history in histories]),
-                "weekday_effects": F.array(*[_weekday_effect(F.when(weekday == d, deviation), so_far) for d in range(7)]),
+                "starts": F.array(*starts),
                 "outcomes": F.array(*[F.lead(outcome, step).over(by_day) for step in range(1, horizon + 1)]),
-                "days_after": F.max("x").over(Window.partitionBy("tname")) - F.col("x"),
+                "weekday_effects": F.map_from_entries(per_weekday),
+                "days_after": F.max("x").over(by_day.rowsBetween(*whole)) - F.col("x"),
             }
         )
-        .drop("effect")
+    )
+
+
+def _candidate_fits(origins: DataFrame) -> DataFrame:
+    """Each origin once per candidate, with the coefficients for an x that counts from the start of its history."""
+    in_history = {name: f"(sums.{name} - coalesce(before.{name}, 0))" for name in ("n", "sum_y", "sum_xy", "sum_xxy")}
+    n, sum_y, sum_xy, sum_xxy = in_history.values()
+    start = "coalesce(before.n, 0)"
+    shifted = (n, sum_y, f"{sum_xy} - {start} * {sum_y}", f"{sum_xxy} - {start} * (2 * {sum_xy} - {start} * {sum_y})")
+    return (
+        origins.select("*", F.inline("starts"))
+        .withColumns({name: F.expr(sql) for name, sql in zip(in_history, shifted, strict=True)})
+        .withColumn("degree", F.explode(F.lit(list(DEGREES))))
+        .withColumns(coefficients("degree"))
+        .withColumn("uses_weekdays", F.explode(F.lit([False, True])))
     )
 
 
@@ -82,23 +98,17 @@ def tune(
     go to the simpler model.
     """
     origins = _origins(day_index(daily_stats(videos, tz, ["tname"]), ["tname"]), histories, horizon)
-    is_latest = F.col("days_after") == 0
-    predicted = fitted_value("n - 1 + target - x")
-    error = F.abs(predicted + F.when(F.col("uses_weekdays"), F.col("effect")).otherwise(0.0) - F.col("actual"))
-    kept = {"n": F.col("n"), "last_day": F.col("pubdate_day"), **{name: F.col(name) for name in ("b0", "b1", "b2")}}
-    latest_effects = F.array(*[F.max(F.when(is_latest, F.col("weekday_effects")[day])) for day in range(7)])
+    predicted = fitted_value("n - 1 + target - x") + F.expr("IF(uses_weekdays, effect, 0)")
+    as_of_now = {"n": "n", "last_day": "pubdate_day", "b0": "b0", "b1": "b1", "b2": "b2"}
+    effects = ", ".join(f"max(IF(days_after = 0, coalesce(weekday_effects[{day}], 0), NULL))" for day in range(7))
     candidates = (
-        origins.where(F.col("days_after") <= trial_days)
-        .select("*", F.inline("fits"))
-        .withColumn("degree", F.explode(F.lit(list(DEGREES))))
-        .withColumns(coefficients("degree"))
-        .withColumn("uses_weekdays", F.explode(F.lit([False, True])))
+        _candidate_fits(origins.where(F.col("days_after") <= trial_days))
         .select("*", F.inline("outcomes"))
         .groupBy("tname", "degree", "history_days", "uses_weekdays")
         .agg(
-            F.avg(error).alias("mae"),
-            *[F.max(F.when(is_latest, value)).alias(name) for name, value in kept.items()],
-            latest_effects.alias("weekday_effects"),
+            F.avg(F.abs(predicted - F.col("actual"))).alias("mae"),
+            *[F.expr(f"max(IF(days_after = 0, {column}, NULL)) AS {name}") for name, column in as_of_now.items()],
+            F.expr(f"array({effects}) AS weekday_effects"),
         )
     )
     is_standard = (F.col("degree") == 2) & F.col("history_days").isNull() & ~F.col("uses_weekdays")

@@ -79,8 +79,9 @@ def category_moving_totals(videos: DataFrame, tz: str = "UTC") -> DataFrame:
 def publish_time_grid(videos: DataFrame, tz: str = "UTC") -> DataFrame:
     """All 168 hours of the week, with the videos published in each and their mean and exact median views."""
     slot = ["iso_weekday", "local_hour"]
-    placed = videos.where(F.col("pubdate").isNotNull()).withColumns(
-        {"iso_weekday": iso_weekday(publish_day(F.col("pubdate"), tz)), "local_hour": publish_hour(F.col("pubdate"), tz)}
+    published = F.col("pubdate")
+    placed = videos.where(published.isNotNull()).withColumns(
+        {"iso_weekday": iso_weekday(publish_day(published, tz)), "local_hour": publish_hour(published, tz)}
     )
     totals = {"videos": F.lit(1), "views": F.col("view_count").cast("double")}
     filled = exact_median(placed, "view_count", by=slot, spread_by="aid", totals=totals)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import log_cell, log_scale
 from reelgauge.operators.grouping import overall_and_by_category
-from reelgauge.operators.joins import join_lookup, join_on
+from reelgauge.operators.joins import join_lookup
 from reelgauge.operators.ordering import top_per_group, value_standings
 from reelgauge.schema import INTERACTIONS
 from reelgauge.workspace import checkpoint
@@ -81,8 +81,10 @@ def interaction_loglog_fit(videos: DataFrame) -> DataFrame:
     return overall_and_by_category(view_interaction_pairs(videos), ["metric"], *least_squares_line(), correlation)
 
 
-def _with_ranks(rows: DataFrame, counted: DataFrame, value: str, counts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    """Add ``group_<name>`` and ``subgroup_<name>``: the mean rank of ``value`` in ``counted``, overall and by category."""
+def _with_ranks(
+    rows: DataFrame, counted: DataFrame, value: str, counts: Mapping[str, Column], by: Sequence[str]
+) -> DataFrame:
+    """Add the mean rank of ``value`` among ``counted``: ``group_<name>`` overall, ``subgroup_<name>`` by category."""
     standings = value_standings(counted, value, {**counts, "load": F.count("*")}, by=by, within="tname")
     levels = [f"{level}_{name}" for name in counts for level in ("group", "subgroup")]
     keys = [value, *by, "tname"]
@@ -100,15 +102,15 @@ def interaction_rank_correlation(videos: DataFrame) -> DataFrame:
     pairs_per_metric = {metric: F.count_if(F.col(_counter(metric)) > 0) for metric in PLOTTED_METRICS}
     by_views = _with_ranks(watched, watched, "view_count", pairs_per_metric, by=[])
 
-    per_metric = ", ".join(f"'{metric}', {_counter(metric)}, group_{metric}, subgroup_{metric}" for metric in PLOTTED_METRICS)
+    per_metric = ", ".join(f"'{name}', {_counter(name)}, group_{name}, subgroup_{name}" for name in PLOTTED_METRICS)
     pairs = by_views.selectExpr(
         "aid", "tname", f"stack({len(PLOTTED_METRICS)}, {per_metric}) AS (metric, metric_count, group_x, subgroup_x)"
     ).where(F.col("metric_count") > 0)
     ranked = _with_ranks(pairs, view_interaction_pairs(videos), "metric_count", {"y": F.count("*")}, by=["metric"])
 
-    scopes = "stack(2, 'all', NULL, group_x, group_y, 'category', tname, subgroup_x, subgroup_y) AS (scope, tname, x, y)"
+    scopes = "stack(2, 'all', NULL, group_x, group_y, 'category', tname, subgroup_x, subgroup_y)"
     return (
-        ranked.selectExpr("metric", scopes)
+        ranked.selectExpr("metric", f"{scopes} AS (scope, tname, x, y)")
         .groupBy("scope", "tname", "metric")
         .agg(F.count("*").alias("pair_count"), _correlation("x", "y").alias("rho"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +26,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def matching(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose non-null ``key`` occurs in the saved frame ``wanted``.
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows of a large table whose non-null ``key`` is in the saved frame ``wanted``.
 
     The wanted range reaches the scan, which skips files outside it, and few enough keys are broadcast. So a small
     batch is looked up without shuffling the table.
     """
     keys = wanted.select(key).where(F.col(key).isNotNull())
     [(low, high, size)] = keys.agg(F.min(key), F.max(key), total_bytes(keys)).collect()
-    is_small = size <= size_limit(stored.sparkSession, BROADCAST_LIMIT_SETTING)
-    in_range = stored.where(F.col(key).between(low, high))
-    return in_range.join(F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi")
+    keys = F.broadcast(keys) if size <= size_limit(wanted.sparkSession, BROADCAST_LIMIT_SETTING) else keys.distinct()
+    return lambda stored: stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
 
 
 def join_lookup(

@@ -22,7 +22,7 @@ _FINE_STEPS = 65_536
 
 
 def value_blocks(saved: DataFrame, value: Column) -> Column | None:
-    """Blocks for :func:`running` along an ascending ``value``: finer for more data, none if one task can take it all."""
+    """Blocks for :func:`running` along an ascending ``value``: finer for more data, none if it fits one task."""
     if fits_one_task(saved):
         return None
     return magnitude(value, steps_per_doubling=min(max(size_of(saved) // 2**23, 16), 4_096))
@@ -155,9 +155,8 @@ def exact_median(
         return f"{before} <= value_count DIV 2 AND {before} + {count} >= (value_count + 1) DIV 2"
 
     middle_blocks = checkpoint(located.where(holds_middle("_before", "_in_block")))
-    in_middle = join_lookup(
-        blocked.select(*by, "_coarse", value, spread_by), middle_blocks, ["_coarse", *by], load="_in_block", spread_by=spread_by
-    )
+    values = blocked.select(*by, "_coarse", value, spread_by)
+    in_middle = join_lookup(values, middle_blocks, ["_coarse", *by], load="_in_block", spread_by=spread_by)
     candidates = checkpoint(
         in_middle.groupBy(*by, "_coarse", "_before", "value_count", *totals, value).agg(F.count(value).alias("_ties"))
     )

@@ -27,7 +27,8 @@ def video_view_percentiles(videos: DataFrame) -> DataFrame:
         "subgroup_videos_overall - subgroup_videos + 1 AS category_rank",
         "subgroup_videos * 100 / subgroup_videos_overall AS category_pct",
     )
-    return join_lookup(counted, checkpoint(places), ["view_count", "tname"], load="videos", spread_by="aid").drop("videos")
+    placed = join_lookup(counted, checkpoint(places), ["view_count", "tname"], load="videos", spread_by="aid")
+    return placed.drop("videos")
 
 
 def weekly_top_videos(videos: DataFrame, k: int = 10, tz: str = "UTC") -> DataFrame:

@@ -76,7 +76,8 @@ class LiveTotals:
         totals = [*SUMMED, "video_count"]
         earlier = self.read(self.table.next_version() - 1).select(self._key, F.struct(*totals).alias("earlier"))
         is_same = all_of(F.col(name).eqNullSafe(F.col("earlier")[name]) for name in totals)
-        return join_on(self.read(), earlier, [self._key], "left").select(self._key, *totals, (~is_same).alias("changed"))
+        compared = join_on(self.read(), earlier, [self._key], "left")
+        return compared.select(self._key, *totals, (~is_same).alias("changed"))
 
     def _catch_up(self) -> None:
         for version in range(self.table.next_version(), self._readings.table.next_version()):

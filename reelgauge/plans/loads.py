@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelgauge.functions.columns import pick
-from reelgauge.operators.joins import matching
 from reelgauge.operators.quality import admit, first_broken_rule
 from reelgauge.operators.readings import as_readings, counter_history, latest_readings, superseding
 from reelgauge.schema import BIGINT, TEXT, VIDEOS, TableSpec
@@ -60,7 +59,7 @@ class InsertOnlyTable:
         """The stored rows that may clash with the candidates; a lone integer key narrows them down by lookup."""
         match self.table.keys:
             case ((name,),) if self.table.column(name).data_type == BIGINT:
-                return matching(self.rows.read(), candidates, name)
+                return self.rows.lookup(candidates, name)
         return self.rows.read()
 
 
@@ -88,7 +87,7 @@ class LatestReadings:
         """Write, as one version, the readings that are later than all others of their video."""
         version = self.table.next_version()
         latest = checkpoint(latest_readings(pick(readings, self._columns)))
-        winners = superseding(latest, matching(self.table.read(), latest, "aid"), self._carried)
+        winners = superseding(latest, self.table.lookup(latest, "aid"), self._carried)
         self.table.add(winners.withColumn("merged_in", F.lit(version)), version)
 
 

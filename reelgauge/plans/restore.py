@@ -8,20 +8,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, TimestampNTZType
 
-from reelgauge.functions.literals import ESCAPES
 from reelgauge.operators.quality import admit
-from reelgauge.schema import BIGINT, INT, TEXT, TIMESTAMP, ColumnSpec, TableSpec
+from reelgauge.schema import BIGINT, ColumnSpec, TableSpec
 from reelgauge.sources import files
 from reelgauge.sources.catalog import create_database, declare_table, load_table
-from reelgauge.sources.dump_layouts import declarations, with_latest_marker
+from reelgauge.sources.dump_layouts import declarations, declared_table, with_latest_marker
 from reelgauge.sources.dump_tuples import POSITION, check_tuples, split_all_tuples
 from reelgauge.workspace import checkpoint, materialize, run_together, scratch_folder, small_frame
 
@@ -32,60 +29,6 @@ MAX_LAYOUTS = 10_000
 
 _REJECTED_SCHEMA = "dump_id bigint, line_no int, tuple_no int, declared_at int, reason string, tuple_text string"
 
-_QUOTED = r"'(?:[^'\\]|\\.|'')*'"
-_COLUMN_LINE = re.compile(rf"  `(?P<name>[^`]+)` (?P<type>\w*)(?:\((?P<size>(?:{_QUOTED}|[^')])*)\))?(?P<rest>.*)", re.S)
-_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "mediumint": 24, "int": 32, "integer": 32, "bigint": 64}
-
-
-def _data_type(name: str, size: str, is_unsigned: bool) -> DataType:
-    """The Spark type that holds every value of a declared type; text for those that Spark has no match for."""
-    numbers = [int(number) for number in re.findall(r"\d+", size)]
-    if name in _INTEGER_BITS:
-        bits = _INTEGER_BITS[name] + is_unsigned
-        return INT if bits <= 32 else BIGINT if bits <= 64 else DecimalType(20, 0)
-    if name in ("decimal", "numeric") and max(numbers, default=0) <= 38:
-        return DecimalType(*numbers[:2])
-    if name in ("decimal", "numeric", "float", "double", "real"):
-        return DoubleType()
-    if name == "timestamp" and not any(numbers):
-        return TIMESTAMP
-    return {"timestamp": TimestampNTZType(), "datetime": TimestampNTZType(), "date": DateType()}.get(name, TEXT)
-
-
-def _unquoted(word: str) -> str:
-    if not word.startswith("'"):
-        return word
-    return re.sub(r"''|\\(.)", lambda escape: ESCAPES.get(escape[1], escape[1] or "'"), word[1:-1], flags=re.S)
-
-
-def _declared_column(line: re.Match[str]) -> ColumnSpec:
-    words = re.findall(rf"{_QUOTED}|[^\s,]+", line["rest"])
-    after = {word.upper(): following for word, following in zip(words, [*words[1:], ""], strict=False)}
-    type_name, size, default = line["type"].lower(), line["size"] or "", after.get("DEFAULT", "NULL")
-    is_load_time = default.upper().startswith("CURRENT_TIMESTAMP")
-    return ColumnSpec(
-        name=line["name"],
-        data_type=_data_type(type_name, size, "UNSIGNED" in after),
-        comment=_unquoted(after.get("COMMENT", "")),
-        max_length=int(size) if type_name in ("char", "varchar") and size.isdigit() else None,
-        required=after.get("NOT", "").upper() == "NULL",
-        default=None if is_load_time or default.upper() == "NULL" else _unquoted(default),
-        defaults_to_load_time=is_load_time,
-    )
-
-
-def declared_table(name: str, body: Sequence[str]) -> TableSpec:
-    """The table that the column and key lines of a declaration describe. A primary key's columns are required."""
-    columns = {column.name.lower(): column for column in map(_declared_column, filter(None, map(_COLUMN_LINE.match, body)))}
-    keys = []
-    for line in sorted(line for line in body if line.startswith(("  PRIMARY KEY ", "  UNIQUE KEY "))):
-        members = [member.lower() for member in re.findall(r"[(,] ?`([^`]+)`", line)]
-        if members and set(members) <= set(columns):
-            keys.append(tuple(columns[member].name for member in members))
-            if line.startswith("  PRIMARY"):
-                columns |= {member: replace(columns[member], required=True) for member in members}
-    return TableSpec(name, tuple(columns.values()), tuple(keys))
-
 
 def _restore_layout(tuples: DataFrame, table: TableSpec, database: str, rejects_folder: str) -> None:
     """Load one layout's tuples. Columns go by number meanwhile, as a declared name may be anything at all."""
@@ -152,7 +95,8 @@ def restore_as_declared(lines: DataFrame, database: str, rejects_folder: str) ->
     undeclared = tuples.where(F.col("layout_id").isNull()).withColumn("reason", F.lit("undeclared"))
     jobs = [partial(files.save, undeclared.drop("layout_id"), rejects_folder, "undeclared")]
     for layout, table in tables.items():
-        jobs.append(partial(_restore_layout, tuples.where(F.col("layout_id") == layout), table, database, rejects_folder))
+        own_tuples = tuples.where(F.col("layout_id") == layout)
+        jobs.append(partial(_restore_layout, own_tuples, table, database, rejects_folder))
     run_together(spark, jobs)
 
     folders = [files.child(rejects_folder, name) for name in ["undeclared", *[table.name for table in tables.values()]]]

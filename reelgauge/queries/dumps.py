@@ -40,7 +40,8 @@ def restore_dump_as_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_dump_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video of the dumps or the stored table: on one side only, the same, or changed and in which columns."""
-    dumped = dump_tuples.checked_tuples(read_table(spark, data_dir, "dump_lines"), VIDEOS).where(F.col("reason").isNull())
+    tuples = dump_tuples.checked_tuples(read_table(spark, data_dir, "dump_lines"), VIDEOS)
+    dumped = tuples.where(F.col("reason").isNull())
     return reconcile(dumped, stored_videos(spark, data_dir), VIDEOS, dump_tuples.POSITION)
 
 

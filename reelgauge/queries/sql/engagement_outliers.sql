@@ -1,6 +1,7 @@
 WITH fits AS (
     SELECT *, count(*) OVER own AS n,
-           regr_intercept(log_metric, log_views) OVER own + regr_slope(log_metric, log_views) OVER own * log_views AS fitted
+           regr_intercept(log_metric, log_views) OVER own
+               + regr_slope(log_metric, log_views) OVER own * log_views AS fitted
     FROM {{view_interaction_pairs}}
     WINDOW own AS (PARTITION BY tname, metric)
     QUALIFY n >= 30 AND min(view_count) OVER own < max(view_count) OVER own

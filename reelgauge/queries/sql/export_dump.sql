@@ -3,7 +3,8 @@ WITH literals AS (
            '''' || replace(replace(replace(replace(regexp_replace(
                COLUMNS(['bvid', 'title', 'tname', 'owner_name', 'description', 'dynamic', 'pic_url', 'short_link',
                         'rcmd_reason']),
-               $$([\\'"])$$, '\\\1', 'g'), chr(10), '\n'), chr(13), '\r'), chr(0), '\0'), chr(26), '\Z') || '''' AS "\0",
+               $$([\\'"])$$, '\\\1', 'g'), chr(10), '\n'), chr(13), '\r'), chr(0), '\0'), chr(26), '\Z')
+                   || '''' AS "\0",
            strftime(make_timestamp(epoch_us(insert_time)), '''%Y-%m-%d %H:%M:%S''') AS insert_time
     FROM weekly_videos
 )

@@ -8,5 +8,6 @@ WITH ranked AS (
 SELECT this.*, earlier.place::BIGINT AS previous_place
 FROM ranked this
 LEFT JOIN ranked earlier
-       ON earlier.pub_month + INTERVAL 1 MONTH = this.pub_month AND earlier.owner_name IS NOT DISTINCT FROM this.owner_name
+       ON earlier.pub_month + INTERVAL 1 MONTH = this.pub_month
+           AND earlier.owner_name IS NOT DISTINCT FROM this.owner_name
 WHERE this.place <= 10

@@ -5,7 +5,8 @@ WITH cells AS (
                 UNION ALL
                 SELECT aid, 'table_only', to_json(v) FROM weekly_videos v))
 ), compared AS (
-    SELECT aid, ordinal, name, count(*) AS sides, min(side) AS side, count(DISTINCT coalesce(cell, 'null')) > 1 AS differs
+    SELECT aid, ordinal, name, count(*) AS sides, min(side) AS side,
+           count(DISTINCT coalesce(cell, 'null')) > 1 AS differs
     FROM cells GROUP BY aid, ordinal, name
 )
 SELECT aid,

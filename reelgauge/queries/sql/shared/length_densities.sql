@@ -4,7 +4,8 @@ WITH curves AS (
            stddev_samp(minutes) * count(*) ** (-0.2) AS bandwidth
     FROM lengths GROUP BY name HAVING low < high
 ), points AS (
-    SELECT *, low + point * (high - low) / 199 AS duration_min FROM (SELECT *, unnest(range(200))::INT AS point FROM curves)
+    SELECT *, low + point * (high - low) / 199 AS duration_min
+    FROM (SELECT *, unnest(range(200))::INT AS point FROM curves)
 ), summed AS (
     SELECT p.*, avg(exp(-(((duration_min - minutes) / bandwidth) ** 2) / 2) / bandwidth / sqrt(2 * pi())) AS density
     FROM points p JOIN lengths l ON p.name IS NOT DISTINCT FROM l.name

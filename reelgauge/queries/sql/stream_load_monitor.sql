@@ -1,4 +1,5 @@
-SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour_start, sum(copies)::BIGINT AS row_count,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour_start,
+       sum(copies)::BIGINT AS row_count,
        count(*) AS offer_count, count(*) FILTER (NOT is_valid) AS invalid_count,
        count(*) FILTER (received_at > insert_time + INTERVAL 1 HOUR) AS late_count,
        count(*) FILTER (insert_time IS NULL) AS undated_count

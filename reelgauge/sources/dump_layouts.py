@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, TimestampNTZType
 
+from reelgauge.functions.literals import ESCAPES
 from reelgauge.operators.ordering import running
+from reelgauge.schema import BIGINT, INT, TEXT, TIMESTAMP, ColumnSpec, TableSpec
 
 LINES_PER_BLOCK = 1_024
 
@@ -15,6 +20,12 @@ _OPENING = r"(?s)\ACREATE TABLE `(.+)` \(\z"
 _COLUMN = r"\A  `([^`]+)` ([^ ,]+)"
 _KEY = r"\A  (?:PRIMARY|UNIQUE) KEY "
 
+_QUOTED = r"'(?:[^'\\]|\\.|'')*'"
+_COLUMN_PARTS = re.compile(
+    rf"  `(?P<name>[^`]+)` (?P<type>\w*)(?:\((?P<size>(?:{_QUOTED}|[^')])*)\))?(?P<rest>.*)", re.S
+)
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "mediumint": 24, "int": 32, "integer": 32, "bigint": 64}
+
 
 def with_latest_marker(lines: DataFrame, marker: Column, by: Sequence[str]) -> DataFrame:
     """Give each line, as ``latest``, the last non-null ``marker`` at or before it in its group.
@@ -23,7 +34,7 @@ def with_latest_marker(lines: DataFrame, marker: Column, by: Sequence[str]) -> D
     """
     block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
     marked = running(lines, {"latest": marker}, by=by, order=[F.asc("line_no")], block=block, aggregate=F.max)
-    return marked.drop("latest_overall")
+    return marked.drop("latest_tied", "latest_overall")
 
 
 def declarations(lines: DataFrame) -> DataFrame:
@@ -66,3 +77,54 @@ def dump_schema_drift(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("column_count") > 0)
     )
+
+
+def _data_type(name: str, size: str, is_unsigned: bool) -> DataType:
+    """The Spark type that holds every value of a declared type; text for those that Spark has no match for."""
+    numbers = [int(number) for number in re.findall(r"\d+", size)]
+    if name in _INTEGER_BITS:
+        bits = _INTEGER_BITS[name] + is_unsigned
+        return INT if bits <= 32 else BIGINT if bits <= 64 else DecimalType(20, 0)
+    if name in ("decimal", "numeric") and max(numbers, default=0) <= 38:
+        return DecimalType(*numbers[:2])
+    if name in ("decimal", "numeric", "float", "double", "real"):
+        return DoubleType()
+    if name == "timestamp" and not any(numbers):
+        return TIMESTAMP
+    return {"timestamp": TimestampNTZType(), "datetime": TimestampNTZType(), "date": DateType()}.get(name, TEXT)
+
+
+def _unquoted(word: str) -> str:
+    if not word.startswith("'"):
+        return word
+    return re.sub(r"''|\\(.)", lambda escape: ESCAPES.get(escape[1], escape[1] or "'"), word[1:-1], flags=re.S)
+
+
+def _declared_column(line: re.Match[str]) -> ColumnSpec:
+    words = re.findall(rf"{_QUOTED}|[^\s,]+", line["rest"])
+    after = {word.upper(): following for word, following in zip(words, [*words[1:], ""], strict=False)}
+    type_name, size, default = line["type"].lower(), line["size"] or "", after.get("DEFAULT", "NULL")
+    is_load_time = default.upper().startswith("CURRENT_TIMESTAMP")
+    return ColumnSpec(
+        name=line["name"],
+        data_type=_data_type(type_name, size, "UNSIGNED" in after),
+        comment=_unquoted(after.get("COMMENT", "")),
+        max_length=int(size) if type_name in ("char", "varchar") and size.isdigit() else None,
+        required=after.get("NOT", "").upper() == "NULL",
+        default=None if is_load_time or default.upper() == "NULL" else _unquoted(default),
+        defaults_to_load_time=is_load_time,
+    )
+
+
+def declared_table(name: str, body: Sequence[str]) -> TableSpec:
+    """The table that the column and key lines of a declaration describe. A primary key's columns are required."""
+    column_lines = filter(None, map(_COLUMN_PARTS.match, body))
+    columns = {line["name"].lower(): _declared_column(line) for line in column_lines}
+    keys = []
+    for line in sorted(line for line in body if line.startswith(("  PRIMARY KEY ", "  UNIQUE KEY "))):
+        members = [member.lower() for member in re.findall(r"[(,] ?`([^`]+)`", line)]
+        if members and set(members) <= set(columns):
+            keys.append(tuple(columns[member].name for member in members))
+            if line.startswith("  PRIMARY"):
+                columns |= {member: replace(columns[member], required=True) for member in members}
+    return TableSpec(name, tuple(columns.values()), tuple(keys))

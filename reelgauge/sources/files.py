@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored in a file or under a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def has_entries(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder with anything in it, without listing all of a large one."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,29 +12,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelgauge.operators.joins import join_on
+from reelgauge.operators.joins import broadcast_if_small, join_on, key_filter
 from reelgauge.sources import files
-from reelgauge.workspace import small_frame
+from reelgauge.workspace import checkpoint, small_frame
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-\d{4}-(?P<kind>full|delta)")
+# A write holds the whole table, one change, or all changes since the last whole table.
+FULL, DELTA, FOLDED = KINDS = ("full", "delta", "folded")
 
+# The table is rewritten only once its changes have grown to this share of it.
+REWRITE_SHARE = 0.25
 
-class _Commit(NamedTuple):
+_FOLDER_NAME = re.compile(rf"(?P<version>\d{{10}})-\d{{4}}-(?P<kind>{'|'.join(KINDS)})")
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class _Write(NamedTuple):
     version: int
-    is_full: bool
+    kind: str
     folder: str
 
 
 class VersionedTable:
-    """A table kept as a folder of numbered Parquet writes, each either the full table or a delta on those before.
+    """A table kept as a folder of numbered Parquet writes, each either the full table or changes to it.
 
     Every write goes to a new folder and counts only once Spark has marked it complete, so a stop leaves the old table
-    or the new one, never a mix. Writing a version number again supersedes the earlier write, which makes a replayed
+    or the new one, never a mix. Writing the latest version again supersedes the earlier write, which makes a replayed
     batch harmless. One writer at a time is assumed.
 
-    With ``keys``, a delta's rows take the place of earlier rows with the same keys; without, they are added. After
-    ``max_deltas`` deltas the next write first folds them into a full version; ``None`` never does. Superseded folders
-    are removed only if this object wrote them, and one full version late, so running readers can finish.
+    With ``keys``, a delta's rows take the place of earlier rows with the same keys; without, they are added. Every
+    ``max_deltas`` deltas are folded into one write; ``None`` leaves them as they are. Superseded folders are removed
+    only if this object wrote them, and one generation late, so that running readers can finish.
     """
 
     def __init__(
@@ -54,69 +66,95 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a table that has none."""
-        commits = self._commits()
-        return commits[0].version + 1 if commits else 0
+        latest = next(self._writes(), None)
+        return latest.version + 1 if latest else 0
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
-        commits = self._commits(before)
-        deltas = [commit for commit in commits if not commit.is_full]
-        if not self.keys or len(commits) < 2:
-            return self._scan(commits)
-        changed = self._scan(deltas) if len(deltas) == 1 else self._newest_per_key(deltas)
-        unchanged = join_on(self._scan(commits[len(deltas) :]), self._scan(deltas), self.keys, "left_anti")
-        return unchanged.unionByName(changed)
+        """The table as it is now, or as it was before a recent version."""
+        return self._resolve(before, _everything)
+
+    def lookup(self, wanted: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """The rows whose ``key``, one of the table's keys if it has any, occurs in the saved frame ``wanted``."""
+        return self._resolve(before, key_filter(wanted, key)) if any(self._writes(before)) else self._scan([])
 
     def read_written(self, version: int) -> DataFrame:
         """Just the rows that were written as ``version``."""
-        return self._scan([commit for commit in self._commits(version + 1) if commit.version == version])
+        latest = next(self._writes(version + 1), None)
+        return self._scan([latest] if latest and latest.version == version else [])
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = self.next_version() if version is None else version
-        superseded = [commit.folder for commit in self._commits()]
-        self._own_folders.remove_all_but([self._write(rows, version, "full"), *superseded])
+        self._supersede(rows, self.next_version(), FULL)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write ``rows`` as a delta, at a cost that does not depend on the size of the table."""
+        """Write ``rows`` as a change, at a cost that on average does not depend on the size of the table."""
         version = self.next_version() if version is None else version
-        earlier = self._commits(version)
-        if self.max_deltas is not None and sum(not commit.is_full for commit in earlier) >= self.max_deltas:
-            self.replace(self.read(version), earlier[0].version)
-        self._write(rows, version, "delta" if earlier else "full")
+        if self.max_deltas is not None:
+            self._fold(version)
+        self._write(rows, version, DELTA if any(self._writes(version)) else FULL)
 
     def accumulate(self, rows: DataFrame, *aggregates: Column, version: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of the same keys by ``aggregates``; other keys are not rewritten."""
-        stored = join_on(self.read(version), rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        self.add(stored.unionByName(rows.select(*stored.columns)).groupBy(*self.keys).agg(*aggregates), version)
-
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The complete writes that make up the table, newest first, back to a full one."""
-        commits: list[_Commit] = []
+        combined = rows.groupBy(*self.keys).agg(*aggregates)
+        if any(self._writes(version)):
+            changes = checkpoint(combined)
+            touched = broadcast_if_small(changes)
+            stored = self._resolve(version, lambda part: join_on(part, touched, self.keys, "left_semi"))
+            combined = stored.unionByName(changes).groupBy(*self.keys).agg(*aggregates)
+        self.add(combined, version)
+
+    def _writes(self, before: int | None = None) -> Iterator[_Write]:
+        """The complete writes that make up the table, newest first, ending with a full one."""
+        needed = KINDS
         for name in reversed(files.list_names(self.spark, self.path)):
             parts = _FOLDER_NAME.fullmatch(name)
-            if not parts or (before is not None and int(parts["version"]) >= before):
+            if not parts or parts["kind"] not in needed or (before is not None and int(parts["version"]) >= before):
                 continue
-            commit = _Commit(int(parts["version"]), parts["kind"] == "full", files.child(self.path, name))
-            if files.exists(self.spark, files.child(commit.folder, "_SUCCESS")):
-                commits.append(commit)
-                if commit.is_full:
-                    break
-                before = commit.version
-        return commits
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+            write = _Write(int(parts["version"]), parts["kind"], files.child(self.path, name))
+            if files.exists(self.spark, files.child(write.folder, "_SUCCESS")):
+                yield write
+                before, needed = write.version, {FULL: (), FOLDED: (FULL,), DELTA: KINDS}[write.kind]
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[commit.folder for commit in commits])
+        return self.spark.read.schema(self.schema).parquet(*[write.folder for write in writes])
 
-    def _newest_per_key(self, deltas: Sequence[_Commit]) -> DataFrame:
-        numbered = [self._scan([commit]).withColumn("_version", F.lit(commit.version)) for commit in deltas]
+    def _newest(self, changes: Sequence[_Write], narrow: Narrowing = _everything) -> DataFrame:
+        if not self.keys or len(changes) == 1:
+            return narrow(self._scan(changes))
+        numbered = [self._scan([write]).withColumn("_version", F.lit(write.version)) for write in changes]
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+        ranked = narrow(reduce(DataFrame.union, numbered)).withColumn("_age", age)
+        return ranked.where(F.col("_age") == 1).drop("_version", "_age")
+
+    def _resolve(self, before: int | None, narrow: Narrowing) -> DataFrame:
+        """The newest rows of the keys that ``narrow`` keeps. It is applied first, so the others are never shuffled."""
+        writes = list(self._writes(before))
+        if not self.keys or len(writes) < 2:
+            return narrow(self._scan(writes))
+        *changes, full = writes
+        unchanged = join_on(narrow(self._scan([full])), narrow(self._scan(changes)), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes, narrow))
+
+    def _fold(self, before: int) -> None:
+        writes = list(self._writes(before))
+        if sum(write.kind == DELTA for write in writes) < self.max_deltas:
+            return
+        *changes, full = writes
+        changed_bytes = sum(files.size(self.spark, write.folder) for write in changes)
+        if changed_bytes >= REWRITE_SHARE * files.size(self.spark, full.folder):
+            self._supersede(self.read(before), changes[0].version, FULL)
+        else:
+            self._supersede(self._newest(changes), changes[0].version, FOLDED)
+
+    def _supersede(self, rows: DataFrame, version: int, kind: str) -> None:
+        previous = [write.folder for write in self._writes()]
+        self._own_folders.remove_all_but([self._write(rows, version, kind), *previous])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        stems = (files.child(self.path, f"{version:010d}-{attempt:04d}") for attempt in itertools.count())
-        stem = next(s for s in stems if not any(files.exists(self.spark, f"{s}-{k}") for k in ("full", "delta")))
-        self._own_folders.write_parquet(rows.to(self.schema), f"{stem}-{kind}")
-        return f"{stem}-{kind}"
+        for attempt in itertools.count():
+            stem = files.child(self.path, f"{version:010d}-{attempt:04d}")
+            if not any(files.exists(self.spark, f"{stem}-{other}") for other in KINDS):
+                self._own_folders.write_parquet(rows.to(self.schema), f"{stem}-{kind}")
+                return f"{stem}-{kind}"

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import SECONDS_PER_HOUR, utc_hour_start
-from reelgauge.operators.joins import matching
 from reelgauge.operators.quality import first_broken_rule
 from reelgauge.schema import VIDEOS
 from reelgauge.sources import files
@@ -30,7 +29,7 @@ class LoadMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int = SECONDS_PER_HOUR) -> None:
         super().__init__(spark, folder)
         self.late_after_seconds = late_after_seconds
-        self._seen = VersionedTable(spark, files.child(folder, "seen"), "offer_id bigint", max_deltas=256)
+        self._seen = VersionedTable(spark, files.child(folder, "seen"), "offer_id bigint")
         schema = ", ".join(["hour_start timestamp", *[f"{name} bigint" for name in COUNTS]])
         self.hourly = VersionedTable(spark, files.child(folder, "hourly"), schema, keys=["hour_start"])
 
@@ -46,7 +45,7 @@ class LoadMonitor(StreamJob):
             .groupBy("offer_id", "hour_start", *flags)
             .agg(F.count("*").alias("row_count"))
         )
-        seen_before = matching(self._seen.read(before=batch_id), offers, "offer_id").withColumn("seen", F.lit(True))
+        seen_before = self._seen.lookup(offers, "offer_id", before=batch_id).withColumn("seen", F.lit(True))
         marked = checkpoint(offers.join(seen_before, "offer_id", "left"))
 
         is_new = F.col("seen").isNull()

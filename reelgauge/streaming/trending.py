@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import SECONDS_PER_DAY
-from reelgauge.operators.joins import matching
 from reelgauge.operators.ordering import best_first, top_per_group
 from reelgauge.sources import files
 from reelgauge.sources.versioned import VersionedTable
@@ -65,7 +64,7 @@ class TrendingVideos(StreamJob):
     def _rank(self, periods: DataFrame) -> DataFrame:
         days = periods.select(_days_between(F.col("period"), F.col("period") + (self.period_days - 1), "day"))
         gains = (
-            matching(self._spans.read(), days, "day")
+            self._spans.lookup(days, "day")
             .select("*", self._periods_of_day())
             .groupBy("period", "aid")
             .agg((F.max("last")["view_count"] - F.min("first")["view_count"]).alias("views_gained"))

@@ -26,6 +26,7 @@ BROADCAST_LIMIT_SETTING = "spark.reelgauge.broadcastLimitBytes"
 DEFAULT_LIMITS = {SINGLE_TASK_LIMIT_SETTING: 4 * 2**20, BROADCAST_LIMIT_SETTING: 32 * 2**20}
 
 MAX_CONCURRENT_JOBS = 10
+SPLIT_BYTES = 128 * 2**20
 
 _known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -115,14 +116,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition ahead of costly per-row work, but only an input with fewer partitions or files than there are cores.
+    """Repartition ahead of costly per-row work if the input is a few small files, which would leave cores idle.
 
-    An input that makes more partitions than there are cores is never shuffled.
+    An input with a file or a full-sized split for every core is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = rows.rdd.getNumPartitions()
-    # The splits of a Parquet file are empty where it has no row group, so few files may still mean few busy tasks.
-    if partitions < cores or (partitions == cores and 0 < len(rows.inputFiles()) < cores):
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated_bytes < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, *keys)
     return rows
 

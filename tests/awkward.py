@@ -65,7 +65,9 @@ def _dumps() -> dict[int, list[str]]:
             "  PRIMARY KEY (`tid`)",
             ");",
             "  `stray` int,",
-            insert("(1,'Café')", "(2,'CAFE')", "(2,'tea')", "(3,'')", "(NULL,'x')", "(4,NULL)", table="video_categories"),
+            insert(
+                "(1,'Café')", "(2,'CAFE')", "(2,'tea')", "(3,'')", "(NULL,'x')", "(4,NULL)", table="video_categories"
+            ),
             insert(video(1, title=r"'a;b),(c'"), video(1, title="'again'"), video("NULL"), video(900, 2), "()", "(7)"),
             "-- " + insert(video(901)),
             insert(video(902, bvid="'" + "x" * 21 + "'"), video(902, 3, insert_time="'2024-03-10 02:30:00'")),
@@ -79,7 +81,7 @@ def _dumps() -> dict[int, list[str]]:
             *categories,
             insert("(5,'cafe ')", "(6,'tea')", f"(7,'{'长' * 51}')", "(7,'it''s')", table="video_categories"),
             insert(video(903, duration=2**31), video(904, insert_time="'2023-02-29 00:00:00'"), video(905, title=5)),
-            insert(video(906, 5, title=r"'w\'z\\n\q\Z'", dynamic="'NULL'"), video(900, 9), video(2, 6))[:-1] + ",(9,'cut)",
+            insert(video(906, 5, title=r"'w\'z\\n\q\Z'", dynamic="'NULL'"), video(900, 9), video(2, 6), "(9,'cut)"),
             insert(video(907), table="weekly_videos_log"),
         ],
     }

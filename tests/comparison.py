@@ -20,7 +20,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -13,16 +13,19 @@ def test_long_chains_hubs_and_cycles(either_spark):
     rng = random.Random(9)
     nodes = [-(2**63), 2**63 - 1, *rng.sample(range(-1_000, 1_000), 298)]
     chain, star, ring, pair = nodes[:120], nodes[120:280], sorted(nodes[280:298]), nodes[298:]
-    edges = [*pairwise(chain), *[(node, star[0]) for node in star], *pairwise([*ring, ring[0]]), pair, pair[::-1], (5_000, 5_000)]
+    edges = [*pairwise(chain), *[(node, star[0]) for node in star], *pairwise([*ring, ring[0]])]
+    edges += [pair, pair[::-1], (5_000, 5_000)]
+    graph = frame(either_spark, [{"a": a, "b": b} for a, b in edges], "a long, b long")
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(either_spark, [{"a": a, "b": b} for a, b in edges], "a long, b long"))):
+    for node, component in rows_of(connected_components(graph)):
         members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, ring, pair)))
     assert all(component in group for component, group in members.items())
 
 
 def test_only_real_names_link_accounts(spark):
-    usages = [(3, "x", 1), (2, "x", 10), (2, "y", None), (9, "y", 100), (None, "y", 5), (4, "", None), (9, "", -1), (5, "X", 7)]
+    linking = [(3, "x", 1), (2, "x", 10), (2, "y", None), (9, "y", 100)]
+    usages = [*linking, (None, "y", 5), (4, "", None), (9, "", -1), (5, "X", 7)]
     videos = stored(spark, [{"owner_mid": mid, "owner_name": name, "view_count": views} for mid, name, views in usages])
     assert rows_of(creator_identity_groups(videos)) == [
         (2, 2, 3, 2, 110),

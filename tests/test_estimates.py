@@ -82,5 +82,7 @@ def test_the_sample_is_full_sized_representative_and_independent_of_row_order(vi
         assert part.aid.nunique() == len(part) == min(len(group), 200)
         assert part.weight.sum() == pytest.approx(len(group))
         for column in ("aid", "view_count"):
-            shares = [np.searchsorted(np.sort(rows[column]), group[column], "right") / len(rows) for rows in (part, group)]
+            shares = [
+                np.searchsorted(np.sort(rows[column]), group[column], "right") / len(rows) for rows in (part, group)
+            ]
             assert pd.Series(shares[0] - shares[1]).abs().max() <= 0.2

@@ -41,7 +41,9 @@ def test_robust_lines_reach_the_least_huber_loss(videos):
     for metric, *figures in result:
         x, y = pairs.get_group(metric)[["log_views", "log_metric"]].to_numpy().T
         line = reweighted_fit(x, y, 1, 0.3)
-        assert figures == pytest.approx([len(x), line.deriv()(0), line(0), huber_loss(y - line(x), 0.3) / len(x)], rel=1e-8)
+        assert figures == pytest.approx(
+            [len(x), line.deriv()(0), line(0), huber_loss(y - line(x), 0.3) / len(x)], rel=1e-8
+        )
 
 
 def test_a_metric_whose_views_do_not_vary_gets_no_line(spark):
@@ -56,7 +58,9 @@ def test_a_viral_day_barely_moves_the_robust_forecast(spark):
     y[57] += 1e6
     ordinary = Polynomial.fit(x, y, 2)
     threshold = np.median(np.abs(y - ordinary(x)))
-    _, predicted, thresholds = zip(*rows_of(huber.robust_view_forecast(daily(spark, y.astype(int).tolist()))), strict=True)
+    _, predicted, thresholds = zip(
+        *rows_of(huber.robust_view_forecast(daily(spark, y.astype(int).tolist()))), strict=True
+    )
     assert thresholds == pytest.approx([threshold] * 3)
     assert predicted == pytest.approx(reweighted_fit(x, y, 2, threshold)(np.arange(60, 63)), rel=1e-9)
     assert abs(predicted[0] - 1.24e6) < abs(ordinary(60) - 1.24e6) / 10
@@ -88,7 +92,8 @@ def test_the_descent_converges_on_any_series(values):
 
 
 def test_effects_solve_the_ridge_regression(videos):
-    rows = videos.where("view_count > 0").fillna("(null)").select("owner_name", "tname", "view_count").toArrow().to_pandas()
+    watched = videos.where("view_count > 0").select("owner_name", "tname", "view_count")
+    rows = watched.fillna("(null)").toArrow().to_pandas()
     design = pd.get_dummies(rows[["owner_name", "tname"]], prefix=["creator", "category"], dtype=float)
     x, y = design.to_numpy(), np.log10(rows.view_count.to_numpy())
     effects = np.linalg.solve(x.T @ x + 5 * np.eye(x.shape[1]), x.T @ (y - y.mean()))
@@ -98,6 +103,13 @@ def test_effects_solve_the_ridge_regression(videos):
     assert {f"{row.kind}_{row.name}": row.view_factor for row in found} == pytest.approx(expected, rel=1e-8)
 
 
+def test_effects_are_the_same_when_the_categories_stay_in_a_table(spark, monkeypatch):
+    rows = [{"owner_name": [None, "a", "b"][n % 3], "tname": [None, "x"][n % 2], "view_count": n} for n in range(1, 90)]
+    expected = [pytest.approx(row) for row in rows_of(creator_category_effects(prepared(spark, rows)))]
+    monkeypatch.setattr("reelgauge.models.effects.CATEGORIES_IN_MEMORY", 1)
+    assert rows_of(creator_category_effects(prepared(spark, rows))) == expected
+
+
 def dense_mixture(seconds, iterations):
     values = np.log10(np.array(seconds) / 60)[:, None]
     weights, means, deviations = np.full(3, 1 / 3), np.array([0, 0.75, 1.5]), np.full(3, 0.3)
@@ -142,7 +154,9 @@ def test_tuning_finds_the_model_that_made_each_series(spark):
         None: (0, None, False),
     }
     for name, shape in {**shapes, None: lambda x: 3}.items():
-        assert [row[2] for row in result if row[0] == name] == pytest.approx([shape(x) for x in (305, 306, 307)], rel=0.02)
+        assert [row[2] for row in result if row[0] == name] == pytest.approx(
+            [shape(x) for x in (305, 306, 307)], rel=0.02
+        )
 
     turned = np.array([shapes["turned"](x) for x in range(305)])
     errors = [

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import HOT_KEYS, join_lookup, matching
+from reelgauge.operators.joins import HOT_KEYS, join_lookup, key_filter
 from reelgauge.workspace import checkpoint
 from tests.builders import frame, rows_of
 
@@ -28,6 +28,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key_over_the_tasks(larg
 
 
 @pytest.mark.parametrize("wanted", [[], [None], [5, 5, 90, None, 1_000]])
-def test_matching_keeps_each_wanted_row_once(either_spark, wanted):
+def test_the_key_filter_keeps_each_wanted_row_once(either_spark, wanted):
     keys = frame(either_spark, [{"id": key} for key in wanted], "id bigint")
-    assert rows_of(matching(either_spark.range(100), keys, "id")) == [(n,) for n in range(100) if n in wanted]
+    kept = either_spark.range(100).transform(key_filter(keys, "id"))
+    assert rows_of(kept) == [(n,) for n in range(100) if n in wanted]

@@ -65,7 +65,9 @@ def test_totals_move_once_and_only_for_the_days_concerned(spark, tmp_path):
     totals = LiveTotals(spark, str(tmp_path), by_day())
     totals.seed(stored(spark, STORED))
     totals.apply(offers(spark, OFFERS))
-    expected = [(date(2024, 1, 1), 10, None, 1, False), (date(2024, 1, 2), None, None, 1, True), (None, 73, None, 2, True)]
+    expected = [
+        (date(2024, 1, 1), 10, None, 1, False), (date(2024, 1, 2), None, None, 1, True), (None, 73, None, 2, True)
+    ]
     assert rows_of(totals.read_with_changes()) == expected
     assert rows_of(totals.table.read_written(1), "pubdate_day") == [(date(2024, 1, 2),), (date(2024, 1, 3),), (None,)]
 

@@ -21,7 +21,9 @@ def rows():
     def value():
         return rng.choice([7, 7, 0, rng.randrange(-50, 50), rng.randrange(10**9), 10**15 + rng.randrange(9)])
 
-    return [{"id": n, "name": rng.choice(["hot", "hot", "hot", None, f"n{n % 40}"]), "value": value()} for n in range(600)]
+    return [
+        {"id": n, "name": rng.choice(["hot", "hot", "hot", None, f"n{n % 40}"]), "value": value()} for n in range(600)
+    ]
 
 
 def peers(rows, row):
@@ -31,7 +33,9 @@ def peers(rows, row):
 @pytest.mark.parametrize("width", [None, 1, 10, 10**12])
 def test_running_totals_do_not_depend_on_the_blocks(large_spark, rows, width):
     block = None if width is None else F.floor(F.col("value") / width)
-    result = running(frame(large_spark, rows, SCHEMA), {"t": F.col("value")}, by=["name"], order=[F.asc("value")], block=block)
+    result = running(
+        frame(large_spark, rows, SCHEMA), {"t": F.col("value")}, by=["name"], order=[F.asc("value")], block=block
+    )
     assert rows_of(result, "id", "t", "t_tied", "t_overall") == [
         (
             row["id"],

@@ -36,12 +36,15 @@ def test_recommended_videos_score_higher(spark, sample_dir):
     result = as_pandas(predictions.predict_recommendation(spark, sample_dir))
     judged = result[result.held_out & result.recommended.notna()]
     is_positive = judged.recommended.astype(bool)
-    area_under_curve = (judged.probability.rank()[is_positive].mean() - (is_positive.sum() + 1) / 2) / (~is_positive).sum()
+    mean_rank = judged.probability.rank()[is_positive].mean()
+    area_under_curve = (mean_rank - (is_positive.sum() + 1) / 2) / (~is_positive).sum()
     assert area_under_curve > 0.65
 
 
 def test_suggested_categories_beat_the_creators_usual_one(spark, large_sample_dir):
-    videos = pd.read_parquet(table_path(large_sample_dir, "weekly_videos"), columns=["aid", "owner_mid"]).set_index("aid")
+    videos = pd.read_parquet(
+        table_path(large_sample_dir, "weekly_videos"), columns=["aid", "owner_mid"]
+    ).set_index("aid")
     result = as_pandas(predictions.fill_missing_categories(spark, large_sample_dir)).join(videos)
     labelled = result[result.tname.fillna("") != ""]
     training, held_out = labelled[~labelled.held_out], labelled[labelled.held_out]
@@ -70,7 +73,9 @@ def test_a_clue_at_the_very_end_of_a_long_text_counts(spark, tmp_path):
         (predictions.fill_missing_categories, "predicted_tname", {"tname": "leaked"}),
     ],
 )
-def test_odd_rows_get_predictions_that_ignore_held_out_answers(spark, large_spark, awkward_dir, tmp_path, query, prediction, change):
+def test_odd_rows_get_predictions_that_ignore_held_out_answers(
+    spark, large_spark, awkward_dir, tmp_path, query, prediction, change
+):
     videos = awkward.tables()["weekly_videos"]
     altered = [video | change if (video["pubdate"] or 0) >= predictions.HOLD_OUT_FROM else video for video in videos]
     before = as_pandas(query(spark, awkward_dir))
@@ -103,6 +108,8 @@ def test_clusters_are_tight_and_their_centres_are_saved(spark, sample_dir, tmp_p
 
 def test_fewer_distinct_points_than_clusters(spark, tmp_path):
     same, other = dict.fromkeys(COUNTERS, 5), dict.fromkeys(COUNTERS, 5) | {"view_count": 500}
-    result = as_pandas(engagement_clusters(prepared(spark, [same, same, other, same | {"coin_count": 0}]), str(tmp_path)))
+    result = as_pandas(
+        engagement_clusters(prepared(spark, [same, same, other, same | {"coin_count": 0}]), str(tmp_path))
+    )
     assert list(result.distance) == [0, 0, 0]
     assert result.cluster[1] == result.cluster[2] != result.cluster[3]

@@ -12,13 +12,17 @@ from tests.comparison import assert_same_table, run_sql
 
 
 def test_a_rerun_replaces_every_table_with_its_query_result(spark, awkward_dir, tmp_path):
-    totals = write_video_report(stored(spark, [{"pubdate": NEW_YEAR - 1}, {"pubdate": NEW_YEAR}]), str(tmp_path), "+08:00")
+    totals = write_video_report(
+        stored(spark, [{"pubdate": NEW_YEAR - 1}, {"pubdate": NEW_YEAR}]), str(tmp_path), "+08:00"
+    )
     assert {("daily_series", 1, None), ("view_forecast", 0, None)} <= set(rows_of(totals))
 
     write_video_report(stored_videos(spark, awkward_dir), str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == set(CONTROL_COLUMNS)
     for name in CONTROL_COLUMNS:
-        assert_same_table(spark.read.parquet(str(tmp_path / name)).toArrow(), run_sql(sql_definition(name), awkward_dir))
+        assert_same_table(
+            spark.read.parquet(str(tmp_path / name)).toArrow(), run_sql(sql_definition(name), awkward_dir)
+        )
 
 
 def test_nothing_is_written_without_videos(spark, tmp_path):

@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from reelgauge.plans.restore import declared_table, restore_as_declared
+from reelgauge.plans.restore import restore_as_declared
 from reelgauge.schema import BIGINT, INT, TEXT, TIMESTAMP, VIDEOS, ColumnSpec
 from reelgauge.sources.catalog import load_table, scratch_database
+from reelgauge.sources.dump_layouts import declared_table
 from reelgauge.sources.dump_tuples import read_dump
 from reelgauge.sources.tables import read_table
 from tests.builders import at, dump_lines, frame, insert, rows_of
@@ -74,7 +75,9 @@ def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path
     seen = datetime(2024, 3, 10, 2, 30, 0, 250_000)
     assert rows_of(spark.table(f"{database}.tips_v2")) == [(2, date(2024, 2, 29), seen, -1_000)]
 
-    load_table(frame(spark, [{"_dump_id": 9, "id": 9}], "_dump_id bigint, id bigint"), f"{database}.tips_v1", now=at(days=1))
+    load_table(
+        frame(spark, [{"_dump_id": 9, "id": 9}], "_dump_id bigint, id bigint"), f"{database}.tips_v1", now=at(days=1)
+    )
     assert rows_of(spark.table(f"{database}.tips_v1")) == [
         (1, 3, "ok", None, None),
         (1, 4, "ok", None, None),

@@ -44,7 +44,9 @@ def deliver(inbox, table, rows, number):
         ("stream_load_monitor", LoadMonitor, False, "hourly"),
     ],
 )
-def test_order_batches_and_a_restart_do_not_matter(spark, awkward_dir, tmp_path, statement, job_class, is_seeded, stop_after):
+def test_order_batches_and_a_restart_do_not_matter(
+    spark, awkward_dir, tmp_path, statement, job_class, is_seeded, stop_after
+):
     table = "dump_lines" if job_class is DumpIngest else "incoming_videos"
     rows = pq.read_table(table_path(awkward_dir, table))
     order = random.Random(6).sample(range(rows.num_rows), rows.num_rows)

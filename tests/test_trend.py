@@ -10,7 +10,9 @@ from reelgauge.operators import trend
 from reelgauge.operators.daily import daily_stats
 from tests.builders import DAY, NEW_YEAR, daily, prepared, rows_of
 
-NOISY = [int(1e9 + 3e6 * x - 4e4 * x * x + noise) for x, noise in enumerate(np.random.default_rng(1).normal(0, 1e7, 40))]
+NOISY = [
+    int(1e9 + 3e6 * x - 4e4 * x * x + noise) for x, noise in enumerate(np.random.default_rng(1).normal(0, 1e7, 40))
+]
 
 
 def predictions(forecast):
@@ -37,7 +39,9 @@ def test_gaps_count_as_one_step_and_days_without_views_as_none(spark):
     days = [(0, 400), (1, 200), (4, 600), (5, 1_000), (9, None)]
     videos = [{"pubdate": NEW_YEAR + day * DAY, "view_count": views} for day, views in days] + [{"view_count": 10**9}]
     totals = daily_stats(prepared(spark, videos))
-    assert rows_of(trend.trend_fit(totals)) == [(4, date(2024, 1, 6), 370, -230, 150, pytest.approx(166 / 175), "R²=0.95")]
+    assert rows_of(trend.trend_fit(totals)) == [
+        (4, date(2024, 1, 6), 370, -230, 150, pytest.approx(166 / 175), "R²=0.95")
+    ]
     assert rows_of(trend.view_forecast(totals)) == [
         (date(2024, 1, 7), 1_850, "0.2万"),
         (date(2024, 1, 8), 2_970, "0.3万"),
@@ -48,7 +52,8 @@ def test_gaps_count_as_one_step_and_days_without_views_as_none(spark):
 @pytest.mark.parametrize("degree", [0, 1, 2])
 def test_fits_agree_with_numpy(spark, degree):
     expected = Polynomial.fit(range(40), NOISY, degree)(np.arange(40, 45))
-    assert predictions(trend.view_forecast(daily(spark, NOISY), degree, horizon=5)) == pytest.approx(expected, rel=1e-12)
+    forecast = trend.view_forecast(daily(spark, NOISY), degree, horizon=5)
+    assert predictions(forecast) == pytest.approx(expected, rel=1e-12)
 
 
 def test_higher_degrees_are_refused(spark):
@@ -75,4 +80,6 @@ def test_backtest_equals_refitting_at_every_origin(spark):
     assert len(result) == 9
     for model, step, *figures in result:
         errors = np.array([predicted(model, m, step) - NOISY[m + step - 1] for m in range(3, 41 - step)], dtype=float)
-        assert figures == pytest.approx([len(errors), np.abs(errors).mean(), np.sqrt((errors**2).mean()), errors.mean()])
+        assert figures == pytest.approx(
+            [len(errors), np.abs(errors).mean(), np.sqrt((errors**2).mean()), errors.mean()]
+        )

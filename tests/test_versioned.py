@@ -30,6 +30,18 @@ def test_deltas_and_compactions_behave_like_a_dictionary(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) <= 6
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys=["key"], max_deltas=2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "xxhash64(id) AS value"))
+    for version in range(1, 8):
+        table.add(entries(spark, {"0": version, str(version): version}))
+    assert [path.name for path in tmp_path.glob("*-full")] == ["0000000000-0000-full"]
+    assert table.read().count() == 20_000
+    assert rows_of(table.lookup(entries(spark, dict.fromkeys("0147x")), "key")) == [
+        ("0", 7), ("1", 1), ("4", 4), ("7", 7)
+    ]
+
+
 def test_a_failed_or_unfinished_write_is_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     table.add(entries(spark, {"a": 1}))
