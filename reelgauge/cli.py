@@ -47,7 +47,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder that holds weekly_videos.parquet and the other input tables"},
     "--dumps": {"required": True, "help": "a dump file, or a folder of them"},
     "--output": {"required": True, "help": "folder for the job's tables"},
-    "--database": {"required": True, "help": "catalog database, whose tables are replaced"},
+    "--database": {"required": True, "help": "catalog database for the loaded tables"},
     "--tz": {"default": "UTC", "help": "time zone of the publication days (default: UTC)"},
     "--format": {"default": "parquet", "choices": FORMATS, "help": "file format of the results (default: parquet)"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes'; default: catch up and stop"},

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
-from reelgauge.workspace import BROADCAST_LIMIT_SETTING, checkpoint, fits_broadcast, size_limit, total_bytes
+from reelgauge.workspace import broadcast_limit, checkpoint, fits_broadcast, total_bytes
 
 # A key outside the 200 busiest holds under 0.5% of the rows; adaptive execution splits what skew is left.
 HOT_KEYS = 200
@@ -34,7 +34,7 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """
     keys = wanted.select(key).where(F.col(key).isNotNull())
     [(low, high, size)] = keys.agg(F.min(key), F.max(key), total_bytes(keys)).collect()
-    keys = F.broadcast(keys) if size <= size_limit(wanted.sparkSession, BROADCAST_LIMIT_SETTING) else keys.distinct()
+    keys = F.broadcast(keys) if size <= broadcast_limit(wanted.sparkSession) else keys.distinct()
     return lambda stored: stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
 
 

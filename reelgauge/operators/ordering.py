@@ -16,16 +16,16 @@ from reelgauge.functions.numbers import magnitude
 from reelgauge.operators.joins import join_lookup
 from reelgauge.workspace import checkpoint, fits_one_task, size_of
 
+_BYTES_PER_STEP = 8 * 2**20
+
 # The median search counts values in blocks about 2% wide, then splits the middle block 2,048 ways.
 _COARSE_STEPS = 32
 _FINE_STEPS = 65_536
 
 
-def value_blocks(saved: DataFrame, value: Column) -> Column | None:
-    """Blocks for :func:`running` along an ascending ``value``: finer for more data, none if it fits one task."""
-    if fits_one_task(saved):
-        return None
-    return magnitude(value, steps_per_doubling=min(max(size_of(saved) // 2**23, 16), 4_096))
+def value_blocks(saved: DataFrame, value: Column) -> Column:
+    """Blocks for :func:`running` along an ascending ``value`` of a saved frame; the more data, the finer."""
+    return magnitude(value, steps_per_doubling=min(max(size_of(saved) // _BYTES_PER_STEP, 8), 4_096))
 
 
 def running(
@@ -86,7 +86,8 @@ def with_place(rows: DataFrame, measure: str, name: str) -> DataFrame:
     """Sort rows with a unique ``name`` best first, adding their ``place`` and the sum ``<measure>_overall``."""
     saved = checkpoint(rows)
     values = {"place": F.lit(1), "_sum": F.col(measure)}
-    ranked = running(saved, values, by=[], order=best_first(measure, name), block=value_blocks(saved, -F.col(measure)))
+    block = None if fits_one_task(saved) else value_blocks(saved, -F.col(measure))
+    ranked = running(saved, values, by=[], order=best_first(measure, name), block=block)
     overall = F.col("_sum_overall").alias(f"{measure}_overall")
     return ranked.select(*rows.columns, F.col("place").cast("int"), overall).orderBy("place")
 

@@ -71,7 +71,7 @@ def write_report(tables: Mapping[str, DataFrame], folder: str, format: str = "pa
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(files.save, table, folder, name, format) for name, table in tables.items()]
+    writes = [partial(files.save, table, folder, name, format, replace=True) for name, table in tables.items()]
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 

@@ -9,43 +9,26 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.columns import sql_name
+from reelgauge.operators.joins import join_on
 from reelgauge.operators.quality import admit
 from reelgauge.schema import BIGINT, ColumnSpec, TableSpec
 from reelgauge.sources import files
 from reelgauge.sources.catalog import create_database, declare_table, load_table
 from reelgauge.sources.dump_layouts import declarations, declared_table, with_latest_marker
 from reelgauge.sources.dump_tuples import POSITION, check_tuples, split_all_tuples
-from reelgauge.workspace import checkpoint, materialize, run_together, scratch_folder, small_frame
+from reelgauge.workspace import checkpoint, materialize, run_together, small_frame
 
 SOURCE_COLUMN = ColumnSpec("_dump_id", BIGINT, "the dump that this row was restored from", required=True)
+REJECT_COLUMNS = (*POSITION, "table_name", "declared_at", "reason", "tuple_text")
 
 # Each layout becomes a table, so more than this many means that the input is not what the caller thinks it is.
-MAX_LAYOUTS = 10_000
-
-_REJECTED_SCHEMA = "dump_id bigint, line_no int, tuple_no int, declared_at int, reason string, tuple_text string"
-
-
-def _restore_layout(tuples: DataFrame, table: TableSpec, database: str, rejects_folder: str) -> None:
-    """Load one layout's tuples. Columns go by number meanwhile, as a declared name may be anything at all."""
-    numbers = {name: f"c{number}" for number, name in enumerate(table.names)}
-    numbered = TableSpec(
-        table.name,
-        tuple(replace(column, name=numbers[column.name], label=column.name) for column in table.columns),
-        tuple(tuple(numbers[name] for name in key) for key in table.keys),
-    )
-    candidates = materialize(check_tuples(tuples, numbered), "tuples")
-    admitted, rejected = admit(candidates, numbered, POSITION, scope=["dump_id", "declared_at"])
-    target = replace(
-        table, columns=(SOURCE_COLUMN, *table.columns), keys=tuple((SOURCE_COLUMN.name, *key) for key in table.keys)
-    )
-    name = declare_table(tuples.sparkSession, database, target, replace=True)
-    load_table(admitted.select("dump_id", *numbered.names).toDF(*target.names), name)
-    files.save(rejected.select(*POSITION, "declared_at", "reason", "tuple_text"), rejects_folder, table.name)
+MAX_LAYOUTS = 1_000
 
 
 def _name_layouts(declared: DataFrame) -> dict[str, TableSpec]:
@@ -63,12 +46,60 @@ def _name_layouts(declared: DataFrame) -> dict[str, TableSpec]:
     return tables
 
 
-def restore_as_declared(lines: DataFrame, database: str, rejects_folder: str) -> DataFrame:
-    """Restore all tables of all dumps into ``database``, replacing those of the last restore.
+def _tuples_by_layout(lines: DataFrame, declared: DataFrame) -> DataFrame:
+    """Every tuple with the line it is ``declared_at`` and its ``layout_id``, saved so that one layout reads fast."""
+    marker = F.when(F.col("layout_id").isNotNull(), F.struct(F.col("line_no").alias("declared_at"), "layout_id"))
+    entries = split_all_tuples(lines).unionByName(declared.drop("body"), allowMissingColumns=True)
+    assigned = (
+        with_latest_marker(entries, marker, ["dump_id", "table_name"])
+        .where(F.col("tuple_no").isNotNull())
+        .select(*POSITION, "table_name", "tuple_text", "latest.*")
+    )
+    return materialize(assigned, "layouts", partition_by="layout_id")
+
+
+def _restore_layout(tuples: DataFrame, table: TableSpec, database: str) -> DataFrame:
+    """Load one layout's tuples and return the rejected. Columns go by number meanwhile, as names may be anything."""
+    numbers = {name: f"c{number}" for number, name in enumerate(table.names)}
+    numbered = TableSpec(
+        table.name,
+        tuple(replace(column, name=numbers[column.name], label=column.name) for column in table.columns),
+        tuple(tuple(numbers[name] for name in key) for key in table.keys),
+    )
+    candidates = materialize(check_tuples(tuples, numbered), "tuples")
+    admitted, rejected = admit(candidates, numbered, POSITION, scope=["dump_id", "declared_at"])
+    target = replace(
+        table, columns=(SOURCE_COLUMN, *table.columns), keys=tuple((SOURCE_COLUMN.name, *key) for key in table.keys)
+    )
+    name = declare_table(tuples.sparkSession, database, target)
+    load_table(admitted.selectExpr("dump_id", *numbered.names).toDF(*target.names), name)
+    return rejected.select(*REJECT_COLUMNS)
+
+
+def _account(declared: DataFrame, tuples: DataFrame, rejected: DataFrame, tables: dict[str, TableSpec]) -> DataFrame:
+    declaration = ["dump_id", "table_name", "declared_at"]
+    entries = [
+        declared.selectExpr("dump_id", "table_name", "line_no AS declared_at", "layout_id"),
+        tuples.selectExpr(*declaration, "1 AS found"),
+        rejected.selectExpr(*declaration, "1 AS refused"),
+    ]
+    counts = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy(*declaration)
+        .agg(F.max("layout_id").alias("layout_id"), *[F.count(name).alias(name) for name in ("found", "refused")])
+    )
+    names = [(layout, table.name) for layout, table in tables.items()]
+    targets = small_frame(declared.sparkSession, names, "layout_id string, restored_as string")
+    return join_on(counts, F.broadcast(targets), ["layout_id"], "left").selectExpr(
+        *declaration, "restored_as", "found AS tuples_found", "found - refused AS restored", "refused AS rejected"
+    )
+
+
+def restore_as_declared(lines: DataFrame, database: str, folder: str) -> DataFrame:
+    """Restore all tables of all dumps as new tables of ``database``; one that exists already is an error.
 
     A tuple belongs to the latest declaration of its table before it in its dump, and keys are enforced among the
-    tuples of one declaration. Rejected tuples go to ``<rejects_folder>/<restored table>``, and those without a
-    declaration to ``<rejects_folder>/undeclared``.
+    tuples of one declaration. Rejected tuples, those without a declaration included, go to ``<folder>/rejected``.
 
     Returns an account with one row per declaration: ``dump_id``, ``table_name``, the line it is ``declared_at``, the
     table it was ``restored_as``, and its ``tuples_found``, ``restored`` and ``rejected``. Undeclared tuples get a row
@@ -76,42 +107,18 @@ def restore_as_declared(lines: DataFrame, database: str, rejects_folder: str) ->
     """
     spark = lines.sparkSession
     create_database(spark, database)
-    layout_id = F.concat(F.lit("x"), F.sha2(F.to_json(F.struct("table_name", "body")), 256))
+    layout_id = F.sha2(F.to_json(F.struct("table_name", "body")), 256)
     has_columns = F.exists("body", lambda line: line.startswith("  `"))
     declared = checkpoint(declarations(lines).where(has_columns).withColumn("layout_id", layout_id))
     tables = _name_layouts(declared)
-
-    markers = declared.drop("body").withColumnRenamed("layout_id", "declares")
-    marker = F.when(F.col("declares").isNotNull(), F.struct(F.col("line_no").alias("declared_at"), "declares"))
-    entries = split_all_tuples(lines).unionByName(markers, allowMissingColumns=True)
-    assigned = with_latest_marker(entries, marker, ["dump_id", "table_name"]).select(
-        *POSITION, "table_name", "tuple_text", "latest.declared_at", F.col("latest.declares").alias("layout_id")
-    )
-    by_layout = files.child(scratch_folder(spark, "layouts"), "tuples")
-    assigned.write.partitionBy("layout_id").parquet(by_layout)
-    assigned = spark.read.schema(assigned.schema).parquet(by_layout)
-    tuples = assigned.where(F.col("tuple_no").isNotNull())
-
+    if taken := [table.name for table in tables.values() if spark.catalog.tableExists(sql_name(database, table.name))]:
+        raise ValueError(f"{database} already has the tables {taken}; restore into another database")
+
+    tuples = _tuples_by_layout(lines, declared)
+    restores = [
+        partial(_restore_layout, tuples.where(F.col("layout_id") == layout), table, database)
+        for layout, table in tables.items()
+    ]
     undeclared = tuples.where(F.col("layout_id").isNull()).withColumn("reason", F.lit("undeclared"))
-    jobs = [partial(files.save, undeclared.drop("layout_id"), rejects_folder, "undeclared")]
-    for layout, table in tables.items():
-        own_tuples = tuples.where(F.col("layout_id") == layout)
-        jobs.append(partial(_restore_layout, own_tuples, table, database, rejects_folder))
-    run_together(spark, jobs)
-
-    folders = [files.child(rejects_folder, name) for name in ["undeclared", *[table.name for table in tables.values()]]]
-    names = [(layout, table.name) for layout, table in tables.items()]
-    return _account(
-        assigned.join(small_frame(spark, names, "layout_id string, restored_as string"), "layout_id", "left"),
-        spark.read.schema(_REJECTED_SCHEMA).parquet(*folders),
-    )
-
-
-def _account(assigned: DataFrame, rejected: DataFrame) -> DataFrame:
-    declaration = ["dump_id", "table_name", "declared_at", "restored_as"]
-    found = assigned.groupBy(*declaration).agg(F.count("tuple_no").alias("tuples_found"))
-    refused = rejected.groupBy("dump_id", "declared_at").agg(F.count("*").alias("refused"))
-    lost = F.when(F.col("declared_at").isNull(), F.col("tuples_found")).otherwise(F.coalesce("refused", F.lit(0)))
-    return found.join(refused, ["dump_id", "declared_at"], "left").select(
-        *declaration, "tuples_found", (F.col("tuples_found") - lost).alias("restored"), lost.alias("rejected")
-    )
+    rejected = reduce(DataFrame.union, run_together(spark, restores), undeclared.select(*REJECT_COLUMNS))
+    return _account(declared, tuples, files.save(rejected, folder, "rejected"), tables)

@@ -35,7 +35,7 @@ def import_dump_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_dump_as_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of restoring every table of every dump under its own declaration."""
     lines = read_table(spark, data_dir, "dump_lines")
-    return restore_as_declared(lines, scratch_database(spark), scratch_folder(spark, "rejected"))
+    return restore_as_declared(lines, scratch_database(spark), scratch_folder(spark, "restore"))
 
 
 def reconcile_dump_with_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def save(rows: DataFrame, folder: str, name: str, format: str = "parquet") -> DataFrame:
-    """Write the result table ``<folder>/<name>`` in place of the last run's and return it as read back."""
+def save(rows: DataFrame, folder: str, name: str, format: str = "parquet", replace: bool = False) -> DataFrame:
+    """Write the table ``<folder>/<name>`` and return it as read back. Without ``replace`` it must not exist yet."""
     path, options = child(folder, name), _LOSSLESS_CSV if format == "csv" else {}
-    rows.write.format(format).options(**options).save(path, mode="overwrite")
+    rows.write.format(format).options(**options).save(path, mode="overwrite" if replace else "error")
     return rows.sparkSession.read.format(format).options(**options).schema(rows.schema).load(path)
 
 

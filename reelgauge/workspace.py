@@ -22,8 +22,7 @@ from reelgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SINGLE_TASK_LIMIT_SETTING = "spark.reelgauge.singleTaskLimitBytes"
-BROADCAST_LIMIT_SETTING = "spark.reelgauge.broadcastLimitBytes"
-DEFAULT_LIMITS = {SINGLE_TASK_LIMIT_SETTING: 4 * 2**20, BROADCAST_LIMIT_SETTING: 32 * 2**20}
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 MAX_CONCURRENT_JOBS = 10
 SPLIT_BYTES = 128 * 2**20
@@ -87,24 +86,37 @@ def size_of(saved: DataFrame) -> int:
     return _known_sizes[saved]
 
 
-def size_limit(spark: SparkSession, setting: str) -> int:
-    return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+def _byte_count(size: str) -> int:
+    """A size as Spark's settings write it, such as ``-1``, ``64m`` or ``10485760b``."""
+    parts = re.fullmatch(r"(-?\d+)([kmgt]?)b?", size.strip().lower())
+    if not parts:
+        raise ValueError(f"{size!r} is not a size in bytes")
+    return int(parts[1]) * 1024 ** ["", "k", "m", "g", "t"].index(parts[2])
+
+
+def single_task_limit(spark: SparkSession) -> int:
+    return _byte_count(spark.conf.get(SINGLE_TASK_LIMIT_SETTING, "1m"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Spark's own threshold. The library holds measured sizes to it, where the planner only has estimates."""
+    return max(_byte_count(spark.conf.get(BROADCAST_LIMIT_SETTING)), single_task_limit(spark))
 
 
 def fits_one_task(saved: DataFrame) -> bool:
     """Whether a saved frame is so small that splitting the work on it would cost more than it saves."""
-    return size_of(saved) <= size_limit(saved.sparkSession, SINGLE_TASK_LIMIT_SETTING)
+    return size_of(saved) <= single_task_limit(saved.sparkSession)
 
 
 def fits_broadcast(saved: DataFrame) -> bool:
-    return size_of(saved) <= size_limit(saved.sparkSession, BROADCAST_LIMIT_SETTING)
+    return size_of(saved) <= broadcast_limit(saved.sparkSession)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint` but as Parquet, so later reads prune columns and are planned from the true size."""
     spark = frame.sparkSession
     path = files.child(scratch_folder(spark, label), "rows")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

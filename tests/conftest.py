@@ -14,9 +14,8 @@ from tests.builders import write_tables
 
 # With these, nothing counts as small, so a handful of rows takes the paths that are meant for large data.
 AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "0",
+    BROADCAST_LIMIT_SETTING: "-1",
     SINGLE_TASK_LIMIT_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
@@ -26,8 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose zone has daylight saving and a half-hour offset, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.sql.session.timeZone": "America/St_Johns",

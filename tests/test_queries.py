@@ -31,7 +31,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
         return QUERIES[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test_query]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["setting"]): pool.submit(
             compute, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]])

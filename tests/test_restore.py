@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -57,7 +58,6 @@ def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path
         },
     )
     database = scratch_database(spark)
-    restore_as_declared(lines, database, str(tmp_path))
     assert rows_of(restore_as_declared(lines, database, str(tmp_path))) == [
         (1, "Tips", 2, "tips_v1", 8, 3, 5),
         (1, "Tips", None, None, 1, 0, 1),
@@ -65,7 +65,10 @@ def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path
         (2, "Tips", 10, "tips_v2", 1, 1, 0),
         (2, "unused", 16, "unused_v1", 0, 0, 0),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "tips_v1")), "tuple_no", "reason") == [
+    with pytest.raises(ValueError, match="already has"):
+        restore_as_declared(lines, database, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "tuple_no", "reason") == [
+        (1, "undeclared"),
         (2, "duplicate:reason,net.amount"),
         (5, "duplicate:id"),
         (6, "null:id"),

@@ -5,7 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from reelgauge.workspace import checkpoint, materialize, run_together, scratch_folder, shared_folder, size_of
+from reelgauge.workspace import (
+    broadcast_limit,
+    checkpoint,
+    materialize,
+    run_together,
+    scratch_folder,
+    shared_folder,
+    size_of,
+)
 
 
 def session_without_shared_folder(master):
@@ -41,6 +49,13 @@ def test_size_counts_nested_text_and_is_the_same_however_it_is_measured(spark):
     assert size_of(checkpoint(rows.where("id < 0").groupBy("id").count())) == 0
 
 
+@pytest.mark.parametrize(("threshold", "limit"), [("64MB", 2**26), ("10485760b", 10 * 2**20), ("-1", 2**20)])
+def test_broadcasts_follow_the_session_threshold(spark, threshold, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert broadcast_limit(session) == limit
+
+
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
