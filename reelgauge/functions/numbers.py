@@ -26,6 +26,11 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def uniform_draw(seed: int, *identity: str) -> Column:
+    """A number between 0 and 1 from a hash of a row's identity: random, yet the same in any order and on any retry."""
+    return F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5
+
+
 def constant_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A constant array, passed to the JVM as one string whatever its length."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

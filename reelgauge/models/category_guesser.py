@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import join_lookup
+from reelgauge.session import run_together
+from reelgauge.sizing import spread
 from reelgauge.sources import files
-from reelgauge.workspace import checkpoint, run_together, spread
+from reelgauge.workspace import checkpoint
 
 # A choice orders best first: its cost is the negated score, and ties go to the first name.
 _CHOICE = "struct<cost: double, category: string>"

@@ -11,9 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.numbers import uniform_draw
 from reelgauge.schema import COUNTERS, INTERACTIONS
+from reelgauge.session import small_frame
 from reelgauge.sources import files
-from reelgauge.workspace import small_frame
 
 COORDINATES = tuple(f"log_{metric}_rate" for metric in INTERACTIONS)
 CENTRES_SCHEMA = ", ".join(["cluster int", "video_count bigint", *[f"{name} double" for name in COORDINATES]])
@@ -42,18 +43,19 @@ def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> tuple[f
         nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
         membership = nearest == np.unique(nearest)[:, None]
         centres, before = membership @ sample / membership.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, before):
+        if centres.shape == before.shape and np.allclose(centres, before, rtol=0, atol=1e-3 * sample.std()):
             break
     return squared_distances(centres).min(axis=1).sum(), centres
 
 
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     """Drawn by hash, the sample and so the clusters are the same however the videos are partitioned."""
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), "aid")).limit(START_SAMPLE).drop("aid").collect()
-    if not drawn:
+    is_drawn = uniform_draw(seed, "aid") * points.count() <= START_SAMPLE
+    drawn = points.where(is_drawn).toArrow().sort_by("aid")
+    if drawn.num_rows == 0:
         return np.zeros((1, len(COORDINATES)))
-    rng = np.random.default_rng(seed)
-    return min((_fit_sample(np.array(drawn), k, rng) for _ in range(START_ATTEMPTS)), key=lambda fit: fit[0])[1]
+    sample, rng = np.column_stack([drawn[name] for name in COORDINATES]), np.random.default_rng(seed)
+    return min((_fit_sample(sample, k, rng) for _ in range(START_ATTEMPTS)), key=lambda fit: fit[0])[1]
 
 
 def _squared_distances(centres: np.ndarray) -> Column:

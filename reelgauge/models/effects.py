@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import constant_array, log_scale
 from reelgauge.operators.joins import join_lookup, join_on
-from reelgauge.workspace import checkpoint, materialize, small_frame
+from reelgauge.session import small_frame
+from reelgauge.workspace import checkpoint, materialize
 
 # Up to this many categories, the solver keeps a few numbers for each in memory, as Spark ML keeps coefficients.
 CATEGORIES_IN_MEMORY = 100_000
@@ -118,13 +119,12 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float) -> Ef
     The observations are read once, into one cell per creator and category.
     """
     sums = checkpoint(observations.groupBy("creator", "category").agg(F.count("*").alias("n"), F.sum("y").alias("y")))
-    [(mean,)] = sums.agg(F.sum("y") / F.sum("n")).collect()
-    cells = sums.withColumn("y", F.col("y") - F.col("n") * (mean or 0.0))
-    categories = cells.groupBy("category").agg(F.sum("n").alias("video_count"))
-    listed = categories.orderBy("category").limit(CATEGORIES_IN_MEMORY + 1).collect()
-    if len(listed) > CATEGORIES_IN_MEMORY:
+    totals = checkpoint(sums.groupBy("category").agg(F.sum("n").alias("video_count"), F.sum("y").alias("y")))
+    [(category_count, mean)] = totals.selectExpr("count(*)", "coalesce(sum(y) / sum(video_count), 0)").collect()
+    cells, categories = sums.withColumn("y", F.col("y") - F.col("n") * mean), totals.drop("y")
+    if category_count > CATEGORIES_IN_MEMORY:
         return _solve_by_alternation(cells, categories, penalty, tolerance)
-    return _solve_by_elimination(cells, listed, penalty, tolerance)
+    return _solve_by_elimination(cells, categories.collect(), penalty, tolerance)
 
 
 def creator_category_effects(videos: DataFrame, penalty: float = 5.0, tolerance: float = 1e-10) -> DataFrame:

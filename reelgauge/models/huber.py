@@ -20,7 +20,8 @@ from reelgauge.functions.columns import sum_of
 from reelgauge.functions.numbers import constant_array
 from reelgauge.operators.interactions import least_squares_line, view_interaction_pairs
 from reelgauge.operators.trend import with_trend
-from reelgauge.workspace import checkpoint, small_frame
+from reelgauge.session import small_frame
+from reelgauge.workspace import checkpoint
 
 MAX_PASSES = 500
 GRADIENT_TOLERANCE = 1e-11

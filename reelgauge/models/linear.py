@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.workspace import small_frame
+from reelgauge.session import small_frame
 
 WEIGHTS_SCHEMA = "feature string, weight double, mean double, low double, high double"
 INTERCEPT = "(intercept)"

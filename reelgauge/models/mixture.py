@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from reelgauge.functions.numbers import log_scale
 from reelgauge.functions.times import duration_minutes
 from reelgauge.operators.durations import duration_counts
-from reelgauge.workspace import checkpoint, fits_one_task, size_of, small_frame
+from reelgauge.session import small_frame
+from reelgauge.sizing import fits_one_task, size_of
+from reelgauge.workspace import checkpoint
 
 
 class Mixture(NamedTuple):

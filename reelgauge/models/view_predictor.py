@@ -15,8 +15,8 @@ from reelgauge.functions.times import FIRST_SECOND, LAST_SECOND
 from reelgauge.models.effects import fit_effects
 from reelgauge.models.linear import WEIGHTS_SCHEMA, fit_linear, linear_score
 from reelgauge.operators.joins import join_lookup
+from reelgauge.session import run_together
 from reelgauge.sources import files
-from reelgauge.workspace import run_together
 
 LOG_VIEWS = "log10(view_count)"
 FEATURES = {

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import join_lookup
-from reelgauge.workspace import checkpoint, fits_one_task, materialize
+from reelgauge.sizing import fits_one_task
+from reelgauge.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

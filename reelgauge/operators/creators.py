@@ -16,7 +16,8 @@ from reelgauge.functions.times import publish_day, publish_month
 from reelgauge.operators.grouping import overall_and_by_category
 from reelgauge.operators.joins import join_on
 from reelgauge.operators.ordering import best_first, running, top_per_group, value_blocks
-from reelgauge.workspace import checkpoint, fits_broadcast
+from reelgauge.sizing import fits_broadcast
+from reelgauge.workspace import checkpoint
 
 
 def creator_totals(videos: DataFrame, by: Sequence[str] = ()) -> DataFrame:

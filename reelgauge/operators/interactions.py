@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import log_cell, log_scale
+from reelgauge.functions.numbers import log_cell, log_scale, uniform_draw
 from reelgauge.operators.grouping import overall_and_by_category
 from reelgauge.operators.joins import join_lookup
 from reelgauge.operators.ordering import top_per_group, value_standings
@@ -174,11 +174,11 @@ def scatter_sample(videos: DataFrame, per_group: int = 200, seed: int = 0) -> Da
     sample is the same in any row order and after any task retry.
     """
     group = ["metric", "tname"]
-    pairs = view_interaction_pairs(videos).withColumn("draw", F.xxhash64(F.lit(seed), "metric", "aid"))
+    pairs = view_interaction_pairs(videos).withColumn("draw", uniform_draw(seed, "metric", "aid"))
     sizes = checkpoint(pairs.groupBy(*group).agg(F.count("*").alias("n")))
     # Only about 2k + 100 of the lowest draws need sorting; the chance that they are fewer than k is under 1e-21
     # (Meng, Scalable Simple Random Sampling and Stratified Sampling, 2013).
-    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * per_group + 100) / F.col("n")
+    is_low = F.col("draw") <= (2 * per_group + 100) / F.col("n")
     contenders = join_lookup(pairs, sizes, group, load="n", spread_by="aid").where(is_low)
     weight = F.greatest(F.col("n") / per_group, F.lit(1.0)).alias("weight")
     drawn = top_per_group(contenders, group, [F.col("draw"), F.col("aid")], per_group)

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
-from reelgauge.workspace import broadcast_limit, checkpoint, fits_broadcast, total_bytes
+from reelgauge.sizing import broadcast_limit, fits_broadcast, size_of, total_bytes
+from reelgauge.workspace import checkpoint
 
-# A key outside the 200 busiest holds under 0.5% of the rows; adaptive execution splits what skew is left.
-HOT_KEYS = 200
+# A busy key is cut into pieces of at most a quarter of an average shuffle partition.
+PIECES_PER_PARTITION = 4
+
+# A hash join spares sorting the rows but cannot spill, so it is used only if a task gets no more lookup than this.
+HASH_JOIN_BYTES = 32 * 2**20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,17 +47,20 @@ def join_lookup(
 ) -> DataFrame:
     """Attach per-key aggregates to the rows they describe, however unevenly the rows spread over the keys.
 
-    The lookup, a saved frame, is measured first. A small one is broadcast, so ``rows`` is not shuffled at all. A large
-    one is joined by shuffle with its busiest keys salted. ``load`` names the lookup column that says how many rows a
-    key has; ``spread_by`` names a column that tells a key's rows apart.
+    The lookup, a saved frame with one row per key, is measured first. A small one is broadcast, so ``rows`` is not
+    shuffled at all. A large one is joined by shuffle, with each key salted in proportion to its share of the rows.
+    ``load`` names the lookup column that counts a key's rows; ``spread_by`` names a column that tells them apart.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
-    busiest = lookup.orderBy(F.desc(load), *keys).limit(HOT_KEYS).select(*keys).distinct()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = F.broadcast(checkpoint(busiest.withColumn("_salts", F.lit(4 * partitions))))
+    pieces = F.ceil(F.col(load) / lookup.agg(F.sum(load)).scalar() * (PIECES_PER_PARTITION * partitions))
+    # Shares add up to one, so at most a few keys per partition have more than one piece.
+    hot_keys = F.broadcast(checkpoint(lookup.select(*keys, pieces.alias("_salts")).where(F.col("_salts") > 1)))
+
     salts = F.coalesce("_salts", F.lit(1))
-    salted_rows = join_on(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted = join_on(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = join_on(lookup, hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted_rows.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    strategy = "shuffle_hash" if size_of(lookup) / partitions <= HASH_JOIN_BYTES else "merge"
+    return join_on(salted.drop("_salts"), copies.drop("_salts").hint(strategy), [*keys, "_salt"], how).drop("_salt")

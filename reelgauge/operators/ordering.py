@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import magnitude
 from reelgauge.operators.joins import join_lookup
-from reelgauge.workspace import checkpoint, fits_one_task, size_of
+from reelgauge.sizing import fits_one_task, size_of
+from reelgauge.workspace import checkpoint
 
 _BYTES_PER_STEP = 8 * 2**20
 

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.columns import struct_of
+from reelgauge.functions.columns import pick, struct_of
+from reelgauge.operators.joins import broadcast_if_small
 from reelgauge.schema import COUNTERS
+from reelgauge.workspace import checkpoint
 
 HISTORY_BLOCK_SECONDS = 300
 
@@ -96,3 +98,15 @@ def counter_history(readings: DataFrame) -> DataFrame:
             (counters["view_count"] - previous["view_count"]).alias("views_gained"),
         )
     )
+
+
+def table_history(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """:func:`counter_history` of the stored table and all offers.
+
+    A stored video that was never offered again has just its one version, so most of the table skips the windows.
+    """
+    offered = broadcast_if_small(checkpoint(offers.select("aid").distinct()))
+    dated = pick(stored, ["aid", "insert_time", *COUNTERS]).where(F.col("insert_time").isNotNull())
+    read_once = dated.join(offered, "aid", "left_anti").withColumnRenamed("insert_time", "valid_from")
+    read_again = dated.join(offered, "aid", "left_semi").unionByName(offers, allowMissingColumns=True)
+    return counter_history(read_again).unionByName(read_once, allowMissingColumns=True)

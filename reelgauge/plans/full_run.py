@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from reelgauge.plans.dump_import import import_table
 from reelgauge.plans.report import run_report, write_report
 from reelgauge.schema import CATEGORIES, VIDEOS, TableSpec
+from reelgauge.session import run_together, small_frame
 from reelgauge.sources import files
 from reelgauge.sources.catalog import create_tables
 from reelgauge.sources.dump_files import read_dump_files
-from reelgauge.workspace import run_together, small_frame
 
 log = logging.getLogger(__name__)
 

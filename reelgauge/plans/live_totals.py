@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,13 +86,12 @@ class LiveTotals:
     def _signed_tallies(self, winners: DataFrame) -> DataFrame:
         """What each new reading adds to its group, and what the reading it replaced takes out of its own."""
 
-        def entry(column: Callable[[str], Column], sign: int) -> Column:
-            parts = [column(self._key).alias(self._key), F.lit(sign).alias("video_count")]
+        def entry(prefix: str, sign: int) -> str:
+            parts = [f"{prefix}{self._key} AS {self._key}", f"{sign} AS video_count"]
             for name in SUMMED:
-                parts.append((column(name).cast("long") * sign).alias(f"{name}_sum"))
-                parts.append((column(name).isNotNull().cast("int") * sign).alias(f"{name}_values"))
-            return F.struct(*parts)
+                parts.append(f"{sign}L * {prefix}{name} AS {name}_sum")
+                parts.append(f"IF({prefix}{name} IS NULL, 0, {sign}) AS {name}_values")
+            return f"struct({', '.join(parts)})"
 
-        added, removed = entry(F.col, 1), entry(F.col("replaced").getField, -1)
-        entries = F.when(F.col("replaced").isNull(), F.array(added)).otherwise(F.array(added, removed))
-        return winners.select(F.inline(entries))
+        added, removed = entry("", 1), entry("replaced.", -1)
+        return winners.selectExpr(f"inline(IF(replaced IS NULL, array({added}), array({added}, {removed})))")

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructField, StructType
 
 from reelgauge.functions.columns import pick
 from reelgauge.operators.quality import admit, first_broken_rule
-from reelgauge.operators.readings import as_readings, counter_history, latest_readings, superseding
+from reelgauge.operators.readings import as_readings, latest_readings, superseding, table_history
 from reelgauge.schema import BIGINT, TEXT, VIDEOS, TableSpec
+from reelgauge.session import run_together
 from reelgauge.sources import files
 from reelgauge.sources.versioned import VersionedTable
-from reelgauge.workspace import checkpoint, materialize, run_together
+from reelgauge.workspace import checkpoint, materialize
 
 
 def _with_offer_id(table: TableSpec) -> StructType:
@@ -119,7 +120,7 @@ class VideoStore:
             .when(F.col("replaced").isNull(), "inserted")
             .otherwise("updated")
         )
-        return table.read().select(*VIDEOS.names, "offer_id", outcome.alias("outcome"))
+        return pick(table.read().withColumn("outcome", outcome), [*VIDEOS.names, "offer_id", "outcome"])
 
 
 def write_counter_history(stored: DataFrame, offers: DataFrame, folder: str) -> DataFrame:
@@ -128,7 +129,7 @@ def write_counter_history(stored: DataFrame, offers: DataFrame, folder: str) ->
     A late reading can split any old version, so the history is derived from all readings and replaces the last one
     atomically. A rerun therefore adds no versions.
     """
-    history = counter_history(as_readings(stored).unionByName(offers.drop("received_at")))
+    history = table_history(stored, offers)
     table = VersionedTable(stored.sparkSession, folder, history.schema)
     table.replace(history)
     return table.read()

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelgauge.operators import categories, creators, daily, durations, interactions, trend
 from reelgauge.operators.prepare import prepare_videos
+from reelgauge.session import run_together, small_frame
 from reelgauge.sources import files
-from reelgauge.workspace import checkpoint, run_together, small_frame
+from reelgauge.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -80,10 +80,8 @@ def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     if not tables:
         return small_frame(spark, [], "table_name string, row_count bigint, control_total double")
     totals = [
-        table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(F.col(CONTROL_COLUMNS[name]).cast("double")).alias("control_total"),
+        table.selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"sum(double({CONTROL_COLUMNS[name]})) AS control_total"
         )
         for name, table in tables.items()
     ]

@@ -8,21 +8,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
 from reelgauge.operators.joins import join_on
-from reelgauge.operators.quality import admit
+from reelgauge.operators.quality import admit, first_broken_rule
 from reelgauge.schema import BIGINT, ColumnSpec, TableSpec
+from reelgauge.session import run_together, small_frame
 from reelgauge.sources import files
-from reelgauge.sources.catalog import create_database, declare_table, load_table
+from reelgauge.sources.catalog import create_database, declare_table, default_value, load_table
 from reelgauge.sources.dump_layouts import declarations, declared_table, with_latest_marker
-from reelgauge.sources.dump_tuples import POSITION, check_tuples, split_all_tuples
-from reelgauge.workspace import checkpoint, materialize, run_together, small_frame
+from reelgauge.sources.dump_tuples import POSITION, parse_tuples, split_all_tuples
+from reelgauge.workspace import checkpoint, materialize
 
 SOURCE_COLUMN = ColumnSpec("_dump_id", BIGINT, "the dump that this row was restored from", required=True)
 REJECT_COLUMNS = (*POSITION, "table_name", "declared_at", "reason", "tuple_text")
@@ -31,12 +33,17 @@ REJECT_COLUMNS = (*POSITION, "table_name", "declared_at", "reason", "tuple_text"
 MAX_LAYOUTS = 1_000
 
 
+def _collect_layouts(layouts: DataFrame) -> list[Row]:
+    found = layouts.limit(MAX_LAYOUTS + 1).collect()
+    if len(found) > MAX_LAYOUTS:
+        raise ValueError(f"the dumps have more than {MAX_LAYOUTS} different layouts; restore them in parts")
+    return found
+
+
 def _name_layouts(declared: DataFrame) -> dict[str, TableSpec]:
     """The distinct layouts by id, each named after its table and numbered in order of first appearance."""
     first_seen = F.min(F.struct("dump_id", "line_no")).alias("first_seen")
-    layouts = declared.groupBy("layout_id", "table_name", "body").agg(first_seen).limit(MAX_LAYOUTS + 1).collect()
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"the dumps declare more than {MAX_LAYOUTS} different tables; restore them in parts")
+    layouts = _collect_layouts(declared.groupBy("layout_id", "table_name", "body").agg(first_seen))
     versions: Counter[str] = Counter()
     tables = {}
     for layout in sorted(layouts, key=lambda layout: layout.first_seen):
@@ -53,20 +60,39 @@ def _tuples_by_layout(lines: DataFrame, declared: DataFrame) -> DataFrame:
     assigned = (
         with_latest_marker(entries, marker, ["dump_id", "table_name"])
         .where(F.col("tuple_no").isNotNull())
-        .select(*POSITION, "table_name", "tuple_text", "latest.*")
+        .select(*POSITION, "table_name", "column_list", "tuple_text", "latest.*")
     )
     return materialize(assigned, "layouts", partition_by="layout_id")
 
 
-def _restore_layout(tuples: DataFrame, table: TableSpec, database: str) -> DataFrame:
-    """Load one layout's tuples and return the rejected. Columns go by number meanwhile, as names may be anything."""
+def _numbered(table: TableSpec) -> TableSpec:
+    """The table with its columns named by number, since a declared name may clash with a working column's."""
     numbers = {name: f"c{number}" for number, name in enumerate(table.names)}
-    numbered = TableSpec(
+    return TableSpec(
         table.name,
         tuple(replace(column, name=numbers[column.name], label=column.name) for column in table.columns),
         tuple(tuple(numbers[name] for name in key) for key in table.keys),
     )
-    candidates = materialize(check_tuples(tuples, numbered), "tuples")
+
+
+def _parse_with_defaults(tuples: DataFrame, table: TableSpec, column_list: str) -> DataFrame:
+    """Parse the tuples of inserts that name the same columns, or none, and give the other columns their defaults."""
+    by_name = {column.reported_name.lower(): column for column in table.columns}
+    names = re.findall(r"`([^`]+)`", column_list.lower()) or list(by_name)
+    tuples = tuples.where(F.col("column_list") == column_list)
+    if len(by_name.keys() & names) == len(names):
+        parsed = parse_tuples(tuples, TableSpec(table.name, tuple(by_name[name] for name in names)))
+    else:
+        parsed = tuples.withColumn("error", F.lit("column_list"))
+    omitted = [column for column in table.columns if column.name not in parsed.columns]
+    return parsed.withColumns({column.name: default_value(column) for column in omitted})
+
+
+def _restore_layout(tuples: DataFrame, table: TableSpec, column_lists: Sequence[str], database: str) -> DataFrame:
+    """Load one layout's tuples into a new table and return the rejected ones."""
+    numbered = _numbered(table)
+    parsed = reduce(DataFrame.unionByName, [_parse_with_defaults(tuples, numbered, given) for given in column_lists])
+    candidates = materialize(parsed.withColumn("reason", F.coalesce("error", first_broken_rule(numbered))), "tuples")
     admitted, rejected = admit(candidates, numbered, POSITION, scope=["dump_id", "declared_at"])
     target = replace(
         table, columns=(SOURCE_COLUMN, *table.columns), keys=tuple((SOURCE_COLUMN.name, *key) for key in table.keys)
@@ -99,7 +125,8 @@ def restore_as_declared(lines: DataFrame, database: str, folder: str) -> DataFra
     """Restore all tables of all dumps as new tables of ``database``; one that exists already is an error.
 
     A tuple belongs to the latest declaration of its table before it in its dump, and keys are enforced among the
-    tuples of one declaration. Rejected tuples, those without a declaration included, go to ``<folder>/rejected``.
+    tuples of one declaration. Columns that an insert leaves out of its column list get their declared defaults.
+    Rejected tuples, those without a declaration included, go to ``<folder>/rejected``.
 
     Returns an account with one row per declaration: ``dump_id``, ``table_name``, the line it is ``declared_at``, the
     table it was ``restored_as``, and its ``tuples_found``, ``restored`` and ``rejected``. Undeclared tuples get a row
@@ -115,10 +142,12 @@ def restore_as_declared(lines: DataFrame, database: str, folder: str) -> DataFra
         raise ValueError(f"{database} already has the tables {taken}; restore into another database")
 
     tuples = _tuples_by_layout(lines, declared)
-    restores = [
-        partial(_restore_layout, tuples.where(F.col("layout_id") == layout), table, database)
-        for layout, table in tables.items()
-    ]
+    lists = _collect_layouts(tuples.where(F.col("column_list") != "").select("layout_id", "column_list").distinct())
+    restores = []
+    for layout, table in tables.items():
+        own_tuples = tuples.where(F.col("layout_id") == layout)
+        own_lists = ["", *[row.column_list for row in lists if row.layout_id == layout]]
+        restores.append(partial(_restore_layout, own_tuples, table, own_lists, database))
     undeclared = tuples.where(F.col("layout_id").isNull()).withColumn("reason", F.lit("undeclared"))
     rejected = reduce(DataFrame.union, run_together(spark, restores), undeclared.select(*REJECT_COLUMNS))
     return _account(declared, tuples, files.save(rejected, folder, "rejected"), tables)

@@ -1,4 +1,4 @@
-SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour_start,
+SELECT make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(received_at))))) AS hour_start,
        sum(copies)::BIGINT AS row_count,
        count(*) AS offer_count, count(*) FILTER (NOT is_valid) AS invalid_count,
        count(*) FILTER (received_at > insert_time + INTERVAL 1 HOUR) AS late_count,

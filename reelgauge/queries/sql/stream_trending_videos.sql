@@ -2,7 +2,8 @@ WITH gains AS (
     SELECT period_start, aid,
            last(view_count ORDER BY insert_time, offer_id)
                - first(view_count ORDER BY insert_time, offer_id) AS views_gained
-    FROM (SELECT *, timezone('UTC', insert_time)::DATE - unnest(range(7))::INT AS period_start FROM incoming_videos)
+    FROM (SELECT *, make_timestamp(epoch_us(insert_time))::DATE - unnest(range(7))::INT AS period_start
+          FROM incoming_videos)
     WHERE aid IS NOT NULL AND insert_time IS NOT NULL AND view_count >= 0
     GROUP BY period_start, aid
 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.schema import CATEGORIES, CATEGORY_OFFERS, DUMP_LINES, VIDEO_OFFERS, VIDEOS
+from reelgauge.schema import CATEGORIES, CATEGORY_OFFERS, DUMP_LINES, VIDEOS, VIDEO_OFFERS
 from reelgauge.sources import files
 
 SCHEMAS = {

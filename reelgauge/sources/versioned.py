@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgauge.operators.joins import broadcast_if_small, join_on, key_filter
+from reelgauge.session import small_frame
 from reelgauge.sources import files
-from reelgauge.workspace import checkpoint, small_frame
+from reelgauge.workspace import checkpoint
 
 # A write holds the whole table, one change, or all changes since the last whole table.
 FULL, DELTA, FOLDED = KINDS = ("full", "delta", "folded")
@@ -91,7 +92,9 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         if self.max_deltas is not None:
             self._fold(version)
-        self._write(rows, version, DELTA if any(self._writes(version)) else FULL)
+        # A plain log needs no full write to start from, which spares listing its ever-growing folder for each batch.
+        is_log = not self.keys and self.max_deltas is None
+        self._write(rows, version, DELTA if is_log or any(self._writes(version)) else FULL)
 
     def accumulate(self, rows: DataFrame, *aggregates: Column, version: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of the same keys by ``aggregates``; other keys are not rewritten."""
@@ -104,7 +107,7 @@ class VersionedTable:
         self.add(combined, version)
 
     def _writes(self, before: int | None = None) -> Iterator[_Write]:
-        """The complete writes that make up the table, newest first, ending with a full one."""
+        """The complete writes that make up the table, newest first, back to a full one."""
         needed = KINDS
         for name in reversed(files.list_names(self.spark, self.path)):
             parts = _FOLDER_NAME.fullmatch(name)
@@ -113,7 +116,9 @@ class VersionedTable:
             write = _Write(int(parts["version"]), parts["kind"], files.child(self.path, name))
             if files.exists(self.spark, files.child(write.folder, "_SUCCESS")):
                 yield write
-                before, needed = write.version, {FULL: (), FOLDED: (FULL,), DELTA: KINDS}[write.kind]
+                if write.kind == FULL:
+                    return
+                before, needed = write.version, (FULL,) if write.kind == FOLDED else KINDS
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from reelgauge.plans.loads import VideoStore
 from reelgauge.schema import VIDEOS
+from reelgauge.session import run_together
 from reelgauge.sources import files
 from reelgauge.sources.dump_files import number_lines
 from reelgauge.sources.dump_tuples import POSITION_FIELDS, checked_tuples, rejected_schema
 from reelgauge.sources.versioned import VersionedTable
 from reelgauge.streaming.job import StreamJob
-from reelgauge.workspace import checkpoint, run_together
+from reelgauge.workspace import checkpoint
 
 
 class DumpIngest(StreamJob):

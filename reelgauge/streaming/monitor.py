@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from reelgauge.functions.times import SECONDS_PER_HOUR, utc_hour_start
 from reelgauge.operators.quality import first_broken_rule
 from reelgauge.schema import VIDEOS
+from reelgauge.session import run_together
 from reelgauge.sources import files
 from reelgauge.sources.versioned import VersionedTable
 from reelgauge.streaming.job import StreamJob
-from reelgauge.workspace import checkpoint, run_together
+from reelgauge.workspace import checkpoint
 
 COUNTS = ("row_count", "offer_count", "invalid_count", "late_count", "undated_count")
 

@@ -1,35 +1,20 @@
-"""Intermediate results that outlive any executor, kept in the shared folder named by ``spark.checkpoint.dir``."""
+"""Intermediate results that outlive any executor, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+A frame that comes from here, or straight from files, is called *saved*: it is cheap to read again and does not change.
+"""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-from weakref import WeakKeyDictionary
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.functions.columns import sql_name
+from reelgauge.sizing import record_size, total_bytes
 from reelgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SINGLE_TASK_LIMIT_SETTING = "spark.reelgauge.singleTaskLimitBytes"
-BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-
-MAX_CONCURRENT_JOBS = 10
-SPLIT_BYTES = 128 * 2**20
-
-_known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-
-Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,23 +35,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def _width(value: str, data_type: DataType) -> str:
-    """SQL for about how many bytes a value takes in one of Spark's rows."""
-    if isinstance(data_type, (StringType, BinaryType)):
-        return f"8 + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, ArrayType):
-        return f"coalesce(aggregate({value}, 16L, (size, item) -> size + {_width('item', data_type.elementType)}), 8)"
-    if isinstance(data_type, StructType):
-        return " + ".join(["8", *[_width(f"{value}.{sql_name(field.name)}", field.dataType) for field in data_type]])
-    return "8"
-
-
-def total_bytes(frame: DataFrame) -> Column:
-    """The aggregate for the uncompressed size of ``frame``."""
-    widths = [_width(sql_name(field.name), field.dataType) for field in frame.schema]
-    return F.expr(f"coalesce(sum({' + '.join(['8L', *widths])}), 0) AS bytes")
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and continue from the saved rows. Their size is measured on the way."""
     shared_folder(frame.sparkSession)
@@ -75,72 +43,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     # Read directly: an Observation object waits for a listener event, which a busy application may drop.
     metrics = observed._jdf.queryExecution().observedMetrics().get("checkpoint_size")
     if metrics.isDefined():
-        _known_sizes[saved] = metrics.get().getLong(0)
+        record_size(saved, metrics.get().getLong(0))
     return saved
 
 
-def size_of(saved: DataFrame) -> int:
-    """The uncompressed size of a saved frame in bytes: free for a :func:`checkpoint`, one scan for any other."""
-    if saved not in _known_sizes:
-        _known_sizes[saved] = saved.agg(total_bytes(saved)).collect()[0][0]
-    return _known_sizes[saved]
-
-
-def _byte_count(size: str) -> int:
-    """A size as Spark's settings write it, such as ``-1``, ``64m`` or ``10485760b``."""
-    parts = re.fullmatch(r"(-?\d+)([kmgt]?)b?", size.strip().lower())
-    if not parts:
-        raise ValueError(f"{size!r} is not a size in bytes")
-    return int(parts[1]) * 1024 ** ["", "k", "m", "g", "t"].index(parts[2])
-
-
-def single_task_limit(spark: SparkSession) -> int:
-    return _byte_count(spark.conf.get(SINGLE_TASK_LIMIT_SETTING, "1m"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """Spark's own threshold. The library holds measured sizes to it, where the planner only has estimates."""
-    return max(_byte_count(spark.conf.get(BROADCAST_LIMIT_SETTING)), single_task_limit(spark))
-
-
-def fits_one_task(saved: DataFrame) -> bool:
-    """Whether a saved frame is so small that splitting the work on it would cost more than it saves."""
-    return size_of(saved) <= single_task_limit(saved.sparkSession)
-
-
-def fits_broadcast(saved: DataFrame) -> bool:
-    return size_of(saved) <= broadcast_limit(saved.sparkSession)
-
-
 def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint` but as Parquet, so later reads prune columns and are planned from the true size."""
     spark = frame.sparkSession
     path = files.child(scratch_folder(spark, label), "rows")
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions at once, so that small ones fill the cores that a large one leaves idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition ahead of costly per-row work if the input is a few small files, which would leave cores idle.
-
-    An input with a file or a full-sized split for every core is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated_bytes < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, *keys)
-    return rows
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few rows, such as fitted parameters. Going through Arrow spares starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

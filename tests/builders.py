@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from reelgauge.operators.daily import daily_stats
 from reelgauge.operators.prepare import prepare_videos
-from reelgauge.schema import DUMP_LINES, VIDEO_OFFERS, VIDEOS
+from reelgauge.schema import DUMP_LINES, VIDEOS, VIDEO_OFFERS
 from reelgauge.sources.tables import SCHEMAS, table_path
 
 DAY = 86_400

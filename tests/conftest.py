@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelgauge.session import build_session
-from reelgauge.workspace import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING, SINGLE_TASK_LIMIT_SETTING
+from reelgauge.sizing import BROADCAST_LIMIT_SETTING, SINGLE_TASK_LIMIT_SETTING
+from reelgauge.workspace import SHARED_FOLDER_SETTING
 from tests import awkward
 from tests.builders import write_tables
 

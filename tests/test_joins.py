@@ -3,11 +3,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import HOT_KEYS, join_lookup, key_filter
+from reelgauge.operators.joins import join_lookup, key_filter
 from reelgauge.workspace import checkpoint
 from tests.builders import frame, rows_of
 
-ROWS = [{"id": n, "key": None if n % 7 == 0 else "hot" if n % 3 else f"k{n}"} for n in range(HOT_KEYS * 9)]
+ROWS = [{"id": n, "key": None if n % 7 == 0 else "hot" if n % 3 else f"k{n}"} for n in range(900)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -20,10 +20,13 @@ def test_lookup_gives_every_row_its_match_once(either_spark, how):
     assert rows_of(joined) == [row for row in expected if how == "left" or row[2]]
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key_over_the_tasks(large_spark):
+@pytest.mark.parametrize("hash_join_bytes", [0, 2**30])
+def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(large_spark, monkeypatch, hash_join_bytes):
+    monkeypatch.setattr("reelgauge.operators.joins.HASH_JOIN_BYTES", hash_join_bytes)
     rows = frame(large_spark, ROWS, "id bigint, key string")
     joined = join_lookup(rows, checkpoint(rows.groupBy("key").count()), ["key"], load="count", spread_by="id")
     tasks = [task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == "hot"]
+    assert len(tasks) == sum(row["key"] == "hot" for row in ROWS)
     assert max(map(tasks.count, set(tasks))) < 0.7 * len(tasks)
 
 

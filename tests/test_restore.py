@@ -90,6 +90,22 @@ def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path
     ]
 
 
+def test_columns_that_an_insert_omits_get_their_declared_defaults(spark, tmp_path):
+    inserts = [
+        "INSERT INTO `tips` (`paid`, `ID`) VALUES (NULL,1),(NULL,1);",
+        "INSERT INTO `tips` (`id`,`reason`) VALUES (2,'now');",
+        "INSERT INTO `tips` (`reason`) VALUES ('x');",
+        "INSERT INTO `tips` (`id`,`tip`) VALUES (3,4);",
+    ]
+    database = scratch_database(spark)
+    restore_as_declared(dump_lines(spark, {1: ["CREATE TABLE `tips` (", *TIPS, *inserts]}), database, str(tmp_path))
+    first, second = rows_of(spark.table(f"{database}.tips_v1"))
+    assert first == (1, 1, "a'b", Decimal("0.5"), None)
+    assert second[:4] == (1, 2, "now", Decimal("0.5")) and second[4] > at(days=365)
+    reasons = rows_of(spark.read.parquet(str(tmp_path / "rejected")), "reason", "tuple_text")
+    assert reasons == [("column_list", "(3,4)"), ("duplicate:id", "(NULL,1)"), ("null:id", "('x')")]
+
+
 def test_older_layouts_that_the_import_rejects_are_recovered(spark, sample_dir, tmp_path):
     lines, database = read_table(spark, sample_dir, "dump_lines"), scratch_database(spark)
     account = restore_as_declared(lines, database, str(tmp_path)).where("table_name = 'weekly_videos'")

@@ -5,15 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from reelgauge.workspace import (
-    broadcast_limit,
-    checkpoint,
-    materialize,
-    run_together,
-    scratch_folder,
-    shared_folder,
-    size_of,
-)
+from reelgauge.session import run_together
+from reelgauge.sizing import broadcast_limit, size_of
+from reelgauge.workspace import checkpoint, materialize, scratch_folder, shared_folder
 
 
 def session_without_shared_folder(master):
@@ -44,7 +38,7 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 
 def test_size_counts_nested_text_and_is_the_same_however_it_is_measured(spark):
-    rows = spark.range(10).selectExpr("id", "array(struct(repeat('字', 1000) AS text), NULL) AS nested")
+    rows = spark.range(10).selectExpr("id", "array(struct(map(1, repeat('字', 1000)) AS texts), NULL) AS nested")
     assert size_of(checkpoint(rows)) == size_of(materialize(rows, "rows")) == pytest.approx(30_000, rel=0.05)
     assert size_of(checkpoint(rows.where("id < 0").groupBy("id").count())) == 0
 
