@@ -51,6 +51,7 @@ OPTIONS = {
     "--tz": {"default": "UTC", "help": "time zone of the publication days (default: UTC)"},
     "--format": {"default": "parquet", "choices": FORMATS, "help": "file format of the results (default: parquet)"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes'; default: catch up and stop"},
+    "--files-per-batch": {"type": int, "help": "the most files to take in one batch (default: all that have arrived)"},
 }
 
 
@@ -116,14 +117,15 @@ def _follow(job: StreamJob, stream: DataFrame, interval: str | None) -> DataFram
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land the videos of dump files as they arrive in a folder."""
-    return _follow(DumpIngest(spark, args.output), stream_dump_files(spark, args.dumps), args.interval)
+    arriving = stream_dump_files(spark, args.dumps, args.files_per_batch)
+    return _follow(DumpIngest(spark, args.output), arriving, args.interval)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from the files that arrive in incoming_videos.parquet."""
     seed = {"stored": stored_videos(spark, args.data)} if args.from_stored else {}
     job = STREAMS[args.job](spark, args.output, **seed)
-    return _follow(job, stream_table(spark, args.data, "incoming_videos"), args.interval)
+    return _follow(job, stream_table(spark, args.data, "incoming_videos", args.files_per_batch), args.interval)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -163,8 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--connections", type=int, help="number of parallel reads (default: one per core)")
 
     add("upsert", _upsert, "--data", "--output")
-    add("watch", _watch, "--dumps", "--output", "--interval")
-    stream = add("stream", _stream, "--data", "--output", "--interval")
+    add("watch", _watch, "--dumps", "--output", "--interval", "--files-per-batch")
+    stream = add("stream", _stream, "--data", "--output", "--interval", "--files-per-batch")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--from-stored", action="store_true", help="start from the stored videos, not from nothing")
 

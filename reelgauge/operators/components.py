@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each contraction every node merges into the neighbour, or itself, with the least hash. That shrinks any graph
     by a constant factor on average, long chains included, so the number of contractions is logarithmic and each is
-    cheaper than the last. Hubs are handled by partial aggregation and salted joins. Once the graph is down to a few
-    megabytes it is finished in memory, which saves the last twenty or so contractions.
+    cheaper than the last. Hubs are handled by partial aggregation and salted joins. Once the graph measures small,
+    a megabyte by default, it is finished in memory, which saves the last dozen or so contractions.
     """
     merges = []
     edges = checkpoint(_simple_graph(edges))

@@ -13,14 +13,15 @@ from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, Times
 from reelgauge.functions.literals import ESCAPES
 from reelgauge.operators.ordering import running
 from reelgauge.schema import BIGINT, INT, TEXT, TIMESTAMP, ColumnSpec, TableSpec
+from reelgauge.workspace import checkpoint
 
-LINES_PER_BLOCK = 1_024
+LINES_PER_BLOCK = 128
 
 _OPENING = r"(?s)\ACREATE TABLE `(.+)` \(\z"
 _COLUMN = r"\A  `([^`]+)` ([^ ,]+)"
 _KEY = r"\A  (?:PRIMARY|UNIQUE) KEY "
 
-_QUOTED = r"'(?:[^'\\]|\\.|'')*'"
+_QUOTED = r"'(?:[^'\\]|\\.|'')*+'"
 _COLUMN_PARTS = re.compile(
     rf"  `(?P<name>[^`]+)` (?P<type>\w*)(?:\((?P<size>(?:{_QUOTED}|[^')])*)\))?(?P<rest>.*)", re.S
 )
@@ -46,7 +47,9 @@ def declarations(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     is_border = text.startswith(")") | text.rlike(_OPENING)
     border = F.when(is_border, F.struct("line_no", F.regexp_extract(text, _OPENING, 1).alias("table_name")))
-    structure = lines.where(is_border | text.rlike(_COLUMN) | text.rlike(_KEY))
+    # Prefixes rule out the long data lines without decoding them, and saving the rest spares a second scan.
+    could_declare = text.startswith("  ") | text.startswith(")") | text.startswith("CREATE TABLE `")
+    structure = checkpoint(lines.where(could_declare).where(is_border | text.rlike(_COLUMN) | text.rlike(_KEY)))
     return (
         with_latest_marker(structure, border, ["dump_id"])
         .where((F.col("latest.table_name") != "") & (F.col("latest.line_no") < F.col("line_no")))
