@@ -60,17 +60,13 @@ def _duplicate_reason(table: TableSpec, key: Sequence[str]) -> str:
     return "duplicate:" + ",".join(table.column(name).reported_name for name in key)
 
 
-def _key_columns(table: TableSpec) -> list[str]:
-    return list(dict.fromkeys(name for key in table.keys for name in key))
-
-
 def validate_rows(offers: DataFrame, table: TableSpec) -> DataFrame:
     """One row per offer and broken rule: ``offer_id``, ``reason`` and the offer's key columns.
 
     Offers have no order here, so all that share a key are tagged. Copies of one offer count once. Only the keys and a
     flag per rule are shuffled, never the text.
     """
-    rules, key_columns = row_rules(table), _key_columns(table)
+    rules, key_columns = row_rules(table), table.key_columns
     flags = [f"{is_broken} AS {sql_name(reason)}" for reason, is_broken in rules.items()]
     flagged = distinct_offers = checkpoint(offers.selectExpr("offer_id", *key_columns, *flags).distinct())
 
@@ -92,24 +88,24 @@ def validate_rows(offers: DataFrame, table: TableSpec) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull())
 
 
-def admit(
+def refusals(
     candidates: DataFrame,
     table: TableSpec,
     position: Sequence[str],
     stored: DataFrame | None = None,
     scope: Sequence[str] = (),
-) -> Admission:
-    """Decide which rows may be inserted without breaking a key of ``table``.
+) -> DataFrame:
+    """The ``position`` and ``reason`` of the rows that cannot be inserted into ``table``.
 
-    ``candidates`` is a saved frame with one row per ``position`` and a ``reason`` that is null for rows valid by
-    themselves. Such a row is admitted unless a ``stored`` row or an earlier valid one, admitted or not, shares one of
-    its keys. Rows that differ in ``scope`` never clash.
+    ``candidates`` is a saved frame with one row per position, the key columns, and a ``reason`` that is null for rows
+    valid by themselves. Such a row is refused if a ``stored`` row or an earlier valid one, refused or not, shares one
+    of its keys. Rows that differ in ``scope`` never clash.
 
     The first row of each key is found by aggregation and joined back by position, so a key that is offered a billion
-    times does not gather in one task. If few rows are rejected, the wide rows are not shuffled at all.
+    times does not gather in one task.
     """
     place = F.struct(*position)
-    verdicts = candidates.select(*position, *_key_columns(table), "reason")
+    verdicts = candidates.select(*position, *table.key_columns, "reason")
     for key in table.keys:
         values = _comparable(table, key)
         firsts = (
@@ -126,6 +122,17 @@ def admit(
             .withColumn("reason", F.coalesce("reason", comes_too_late))
             .drop("_is_first")
         )
-    refusals = broadcast_if_small(checkpoint(verdicts.where(F.col("reason").isNotNull()).select(*position, "reason")))
+    return verdicts.where(F.col("reason").isNotNull()).select(*position, "reason")
+
+
+def admit(
+    candidates: DataFrame,
+    table: TableSpec,
+    position: Sequence[str],
+    stored: DataFrame | None = None,
+    scope: Sequence[str] = (),
+) -> Admission:
+    """Split whole rows by their :func:`refusals`. If those are few, the rows are not shuffled at all."""
+    refused = broadcast_if_small(checkpoint(refusals(candidates, table, position, stored, scope)))
     rows = candidates.drop("reason")
-    return Admission(rows.join(refusals, list(position), "left_anti"), rows.join(refusals, list(position)))
+    return Admission(rows.join(refused, list(position), "left_anti"), rows.join(refused, list(position)))

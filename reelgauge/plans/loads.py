@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelgauge.functions.columns import pick
-from reelgauge.operators.quality import admit, first_broken_rule
+from reelgauge.operators.quality import first_broken_rule, refusals
 from reelgauge.operators.readings import as_readings, latest_readings, superseding, table_history
 from reelgauge.schema import BIGINT, TEXT, VIDEOS, TableSpec
 from reelgauge.session import run_together
 from reelgauge.sources import files
 from reelgauge.sources.versioned import VersionedTable
-from reelgauge.workspace import checkpoint, materialize
+from reelgauge.workspace import checkpoint
 
 
 def _with_offer_id(table: TableSpec) -> StructType:
@@ -46,15 +46,23 @@ class InsertOnlyTable:
             self.rows.replace(as_readings(stored))
 
     def insert(self, offers: DataFrame) -> None:
-        """Append the valid offers whose keys neither a stored row nor a valid offer with a smaller id has."""
+        """Append the valid offers whose keys neither a stored row nor a valid offer with a smaller id has.
+
+        The verdicts are reached on the keys alone; whole rows are shuffled once, to drop their copies.
+        """
+        identity = ["offer_id", *self.table.key_columns]
+        candidates = checkpoint(offers.select(*identity, first_broken_rule(self.table).alias("reason")).distinct())
+        rivals = checkpoint(self._rivals(candidates).select(*identity))
+        refused = refusals(candidates, self.table, ["offer_id"], stored=rivals)
+
+        # An offer that an earlier run loaded clashes only with itself, and is no reject.
+        loaded_before = rivals.select("offer_id", F.lit(True).alias("was_loaded"))
+        verdicts = refused.join(loaded_before, "offer_id", "left")
         distinct = pick(offers, self.rows.schema.names).dropDuplicates(["offer_id"])
-        candidates = materialize(distinct.withColumn("reason", first_broken_rule(self.table)), "offers")
-        rivals = self._rivals(candidates)
-        admitted, rejected = admit(candidates, self.table, ["offer_id"], stored=rivals)
-        not_loaded_before = rejected.join(rivals, "offer_id", "left_anti")
-        run_together(
-            offers.sparkSession, [partial(self.rejected.add, not_loaded_before), partial(self.rows.add, admitted)]
-        )
+        judged = checkpoint(distinct.join(verdicts, "offer_id", "left").where(F.col("was_loaded").isNull()))
+
+        admitted, rejected = judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
+        run_together(offers.sparkSession, [partial(self.rows.add, admitted), partial(self.rejected.add, rejected)])
 
     def _rivals(self, candidates: DataFrame) -> DataFrame:
         """The stored rows that may clash with the candidates; a lone integer key narrows them down by lookup."""

@@ -45,6 +45,10 @@ class TableSpec:
     def names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def key_columns(self) -> list[str]:
+        return list(dict.fromkeys(name for key in self.keys for name in key))
+
     @property
     def schema(self) -> StructType:
         """The Spark schema. Every field is nullable: constraints are checked row by row, not by failing a write."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,13 +22,8 @@ FULL, DELTA, FOLDED = KINDS = ("full", "delta", "folded")
 # The table is rewritten only once its changes have grown to this share of it.
 REWRITE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(rf"(?P<version>\d{{10}})-\d{{4}}-(?P<kind>{'|'.join(KINDS)})")
-
-Narrowing = Callable[[DataFrame], DataFrame]
-
-
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
+_VERSION_DIGITS = 10
+_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-\d+-(?P<kind>{'|'.join(KINDS)})")
 
 
 class _Write(NamedTuple):
@@ -72,11 +66,17 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a recent version."""
-        return self._resolve(before, _everything)
+        writes = list(self._writes(before))
+        if not self.keys or len(writes) < 2:
+            return self._scan(writes)
+        *changes, full = writes
+        unchanged = join_on(self._scan([full]), self._scan(changes), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes))
 
     def lookup(self, wanted: DataFrame, key: str, before: int | None = None) -> DataFrame:
         """The rows whose ``key``, one of the table's keys if it has any, occurs in the saved frame ``wanted``."""
-        return self._resolve(before, key_filter(wanted, key)) if any(self._writes(before)) else self._scan([])
+        writes = list(self._writes(before))
+        return self._newest(writes, key_filter(wanted, key)) if writes else self._scan([])
 
     def read_written(self, version: int) -> DataFrame:
         """Just the rows that were written as ``version``."""
@@ -99,10 +99,10 @@ class VersionedTable:
     def accumulate(self, rows: DataFrame, *aggregates: Column, version: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of the same keys by ``aggregates``; other keys are not rewritten."""
         combined = rows.groupBy(*self.keys).agg(*aggregates)
-        if any(self._writes(version)):
+        if writes := list(self._writes(version)):
             changes = checkpoint(combined)
             touched = broadcast_if_small(changes)
-            stored = self._resolve(version, lambda part: join_on(part, touched, self.keys, "left_semi"))
+            stored = self._newest(writes, lambda part: join_on(part, touched, self.keys, "left_semi"))
             combined = stored.unionByName(changes).groupBy(*self.keys).agg(*aggregates)
         self.add(combined, version)
 
@@ -125,22 +125,15 @@ class VersionedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[write.folder for write in writes])
 
-    def _newest(self, changes: Sequence[_Write], narrow: Narrowing = _everything) -> DataFrame:
-        if not self.keys or len(changes) == 1:
-            return narrow(self._scan(changes))
-        numbered = [self._scan([write]).withColumn("_version", F.lit(write.version)) for write in changes]
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        ranked = narrow(reduce(DataFrame.union, numbered)).withColumn("_age", age)
-        return ranked.where(F.col("_age") == 1).drop("_version", "_age")
-
-    def _resolve(self, before: int | None, narrow: Narrowing) -> DataFrame:
-        """The newest rows of the keys that ``narrow`` keeps. It is applied first, so the others are never shuffled."""
-        writes = list(self._writes(before))
-        if not self.keys or len(writes) < 2:
-            return narrow(self._scan(writes))
-        *changes, full = writes
-        unchanged = join_on(narrow(self._scan([full])), narrow(self._scan(changes)), self.keys, "left_anti")
-        return unchanged.unionByName(self._newest(changes, narrow))
+    def _newest(self, writes: Sequence[_Write], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Each key's rows from the latest write that has any. Rows that ``narrow`` drops are never shuffled."""
+        version = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, _VERSION_DIGITS)
+        rows = self._scan(writes).withColumn("_version", version)
+        rows = narrow(rows) if narrow else rows
+        if self.keys and len(writes) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.drop("_version", "_age")
 
     def _fold(self, before: int) -> None:
         writes = list(self._writes(before))
@@ -159,7 +152,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         for attempt in itertools.count():
-            stem = files.child(self.path, f"{version:010d}-{attempt:04d}")
+            stem = files.child(self.path, f"{version:0{_VERSION_DIGITS}d}-{attempt:04d}")
             if not any(files.exists(self.spark, f"{stem}-{other}") for other in KINDS):
                 self._own_folders.write_parquet(rows.to(self.schema), f"{stem}-{kind}")
                 return f"{stem}-{kind}"
