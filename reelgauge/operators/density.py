@@ -21,12 +21,6 @@ def scott_bandwidth(standard_deviation: Column, n: Column) -> Column:
     return standard_deviation * F.pow(n, -0.2)
 
 
-def with_overall(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add the columns of a one-row ``summary`` to every row, through a scalar subquery."""
-    packed = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
-    return packed.select(*rows.columns, "_summary.*")
-
-
 def density_curves(kernels: DataFrame, points: int, by: Sequence[str] = ()) -> DataFrame:
     """Evaluate each group's density at ``points`` evenly spaced positions from ``low`` to ``high``.
 
@@ -43,7 +37,7 @@ def density_curves(kernels: DataFrame, points: int, by: Sequence[str] = ()) -> D
 
     first = F.greatest(F.floor((value - low - KERNEL_REACH * bandwidth) / spacing), F.lit(0))
     last = F.least(F.ceil((value - low + KERNEL_REACH * bandwidth) / spacing), F.lit(last_point))
-    # Kernels at the low end visit every point, so that points out of all reach still get their row.
+    # The few kernels right at the low end visit every point, so that points out of all reach still get their row.
     last = F.when(value - low <= bandwidth / 16, last_point).otherwise(last)
 
     distance = (position - value) / bandwidth

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import equal_width_bin
 from reelgauge.functions.times import duration_minutes
-from reelgauge.operators.density import density_curves, scott_bandwidth, with_overall
-from reelgauge.operators.joins import join_lookup
+from reelgauge.operators.density import density_curves, scott_bandwidth
+from reelgauge.operators.joins import join_lookup, with_overall
 from reelgauge.workspace import checkpoint
 
 

@@ -7,6 +7,7 @@ metric's log-log scatter plot.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from reelgauge.operators.grouping import overall_and_by_category
 from reelgauge.operators.joins import join_lookup
 from reelgauge.operators.ordering import top_per_group, value_standings
 from reelgauge.schema import INTERACTIONS
+from reelgauge.session import run_together
 from reelgauge.workspace import checkpoint
 
 PLOTTED_METRICS = ("like", "reply", "danmaku", "share")
@@ -81,15 +83,12 @@ def interaction_loglog_fit(videos: DataFrame) -> DataFrame:
     return overall_and_by_category(view_interaction_pairs(videos), ["metric"], *least_squares_line(), correlation)
 
 
-def _with_ranks(
-    rows: DataFrame, counted: DataFrame, value: str, counts: Mapping[str, Column], by: Sequence[str]
-) -> DataFrame:
-    """Add the mean rank of ``value`` among ``counted``: ``group_<name>`` overall, ``subgroup_<name>`` by category."""
-    standings = value_standings(counted, value, {**counts, "load": F.count("*")}, by=by, within="tname")
+def _mean_ranks(rows: DataFrame, value: str, counts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """A lookup of the mean rank of each ``value``: ``group_<name>`` overall and ``subgroup_<name>`` by category."""
+    standings = value_standings(rows, value, {**counts, "load": F.count("*")}, by=by, within="tname")
     levels = [f"{level}_{name}" for name in counts for level in ("group", "subgroup")]
-    keys = [value, *by, "tname"]
-    ranks = standings.selectExpr(*keys, "load", *[f"{upto} - ({upto}_tied - 1) / 2 AS {upto}" for upto in levels])
-    return join_lookup(rows, checkpoint(ranks), keys, load="load", spread_by="aid").drop("load")
+    ranks = [f"{upto} - ({upto}_tied - 1) / 2 AS {upto}" for upto in levels]
+    return checkpoint(standings.selectExpr(value, *by, "tname", "load", *ranks))
 
 
 def interaction_rank_correlation(videos: DataFrame) -> DataFrame:
@@ -100,13 +99,22 @@ def interaction_rank_correlation(videos: DataFrame) -> DataFrame:
     """
     watched = videos.where(F.col("view_count") > 0)
     pairs_per_metric = {metric: F.count_if(F.col(_counter(metric)) > 0) for metric in PLOTTED_METRICS}
-    by_views = _with_ranks(watched, watched, "view_count", pairs_per_metric, by=[])
+    view_ranks, metric_ranks = run_together(
+        videos.sparkSession,
+        [
+            partial(_mean_ranks, watched, "view_count", pairs_per_metric),
+            partial(_mean_ranks, view_interaction_pairs(videos), "metric_count", {"y": F.count("*")}, by=["metric"]),
+        ],
+    )
 
     per_metric = ", ".join(f"'{name}', {_counter(name)}, group_{name}, subgroup_{name}" for name in PLOTTED_METRICS)
-    pairs = by_views.selectExpr(
-        "aid", "tname", f"stack({len(PLOTTED_METRICS)}, {per_metric}) AS (metric, metric_count, group_x, subgroup_x)"
-    ).where(F.col("metric_count") > 0)
-    ranked = _with_ranks(pairs, view_interaction_pairs(videos), "metric_count", {"y": F.count("*")}, by=["metric"])
+    as_pairs = f"stack({len(PLOTTED_METRICS)}, {per_metric}) AS (metric, metric_count, group_x, subgroup_x)"
+    pairs = (
+        join_lookup(watched, view_ranks, ["view_count", "tname"], load="load", spread_by="aid")
+        .selectExpr("aid", "tname", as_pairs)
+        .where(F.col("metric_count") > 0)
+    )
+    ranked = join_lookup(pairs, metric_ranks, ["metric_count", "metric", "tname"], load="load", spread_by="aid")
 
     scopes = "stack(2, 'all', NULL, group_x, group_y, 'category', tname, subgroup_x, subgroup_y)"
     return (

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import log_scale
 from reelgauge.functions.times import publish_month
-from reelgauge.operators.density import CURVE_COLUMNS, density_curves, scott_bandwidth, with_overall
+from reelgauge.operators.density import CURVE_COLUMNS, density_curves, scott_bandwidth
 from reelgauge.operators.grouping import by_category_and_month
+from reelgauge.operators.joins import with_overall
 
 # Moving values to the mean of so narrow a bin changes a kernel by about 0.15% even seven bandwidths out.
 BINS_PER_BANDWIDTH = 64

@@ -115,6 +115,7 @@ class VideoStore:
         self._readings.seed(stored)
 
     def upsert(self, offers: DataFrame) -> None:
+        """Merge in the valid offers as one new version of the table, and keep the others with their reason."""
         checked = offers.withColumn("reason", first_broken_rule(VIDEOS))
         invalid = checked.where(F.col("reason").isNotNull()).dropDuplicates(["offer_id"])
         valid = checked.where(F.col("reason").isNull())

@@ -22,8 +22,8 @@ from reelgauge.workspace import checkpoint
 class DumpIngest(StreamJob):
     """Appends the valid video tuples of arriving dumps to a landing table, and the others to ``rejected``.
 
-    The stream is either numbered dump lines or :func:`reelgauge.sources.dump_files.stream_dump_files`. Tuples that
-    repeat an ``aid`` all land. Each batch is written under its batch id, so every tuple lands exactly once.
+    The stream is either numbered dump lines or :func:`reelgauge.sources.dump_files.stream_dump_files` with one file
+    per dump. Tuples that repeat an ``aid`` all land. A batch is written under its id, so each lands exactly once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -33,7 +33,7 @@ class DumpIngest(StreamJob):
         self.rejected = VersionedTable(spark, files.child(folder, "rejected"), rejected_schema(VIDEOS), max_deltas=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        lines = batch if "line_no" in batch.columns else number_lines(batch, keep_unnumbered_apart=True)
         tuples = checkpoint(checked_tuples(lines, VIDEOS))
         is_valid = F.col("reason").isNull()
         run_together(

@@ -77,12 +77,14 @@ def test_a_late_reading_can_empty_a_period(spark, tmp_path):
 def test_dump_files_land_once_as_they_arrive(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for dump_id in (2, 1):
-        (inbox / f"dump-{dump_id}.sql").write_text("-- made up\n" + insert("(0)", video_tuple(aid=7)))
+    for name in ("dump-2.sql", "dump-1.sql", "north.sql", "south.sql"):
+        (inbox / name).write_text("-- made up\n" + insert("(0)", video_tuple(aid=7)))
         job = DumpIngest(spark, str(tmp_path / "job"))
         landed = job.catch_up(stream_dump_files(spark, str(inbox)))
-    assert rows_of(landed, "dump_id", "line_no", "tuple_no", "aid") == [(1, 2, 2, 7), (2, 2, 2, 7)]
-    assert rows_of(job.rejected.read(), "dump_id", "reason") == [(1, "field_count"), (2, "field_count")]
+    dump_ids = sorted({dump_id for (dump_id,) in rows_of(landed, "dump_id")})
+    assert len(dump_ids) == 4 and {1, 2} <= set(dump_ids)
+    assert rows_of(landed, "line_no", "tuple_no", "aid") == [(2, 2, 7)] * 4
+    assert rows_of(job.rejected.read(), "dump_id", "reason") == [(dump_id, "field_count") for dump_id in dump_ids]
 
 
 def test_a_running_job_publishes_after_every_batch(spark, tmp_path):
