@@ -179,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one, and show the first rows of its result."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":

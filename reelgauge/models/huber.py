@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sum_of
 from reelgauge.functions.numbers import constant_array
-from reelgauge.operators.interactions import least_squares_line, view_interaction_pairs
-from reelgauge.operators.trend import with_trend
-from reelgauge.session import small_frame
-from reelgauge.workspace import checkpoint
 
 MAX_PASSES = 500
 GRADIENT_TOLERANCE = 1e-11
@@ -133,57 +129,3 @@ def fit_huber(points: DataFrame, starts: Sequence[Polynomial], threshold: float)
         (Polynomial(descent.coefficients, start.domain), descent.best.loss / descent.best.count)
         for start, descent in zip(starts, descents, strict=True)
     ]
-
-
-def _over_range(coefficients: Sequence[float], low: float, high: float) -> Polynomial:
-    """A polynomial in x, rewritten for the domain ``[low, high]`` without losing zero coefficients."""
-    converted = Polynomial(coefficients).convert(domain=[low, high]).coef
-    return Polynomial(np.pad(converted, (0, len(coefficients) - len(converted))), [low, high])
-
-
-def robust_interaction_fit(videos: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Each metric's log-log line on views, fitted so that inflated counters barely move it.
-
-    The default threshold is a factor of two. Metrics whose pairs all have the same views get no row.
-    """
-    pairs = view_interaction_pairs(videos)
-    lines = (
-        pairs.groupBy("metric")
-        .agg(*least_squares_line(), F.min("log_views").alias("low"), F.max("log_views").alias("high"))
-        .where(F.col("slope").isNotNull())
-        .collect()
-    )
-    series = F.array_position(F.lit([line.metric for line in lines]).cast("array<string>"), F.col("metric")) - 1
-    points = pairs.select(
-        series.cast("int").alias("series"), F.col("log_views").alias("x"), F.col("log_metric").alias("y")
-    )
-    starts = [_over_range([line.intercept, line.slope], line.low, line.high) for line in lines]
-    fits = fit_huber(points.where(F.col("series") >= 0), starts, threshold)
-    rows = [
-        (line.metric, line.pair_count, fit.deriv()(0), fit(0), mean_loss)
-        for line, (fit, mean_loss) in zip(lines, fits, strict=True)
-    ]
-    schema = "metric string, pair_count bigint, slope double, intercept double, mean_loss double"
-    return small_frame(videos.sparkSession, rows, schema)
-
-
-def robust_view_forecast(daily: DataFrame, horizon: int = 3) -> DataFrame:
-    """A quadratic forecast of daily views that single viral days cannot pull away; it needs four days.
-
-    The ``threshold`` is the median absolute residual of the least-squares trend, but at least one view.
-    """
-    series = checkpoint(with_trend(daily, degree=2))
-    trend = (
-        series.where(F.col("n") >= 4)
-        .groupBy("n", F.unix_date("last_day").alias("last_day"), "b0", "b1", "b2")
-        .agg(F.greatest(F.median(F.abs("residual")), F.lit(1.0)).alias("threshold"))
-        .first()
-    )
-    rows = []
-    if trend:
-        points = series.select(F.lit(0).alias("series"), "x", F.col("view_count").alias("y"))
-        start = _over_range([trend.b0, trend.b1, trend.b2], 0, trend.n - 1)
-        # One row per day fits in one partition, where a pass needs no shuffle.
-        [(fit, _)] = fit_huber(checkpoint(points).coalesce(1), [start], trend.threshold)
-        rows = [(trend.last_day + 1 + step, fit(trend.n + step), trend.threshold) for step in range(horizon)]
-    return small_frame(daily.sparkSession, rows, "forecast_date date, predicted_views double, threshold double")

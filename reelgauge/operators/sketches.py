@@ -16,6 +16,17 @@ from reelgauge.operators.joins import with_overall
 # Moving values to the mean of so narrow a bin changes a kernel by about 0.15% even seven bandwidths out.
 BINS_PER_BANDWIDTH = 64
 
+MAX_SKETCHING_TASKS = 4_096
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Have each task read several splits of a huge table.
+
+    Every task emits a sketch per group, and one task merges all of a group's. That only stays cheap if the number of
+    tasks stops growing with the data.
+    """
+    return rows.coalesce(max(MAX_SKETCHING_TASKS, rows.sparkSession.sparkContext.defaultParallelism))
+
 
 def approx_category_quantiles(
     videos: DataFrame,
@@ -34,7 +45,8 @@ def approx_category_quantiles(
         for measure in measures
     ]
     return (
-        videos.groupBy("tname")
+        _in_few_tasks(videos)
+        .groupBy("tname")
         .agg(F.array(*summaries).alias("summaries"))
         .select("tname", F.inline("summaries"))
         .select("tname", "measure", "value_count", F.posexplode("estimates").alias("index", "estimate"))
@@ -48,7 +60,7 @@ def creator_sketches(videos: DataFrame, tz: str = "UTC", log2_buckets: int = 14)
     Names are hashed first because the sketch would skip the empty string.
     """
     return (
-        videos.where(F.col("owner_name").isNotNull())
+        _in_few_tasks(videos.where(F.col("owner_name").isNotNull()))
         .groupBy("tname", publish_month(F.col("pubdate"), tz).alias("pub_month"))
         .agg(
             F.count("*").alias("video_count"),
@@ -73,7 +85,7 @@ def approx_heavy_creators(videos: DataFrame, min_share: float = 0.005) -> DataFr
     name. A second pass counts just those candidates, which removes the false ones.
     """
     named = videos.where(F.col("owner_name").isNotNull()).select("owner_name")
-    summary = named.stat.freqItems(["owner_name"], support=min_share / 2)
+    summary = _in_few_tasks(named).stat.freqItems(["owner_name"], support=min_share / 2)
     candidates = summary.select(F.explode("owner_name_freqItems").alias("candidate"))
     counts = (
         named.join(F.broadcast(candidates), F.col("owner_name") == F.col("candidate"), "left")

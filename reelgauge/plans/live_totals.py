@@ -30,10 +30,12 @@ class Grouping(NamedTuple):
 
 
 def by_day(tz: str = "UTC") -> Grouping:
+    """By ``pubdate_day``, the day of publication in the zone ``tz``."""
     return Grouping(StructField("pubdate_day", DateType()), publish_day(epoch_to_timestamp(F.col("pubdate")), tz))
 
 
 def by_column(name: str) -> Grouping:
+    """By a column of the video table, such as ``tname`` or ``owner_name``."""
     return Grouping(VIDEOS.schema[name], F.col(name))
 
 

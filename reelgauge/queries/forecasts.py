@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.models import huber, tuned_forecast
+from reelgauge.models import robust, tuned_forecast
 from reelgauge.operators import trend
 from reelgauge.queries.inputs import daily_totals, prepared_videos
 from reelgauge.sources import files
@@ -58,7 +58,7 @@ def view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three days' views from a trend that single viral days cannot pull away."""
-    return huber.robust_view_forecast(daily_totals(spark, data_dir))
+    return robust.robust_view_forecast(daily_totals(spark, data_dir))
 
 
 def forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:

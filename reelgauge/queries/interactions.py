@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.models import huber
+from reelgauge.models import robust
 from reelgauge.operators import interactions
 from reelgauge.queries.inputs import prepared_videos
 
@@ -41,7 +41,7 @@ def interaction_loglog_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_interaction_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of each log-log plot, fitted so that inflated counters barely move it."""
-    return huber.robust_interaction_fit(prepared_videos(spark, data_dir))
+    return robust.robust_interaction_fit(prepared_videos(spark, data_dir))
 
 
 def interaction_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

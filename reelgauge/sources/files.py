@@ -38,9 +38,13 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def has_entries(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file or a folder with anything in it, without listing all of a large one."""
+    """Whether ``path`` is a file, or a folder with anything that Spark does not skip as hidden."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.listStatusIterator(hadoop_path).hasNext()
+    entries = file_system.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

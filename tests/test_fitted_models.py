@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.polynomial import Polynomial
 
-from reelgauge.models import huber, tuned_forecast
+from reelgauge.models import huber, robust, tuned_forecast
 from reelgauge.models.effects import creator_category_effects
 from reelgauge.models.mixture import duration_mixture
 from reelgauge.operators.interactions import view_interaction_pairs
@@ -36,7 +36,7 @@ def reweighted_fit(x, y, degree, threshold):
 
 def test_robust_lines_reach_the_least_huber_loss(videos):
     pairs = view_interaction_pairs(videos).toArrow().to_pandas().groupby("metric")
-    result = rows_of(huber.robust_interaction_fit(videos))
+    result = rows_of(robust.robust_interaction_fit(videos))
     assert len(result) == 4
     for metric, *figures in result:
         x, y = pairs.get_group(metric)[["log_views", "log_metric"]].to_numpy().T
@@ -48,7 +48,7 @@ def test_robust_lines_reach_the_least_huber_loss(videos):
 
 def test_a_metric_whose_views_do_not_vary_gets_no_line(spark):
     rows = [{"view_count": 10, "like_count": 1, "reply_count": 5}, {"view_count": 1_000, "like_count": 10}]
-    [(metric, *figures)] = rows_of(huber.robust_interaction_fit(prepared(spark, rows)))
+    [(metric, *figures)] = rows_of(robust.robust_interaction_fit(prepared(spark, rows)))
     assert (metric, figures) == ("like", pytest.approx([2, 0.5, -0.5, 0]))
 
 
@@ -59,7 +59,7 @@ def test_a_viral_day_barely_moves_the_robust_forecast(spark):
     ordinary = Polynomial.fit(x, y, 2)
     threshold = np.median(np.abs(y - ordinary(x)))
     _, predicted, thresholds = zip(
-        *rows_of(huber.robust_view_forecast(daily(spark, y.astype(int).tolist()))), strict=True
+        *rows_of(robust.robust_view_forecast(daily(spark, y.astype(int).tolist()))), strict=True
     )
     assert thresholds == pytest.approx([threshold] * 3)
     assert predicted == pytest.approx(reweighted_fit(x, y, 2, threshold)(np.arange(60, 63)), rel=1e-9)
@@ -67,8 +67,8 @@ def test_a_viral_day_barely_moves_the_robust_forecast(spark):
 
 
 def test_the_robust_forecast_needs_four_days_and_a_threshold_of_one(spark):
-    assert huber.robust_view_forecast(daily(spark, [0, 1, 4])).isEmpty()
-    result = rows_of(huber.robust_view_forecast(daily(spark, [0, 1, 4, 9])), "predicted_views", "threshold")
+    assert robust.robust_view_forecast(daily(spark, [0, 1, 4])).isEmpty()
+    result = rows_of(robust.robust_view_forecast(daily(spark, [0, 1, 4, 9])), "predicted_views", "threshold")
     assert result == [pytest.approx((views, 1)) for views in (16, 25, 36)]
 
 
