@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
 
 from reelgauge.functions.columns import sql_name
+from reelgauge.sizing import spread
 
 
 def _cell(field: StructField) -> str:
@@ -30,7 +31,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     fields = table.schema.fields
     cells = ", ".join(f"{index}, {_cell(field)}" for index, field in enumerate(fields))
     distinct_values = (
-        table.selectExpr(f"stack({len(fields)}, {cells}) AS (index, size, remainder, text)")
+        spread(table, fields[0].name)
+        .selectExpr(f"stack({len(fields)}, {cells}) AS (index, size, remainder, text)")
         .groupBy("index", "size", "remainder", "text")
         .agg(F.count("*").alias("rows"))
     )

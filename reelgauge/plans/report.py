@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgauge.operators import categories, creators, daily, durations, interactions, trend
 from reelgauge.operators.prepare import prepare_videos
 from reelgauge.session import run_together, small_frame
+from reelgauge.sizing import spread
 from reelgauge.sources import files
 from reelgauge.workspace import checkpoint
 
@@ -55,7 +56,7 @@ def run_report(stored: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
     return {
         "category_distribution": by_count,
         "category_avg_views": by_views,
-        "view_interaction_pairs": interactions.view_interaction_pairs(videos),
+        "view_interaction_pairs": interactions.view_interaction_pairs(spread(videos, "aid")),
         "duration_histogram": histogram,
         "duration_kde": durations.duration_kde(videos),
         "daily_series": daily.in_date_order(days),

@@ -81,10 +81,10 @@ def fits_broadcast(saved: DataFrame) -> bool:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition ahead of costly per-row work if the input is a few small files, which would leave cores idle.
 
-    An input with a file or a full-sized split for every core is never shuffled.
+    An input with a file or a full-sized split for every core is never shuffled, and neither is a tiny one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated_bytes < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
+    if single_task_limit(rows.sparkSession) < estimated_bytes < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, *keys)
     return rows

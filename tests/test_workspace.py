@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from reelgauge.session import run_together
-from reelgauge.sizing import broadcast_limit, size_of
+from reelgauge.sizing import broadcast_limit, size_of, spread
 from reelgauge.workspace import checkpoint, materialize, scratch_folder, shared_folder
 
 
@@ -50,6 +50,18 @@ def test_broadcasts_follow_the_session_threshold(spark, threshold, limit):
     assert broadcast_limit(session) == limit
 
 
+def test_only_an_input_of_a_few_sizeable_files_is_spread(spark, tmp_path):
+    def is_spread(rows, files):
+        path = str(tmp_path / f"{rows}-{files}")
+        spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(path)
+        table = spark.read.parquet(path)
+        return spread(table, "id") is not table
+
+    assert is_spread(200_000, files=1)
+    assert not is_spread(200_000, files=spark.sparkContext.defaultParallelism)
+    assert not is_spread(100, files=1)
+
+
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
