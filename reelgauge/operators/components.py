@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each contraction every node merges into the neighbour, or itself, with the least hash. That shrinks any graph
     by a constant factor on average, long chains included, so the number of contractions is logarithmic and each is
     cheaper than the last. Hubs are handled by partial aggregation and salted joins. Once the graph measures small,
-    a megabyte by default, it is finished in memory, which saves the last dozen or so contractions.
+    a megabyte by default, it is finished in one task, which saves the last dozen or so contractions.
     """
     merges = []
     edges = checkpoint(_simple_graph(edges))
@@ -27,17 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _relabel(_relabel(edges, "a", "b", merges[-1]), "b", "a", merges[-1])
         edges = materialize(_simple_graph(merged), "edges")
 
-    labels = _components_in_memory(edges)
+    remainder = edges.coalesce(1).withColumn("part", F.lit(0)).groupBy("part")
+    labels = checkpoint(remainder.applyInArrow(_label_remainder, "node long, component long"))
     for merge in reversed(merges):
         # Relabel through the distinct representatives, which say how many nodes chose each.
         chosen = merge.groupBy(F.col("component").alias("node")).agg(F.count("*").alias("load"))
-        final = materialize(chosen.join(labels, "node"), "labels")
+        final = materialize(chosen.join(labels, "node", "left"), "labels")
         labels = _relabel(merge.drop("load"), "component", "node", final)
     return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return edges.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,14 +61,16 @@ def _relabel(rows: DataFrame, column: str, other: str, mapping: DataFrame) -> Da
     return joined.withColumn(column, F.coalesce("mapped", column)).select(*rows.columns)
 
 
-def _components_in_memory(edges: DataFrame) -> DataFrame:
-    """Hook roots under smaller ones and halve the paths until every edge lies within one tree."""
-    table = edges.toArrow()
-    nodes, ends = np.unique(np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+def join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Extend the forest ``root``, in which every index points at the least of its tree, by the edges ``(a, b)``."""
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
-            root = root[root]
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "component": nodes[root]}))
+            root[:] = root[root]
+
+
+def _label_remainder(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    root = np.arange(len(nodes))
+    join_trees(root, *ends.reshape(2, -1))
+    return pa.table({"node": nodes, "component": nodes[root]})

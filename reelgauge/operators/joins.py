@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
-from reelgauge.sizing import broadcast_limit, fits_broadcast, size_of, total_bytes
+from reelgauge.sizing import broadcast_limit, fits_broadcast, shuffle_partitions, size_of, total_bytes
 from reelgauge.workspace import checkpoint
 
-# A busy key is cut into pieces of at most a quarter of an average shuffle partition.
+# A busy key is cut into pieces of a quarter of an average shuffle partition, unless those would be tiny.
 PIECES_PER_PARTITION = 4
+MIN_PIECE_ROWS = 32
 
 # A hash join spares sorting the rows but cannot spill, so it is used only if a task gets no more lookup than this.
 HASH_JOIN_BYTES = 32 * 2**20
@@ -48,25 +49,43 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda stored: stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
 
 
+def busy_keys(rows: DataFrame, keys: Sequence[str], load: str | None = None) -> DataFrame:
+    """The keys that hold too many of ``rows`` for one task, each with the number of ``_salts`` that it needs.
+
+    With ``load``, the rows are already counted: there is one per key, and that column holds the count. Shares add up
+    to one, so the saved result has at most a few rows per shuffle partition and can always be broadcast.
+    """
+    if load is None:
+        rows, load = rows.groupBy(*keys).agg(F.count("*").alias("_load")), "_load"
+    share = F.col(load) / rows.agg(F.sum(load)).scalar()
+    pieces = F.least(share * (PIECES_PER_PARTITION * shuffle_partitions(rows)), F.col(load) / MIN_PIECE_ROWS)
+    return checkpoint(rows.select(*keys, F.ceil(pieces).alias("_salts")).where(F.col("_salts") > 1))
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, load: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    load: str | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Attach per-key aggregates to the rows they describe, however unevenly the rows spread over the keys.
+    """Attach per-key values to the rows they describe, however unevenly the rows spread over the keys.
 
     The lookup, a saved frame with one row per key, is measured first. A small one is broadcast, so ``rows`` is not
-    shuffled at all. A large one is joined by shuffle, with each key salted in proportion to its share of the rows.
-    ``load`` names the lookup column that counts a key's rows; ``spread_by`` names a column that tells them apart.
+    shuffled at all. A large one is joined by shuffle, with each key salted in proportion to its share of the rows,
+    whether the lookup has it or not. ``spread_by`` names a column that tells a key's rows apart.
+
+    Finding the shares takes a pass over the keys of ``rows``. If the lookup was aggregated from those very rows and
+    has all their frequent keys, ``load`` may name its column of row counts instead.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.ceil(F.col(load) / lookup.agg(F.sum(load)).scalar() * (PIECES_PER_PARTITION * partitions))
-    # Shares add up to one, so at most a few keys per partition have more than one piece.
-    hot_keys = F.broadcast(checkpoint(lookup.select(*keys, pieces.alias("_salts")).where(F.col("_salts") > 1)))
-
+    busy = F.broadcast(busy_keys(lookup, keys, load) if load else busy_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = join_on(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = join_on(lookup, hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    strategy = "shuffle_hash" if size_of(lookup) / partitions <= HASH_JOIN_BYTES else "merge"
+    salted = join_on(rows, busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = join_on(lookup, busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    strategy = "shuffle_hash" if size_of(lookup) / shuffle_partitions(rows) <= HASH_JOIN_BYTES else "merge"
     return join_on(salted.drop("_salts"), copies.drop("_salts").hint(strategy), [*keys, "_salt"], how).drop("_salt")

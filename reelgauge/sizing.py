@@ -69,6 +69,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return max(_byte_count(spark.conf.get(BROADCAST_LIMIT_SETTING)), single_task_limit(spark))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_one_task(saved: DataFrame) -> bool:
     """Whether a saved frame is so small that splitting the work on it would cost more than it saves."""
     return size_of(saved) <= single_task_limit(saved.sparkSession)
