@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelgauge.llm.arrays import mix
+from reelgauge.llm.arrays import GOLDEN_GAMMA, mix
 
 MAX_WEIGHT = 2**32
 
@@ -45,7 +45,7 @@ def bag_minhash(elements: np.ndarray, weights: np.ndarray, bags: np.ndarray, len
         states = mix(elements)
         roots = _Processes(bags, weights, _exponential(states) / MAX_WEIGHT, states)
         for bag, points in _points(roots, 0, MAX_WEIGHT, horizons):
-            components = (_uniform(mix(points.view(np.uint64))) * length).astype(np.intp)
+            components = (_uniform(points.view(np.uint64) * GOLDEN_GAMMA) * length).astype(np.intp)
             np.minimum.at(earliest.ravel(), bag * length + components, points)
         again = np.isinf(earliest).any(axis=1)[bags]
         elements, weights, bags, horizons = elements[again], weights[again], bags[again], 2 * horizons
@@ -89,13 +89,14 @@ def _points(
 def _level_points(processes: _Processes, horizons: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Run single levels to the horizon. A small bag needs many points of each, so ever more are drawn at a time."""
     bag, _, point, state = processes
-    yield bag, point
     drawn = 0
     while len(bag):
-        steps = np.arange(drawn + 1, drawn + 2 + drawn // 2, dtype=np.uint64)
-        points = point + _exponential(mix(state + steps[:, None])).cumsum(axis=0)
+        yield bag, point
+        steps = np.arange(drawn + 1, drawn + 2 + drawn // 4, dtype=np.uint64)
+        gaps = _exponential(mix(state + steps[:, None]))
+        points = point + (gaps.cumsum(axis=0) if len(steps) > 1 else gaps)
         in_time = points <= horizons[bag]
-        step, process = in_time.nonzero()
+        step, process = in_time[:-1].nonzero()
         yield bag[process], points[step, process]
         going = in_time[-1].nonzero()[0]
-        bag, point, state, drawn = bag[going], points[-1, going], state[going], drawn + len(steps)
+        bag, point, state, drawn = bag[going], points[-1][going], state[going], drawn + len(steps)
