@@ -18,11 +18,12 @@ import numpy as np
 
 from reelgauge.llm.arrays import GOLDEN_GAMMA, mix
 
-MAX_WEIGHT = 2**32
+# Weights may reach half of this.
+ALL_LEVELS = 2**32
 
 
 class _Processes(NamedTuple):
-    """Poisson processes over one range of levels: per process its bag, weight, next point and random state."""
+    """Poisson processes over equally many levels: each one's bag, levels in use, next point and random state."""
 
     bag: np.ndarray
     weight: np.ndarray
@@ -43,8 +44,8 @@ def bag_minhash(elements: np.ndarray, weights: np.ndarray, bags: np.ndarray, len
     horizons = length * (math.log(length) + 3) / masses
     while len(bags):
         states = mix(elements)
-        roots = _Processes(bags, weights, _exponential(states) / MAX_WEIGHT, states)
-        for bag, points in _points(roots, 0, MAX_WEIGHT, horizons):
+        roots = _Processes(bags, weights, _exponential(states) / ALL_LEVELS, states)
+        for bag, points in _points(roots, horizons):
             components = (_uniform(points.view(np.uint64) * GOLDEN_GAMMA) * length).astype(np.intp)
             np.minimum.at(earliest.ravel(), bag * length + components, points)
         again = np.isinf(earliest).any(axis=1)[bags]
@@ -60,30 +61,41 @@ def _exponential(bits: np.ndarray) -> np.ndarray:
     return -np.log(_uniform(bits))
 
 
-def _points(
-    processes: _Processes, low: int, high: int, horizons: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The bags and times of all points before the horizon, on the used levels above ``low`` and up to ``high``."""
-    matters = (processes.weight > low) & (processes.point <= horizons[processes.bag])
-    if not matters.any():
-        return
-    if not matters.all():
-        chosen = matters.nonzero()[0]
-        processes = _Processes(*(column[chosen] for column in processes))
-    if high - low == 1:
-        yield from _level_points(processes, horizons)
-        return
-
-    # Most weights are small, so the levels are split at 1, 2, 4 and so on, and only between those in halves.
-    middle = min(max(2 * low, 1), (low + high) // 2)
-    in_lower = _uniform(mix(processes.state + np.uint64(1))) * (high - low) < middle - low
-    for side, (start, stop) in enumerate([(low, middle), (middle, high)]):
-        used = (processes.weight > start).nonzero()[0] if side else slice(None)
+def _points(rest: _Processes, horizons: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bags and times of all points before the horizon on levels in use.
+
+    Most weights are small, so the levels are first split at 1, 2, 4 and so on, and only between those in halves.
+    """
+    passed = 0
+    while len((rest := _mattering(rest, horizons)).bag):
+        levels = max(passed, 1)
+        part, rest = _split(rest, levels, ALL_LEVELS - passed - levels)
+        passed += levels
+        while levels := levels // 2:
+            halves = _split(_mattering(part, horizons), levels, levels)
+            part = _Processes(*map(np.concatenate, zip(*halves, strict=True)))
+        yield from _level_points(_mattering(part, horizons), horizons)
+
+
+def _mattering(processes: _Processes, horizons: np.ndarray) -> _Processes:
+    in_time = (processes.point <= horizons[processes.bag]).nonzero()[0]
+    return processes if len(in_time) == len(processes.bag) else _Processes(*(column[in_time] for column in processes))
+
+
+def _split(processes: _Processes, lower_levels: int, upper_levels: int) -> tuple[_Processes, _Processes]:
+    """The processes of the lower and, where they are in use, of the upper levels.
+
+    One part inherits the next point. Having no memory, the other starts afresh from there.
+    """
+    in_lower = _uniform(mix(processes.state + np.uint64(1))) * (lower_levels + upper_levels) < lower_levels
+
+    def part(side: int, levels: int, used: np.ndarray | slice) -> _Processes:
         bag, weight, point, state = (column[used] for column in processes)
         state = mix(state + np.uint64(2 + side))
-        # One part inherits the point. Having no memory, the other starts afresh from there.
-        delay = np.where(in_lower[used] == (side == 0), 0.0, _exponential(state) / (stop - start))
-        yield from _points(_Processes(bag, weight, point + delay, state), start, stop, horizons)
+        delay = _exponential(state) / levels * (in_lower[used] == side)
+        return _Processes(bag, weight - side * lower_levels, point + delay, state)
+
+    return part(0, lower_levels, slice(None)), part(1, upper_levels, (processes.weight > lower_levels).nonzero()[0])
 
 
 def _level_points(processes: _Processes, horizons: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
