@@ -112,6 +112,6 @@ def duration_kde_by_category(videos: DataFrame, points: int = 200) -> DataFrame:
     """One density curve of length per category, each over its own range and with its own bandwidth."""
     counts = checkpoint(duration_counts(videos, ["tname"]))
     settings = checkpoint(_curve_settings(counts, ["tname"]))
-    kernels = join_lookup(counts, settings, ["tname"], load="n", spread_by="duration")
+    kernels = join_lookup(counts, settings, ["tname"], spread_by="duration")
     curves = density_curves(kernels.withColumn("value", duration_minutes(F.col("duration"))), points, ["tname"])
     return curves.select("tname", "point", F.col("position").alias("duration_min"), "bandwidth", "density")

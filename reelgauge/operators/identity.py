@@ -28,7 +28,7 @@ def creator_identity_groups(stored: DataFrame) -> DataFrame:
         .agg(F.min("owner_mid").alias("first_mid"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    linked = join_lookup(usages, shared_names, ["name"], load="holders", spread_by="owner_mid", how="left")
+    linked = join_lookup(usages, shared_names, ["name"], spread_by="owner_mid", how="left")
     edges = linked.select(F.col("owner_mid").alias("a"), F.col("first_mid").alias("b"))
     components = connected_components(edges).withColumnRenamed("node", "owner_mid")
 

@@ -161,7 +161,7 @@ def engagement_outliers(videos: DataFrame, min_pairs: int = 30, max_z: float = 3
     )
     fitted = F.col("intercept") + F.col("slope") * F.col("log_views")
     return (
-        join_lookup(pairs, checkpoint(lines), ["tname", "metric"], load="pair_count", spread_by="aid")
+        join_lookup(pairs, checkpoint(lines), ["tname", "metric"], spread_by="aid")
         .select(
             "aid",
             "metric",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
+from reelgauge.functions.numbers import constant_array
 from reelgauge.sizing import broadcast_limit, fits_broadcast, shuffle_partitions, size_of, total_bytes
 from reelgauge.workspace import checkpoint
 
@@ -18,6 +20,9 @@ MIN_PIECE_ROWS = 32
 # A hash join spares sorting the rows but cannot spill, so it is used only if a task gets no more lookup than this.
 HASH_JOIN_BYTES = 32 * 2**20
 
+# Two megabytes.
+MAX_BITMAP_WORDS = 2**18
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once, from ``left``."""
@@ -49,6 +54,21 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda stored: stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
 
 
+def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds wherever ``keys`` have values that they have in the saved frame ``wanted``.
+
+    It looks up a hash in a bitmap with 16 bits for each wanted row, so it holds for about 6% of other values too. The
+    bitmap never exceeds ``MAX_BITMAP_WORDS``; with more than a million rows the condition just holds more often.
+    """
+    words = min(wanted.count() // 4 + 1, MAX_BITMAP_WORDS)
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * words)).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    occupied = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[occupied["word"].to_numpy()] = occupied["bits"].to_numpy()
+    return F.get(constant_array(bitmap.tolist(), "bigint"), word).bitwiseAND(bit) != 0
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str], load: str | None = None) -> DataFrame:
     """The keys that hold too many of ``rows`` for one task, each with the number of ``_salts`` that it needs.
 

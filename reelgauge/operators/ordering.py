@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import magnitude
 from reelgauge.operators.joins import join_lookup
-from reelgauge.sizing import fits_one_task, size_of
+from reelgauge.sizing import fits_one_task, shuffle_partitions, size_of
 from reelgauge.workspace import checkpoint
 
 _BYTES_PER_STEP = 8 * 2**20
@@ -37,13 +37,14 @@ def running(
     order: Sequence[Column],
     block: Column | None,
     aggregate: Callable[[Column], Column] = F.sum,
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Accumulate ``values`` along ``order`` within each group of ``by``.
 
     For each name in ``values`` this adds three aggregates: ``name`` up to and including the row and those tied with
     it, ``name_tied`` over just those, and ``name_overall`` over the group. ``aggregate`` must combine its own results,
-    as sum, min and max do. ``block`` must never decrease along ``order``, nulls last; ``rows`` is then read twice.
-    Without a block this is a plain window, for input known to be small.
+    as sum, min and max do. ``block`` must never decrease along ``order``, nulls last; ``rows`` is then read twice,
+    unless ``totals_from`` has the same rows more cheaply. Without a block this is a plain window, for small input.
     """
     terms = {name: F.col(name) for name in values}
 
@@ -62,7 +63,8 @@ def running(
     by_block = Window.partitionBy(*by).orderBy(F.asc_nulls_last("_block"))
     earlier_blocks = over(by_block.rowsBetween(Window.unboundedPreceding, -1))
     carried_in = (
-        blocked.groupBy(*by, "_block")
+        (blocked if totals_from is None else totals_from.withColumns({**values, "_block": block}))
+        .groupBy(*by, "_block")
         .agg(*[aggregate(term).alias(name) for name, term in terms.items()])
         .withColumns(earlier_blocks | over(by_block.rowsBetween(*whole), "_overall") | {"_carried": F.lit(True)})
     )
@@ -107,8 +109,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k
         return frame.withColumn("place", place).where(F.col("place") <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = trim(rows, *by, F.pmod(F.hash(*rows.columns), F.lit(salts)))
+        rows = trim(rows, *by, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows))))
     return trim(rows, *by)
 
 
@@ -120,11 +121,12 @@ def value_standings(
     One row per group, subgroup and value. Each aggregate in ``counts`` is accumulated from the least value up, which
     gives the three columns of :func:`running` for both ``group_<name>`` and ``subgroup_<name>``.
     """
-    standings = checkpoint(rows.groupBy(value, *by, within).agg(*[count.alias(name) for name, count in counts.items()]))
-    block = value_blocks(standings, F.col(value))
+    saved = checkpoint(rows.groupBy(value, *by, within).agg(*[count.alias(name) for name, count in counts.items()]))
+    block = value_blocks(saved, F.col(value))
+    standings = saved
     for level, keys in (("subgroup", [*by, within]), ("group", by)):
         values = {f"{level}_{name}": F.col(name) for name in counts}
-        standings = running(standings, values, by=keys, order=[F.asc(value)], block=block)
+        standings = running(standings, values, by=keys, order=[F.asc(value)], block=block, totals_from=saved)
     return standings
 
 
@@ -158,7 +160,7 @@ def exact_median(
 
     middle_blocks = checkpoint(located.where(holds_middle("_before", "_in_block")))
     values = blocked.select(*by, "_coarse", value, spread_by)
-    in_middle = join_lookup(values, middle_blocks, ["_coarse", *by], load="_in_block", spread_by=spread_by)
+    in_middle = join_lookup(values, middle_blocks, ["_coarse", *by], spread_by=spread_by)
     candidates = checkpoint(
         in_middle.groupBy(*by, "_coarse", "_before", "value_count", *totals, value).agg(F.count(value).alias("_ties"))
     )

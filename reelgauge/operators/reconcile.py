@@ -8,29 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name, sql_string, struct_of
+from reelgauge.operators.joins import may_be_among
 from reelgauge.schema import TableSpec
+from reelgauge.workspace import materialize
 
 
 def reconcile(dumped: DataFrame, stored: DataFrame, table: TableSpec, position: Sequence[str]) -> DataFrame:
     """Compare, per primary key, the first dumped row by ``position`` with the stored row.
 
     ``status`` is 'dump_only', 'table_only', 'same' or 'changed'; ``changed_columns`` names the differences in table
-    order. Values compare exactly, and null equals only null.
+    order. Values compare exactly, and null equals only null. Of a stored row that no dump has, hardly ever more than
+    the key is shuffled.
     """
     key = list(table.keys[0])
     compared = [name for name in table.names if name not in key]
     values = struct_of(compared)
-    both = (
-        dumped.groupBy(*key)
-        .agg(F.min_by(values, F.struct(*position)).alias("dumped"))
-        .join(stored.select(*key, values.alias("stored")), key, "full")
-    )
+    firsts = materialize(dumped.groupBy(*key).agg(F.min_by(values, F.struct(*position)).alias("dumped")), "dumped")
+    may_be_dumped = may_be_among(firsts, key)
+    stored = stored.select(*key, F.lit(True).alias("is_stored"), F.when(may_be_dumped, values).alias("stored"))
+    both = firsts.join(stored, key, "full")
     if_different = [
         f"IF({sql_name('dumped', name)} <=> {sql_name('stored', name)}, NULL, {sql_string(name)})" for name in compared
     ]
     differences = F.expr(f"concat_ws(',', {', '.join(if_different)})")
     status = (
-        F.when(F.col("stored").isNull(), "dump_only")
+        F.when(F.col("is_stored").isNull(), "dump_only")
         .when(F.col("dumped").isNull(), "table_only")
         .when(F.col("dumped") == F.col("stored"), "same")
         .otherwise("changed")

@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import join_lookup, key_filter
+from reelgauge.operators.joins import join_lookup, key_filter, may_be_among
 from reelgauge.workspace import checkpoint
 from tests.builders import frame, rows_of
+from tests.conftest import AS_IF_LARGE
 
 ROWS = [{"id": n, "key": None if n % 7 == 0 else "hot" if n % 3 else f"k{n}"} for n in range(900)]
 
@@ -30,6 +31,25 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(large_spark, monkey
     assert max(map(tasks.count, set(tasks))) < 0.7 * len(tasks)
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "-1"])
+def test_a_hot_key_that_the_lookup_lacks_is_spread_too(large_spark, hot_key):
+    session = large_spark.newSession()
+    settings = AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    rows = session.range(30_000).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key")
+    lookup = checkpoint(session.range(5_000).selectExpr("id AS key", "true AS found"))
+    joined = join_lookup(rows, lookup, ["key"], spread_by="id", how="left")
+    tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")))
+    assert sum(found for *_, found in tasks) == 20_000
+    assert max(size for _, size, _ in tasks) < 2 * 30_000 / 16
+
+
+def test_the_bitmap_passes_all_wanted_keys_and_few_others(spark):
+    passed = spark.range(20_000).where(may_be_among(spark.range(2_000), ["id"]))
+    assert passed.where("id < 2000").count() == 2_000 and passed.count() < 3_500
+
+
 @pytest.mark.parametrize("wanted", [[], [None], [5, 5, 90, None, 1_000]])
 def test_the_key_filter_keeps_each_wanted_row_once(either_spark, wanted):
     keys = frame(either_spark, [{"id": key} for key in wanted], "id bigint")
