@@ -24,17 +24,14 @@ from reelgauge.workspace import checkpoint
 _CHOICE = "struct<cost: double, category: string>"
 MODEL_TABLES = {
     "categories": "category string, size bigint, prior double",
-    "accounts": f"owner_mid bigint, videos bigint, habits map<string, double>, usual {_CHOICE}",
-    "clues": "clue string, videos bigint, votes array<struct<category: string, prior: double, weight: decimal(8, 6)>>",
+    "accounts": f"owner_mid bigint, habits map<string, double>, usual {_CHOICE}",
+    "clues": "clue string, votes array<struct<category: string, prior: double, weight: decimal(8, 6)>>",
 }
 
 # A clue votes for a category if it makes that at least twice as common, with a log-likelihood ratio that chance reaches
-# in about one of 100,000 pairs. It must also occur in 2% of the category's videos, which bounds the clues per category,
-# and the category must have 5% of the clue's videos, which bounds the votes per clue.
+# in about one of 100,000 pairs.
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 10.0
-MIN_COVERAGE = 0.02
-MIN_PRECISION = 0.05
 
 _IDEOGRAPH = r"\x{4e00}-\x{9fff}\x{3400}-\x{4dbf}\x{20000}-\x{3ffff}"
 _WORD = rf"[[^{_IDEOGRAPH}]&&[\p{{L}}\p{{N}}]]{{2,}}"
@@ -56,7 +53,6 @@ def _account_habits(labelled: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("seen"))
         .groupBy("owner_mid")
         .agg(
-            F.sum("seen").alias("videos"),
             F.map_from_entries(F.collect_list(F.struct("category", weight))).alias("habits"),
             F.min(F.struct((-F.log("prior") - weight).alias("cost"), "category")).alias("usual"),
         )
@@ -74,9 +70,9 @@ def _clue_votes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
     vote = F.struct("category", "prior", log_lift.cast("decimal(8, 6)").alias("weight"))
     return (
         join_lookup(totalled, categories, ["category"], load="size", spread_by="clue")
-        .where(seen >= F.greatest(MIN_LIFT * expected, MIN_COVERAGE * F.col("size"), MIN_PRECISION * F.col("videos")))
+        .where(seen >= MIN_LIFT * expected)
         .where(seen * log_lift - seen + expected >= MIN_EVIDENCE)
-        .groupBy("clue", "videos")
+        .groupBy("clue")
         .agg(F.collect_list(vote).alias("votes"))
     )
 
@@ -104,7 +100,7 @@ def score(stored: DataFrame, model_folder: str) -> DataFrame:
         for name, schema in MODEL_TABLES.items()
     )
     votes = (
-        join_lookup(spread(stored, "aid").select("aid", _clues()), clues, ["clue"], load="videos", spread_by="aid")
+        join_lookup(spread(stored, "aid").select("aid", _clues()), clues, ["clue"], spread_by="aid")
         .select("aid", F.inline("votes"))
         .groupBy("aid", "category", "prior")
         .agg((F.log("prior") + F.sum("weight")).alias("score"))
@@ -118,9 +114,9 @@ def score(stored: DataFrame, model_folder: str) -> DataFrame:
 
     commonest = categories.agg(F.min(F.struct((-F.log("prior")).alias("cost"), "category"))).scalar()
     best = F.least(F.array_min(F.transform("votes", choice)), F.coalesce("usual", commonest))
-    with_votes = stored.join(votes, "aid", "left")
     return (
-        join_lookup(with_votes, accounts, ["owner_mid"], load="videos", spread_by="aid", how="left")
+        join_lookup(stored, accounts, ["owner_mid"], spread_by="aid", how="left")
+        .join(votes, "aid", "left")
         .withColumn("predicted_tname", best["category"])
-        .drop("votes", "videos", "habits", "usual")
+        .drop("votes", "habits", "usual")
     )

@@ -1,8 +1,8 @@
 """Segments of videos by their mix of interactions per view, found by k-means.
 
-Lloyd's iterations run over all videos, each as one aggregation. They start from the best of several fits to a small
-sample, so a handful of them is enough and nothing has to be cached. Spark ML's KMeans cannot be given a start, takes
-dozens of passes from its own, and fails when there are fewer distinct points than clusters.
+Both the greedy k-means++ start (Arthur and Vassilvitskii, 2007) and Lloyd's iterations run over all videos, each step
+as one aggregation. Spark ML's KMeans fails when there are fewer distinct points than clusters, and does not refill a
+cluster that runs empty.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from reelgauge.sources import files
 COORDINATES = tuple(f"log_{metric}_rate" for metric in INTERACTIONS)
 CENTRES_SCHEMA = ", ".join(["cluster int", "video_count bigint", *[f"{name} double" for name in COORDINATES]])
 
-START_SAMPLE = 10_000
-START_ATTEMPTS = 4
-MAX_ITERATIONS = 100
+CANDIDATES_PER_CENTRE = 4
+MAX_ITERATIONS = 300
 
 
 def engagement_points(videos: DataFrame) -> DataFrame:
@@ -30,34 +29,6 @@ def engagement_points(videos: DataFrame) -> DataFrame:
     return videos.where(" AND ".join(f"{name} > 0" for name in COUNTERS)).selectExpr("aid", *rates)
 
 
-def _fit_sample(sample: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and up to ``k`` centres of k-means++ on the sample (Arthur and Vassilvitskii, 2007)."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = rng.choice(sample, 1)
-    while len(centres) < k and (costs := squared_distances(centres).min(axis=1)).any():
-        centres = np.vstack([centres, rng.choice(sample, p=costs / costs.sum())])
-    for _ in range(MAX_ITERATIONS):
-        nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-        membership = nearest == np.unique(nearest)[:, None]
-        centres, before = membership @ sample / membership.sum(axis=1, keepdims=True), centres
-        if centres.shape == before.shape and np.allclose(centres, before, rtol=0, atol=1e-3 * sample.std()):
-            break
-    return squared_distances(centres).min(axis=1).sum(), centres
-
-
-def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Drawn by hash, the sample and so the clusters are the same however the videos are partitioned."""
-    is_drawn = uniform_draw(seed, "aid") * points.count() <= START_SAMPLE
-    drawn = points.where(is_drawn).toArrow().sort_by("aid")
-    if drawn.num_rows == 0:
-        return np.zeros((1, len(COORDINATES)))
-    sample, rng = np.column_stack([drawn[name] for name in COORDINATES]), np.random.default_rng(seed)
-    return min((_fit_sample(sample, k, rng) for _ in range(START_ATTEMPTS)), key=lambda fit: fit[0])[1]
-
-
 def _squared_distances(centres: np.ndarray) -> Column:
     def to(centre: np.ndarray) -> str:
         gaps = [f"({name} - ({value}D))" for name, value in zip(COORDINATES, centre, strict=True)]
@@ -67,33 +38,66 @@ def _squared_distances(centres: np.ndarray) -> Column:
 
 
 def _assign(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    nearest = F.expr("int(array_position(costs, array_min(costs))) - 1")
-    return points.withColumn("costs", _squared_distances(centres)).withColumn(name, nearest).drop("costs")
+    """Add the nearest centre as ``name``, and the squared distance from it as ``<name>_cost``."""
+    nearest = {name: F.expr("int(array_position(costs, array_min(costs))) - 1"), f"{name}_cost": F.array_min("costs")}
+    return points.withColumn("costs", _squared_distances(centres)).withColumns(nearest).drop("costs")
+
+
+def _fill_up(points: DataFrame, centres: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Add centres until there are ``k`` or every point is one.
+
+    Each is the most useful of a few points that are drawn in proportion to their squared distance from the centres so
+    far. The draws are hashes, so the clusters are the same however the videos are partitioned.
+    """
+    while len(centres) < k:
+        gap = F.array_min(_squared_distances(centres)) if len(centres) else F.lit(1.0)
+        apart = points.withColumn("gap", gap).where("gap > 0")
+        waits = [-F.log(uniform_draw(int(seed), "aid")) for seed in rng.integers(2**31, size=CANDIDATES_PER_CENTRE)]
+        [drawn] = apart.agg(*[F.min_by(F.struct(*COORDINATES), wait / F.col("gap")) for wait in waits]).collect()
+        if drawn[0] is None:
+            break
+        best = 0
+        if len(centres):
+            remaining = [F.sum(F.least("gap", F.col("costs")[index])) for index in range(len(drawn))]
+            best = np.argmin(apart.withColumn("costs", _squared_distances(np.array(drawn))).agg(*remaining).first())
+        centres = np.vstack([centres, drawn[int(best)]])
+    return centres
 
 
 def engagement_clusters(
-    videos: DataFrame, model_folder: str, k: int = 5, max_misplaced: float = 0.01, seed: int = 0
+    videos: DataFrame, model_folder: str, k: int = 5, tolerance: float = 0.01, seed: int = 0
 ) -> DataFrame:
     """Assign every fully counted video a ``cluster`` and its ``distance`` from that cluster's mean point.
 
-    Iterations end once at most the share ``max_misplaced`` of the videos is nearer to another cluster's mean than to
-    their own. The mean points and their video counts are saved as ``<model_folder>/centres``.
+    All ``k`` clusters are used if there are that many distinct points. Iterations end once at most the share
+    ``tolerance`` of the videos is nearer to another cluster's mean than to their own, and a further iteration would
+    lower the squared distances by no more than that share. The mean points and their video counts are saved as
+    ``<model_folder>/centres``.
     """
-    points = engagement_points(videos)
+    points, rng = engagement_points(videos), np.random.default_rng(seed)
     summary = [F.count("*").alias("videos"), *[F.avg(name).alias(name) for name in COORDINATES]]
-    centres = _starting_centres(points, k, seed)
-    clusters = _assign(points, centres, "cluster").groupBy("cluster").agg(*summary).collect()
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        assigned, means = _assign(points, centres, "cluster"), centres.copy()
-        for cluster, _, *mean in clusters:
-            means[cluster] = mean
-        # One pass both judges this assignment and sums up the next.
-        misplaced = F.count_if(F.col("cluster") != F.col("nearest")).alias("misplaced")
-        following = _assign(assigned, means, "nearest").groupBy("nearest").agg(*summary, misplaced).collect()
-        is_settled = sum(row.misplaced for row in following) <= max_misplaced * sum(row.videos for row in following)
-        if is_settled or iteration == MAX_ITERATIONS:
-            break
-        centres, clusters = means, [row[:-1] for row in following]
+    progress = [F.count_if(F.col("cluster") != F.col("nearest")), F.sum("cluster_cost"), F.sum("nearest_cost")]
+    clusters, has_empty_cluster = [], True
+    for _ in range(MAX_ITERATIONS):
+        means = np.array([cluster[2:] for cluster in clusters]).reshape(-1, len(COORDINATES))
+        if has_empty_cluster:
+            centres = _fill_up(points, means, k, rng)
+            if not len(centres):
+                assigned = points.select("aid", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+                break
+            clusters = sorted(_assign(points, centres, "cluster").groupBy("cluster").agg(*summary).collect())
+        else:
+            # One pass both judges this assignment and sums up the next.
+            assigned = _assign(_assign(points, centres, "cluster"), means, "nearest")
+            following = sorted(assigned.groupBy("nearest").agg(*summary, *progress).collect())
+            _, total, *_, misplaced, cost, next_cost = np.sum(following, axis=0)
+            if misplaced == 0 or (misplaced <= tolerance * total and next_cost >= (1 - tolerance) * cost):
+                assigned = assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(means), "cluster")))
+                break
+            centres, clusters = means, [row[: -len(progress)] for row in following]
+        has_empty_cluster = len(clusters) < len(centres)
+    else:
+        raise ArithmeticError(f"the clusters did not settle in {MAX_ITERATIONS} iterations")
 
     files.save(small_frame(videos.sparkSession, clusters, CENTRES_SCHEMA).coalesce(1), model_folder, "centres")
-    return assigned.select("aid", "cluster", F.sqrt(F.get(_squared_distances(means), "cluster")).alias("distance"))
+    return assigned.select("aid", "cluster", "distance")

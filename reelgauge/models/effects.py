@@ -18,6 +18,9 @@ from reelgauge.workspace import checkpoint, materialize
 CATEGORIES_IN_MEMORY = 100_000
 MAX_ITERATIONS = 1_000
 
+# Both solvers run until only rounding tells their effects from the unique solution, so the choice changes no result.
+TOLERANCE = 1e-10
+
 
 class Effects(NamedTuple):
     """Tables of ``creator`` and of ``category``, each with its ``video_count`` and ``effect``."""
@@ -27,13 +30,13 @@ class Effects(NamedTuple):
 
 
 def conjugate_gradient(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
     """Solve a positive definite system given by its product and its diagonal (Hestenes and Stiefel, 1952)."""
     solution, residual = np.zeros_like(target), target.copy()
     direction = residual / diagonal
     size = residual @ direction
-    small_enough = tolerance**2 * size
+    small_enough = TOLERANCE**2 * size
     for _ in range(MAX_ITERATIONS):
         if size <= small_enough:
             return solution
@@ -51,7 +54,7 @@ def _over_cells(term: Callable[[Column], Column]) -> Column:
     return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + term(cell))
 
 
-def _solve_by_elimination(cells: DataFrame, categories: list[Row], penalty: float, tolerance: float) -> Effects:
+def _solve_by_elimination(cells: DataFrame, categories: list[Row], penalty: float) -> Effects:
     """Given the category effects, each creator's has a closed form. Substituting it leaves one unknown per category.
 
     That system is solved by conjugate gradients without ever being formed: a product with it is one pass over the
@@ -83,14 +86,14 @@ def _solve_by_elimination(cells: DataFrame, categories: list[Row], penalty: floa
     sizes = np.array([category.video_count + penalty for category in categories])
     own_level = _over_cells(lambda cell: cell["y"]) / shrunk_count
     target, overlap = per_category(own_level, F.col("y") - n * F.col("level"), n * (n / shrunk_count))
-    solution = conjugate_gradient(multiply, target, sizes - overlap, tolerance)
+    solution = conjugate_gradient(multiply, target, sizes - overlap)
     return Effects(
         creators.select("creator", "video_count", (own_level - exposure(solution)).alias("effect")),
         indexes.select("category", "video_count", F.get(constant_array(solution), "index").alias("effect")),
     )
 
 
-def _solve_by_alternation(cells: DataFrame, categories: DataFrame, penalty: float, tolerance: float) -> Effects:
+def _solve_by_alternation(cells: DataFrame, categories: DataFrame, penalty: float) -> Effects:
     """Refit creators and categories in turn. This takes more passes, but keeps both sets of effects in tables."""
 
     def refit(kind: str, other_kind: str, others: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def _solve_by_alternation(cells: DataFrame, categories: DataFrame, penalty: floa
         refitted = refit("category", "creator", creators)
         moves = join_on(refitted, categories.select("category", F.col("effect").alias("before")), ["category"])
         move, total, count = moves.selectExpr("max(abs(effect - before))", "sum(effect)", "count(*)").first()
-        if move <= tolerance:
+        if move <= TOLERANCE:
             return Effects(creators, refitted)
         # Moving a constant from all categories to all creators changes only the penalty, which alternation alone would
         # take thousands of turns to even out.
@@ -113,7 +116,7 @@ def _solve_by_alternation(cells: DataFrame, categories: DataFrame, penalty: floa
     raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
 
 
-def fit_effects(observations: DataFrame, penalty: float, tolerance: float) -> Effects:
+def fit_effects(observations: DataFrame, penalty: float) -> Effects:
     """Fit ``y = mean + creator effect + category effect``, adding ``penalty`` times each squared effect to the loss.
 
     The observations are read once, into one cell per creator and category.
@@ -123,18 +126,18 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float) -> Ef
     [(category_count, mean)] = totals.selectExpr("count(*)", "coalesce(sum(y) / sum(video_count), 0)").collect()
     cells, categories = sums.withColumn("y", F.col("y") - F.col("n") * mean), totals.drop("y")
     if category_count > CATEGORIES_IN_MEMORY:
-        return _solve_by_alternation(cells, categories, penalty, tolerance)
-    return _solve_by_elimination(cells, categories.collect(), penalty, tolerance)
+        return _solve_by_alternation(cells, categories, penalty)
+    return _solve_by_elimination(cells, categories.collect(), penalty)
 
 
-def creator_category_effects(videos: DataFrame, penalty: float = 5.0, tolerance: float = 1e-10) -> DataFrame:
+def creator_category_effects(videos: DataFrame, penalty: float = 5.0) -> DataFrame:
     """The factor by which each creator and each category multiplies views, the other held equal.
 
     The model is fitted to log10 views, and ``penalty`` pulls names with few videos towards a factor of 1.
     """
     watched = videos.where(F.col("view_count") > 0).withColumn("y", log_scale(F.col("view_count")))
     observations = watched.withColumnsRenamed({"owner_name": "creator", "tname": "category"})
-    effects = fit_effects(observations, penalty, tolerance)
+    effects = fit_effects(observations, penalty)
 
     def factors(table: DataFrame, kind: str) -> DataFrame:
         factor = F.pow(10.0, "effect").alias("view_factor")

@@ -1,15 +1,16 @@
 """A forecast model chosen for each category by its past errors.
 
-The candidates combine a polynomial degree, a length of history and optional weekday effects. Each is replayed from the
-category's most recent days using only what was known then. Running sums give every fit in closed form, so all
-categories, candidates and origins are handled in one pass over the daily totals.
+The candidates combine a polynomial degree, a length of history and optional weekday effects, which are fitted together
+with the trend by least squares. Each is replayed from every one of the category's days using only what was known then.
+Running sums give every fit in closed form, so all categories, candidates and origins take one pass over the daily
+totals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.polynomials import DEGREES, coefficients, fitted_value, moment_sums
@@ -20,32 +21,28 @@ from reelgauge.operators.trend import day_index, predict
 # In observed days; None is the whole series.
 HISTORIES = (14, 56, 182, None)
 
-# A weekday's effect is its mean deviation, pulled towards zero as if this many more days had shown none.
-WEEKDAY_SHRINKAGE = 2
+# Until its history has this many days, a candidate with weekdays goes without them and without curvature.
+MIN_DAYS_FOR_WEEKDAYS = 14
 
+_WEEKDAYS = range(7)
 
-def _weekday_effect(window: WindowSpec) -> Column:
-    total = F.coalesce(F.sum("deviation").over(window), F.lit(0.0))
-    return total / (F.count("deviation").over(window) + WEEKDAY_SHRINKAGE)
+
+def _with_sql(rows: DataFrame, **expressions: str) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def _origins(series: DataFrame, histories: Sequence[int | None], horizon: int) -> DataFrame:
     """Every day as a forecast origin, with what its candidates are fitted from and the ``outcomes`` they are tried on.
 
-    ``sums`` are the moment sums up to the day, and ``starts`` holds those up to the start of each history.
+    ``sums`` are the moment sums up to the day, overall and per weekday, and ``starts`` holds those up to the start of
+    each history.
     """
     by_day = Window.partitionBy("tname").orderBy("x")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    same_weekday = Window.partitionBy("tname", "weekday").orderBy("x")
-
-    sums = F.struct(*[total.alias(name) for name, total in moment_sums("x", "view_count", so_far).items()])
-    week_mean = F.avg("view_count").over(by_day.rowsBetween(-6, Window.currentRow))
-    deviation = F.when(F.col("x") >= 6, F.col("view_count") - week_mean)
-    effects = {
-        # In trials a day's effect comes from days at least a horizon earlier, so that no origin sees its future.
-        "trial_effect": _weekday_effect(same_weekday.rangeBetween(Window.unboundedPreceding, -horizon)),
-        "final_effect": _weekday_effect(same_weekday.rowsBetween(*whole)),
+    sums = moment_sums("x", "view_count", so_far) | {
+        f"{name}{day}": F.expr(f"sum(IF(weekday = {day}, double({term}), 0))").over(so_far)
+        for day in _WEEKDAYS
+        for name, term in {"n": "1", "x": "x", "xx": "double(x) * x", "y": "view_count"}.items()
     }
     starts = [
         F.struct(
@@ -54,60 +51,94 @@ def _origins(series: DataFrame, histories: Sequence[int | None], horizon: int) -
         )
         for history in histories
     ]
-    outcome = F.expr("struct(view_count AS actual, trial_effect AS effect, x AS target)")
-    per_weekday = F.collect_set(F.struct("weekday", "final_effect")).over(by_day.rowsBetween(*whole))
+    outcome = F.expr("struct(view_count AS actual, weekday AS target_weekday, x AS target)")
+    outcomes = [F.lead(outcome, step).over(by_day) for step in range(1, horizon + 1)]
     return (
-        series.withColumns({"sums": sums, "weekday": F.weekday("pubdate_day"), "deviation": deviation})
-        .withColumns(effects)
-        .withColumns(
-            {
-                "starts": F.array(*starts),
-                "outcomes": F.array(*[F.lead(outcome, step).over(by_day) for step in range(1, horizon + 1)]),
-                "weekday_effects": F.map_from_entries(per_weekday),
-                "days_after": F.max("x").over(by_day.rowsBetween(*whole)) - F.col("x"),
-            }
-        )
+        series.withColumn("weekday", F.weekday("pubdate_day"))
+        .withColumn("sums", F.struct(*[total.alias(name) for name, total in sums.items()]))
+        .withColumns({"starts": F.array(*starts), "outcomes": F.array(*outcomes)})
     )
 
 
-def _candidate_fits(origins: DataFrame) -> DataFrame:
-    """Each origin once per candidate, with the coefficients for an x that counts from the start of its history."""
-    in_history = {name: f"(sums.{name} - coalesce(before.{name}, 0))" for name in ("n", "sum_y", "sum_xy", "sum_xxy")}
-    n, sum_y, sum_xy, sum_xxy = in_history.values()
-    start = "coalesce(before.n, 0)"
-    shifted = (n, sum_y, f"{sum_xy} - {start} * {sum_y}", f"{sum_xxy} - {start} * (2 * {sum_xy} - {start} * {sum_y})")
-    return (
-        origins.select("*", F.inline("starts"))
-        .withColumns({name: F.expr(sql) for name, sql in zip(in_history, shifted, strict=True)})
+def _histories(origins: DataFrame) -> DataFrame:
+    """Each origin once per history, with the sums over just that, for an x that counts from the history's start."""
+
+    def within(name: str) -> str:
+        return f"(sums.{name} - coalesce(before.{name}, 0))"
+
+    def shifted(plain: str, by_x: str, by_xx: str) -> dict[str, str]:
+        start = "coalesce(before.n, 0)"
+        return {
+            plain: within(plain),
+            by_x: f"{within(by_x)} - {start} * {within(plain)}",
+            by_xx: f"{within(by_xx)} - {start} * (2 * {within(by_x)} - {start} * {within(plain)})",
+        }
+
+    sums = {"n": within("n")} | shifted("sum_y", "sum_xy", "sum_xxy")
+    for day in _WEEKDAYS:
+        sums |= {f"y{day}": within(f"y{day}")} | shifted(f"n{day}", f"x{day}", f"xx{day}")
+    return _with_sql(origins.select("*", F.inline("starts")), **sums)
+
+
+def _candidate_fits(histories: DataFrame) -> DataFrame:
+    """Each row once per degree with and without weekdays, with the coefficients and the ``weekday_effects``.
+
+    With one level per weekday, slope and curvature follow from the sums of products about each weekday's means (Frisch
+    and Waugh, 1933). A weekday's effect is then its mean residual.
+    """
+
+    def about_means(total: str, first: str, second: str) -> str:
+        return " - ".join([total, *[f"{first}{day} * {second}{day} / greatest(n{day}, 1)" for day in _WEEKDAYS]])
+
+    sum_x, sum_xx = "(n * (n - 1D) / 2)", "(n * (n - 1D) * (2 * n - 1) / 6)"
+    centred = {
+        "c_x_x": about_means(sum_xx, "x", "x"),
+        "c_x_xx": about_means(f"pow({sum_x}, 2)", "x", "xx"),
+        "c_xx_xx": about_means(f"{sum_xx} * (6 * {sum_x} - 1) / 5", "xx", "xx"),
+        "c_x_y": about_means("sum_xy", "x", "y"),
+        "c_xx_y": about_means("sum_xxy", "xx", "y"),
+    }
+    fits = (
+        _with_sql(histories, **centred)
         .withColumn("degree", F.explode(F.lit(list(DEGREES))))
-        .withColumns(coefficients("degree"))
         .withColumn("uses_weekdays", F.explode(F.lit([False, True])))
+        .withColumns(coefficients("IF(uses_weekdays, least(degree, 1), degree)"))
+        .withColumn("is_joint", F.col("uses_weekdays") & (F.col("n") >= MIN_DAYS_FOR_WEEKDAYS))
     )
 
+    determinant = "(c_x_x * c_xx_xx - c_x_xx * c_x_xx)"
+    is_curved = f"degree = 2 AND {determinant} > 1e-9 * c_x_x * c_xx_xx"
+    joint = {
+        "b2": f"IF({is_curved}, (c_x_x * c_xx_y - c_x_xx * c_x_y) / {determinant}, 0)",
+        "b1": "IF(degree > 0, (c_x_y - b2 * c_x_xx) / c_x_x, 0)",
+        "b0": f"(sum_y - b1 * {sum_x} - b2 * {sum_xx}) / n",
+    }
+    for name, sql in joint.items():
+        fits = fits.withColumn(name, F.expr(f"IF(is_joint, {sql}, {name})"))
+    residuals = [f"(y{day} - b1 * x{day} - b2 * xx{day}) / n{day} - b0" for day in _WEEKDAYS]
+    effects = [f"IF(is_joint AND n{day} > 0, {residuals[day]}, 0)" for day in _WEEKDAYS]
+    return _with_sql(fits, weekday_effects=f"array({', '.join(effects)})")
+
 
 def tune(
-    videos: DataFrame,
-    histories: Sequence[int | None] = HISTORIES,
-    horizon: int = 3,
-    trial_days: int = 90,
-    tz: str = "UTC",
+    videos: DataFrame, histories: Sequence[int | None] = HISTORIES, horizon: int = 3, tz: str = "UTC"
 ) -> DataFrame:
-    """One row per category: the candidate with the least ``mae`` over the last ``trial_days`` origins, fitted to date.
+    """One row per category: the candidate with the least ``mae`` over all origins, fitted to date.
 
     ``standard_mae`` is the error of the standard forecast, a quadratic over the whole series, on the same trials. Ties
     go to the simpler model.
     """
     origins = _origins(day_index(daily_stats(videos, tz, ["tname"]), ["tname"]), histories, horizon)
-    predicted = fitted_value("n - 1 + target - x") + F.expr("IF(uses_weekdays, effect, 0)")
+    predicted = fitted_value("n - 1 + target - x") + F.get("weekday_effects", "target_weekday")
     as_of_now = {"n": "n", "last_day": "pubdate_day", "b0": "b0", "b1": "b1", "b2": "b2"}
-    effects = ", ".join(f"max(IF(days_after = 0, coalesce(weekday_effects[{day}], 0), NULL))" for day in range(7))
+    effects = ", ".join(f"max(IF(is_last, weekday_effects[{day}], NULL))" for day in _WEEKDAYS)
     candidates = (
-        _candidate_fits(origins.where(F.col("days_after") <= trial_days))
-        .select("*", F.inline("outcomes"))
+        _candidate_fits(_histories(origins))
+        .select("*", F.col("outcomes")[0].isNull().alias("is_last"), F.inline("outcomes"))
         .groupBy("tname", "degree", "history_days", "uses_weekdays")
         .agg(
             F.avg(F.abs(predicted - F.col("actual"))).alias("mae"),
-            *[F.expr(f"max(IF(days_after = 0, {column}, NULL)) AS {name}") for name, column in as_of_now.items()],
+            *[F.expr(f"max(IF(is_last, {column}, NULL)) AS {name}") for name, column in as_of_now.items()],
             F.expr(f"array({effects}) AS weekday_effects"),
         )
     )
@@ -119,8 +150,6 @@ def tune(
 
 def forecast(models: DataFrame, horizon: int = 3) -> DataFrame:
     """Each category's views for the days after its last, from the output of :func:`tune`, with the model's choices."""
-    effect = F.when(F.col("uses_weekdays"), F.get("weekday_effects", F.weekday("forecast_date"))).otherwise(0.0)
-    predicted_views = (F.col("predicted_views") + effect).alias("predicted_views")
-    return predict(models, horizon).select(
-        "tname", "forecast_date", predicted_views, "degree", "history_days", "uses_weekdays", "mae", "standard_mae"
-    )
+    predicted_views = F.col("predicted_views") + F.get("weekday_effects", F.weekday("forecast_date"))
+    choices = ["degree", "history_days", "uses_weekdays", "mae", "standard_mae"]
+    return predict(models, horizon).select("tname", "forecast_date", predicted_views.alias("predicted_views"), *choices)

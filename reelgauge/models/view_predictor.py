@@ -28,9 +28,6 @@ FEATURES = {
     "log_aspect_ratio": "ln(dimension_width) - ln(dimension_height)",
 }
 
-# Effects that are right to 1% predict as well as exact ones, in a third of the passes.
-EFFECT_TOLERANCE = 1e-2
-
 
 def _effect_keys() -> dict[str, Column]:
     """The account identifies a creator best; the display name stands in where it is missing."""
@@ -43,7 +40,7 @@ def train(stored: DataFrame, model_folder: str, penalty: float = 3.0) -> None:
     watched = stored.where(F.col("view_count") > 0)
     weights = fit_linear(watched, FEATURES, LOG_VIEWS)
     residuals = watched.withColumns({**_effect_keys(), "y": F.expr(LOG_VIEWS) - linear_score(weights, FEATURES)})
-    effects = fit_effects(residuals, penalty, EFFECT_TOLERANCE)
+    effects = fit_effects(residuals, penalty)
     tables = {"weights": weights, "creator_effects": effects.creators, "category_effects": effects.categories}
     run_together(stored.sparkSession, [partial(files.save, rows, model_folder, name) for name, rows in tables.items()])
 
@@ -57,7 +54,7 @@ def score(stored: DataFrame, model_folder: str) -> DataFrame:
         schema = f"{key} string, video_count bigint, effect double"
         effects = spark.read.schema(schema).parquet(files.child(model_folder, f"{key}_effects"))
         scored = (
-            join_lookup(scored, effects, [key], load="video_count", spread_by="aid", how="left")
+            join_lookup(scored, effects, [key], spread_by="aid", how="left")
             .withColumn("predicted_log_views", F.col("predicted_log_views") + F.coalesce("effect", F.lit(0.0)))
             .drop(key, "video_count", "effect")
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -138,6 +140,7 @@ def test_tuning_finds_the_model_that_made_each_series(spark):
         "curved": lambda x: 100 + x * x,
         "turned": lambda x: 9_000 + 40 * abs(x - 150),
         "weekends": lambda x: 1_000 + 700 * (x % 7 >= 5),
+        "rising weekends": lambda x: 100_000 + 1_000 * x + 20_000 * (x % 7 >= 5),
     }
     rows = [
         {"tname": name, "pubdate": NEW_YEAR + x * DAY, "view_count": shape(x)}
@@ -149,19 +152,38 @@ def test_tuning_finds_the_model_that_made_each_series(spark):
     assert {row[0]: row[3:6] for row in result} == {
         "flat": (0, None, False),
         "curved": (2, None, False),
-        "turned": (1, 56, False),
+        "turned": (2, 14, False),
         "weekends": (0, None, True),
+        "rising weekends": (1, None, True),
         None: (0, None, False),
     }
     for name, shape in {**shapes, None: lambda x: 3}.items():
-        assert [row[2] for row in result if row[0] == name] == pytest.approx(
-            [shape(x) for x in (305, 306, 307)], rel=0.02
-        )
-
-    turned = np.array([shapes["turned"](x) for x in range(305)])
-    errors = [
-        abs(Polynomial.fit(range(origin + 1), turned[: origin + 1], 2)(target) - turned[target])
-        for origin in range(214, 304)
-        for target in range(origin + 1, min(origin + 4, 305))
-    ]
-    assert next(row[-1] for row in result if row[0] == "turned") == pytest.approx(np.mean(errors))
+        assert [row[2] for row in result if row[0] == name] == pytest.approx([shape(x) for x in (305, 306, 307)])
+
+
+def test_tuning_equals_refitting_every_candidate_at_every_origin(spark):
+    rng = np.random.default_rng(5)
+    days = np.sort(rng.choice(150, 120, replace=False))
+    y = (50_000 + 3 * days**2 + 9_000 * (days % 7 == 2) + rng.normal(0, 500, 120)).round()
+
+    def predictions(origin, degree, history, uses_weekdays, target_days):
+        known = np.arange(origin + 1)[-(history or 0) :]
+        x, weekdays = np.arange(len(known) + len(target_days)), np.append(days[known], target_days) % 7
+        if degree == 2 and len(known) == 2 and not uses_weekdays:
+            return y[0] + (y[1] - y[0]) / 2 * (x + x * x)[2:]
+        is_joint = uses_weekdays and len(known) >= 14
+        powers = x[:, None] ** np.arange(min(degree, len(known) - 1, 2 - (uses_weekdays and not is_joint)) + 1)
+        levels = (weekdays[:, None] == np.unique(weekdays[: len(known)])) * float(is_joint)
+        levels[~levels.any(axis=1)] = levels[: len(known)].mean(axis=0)
+        design = np.hstack([powers, levels])
+        return design[len(known) :] @ np.linalg.lstsq(design[: len(known)], y[known])[0]
+
+    def mae(candidate):
+        ahead = [(origin, slice(origin + 1, origin + 4)) for origin in range(len(y) - 1)]
+        return np.abs(np.concatenate([predictions(at, *candidate, days[span]) - y[span] for at, span in ahead])).mean()
+
+    best = min(itertools.product((0, 1, 2), (None, 56, 14), (False, True)), key=mae)
+    rows = [{"pubdate": NEW_YEAR + int(days[x]) * DAY, "view_count": int(y[x])} for x in range(120)]
+    result = rows_of(tuned_forecast.forecast(tuned_forecast.tune(prepared(spark, rows))))
+    assert result[0][3:] == (*best, pytest.approx(mae(best)), pytest.approx(mae((2, None, False))))
+    assert [row[2] for row in result] == pytest.approx(predictions(119, *best, days[-1] + np.arange(1, 4)))

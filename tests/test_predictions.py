@@ -113,3 +113,31 @@ def test_fewer_distinct_points_than_clusters(spark, tmp_path):
     )
     assert list(result.distance) == [0, 0, 0]
     assert result.cluster[1] == result.cluster[2] != result.cluster[3]
+
+
+def test_rare_points_beside_a_dominant_one_get_clusters_of_their_own(spark, tmp_path):
+    counters = [f"IF(id < 1200, 1 + pmod(hash(id, '{name}'), 900), 50) AS {name}" for name in COUNTERS]
+    videos = spark.range(300_000).selectExpr("id AS aid", *counters)
+    sizes = dict(rows_of(engagement_clusters(videos, str(tmp_path)).groupBy("cluster").count()))
+    assert sorted(sizes) == [0, 1, 2, 3, 4] and min(sizes.values()) > 5
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelgauge.models.clusters.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError):
+        engagement_clusters(prepared_videos(spark, sample_dir), str(tmp_path))
+
+
+def test_predicted_views_do_not_depend_on_the_solver(spark, tmp_path, monkeypatch):
+    videos = [{"aid": n, "owner_mid": n % 3, "tname": "ab"[n % 2], "view_count": n * n} for n in range(1, 90)]
+    data_dir = write_tables(tmp_path, weekly_videos=videos)
+    expected = as_pandas(predictions.predict_views(spark, data_dir))
+    monkeypatch.setattr("reelgauge.models.effects.CATEGORIES_IN_MEMORY", 0)
+    pd.testing.assert_frame_equal(as_pandas(predictions.predict_views(spark, data_dir)), expected, rtol=1e-9)
+
+
+def test_a_rare_but_decisive_word_sets_the_category(spark, tmp_path):
+    examples = [{"tname": "news"}] * 8_000 + [{"tname": "food"}] * 1_980 + [{"tname": "food", "title": "saffron"}] * 20
+    category_guesser.train(stored(spark, examples), str(tmp_path))
+    scored = category_guesser.score(stored(spark, [{"title": "Saffron!"}, {}]), str(tmp_path))
+    assert rows_of(scored, "aid", "predicted_tname") == [(1, "food"), (2, "news")]
