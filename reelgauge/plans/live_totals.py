@@ -52,7 +52,7 @@ class LiveTotals:
         fields = [grouping.field, *[VIDEOS.schema[name] for name in SUMMED]]
         self._readings = LatestReadings(spark, files.child(folder, "readings"), fields, [self._key, *SUMMED])
         schema = StructType([grouping.field, *[StructField(name, BIGINT) for name in _TALLIES]])
-        self.table = VersionedTable(spark, files.child(folder, "totals"), schema, keys=[self._key])
+        self.table = VersionedTable(spark, files.child(folder, "totals"), schema, keys=[self._key], bucket_by=self._key)
 
     def seed(self, stored: DataFrame) -> None:
         """Start from the totals of ``stored``, unless the totals have been started already."""
@@ -67,10 +67,16 @@ class LiveTotals:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Per group with videos: ``view_count``, ``like_count``, ``video_count`` and ``avg_view_count``."""
+        return self._as_totals(self.table.read(before))
+
+    def read_buckets(self, groups: DataFrame) -> DataFrame:
+        """As :meth:`read`, for just the buckets that the saved ``groups`` fall into, with each row's ``bucket``."""
+        return self._as_totals(self.table.read_buckets(groups), "bucket")
+
+    def _as_totals(self, tallies: DataFrame, *kept: str) -> DataFrame:
         sums = [F.when(F.col(f"{name}_values") > 0, F.col(f"{name}_sum")).alias(name) for name in SUMMED]
         mean_views = F.try_divide("view_count_sum", "view_count_values").alias("avg_view_count")
-        occupied = self.table.read(before).where(F.col("video_count") > 0)
-        return occupied.select(self._key, *sums, "video_count", mean_views)
+        return tallies.where(F.col("video_count") > 0).select(self._key, *sums, "video_count", mean_views, *kept)
 
     def read_with_changes(self) -> DataFrame:
         """The totals, with ``changed`` telling whether the last :meth:`apply` made the group or moved a total."""

@@ -84,7 +84,7 @@ class LatestReadings:
         reading = {name: identity[name] for name in ("aid", "insert_time", "offer_id")} | {f.name: f for f in fields}
         replaced = StructType([reading[name] for name in carried])
         schema = StructType(list(reading.values())).add("replaced", replaced).add("merged_in", BIGINT)
-        self.table = VersionedTable(spark, path, schema, keys=["aid"])
+        self.table = VersionedTable(spark, path, schema, keys=["aid"], bucket_by="aid")
         self._columns, self._carried = list(reading), carried
 
     def seed(self, stored: DataFrame) -> None:

@@ -31,6 +31,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path that may be relative or leave its file system to the default."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
+def folder_path(spark: SparkSession, path: str) -> str:
+    """The absolute path, without scheme or host and with a closing slash, of a folder or of the one around a file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
+    return folder.toUri().getPath().rstrip("/") + "/"
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored in a file or under a folder."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -74,6 +88,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the library itself has created in this run."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
 class OwnFolders:
     """Folders created through this object, which are the only ones it will remove."""
 
@@ -81,13 +102,13 @@ class OwnFolders:
         self._spark = spark
         self._made: set[str] = set()
 
-    def write_parquet(self, rows: DataFrame, folder: str) -> None:
+    def write_parquet(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
         """Write to a folder that must not exist yet; a ``_SUCCESS`` file marks it complete."""
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode="error")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, mode="error", partitionBy=partition_by)
         self._made.add(folder)
 
     def remove_all_but(self, kept: Iterable[str]) -> None:
         for folder in self._made - set(kept):
-            file_system, hadoop_path = _resolve(self._spark, folder)
-            file_system.delete(hadoop_path, True)
+            remove_own_folder(self._spark, folder)
             self._made.remove(folder)

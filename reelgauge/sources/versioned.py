@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelgauge.operators.joins import broadcast_if_small, join_on, key_filter
 from reelgauge.session import small_frame
-from reelgauge.sources import files
+from reelgauge.sources import buckets, files
 from reelgauge.workspace import checkpoint
 
 # A write holds the whole table, one change, or all changes since the last whole table.
@@ -42,6 +42,9 @@ class VersionedTable:
     With ``keys``, a delta's rows take the place of earlier rows with the same keys; without, they are added. Every
     ``max_deltas`` deltas are folded into one write; ``None`` leaves them as they are. Superseded folders are removed
     only if this object wrote them, and one generation late, so that running readers can finish.
+
+    With ``bucket_by``, one of the keys if there are any, full and folded writes are laid out in
+    :mod:`reelgauge.sources.buckets`. Looking keys up then reads only their buckets and the recent deltas.
     """
 
     def __init__(
@@ -51,12 +54,14 @@ class VersionedTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         max_deltas: int | None = 16,
+        bucket_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_deltas = max_deltas
+        self.bucket_by = bucket_by
         self._own_folders = files.OwnFolders(spark)
 
     def next_version(self) -> int:
@@ -76,7 +81,16 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame, key: str, before: int | None = None) -> DataFrame:
         """The rows whose ``key``, one of the table's keys if it has any, occurs in the saved frame ``wanted``."""
         writes = list(self._writes(before))
-        return self._newest(writes, key_filter(wanted, key)) if writes else self._scan([])
+        near = wanted if key == self.bucket_by else None
+        return self._newest(writes, key_filter(wanted, key), near) if writes else self._scan([])
+
+    def read_buckets(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the buckets that the rows of the saved frame ``wanted`` fall into, with their ``bucket``."""
+        bucket = buckets.bucket_of(self.bucket_by)
+        is_wanted = bucket == F.col("wanted_bucket")
+        touched = F.broadcast(wanted.select(bucket.alias("wanted_bucket")).distinct())
+        rows = self._newest(list(self._writes()), lambda part: part.join(touched, is_wanted, "left_semi"), wanted)
+        return rows.withColumn("bucket", bucket)
 
     def read_written(self, version: int) -> DataFrame:
         """Just the rows that were written as ``version``."""
@@ -102,7 +116,7 @@ class VersionedTable:
         if writes := list(self._writes(version)):
             changes = checkpoint(combined)
             touched = broadcast_if_small(changes)
-            stored = self._newest(writes, lambda part: join_on(part, touched, self.keys, "left_semi"))
+            stored = self._newest(writes, lambda part: join_on(part, touched, self.keys, "left_semi"), changes)
             combined = stored.unionByName(changes).groupBy(*self.keys).agg(*aggregates)
         self.add(combined, version)
 
@@ -121,19 +135,35 @@ class VersionedTable:
                 before, needed = write.version, (FULL,) if write.kind == FOLDED else KINDS
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+        return self._read_folders([write.folder for write in writes])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[write.folder for write in writes])
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _newest(self, writes: Sequence[_Write], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Each key's rows from the latest write that has any. Rows that ``narrow`` drops are never shuffled."""
-        version = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, _VERSION_DIGITS)
-        rows = self._scan(writes).withColumn("_version", version)
+    def _newest(
+        self,
+        writes: Sequence[_Write],
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
+        """Each key's rows from the latest write that has any.
+
+        Rows that ``narrow`` drops are never shuffled, and buckets that no row of ``near`` falls into are never read.
+        """
+        folders = [write.folder for write in writes]
+        if self.bucket_by and near is not None:
+            folders = buckets.folders_holding(near, self.bucket_by, folders)
+        if not folders:
+            return self._scan([])
+        rows = self._read_folders(folders).withColumn("_file", F.col("_metadata.file_path"))
         rows = narrow(rows) if narrow else rows
         if self.keys and len(writes) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            version = F.regexp_extract("_file", rf".*/(\d{{{_VERSION_DIGITS}}})-", 1)
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(version.desc()))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_version", "_age")
+        return rows.drop("_file", "_age")
 
     def _fold(self, before: int) -> None:
         writes = list(self._writes(before))
@@ -151,8 +181,11 @@ class VersionedTable:
         self._own_folders.remove_all_but([self._write(rows, version, kind), *previous])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        rows, partition_by = rows.to(self.schema), None
+        if self.bucket_by and kind != DELTA:
+            rows, partition_by = buckets.lay_out(rows, self.bucket_by, order=self.keys or [self.bucket_by])
         for attempt in itertools.count():
             stem = files.child(self.path, f"{version:0{_VERSION_DIGITS}d}-{attempt:04d}")
             if not any(files.exists(self.spark, f"{stem}-{other}") for other in KINDS):
-                self._own_folders.write_parquet(rows.to(self.schema), f"{stem}-{kind}")
+                self._own_folders.write_parquet(rows, f"{stem}-{kind}", partition_by)
                 return f"{stem}-{kind}"

@@ -2,7 +2,8 @@
 
 A reading may be months late and must still count, so no watermark can expire state, and a correction must be able to
 take a video out of its old group. The jobs therefore keep their state in versioned tables and update it per batch with
-ordinary DataFrame code, which also lets tasks combine a hot key's rows before any shuffle.
+ordinary DataFrame code, which also lets tasks combine a hot key's rows before any shuffle. State that grows with the
+data is kept in buckets, and a batch reads only those that its keys fall into.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgauge.sources import files
+from reelgauge.workspace import releasing
 
 
 class StreamJob(ABC):
@@ -33,10 +35,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a batch every ``interval``, such as '5 minutes'; without one, what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._process_and_release).trigger(**trigger)
         return writer.option("checkpointLocation", files.child(self.folder, "progress")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with releasing():
+            self.process(batch, batch_id)

@@ -30,7 +30,7 @@ class LoadMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int = SECONDS_PER_HOUR) -> None:
         super().__init__(spark, folder)
         self.late_after_seconds = late_after_seconds
-        self._seen = VersionedTable(spark, files.child(folder, "seen"), "offer_id bigint")
+        self._seen = VersionedTable(spark, files.child(folder, "seen"), "offer_id bigint", bucket_by="offer_id")
         schema = ", ".join(["hour_start timestamp", *[f"{name} bigint" for name in COUNTS]])
         self.hourly = VersionedTable(spark, files.child(folder, "hourly"), schema, keys=["hour_start"])
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgauge.operators.categories import with_share
 from reelgauge.operators.creators import leaderboard
+from reelgauge.operators.ordering import best_first, top_per_group
 from reelgauge.operators.trend import predict, trend_models
 from reelgauge.plans.live_totals import Grouping, LiveTotals, by_column, by_day
 from reelgauge.sources import files
+from reelgauge.sources.buckets import bucket_of
 from reelgauge.sources.versioned import VersionedTable
 from reelgauge.streaming.job import StreamJob
 
@@ -68,15 +71,32 @@ class CategoryStats(TotalsJob):
 
 
 class TopCreators(TotalsJob):
-    """The ``k`` creators with the most views. All totals are kept, since a correction can let anyone move up."""
+    """The ``k`` creators with the most views.
+
+    All totals are kept, since a correction can let anyone move up. So are the first ``k`` of each bucket of creators,
+    which lets a batch rank only the buckets that it changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame | None = None, k: int = 10) -> None:
         self.k = k
+        schema = "bucket int, leaders array<struct<owner_name: string, view_count: bigint, video_count: bigint>>"
+        self._leaders = VersionedTable(spark, files.child(folder, "leaders"), schema, keys=["bucket"])
         super().__init__(spark, folder, by_column("owner_name"), stored)
 
     def derive(self, totals: DataFrame) -> DataFrame:
         return leaderboard(totals.withColumnRenamed("view_count", "total_views"), self.k)
 
+    def _publish(self) -> None:
+        # The versions mirror those of the totals, so a change that a stop left unranked is ranked by the next batch.
+        totals, order = self.totals.table, best_first("view_count", "owner_name")
+        for version in range(self._leaders.next_version(), totals.next_version()):
+            changed = totals.read_written(version)
+            touched = changed.select(bucket_of("owner_name").alias("bucket")).distinct()
+            ranked = top_per_group(self.totals.read_buckets(changed), ["bucket"], order, self.k)
+            leaders = F.collect_list(F.struct("owner_name", "view_count", "video_count")).alias("leaders")
+            self._leaders.add(touched.join(ranked.groupBy("bucket").agg(leaders), "bucket", "left"), version)
+        self.published.replace(self.derive(self._leaders.read().select(F.inline("leaders"))))
+
 
 class ViewForecast(TotalsJob):
     """The three-day forecast of views, refitted on the current daily totals after every batch."""

@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import SECONDS_PER_DAY
+from reelgauge.operators.joins import broadcast_if_small
 from reelgauge.operators.ordering import best_first, top_per_group
 from reelgauge.sources import files
+from reelgauge.sources.buckets import bucket_of
 from reelgauge.sources.versioned import VersionedTable
 from reelgauge.streaming.job import StreamJob
 from reelgauge.workspace import checkpoint
 
 _READING = "struct<insert_time: timestamp, offer_id: bigint, view_count: bigint>"
-
-
-def _days_between(first: Column, last: Column, name: str) -> Column:
-    return F.explode(F.sequence(first, last)).alias(name)
+_CELL = ["period", "bucket"]
 
 
 class TrendingVideos(StreamJob):
     """Ranks the ``k`` videos with the greatest gain in each period of ``period_days`` from a UTC midnight.
 
     A video's gain is its last view count in the period minus its first, by ``insert_time`` and then ``offer_id``.
-    The state is the first and last reading per video and day, which repeats cannot change. A batch reranks only the
-    periods that it has readings in, however far back they lie.
+    The state is the first and last reading per video and day, which repeats cannot change, and the leaders of each
+    period within each bucket of videos. A batch reranks only the buckets and periods that it has readings in, however
+    far back they lie, and then picks those periods' first ``k`` from their buckets' leaders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10, period_days: int = 7) -> None:
@@ -35,6 +35,14 @@ class TrendingVideos(StreamJob):
             files.child(folder, "spans"),
             f"day int, aid bigint, first {_READING}, last {_READING}",
             keys=["day", "aid"],
+            bucket_by="aid",
+        )
+        self._leaders = VersionedTable(
+            spark,
+            files.child(folder, "leaders"),
+            "period int, bucket int, leaders array<struct<aid: bigint, views_gained: bigint>>",
+            keys=_CELL,
+            bucket_by="period",
         )
         self.rankings = VersionedTable(
             spark, files.child(folder, "rankings"), "period_start date, place int, aid bigint, views_gained bigint"
@@ -51,27 +59,34 @@ class TrendingVideos(StreamJob):
         )
         self._spans.accumulate(spans, F.min("first").alias("first"), F.max("last").alias("last"))
 
-        periods = checkpoint(spans.select(self._periods_of_day()).distinct())
-        untouched = self.rankings.read().join(periods, F.unix_date("period_start") == F.col("period"), "left_anti")
-        self.rankings.replace(untouched.unionByName(self._rank(periods)))
+        changed = checkpoint(spans.select("day", "aid").distinct())
+        cells = checkpoint(changed.select(self._periods_of_day(), bucket_of("aid").alias("bucket")).distinct())
+        self._leaders.add(checkpoint(self._rank_buckets(changed, cells)))
+
+        period_start = F.date_from_unix_date("period").alias("period_start")
+        contenders = self._leaders.lookup(cells, "period").select(period_start, F.inline("leaders"))
+        reranked = top_per_group(contenders, ["period_start"], best_first("views_gained", "aid"), self.k)
+        untouched = self.rankings.read().join(cells.select(period_start).distinct(), "period_start", "left_anti")
+        self.rankings.replace(untouched.unionByName(reranked))
 
     def result(self) -> DataFrame:
         return self.rankings.read()
 
     def _periods_of_day(self) -> Column:
-        return _days_between(F.col("day") - (self.period_days - 1), F.col("day"), "period")
+        return F.explode(F.sequence(F.col("day") - (self.period_days - 1), "day")).alias("period")
 
-    def _rank(self, periods: DataFrame) -> DataFrame:
-        days = periods.select(_days_between(F.col("period"), F.col("period") + (self.period_days - 1), "day"))
+    def _rank_buckets(self, changed: DataFrame, cells: DataFrame) -> DataFrame:
+        """The ``leaders`` of every touched period and bucket; null where no video gains any more."""
+        first, last = cells.agg(F.min("period"), F.max("period") + (self.period_days - 1)).first()
         gains = (
-            self._spans.lookup(days, "day")
+            self._spans.read_buckets(changed)
+            .where(F.col("day").between(first, last))
             .select("*", self._periods_of_day())
-            .groupBy("period", "aid")
+            .join(broadcast_if_small(cells), _CELL, "left_semi")
+            .groupBy(*_CELL, "aid")
             .agg((F.max("last")["view_count"] - F.min("first")["view_count"]).alias("views_gained"))
             .where(F.col("views_gained") > 0)
         )
-        return (
-            top_per_group(gains, ["period"], best_first("views_gained", "aid"), self.k)
-            .join(periods, "period")
-            .select(F.date_from_unix_date("period").alias("period_start"), "place", "aid", "views_gained")
-        )
+        ranked = top_per_group(gains, _CELL, best_first("views_gained", "aid"), self.k)
+        leaders = ranked.groupBy(*_CELL).agg(F.collect_list(F.struct("aid", "views_gained")).alias("leaders"))
+        return cells.join(leaders, _CELL, "left")

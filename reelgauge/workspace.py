@@ -5,9 +5,14 @@ A frame that comes from here, or straight from files, is called *saved*: it is c
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +21,8 @@ from reelgauge.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -25,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="reelgauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -35,11 +43,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def releasing() -> Iterator[None]:
+    """On leaving, remove what :func:`checkpoint` and :func:`materialize` saved inside; it cannot be used later.
+
+    This keeps a long run of steps or batches from filling the shared folder, whatever the session's settings.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and continue from the saved rows. Their size is measured on the way."""
     shared_folder(frame.sparkSession)
     observed = frame.observe("checkpoint_size", total_bytes(frame))
     saved = observed.checkpoint()
+    if removals := _removals.get():
+        written = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        removals.callback(files.remove_own_folder, frame.sparkSession, written)
     # Read directly: an Observation object waits for a listener event, which a busy application may drop.
     metrics = observed._jdf.queryExecution().observedMetrics().get("checkpoint_size")
     if metrics.isDefined():
@@ -50,6 +72,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint` but as Parquet, so later reads prune columns and are planned from the true size."""
     spark = frame.sparkSession
-    path = files.child(scratch_folder(spark, label), "rows")
+    folder = scratch_folder(spark, label)
+    if removals := _removals.get():
+        removals.callback(files.remove_own_folder, spark, folder)
+    path = files.child(folder, "rows")
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from reelgauge.session import build_session
 from reelgauge.sizing import BROADCAST_LIMIT_SETTING, SINGLE_TASK_LIMIT_SETTING
+from reelgauge.sources.buckets import ROWS_PER_FOLDER_SETTING
 from reelgauge.workspace import SHARED_FOLDER_SETTING
 from tests import awkward
 from tests.builders import write_tables
@@ -17,6 +18,7 @@ from tests.builders import write_tables
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "-1",
     SINGLE_TASK_LIMIT_SETTING: "0",
+    ROWS_PER_FOLDER_SETTING: "40",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

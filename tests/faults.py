@@ -17,10 +17,10 @@ def stopped_at(table: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the enclosed job to be stopped just before, or just after, it writes a version of the named table."""
     write = OwnFolders.write_parquet
 
-    def interrupted(self, rows, folder):
+    def interrupted(self, rows, folder, *layout):
         is_target = Path(folder).parent.name == table
         if after_writing or not is_target:
-            write(self, rows, folder)
+            write(self, rows, folder, *layout)
         if is_target:
             raise InterruptedError("stopped by the test")
 

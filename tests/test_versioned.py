@@ -79,3 +79,20 @@ def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
     assert rows_of(table.read()) == [("new", 3)]
     assert earlier.exists()
     assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_small_batch_reads_only_the_files_of_its_buckets(large_spark, tmp_path):
+    table = VersionedTable(large_spark, str(tmp_path), SCHEMA, keys=["key"], max_deltas=2, bucket_by="key")
+    table.replace(large_spark.range(600).selectExpr("nullif(string(id), '0') AS key", "id AS value"))
+    batch = entries(large_spark, {"7": 1, None: 1})
+    needed = table.lookup(batch, "key").inputFiles()
+    assert (len(table.read().inputFiles()), len(needed)) == (16, 2)
+    assert rows_of(table.read_buckets(batch), "key", "value") == [("7", 7), (None, 0)]
+
+    # With all other buckets unreadable, batches and the folding of their changes must still go through.
+    for file in tmp_path.glob("*/*/*.parquet"):
+        if not any(path.endswith(f"{file.parent.name}/{file.name}") for path in needed):
+            file.write_text("spoilt by the test")
+    for _ in range(3):
+        table.accumulate(batch, F.sum("value").alias("value"))
+    assert rows_of(table.read_buckets(batch), "key", "value") == [("7", 10), (None, 3)]
