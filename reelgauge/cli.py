@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge import queries
 from reelgauge.operators.prepare import sql_query
-from reelgauge.plans.dump_import import ResumableImport
+from reelgauge.plans.database_load import load_dumps_into_database
+from reelgauge.plans.dump_import import ResumableImport, replay_inserts
 from reelgauge.plans.fetch import WHOLE_TABLE, fetch_videos
 from reelgauge.plans.full_run import run_from_dumps
 from reelgauge.plans.loads import VideoStore
@@ -24,7 +25,8 @@ from reelgauge.queries.inputs import prepared_videos, stored_videos
 from reelgauge.schema import VIDEOS
 from reelgauge.session import build_session
 from reelgauge.sources import files
-from reelgauge.sources.dump_files import read_dump_files, stream_dump_files, write_dump
+from reelgauge.sources.database import Database
+from reelgauge.sources.dump_files import read_dump_files, scan_dump_files, stream_dump_files, write_dump
 from reelgauge.sources.tables import read_table, stream_table
 from reelgauge.streaming import totals
 from reelgauge.streaming.job import StreamJob
@@ -52,6 +54,11 @@ OPTIONS = {
     "--format": {"default": "parquet", "choices": FORMATS, "help": "file format of the results (default: parquet)"},
     "--interval": {"help": "keep running with a batch this often, e.g. '5 minutes'; default: catch up and stop"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch (default: all that have arrived)"},
+    "--all-inserts": {"action": "store_true", "help": "also read column lists, INSERT IGNORE and REPLACE"},
+    "--url": {"required": True, "help": "JDBC address"},
+    "--user": {"help": "database user"},
+    "--password-variable": {"help": "environment variable that holds the password"},
+    "--connections": {"type": int, "help": "number of parallel connections (default: one per core)"},
 }
 
 
@@ -69,7 +76,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reset the database, import the dumps, save the report and show the forecast."""
-    return run_from_dumps(spark, args.dumps, args.database, args.output, args.tz, args.format)
+    return run_from_dumps(spark, args.dumps, args.database, args.output, args.tz, args.format, args.all_inserts)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,10 +87,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Import the videos of the dumps that an earlier run has not finished."""
     job = ResumableImport(spark, args.output)
-    job.run(read_dump_files(spark, args.dumps), args.steps)
+    job.run_files(args.dumps, args.steps)
     return job.ledger().orderBy("dump_id", ascending=False)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the video table from inserts of all forms, and show why tuples or statements were left out."""
+    return replay_inserts(scan_dump_files(spark, args.dumps), VIDEOS, args.output).rejected.groupBy("reason").count()
+
+
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Restore every table of the dumps as the dump itself declares it."""
     return restore_as_declared(read_dump_files(spark, args.dumps), args.database, args.output)
@@ -94,12 +106,23 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(write_dump(stored_videos(spark, args.data), VIDEOS, args.output))
 
 
+def _credentials(args: argparse.Namespace) -> dict[str, str]:
+    password = {"password": os.environ[args.password_variable]} if args.password_variable else {}
+    return ({"user": args.user} if args.user else {}) | password
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the video and category tables of a relational database from the dumps."""
+    lines = scan_dump_files(spark, args.dumps)
+    database = Database(spark, args.url, args.connections, **_credentials(args))
+    for table, result in load_dumps_into_database(lines, database, args.output, args.replace, args.all_inserts).items():
+        print(f"{table.name}: {result.admitted.count()} rows, {result.rejected.count()} rejects")
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the video table from a relational database into a data folder."""
-    credentials = {"user": args.user} if args.user else {}
-    if args.password_variable:
-        credentials["password"] = os.environ[args.password_variable]
-    print(fetch_videos(spark, args.url, args.output, args.table, args.connections, **credentials).row_count, "videos")
+    fetched = fetch_videos(spark, args.url, args.output, args.table, args.connections, **_credentials(args))
+    print(fetched.row_count, "videos")
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,19 +173,19 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    add("run", _run, "--dumps", "--database", "--output", "--tz", "--format")
+    add("run", _run, "--dumps", "--database", "--output", "--tz", "--format", "--all-inserts")
     add("report", _report, "--data", "--output", "--tz", "--format")
     resumable = add("import", _import, "--dumps", "--output")
     resumable.add_argument("--steps", type=int, default=8, help="how often progress is saved (default: 8)")
+    add("replay", _replay, "--dumps", "--output")
     add("restore", _restore, "--dumps", "--database", "--output")
     add("export", _export, "--data", "--output")
 
-    fetch = add("fetch", _fetch, "--output")
-    fetch.add_argument("--url", required=True, help="JDBC address")
+    connection = ("--url", "--user", "--password-variable", "--connections")
+    fetch = add("fetch", _fetch, "--output", *connection)
     fetch.add_argument("--table", default=WHOLE_TABLE, help="table name or '(SELECT ...) AS name'")
-    fetch.add_argument("--user")
-    fetch.add_argument("--password-variable", help="environment variable that holds the password")
-    fetch.add_argument("--connections", type=int, help="number of parallel reads (default: one per core)")
+    load = add("load", _load, "--dumps", "--output", "--all-inserts", *connection)
+    load.add_argument("--replace", action="store_true", help="drop the two tables first if they exist")
 
     add("upsert", _upsert, "--data", "--output")
     add("watch", _watch, "--dumps", "--output", "--interval", "--files-per-batch")

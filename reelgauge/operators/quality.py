@@ -1,7 +1,7 @@
 """A table's constraints, checked row by row so that one bad row never fails a load.
 
-Reasons read ``null:<column>``, ``too_long:<column>`` or ``duplicate:<key columns>``. Text in a key compares ignoring
-case, accents and Unicode form, and a key with a null in it duplicates nothing.
+Reasons read ``null:<column>``, ``too_long:<column>`` or ``duplicate:<key columns>``. Unless declared otherwise, text
+in a key compares ignoring case, accents and Unicode form. A key with a null in it duplicates nothing.
 """
 
 from __future__ import annotations
@@ -47,9 +47,8 @@ def valid_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def _comparable(table: TableSpec, key: Sequence[str]) -> dict[str, Column]:
-    return {
-        f"_key_{name}": loose_name(F.col(name)) if table.column(name).data_type == TEXT else F.col(name) for name in key
-    }
+    loose = [column.name for column in table.columns if column.data_type == TEXT and not column.compares_exactly]
+    return {f"_key_{name}": loose_name(F.col(name)) if name in loose else F.col(name) for name in key}
 
 
 def _is_complete(key: Sequence[str]) -> Column:
@@ -80,9 +79,7 @@ def validate_rows(offers: DataFrame, table: TableSpec) -> DataFrame:
             .agg(F.count("*").alias(reason))
             .where(F.col(reason) > 1)
         )
-        flagged = join_lookup(
-            flagged.withColumns(values), shared, list(values), load=reason, spread_by="offer_id", how="left"
-        )
+        flagged = join_lookup(flagged.withColumns(values), shared, list(values), spread_by="offer_id", how="left")
         reasons.append(F.when(F.col(reason).isNotNull(), reason))
     tagged = flagged.select("offer_id", F.explode(F.array(*reasons)).alias("reason"), *key_columns)
     return tagged.where(F.col("reason").isNotNull())
@@ -94,17 +91,20 @@ def refusals(
     position: Sequence[str],
     stored: DataFrame | None = None,
     scope: Sequence[str] = (),
+    replacing: Column | None = None,
 ) -> DataFrame:
     """The ``position`` and ``reason`` of the rows that cannot be inserted into ``table``.
 
     ``candidates`` is a saved frame with one row per position, the key columns, and a ``reason`` that is null for rows
     valid by themselves. Such a row is refused if a ``stored`` row or an earlier valid one, refused or not, shares one
-    of its keys. Rows that differ in ``scope`` never clash.
+    of its keys. Rows that differ in ``scope`` never clash. Rows that meet the condition ``replacing`` instead prevail
+    over all earlier candidates, and yield only to later ones of their kind.
 
     The first row of each key is found by aggregation and joined back by position, so a key that is offered a billion
     times does not gather in one task.
     """
     place = F.struct(*position)
+    prevailing = F.min(place) if replacing is None else F.coalesce(F.max(F.when(replacing, place)), F.min(place))
     verdicts = candidates.select(*position, *table.key_columns, "reason")
     for key in table.keys:
         values = _comparable(table, key)
@@ -112,7 +112,7 @@ def refusals(
             candidates.where(F.col("reason").isNull() & _is_complete(key))
             .withColumns(values)
             .groupBy(*scope, *values)
-            .agg(F.min(place).alias("first"))
+            .agg(prevailing.alias("first"))
         )
         if stored is not None:
             firsts = firsts.join(stored.withColumns(values), [*scope, *values], "left_anti")
@@ -131,8 +131,9 @@ def admit(
     position: Sequence[str],
     stored: DataFrame | None = None,
     scope: Sequence[str] = (),
+    replacing: Column | None = None,
 ) -> Admission:
     """Split whole rows by their :func:`refusals`. If those are few, the rows are not shuffled at all."""
-    refused = broadcast_if_small(checkpoint(refusals(candidates, table, position, stored, scope)))
+    refused = broadcast_if_small(checkpoint(refusals(candidates, table, position, stored, scope, replacing)))
     rows = candidates.drop("reason")
     return Admission(rows.join(refused, list(position), "left_anti"), rows.join(refused, list(position)))

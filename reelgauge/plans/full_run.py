@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.plans.dump_import import import_table
+from reelgauge.plans.dump_import import load_parsed, parse_both_tables
 from reelgauge.plans.report import run_report, write_report
 from reelgauge.schema import CATEGORIES, VIDEOS, TableSpec
 from reelgauge.session import run_together, small_frame
 from reelgauge.sources import files
 from reelgauge.sources.catalog import create_tables
-from reelgauge.sources.dump_files import read_dump_files
+from reelgauge.sources.dump_files import scan_dump_files
+from reelgauge.sources.dump_tuples import UNREAD
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +23,30 @@ FORECAST_SCHEMA = "forecast_date date, predicted_views double, predicted_label s
 
 
 def run_from_dumps(
-    spark: SparkSession, dump_folder: str, database: str, output_folder: str, tz: str = "UTC", format: str = "parquet"
+    spark: SparkSession,
+    dump_folder: str,
+    database: str,
+    output_folder: str,
+    tz: str = "UTC",
+    format: str = "parquet",
+    all_forms: bool = False,
 ) -> DataFrame:
     """Reset the database, import the dumps, run the analyses and save the report; return the three-day forecast.
 
-    The report's tables go under ``output_folder`` and rejected tuples under its ``rejected``. The dumps are read
-    before anything is dropped, so a wrong path fails with the last run's tables intact. Every run starts from empty
-    tables, which makes a rerun give the same result, also after a stop.
+    The report's tables go under ``output_folder``, and rejected tuples and unread statements under its ``rejected``.
+    ``all_forms`` also reads column lists, ``INSERT IGNORE`` and ``REPLACE``. The dumps are read before anything is
+    dropped, so a wrong path fails with the last run's tables intact. Every run starts from empty tables, which makes a
+    rerun give the same result, also after a stop.
     """
-    lines = read_dump_files(spark, dump_folder)
+    parsers = parse_both_tables(scan_dump_files(spark, dump_folder), all_forms)
     create_tables(spark, database, replace=True)
 
     def load(table: TableSpec) -> DataFrame:
-        loaded, rejected = import_table(lines, table, database, files.child(output_folder, "rejected"))
-        log.info("%s: %d tuples rejected", table.name, rejected.count())
+        loaded, rejected = load_parsed(parsers[table](), table, database, files.child(output_folder, "rejected"))
+        tuples, unread = rejected.agg(F.count("tuple_no"), F.count_if(F.col("reason") == UNREAD)).first()
+        log.info("%s: %d tuples rejected", table.name, tuples)
+        if unread:
+            log.warning("%d insert statements were not read; see the reason %r among the rejects", unread, UNREAD)
         return loaded
 
     videos, _ = run_together(spark, [partial(load, VIDEOS), partial(load, CATEGORIES)])

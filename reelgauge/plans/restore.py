@@ -1,68 +1,61 @@
 """Restoring every table of SQL dumps under the columns, types, defaults and keys that each dump itself declares.
 
 The regular import holds all dumps to today's layout and rejects older or wider ones. This job instead gives every
-distinct declaration a catalog table of its own, such as ``weekly_videos_v2``, so nothing is lost to schema drift.
+distinct layout a catalog table of its own, such as ``weekly_videos_v2``, so nothing is lost to schema drift.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
-from reelgauge.operators.joins import join_on
-from reelgauge.operators.quality import admit, first_broken_rule
+from reelgauge.operators.joins import broadcast_if_small, join_lookup
+from reelgauge.operators.quality import first_broken_rule, refusals
 from reelgauge.schema import BIGINT, ColumnSpec, TableSpec
-from reelgauge.session import run_together, small_frame
+from reelgauge.session import MAX_CONCURRENT_JOBS, run_together
 from reelgauge.sources import files
-from reelgauge.sources.catalog import create_database, declare_table, default_value, load_table
-from reelgauge.sources.dump_layouts import declarations, declared_table, with_latest_marker
-from reelgauge.sources.dump_tuples import POSITION, parse_tuples, split_all_tuples
-from reelgauge.workspace import checkpoint, materialize
+from reelgauge.sources.catalog import create_database, declare_table, load_table
+from reelgauge.sources.dump_layouts import declarations, declared_table, layout_id, with_latest_marker
+from reelgauge.sources.dump_tuples import (
+    POSITION,
+    UNREAD,
+    inserted_table,
+    is_insert_statement,
+    parse_listed_tuples,
+    split_any_tuples,
+)
+from reelgauge.workspace import checkpoint, materialize, releasing
 
 SOURCE_COLUMN = ColumnSpec("_dump_id", BIGINT, "the dump that this row was restored from", required=True)
 REJECT_COLUMNS = (*POSITION, "table_name", "declared_at", "reason", "tuple_text")
 
-# Each layout becomes a table, so more than this many means that the input is not what the caller thinks it is.
-MAX_LAYOUTS = 1_000
-
-
-def _collect_layouts(layouts: DataFrame) -> list[Row]:
-    found = layouts.limit(MAX_LAYOUTS + 1).collect()
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"the dumps have more than {MAX_LAYOUTS} different layouts; restore them in parts")
-    return found
-
-
-def _name_layouts(declared: DataFrame) -> dict[str, TableSpec]:
-    """The distinct layouts by id, each named after its table and numbered in order of first appearance."""
-    first_seen = F.min(F.struct("dump_id", "line_no")).alias("first_seen")
-    layouts = _collect_layouts(declared.groupBy("layout_id", "table_name", "body").agg(first_seen))
-    versions: Counter[str] = Counter()
-    tables = {}
-    for layout in sorted(layouts, key=lambda layout: layout.first_seen):
-        stem = re.sub(r"[^a-z0-9]", "_", layout.table_name.lower()).lstrip("_") or "table"
-        versions[stem] += 1
-        tables[layout.layout_id] = declared_table(f"{stem}_v{versions[stem]}", layout.body)
-    return tables
-
-
-def _tuples_by_layout(lines: DataFrame, declared: DataFrame) -> DataFrame:
-    """Every tuple with the line it is ``declared_at`` and its ``layout_id``, saved so that one layout reads fast."""
-    marker = F.when(F.col("layout_id").isNotNull(), F.struct(F.col("line_no").alias("declared_at"), "layout_id"))
-    entries = split_all_tuples(lines).unionByName(declared.drop("body"), allowMissingColumns=True)
-    assigned = (
-        with_latest_marker(entries, marker, ["dump_id", "table_name"])
-        .where(F.col("tuple_no").isNotNull())
-        .select(*POSITION, "table_name", "column_list", "tuple_text", "latest.*")
+
+def _named_layouts(declared: DataFrame) -> DataFrame:
+    """The distinct layouts, each ``restored_as`` its table's name with a number in the order of first appearance."""
+    place = F.struct("dump_id", "line_no")
+    layouts = declared.groupBy("layout_id", "table_name").agg(
+        F.min(place).alias("first_seen"), F.min_by("body", place).alias("body"), F.count("*").alias("declarations")
     )
-    return materialize(assigned, "layouts", partition_by="layout_id")
+    plain_name = F.ltrim(F.regexp_replace(F.lower("table_name"), "[^a-z0-9]", "_"), F.lit("_"))
+    stem = F.coalesce(F.nullif(plain_name, F.lit("")), F.lit("table"))
+    version = F.row_number().over(Window.partitionBy("stem").orderBy("first_seen"))
+    return checkpoint(layouts.withColumn("stem", stem).withColumn("restored_as", F.concat_ws("_v", "stem", version)))
+
+
+def _assign_statements(lines: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each insert statement's place and ``table_name``, the line it is ``declared_at``, and where it is restored."""
+    statements = lines.where(is_insert_statement()).select("dump_id", "line_no", inserted_table().alias("table_name"))
+    entries = checkpoint(statements.unionByName(targets, allowMissingColumns=True))
+    is_declaration = F.col("restored_as").isNotNull()
+    marker = F.when(is_declaration, F.struct(F.col("line_no").alias("declared_at"), "restored_as"))
+    assigned = with_latest_marker(entries, marker, ["dump_id", "table_name"]).where(~is_declaration)
+    return checkpoint(assigned.select("dump_id", "line_no", "table_name", "latest.*"))
 
 
 def _numbered(table: TableSpec) -> TableSpec:
@@ -75,79 +68,75 @@ def _numbered(table: TableSpec) -> TableSpec:
     )
 
 
-def _parse_with_defaults(tuples: DataFrame, table: TableSpec, column_list: str) -> DataFrame:
-    """Parse the tuples of inserts that name the same columns, or none, and give the other columns their defaults."""
-    by_name = {column.reported_name.lower(): column for column in table.columns}
-    names = re.findall(r"`([^`]+)`", column_list.lower()) or list(by_name)
-    tuples = tuples.where(F.col("column_list") == column_list)
-    if len(by_name.keys() & names) == len(names):
-        parsed = parse_tuples(tuples, TableSpec(table.name, tuple(by_name[name] for name in names)))
-    else:
-        parsed = tuples.withColumn("error", F.lit("column_list"))
-    omitted = [column for column in table.columns if column.name not in parsed.columns]
-    return parsed.withColumns({column.name: default_value(column) for column in omitted})
-
-
-def _restore_layout(tuples: DataFrame, table: TableSpec, column_lists: Sequence[str], database: str) -> DataFrame:
-    """Load one layout's tuples into a new table and return the rejected ones."""
-    numbered = _numbered(table)
-    parsed = reduce(DataFrame.unionByName, [_parse_with_defaults(tuples, numbered, given) for given in column_lists])
-    candidates = materialize(parsed.withColumn("reason", F.coalesce("error", first_broken_rule(numbered))), "tuples")
-    admitted, rejected = admit(candidates, numbered, POSITION, scope=["dump_id", "declared_at"])
+def _restore_layout(tuples: DataFrame, table: TableSpec, database: str, now: datetime) -> DataFrame:
+    """Load one layout's tuples into a new table and return the rejected ones. Only their keys are saved in between."""
+    tuples, numbered = tuples.where(F.col("restored_as") == table.name), _numbered(table)
+    parsed = parse_listed_tuples(tuples, numbered, now)
+    reason = F.coalesce("error", first_broken_rule(numbered)).alias("reason")
+    candidates = checkpoint(parsed.select(*POSITION, "declared_at", "replaces", *numbered.key_columns, reason))
+    refused = refusals(candidates, numbered, POSITION, scope=["dump_id", "declared_at"], replacing=F.col("replaces"))
+    refused = broadcast_if_small(checkpoint(refused))
+
     target = replace(
         table, columns=(SOURCE_COLUMN, *table.columns), keys=tuple((SOURCE_COLUMN.name, *key) for key in table.keys)
     )
-    name = declare_table(tuples.sparkSession, database, target)
-    load_table(admitted.selectExpr("dump_id", *numbered.names).toDF(*target.names), name)
-    return rejected.select(*REJECT_COLUMNS)
+    admitted = parsed.join(refused, list(POSITION), "left_anti").selectExpr("dump_id", *numbered.names)
+    load_table(admitted.toDF(*target.names), declare_table(tuples.sparkSession, database, target))
+    return tuples.join(refused, list(POSITION)).select(*REJECT_COLUMNS)
 
 
-def _account(declared: DataFrame, tuples: DataFrame, rejected: DataFrame, tables: dict[str, TableSpec]) -> DataFrame:
+def _account(targets: DataFrame, tuples: DataFrame, rejected: DataFrame) -> DataFrame:
     declaration = ["dump_id", "table_name", "declared_at"]
     entries = [
-        declared.selectExpr("dump_id", "table_name", "line_no AS declared_at", "layout_id"),
+        targets.withColumnRenamed("line_no", "declared_at"),
         tuples.selectExpr(*declaration, "1 AS found"),
-        rejected.selectExpr(*declaration, "1 AS refused"),
+        rejected.where(F.col("reason") != UNREAD).selectExpr(*declaration, "1 AS refused"),
     ]
     counts = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
         .groupBy(*declaration)
-        .agg(F.max("layout_id").alias("layout_id"), *[F.count(name).alias(name) for name in ("found", "refused")])
+        .agg(F.max("restored_as").alias("restored_as"), *[F.count(name).alias(name) for name in ("found", "refused")])
     )
-    names = [(layout, table.name) for layout, table in tables.items()]
-    targets = small_frame(declared.sparkSession, names, "layout_id string, restored_as string")
-    return join_on(counts, F.broadcast(targets), ["layout_id"], "left").selectExpr(
+    return counts.selectExpr(
         *declaration, "restored_as", "found AS tuples_found", "found - refused AS restored", "refused AS rejected"
     )
 
 
-def restore_as_declared(lines: DataFrame, database: str, folder: str) -> DataFrame:
+def restore_as_declared(lines: DataFrame, database: str, folder: str, now: datetime | None = None) -> DataFrame:
     """Restore all tables of all dumps as new tables of ``database``; one that exists already is an error.
 
-    A tuple belongs to the latest declaration of its table before it in its dump, and keys are enforced among the
-    tuples of one declaration. Columns that an insert leaves out of its column list get their declared defaults.
-    Rejected tuples, those without a declaration included, go to ``<folder>/rejected``.
+    A tuple belongs to the latest declaration of its table before it in its dump. Keys are enforced among the tuples of
+    one declaration, under its collations: the first stands, or the last ``REPLACE``. Columns that an insert leaves out
+    get their declared defaults, the load time being ``now``. Rejected tuples, those without a declaration included,
+    and unread statements go to ``<folder>/rejected``. Layouts, however many, are taken a few at a time.
 
     Returns an account with one row per declaration: ``dump_id``, ``table_name``, the line it is ``declared_at``, the
     table it was ``restored_as``, and its ``tuples_found``, ``restored`` and ``rejected``. Undeclared tuples get a row
     per dump and table with nulls for the declaration.
     """
-    spark = lines.sparkSession
+    spark, now = lines.sparkSession, now or datetime.now(UTC)
     create_database(spark, database)
-    layout_id = F.sha2(F.to_json(F.struct("table_name", "body")), 256)
     has_columns = F.exists("body", lambda line: line.startswith("  `"))
-    declared = checkpoint(declarations(lines).where(has_columns).withColumn("layout_id", layout_id))
-    tables = _name_layouts(declared)
-    if taken := [table.name for table in tables.values() if spark.catalog.tableExists(sql_name(database, table.name))]:
-        raise ValueError(f"{database} already has the tables {taken}; restore into another database")
-
-    tuples = _tuples_by_layout(lines, declared)
-    lists = _collect_layouts(tuples.where(F.col("column_list") != "").select("layout_id", "column_list").distinct())
-    restores = []
-    for layout, table in tables.items():
-        own_tuples = tuples.where(F.col("layout_id") == layout)
-        own_lists = ["", *[row.column_list for row in lists if row.layout_id == layout]]
-        restores.append(partial(_restore_layout, own_tuples, table, own_lists, database))
-    undeclared = tuples.where(F.col("layout_id").isNull()).withColumn("reason", F.lit("undeclared"))
-    rejected = reduce(DataFrame.union, run_together(spark, restores), undeclared.select(*REJECT_COLUMNS))
-    return _account(declared, tuples, files.save(rejected, folder, "rejected"), tables)
+    declared = checkpoint(declarations(lines).where(has_columns).withColumn("layout_id", layout_id()))
+    layouts = _named_layouts(declared)
+    existing = spark.sql(f"SHOW TABLES IN {sql_name(database)}").where("NOT isTemporary")
+    if taken := layouts.join(existing, F.col("restored_as") == F.col("tableName")).first():
+        raise ValueError(f"{database} already has the table {taken.restored_as}; restore into another database")
+
+    places = declared.select("dump_id", "line_no", "layout_id")
+    targets = join_lookup(places, layouts, ["layout_id"], load="declarations", spread_by="dump_id")
+    targets = targets.select("dump_id", "line_no", "table_name", "restored_as")
+    statements = _assign_statements(lines, targets)
+    inserts = lines.where(is_insert_statement()).join(broadcast_if_small(statements), ["dump_id", "line_no"])
+    tuples = materialize(split_any_tuples(inserts), "tuples", partition_by="restored_as")
+
+    undeclared = tuples.where("restored_as IS NULL").withColumn("reason", F.lit("undeclared")).select(*REJECT_COLUMNS)
+    unread = statements.where("table_name = ''").select("dump_id", "line_no", F.lit(UNREAD).alias("reason"))
+    rejects_path = files.child(folder, "rejected")
+    undeclared.unionByName(unread, allowMissingColumns=True).write.parquet(rejects_path)
+    tables = (declared_table(row.restored_as, row.body) for row in layouts.toLocalIterator())
+    while batch := list(islice(tables, MAX_CONCURRENT_JOBS)):
+        with releasing():
+            rejected = run_together(spark, [partial(_restore_layout, tuples, table, database, now) for table in batch])
+            reduce(DataFrame.union, rejected).write.parquet(rejects_path, mode="append")
+    return _account(targets, tuples, spark.read.schema(undeclared.schema).parquet(rejects_path))

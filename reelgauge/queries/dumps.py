@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.operators.reconcile import reconcile
-from reelgauge.plans.dump_import import import_table
+from reelgauge.plans.dump_import import import_table, replay_inserts
 from reelgauge.plans.restore import restore_as_declared
 from reelgauge.queries.inputs import stored_videos
 from reelgauge.schema import CATEGORIES, VIDEOS
@@ -15,6 +17,9 @@ from reelgauge.sources.catalog import scratch_database
 from reelgauge.sources.tables import read_table
 from reelgauge.workspace import scratch_folder
 
+# A fixed load time, so that two replays can be compared.
+REPLAY_TIME = datetime(2025, 2, 3, tzinfo=UTC)
+
 
 def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video tuple of the dumps as a typed row, with an error for those that cannot be read."""
@@ -38,6 +43,18 @@ def restore_dump_as_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_as_declared(lines, scratch_database(spark), scratch_folder(spark, "restore"))
 
 
+def restore_backups_as_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account of restoring the backups of other export tools, with their collations, ranges and insert forms."""
+    lines = read_table(spark, data_dir, "backup_lines")
+    return restore_as_declared(lines, scratch_database(spark), scratch_folder(spark, "restore"))
+
+
+def replay_video_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video table after the backups' inserts of all forms, with the place of each tuple that stands."""
+    lines = read_table(spark, data_dir, "backup_lines")
+    return replay_inserts(lines, VIDEOS, scratch_folder(spark, "replay"), REPLAY_TIME).admitted
+
+
 def reconcile_dump_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video of the dumps or the stored table: on one side only, the same, or changed and in which columns."""
     tuples = dump_tuples.checked_tuples(read_table(spark, data_dir, "dump_lines"), VIDEOS)

@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-BIGINT, INT, TEXT, TIMESTAMP = LongType(), IntegerType(), StringType(), TimestampType()
+BIGINT, INT, TEXT, BYTES, TIMESTAMP = LongType(), IntegerType(), StringType(), BinaryType(), TimestampType()
 
 
 @dataclass(frozen=True)
 class ColumnSpec:
     """A declared column.
 
-    ``max_length`` counts Unicode code points. A load that omits the column fills in the load time if
-    ``defaults_to_load_time`` is set, else ``default`` cast to the column's type.
+    ``max_length`` counts Unicode code points, and ``value_range`` narrows an integer type. A load that omits the column
+    fills in the load time if ``defaults_to_load_time`` is set, else ``default`` cast to the column's type; for bytes it
+    is written in hex. In a key, text ignores case, accents and Unicode form unless it ``compares_exactly``.
     """
 
     name: str
@@ -24,6 +34,8 @@ class ColumnSpec:
     required: bool = False
     default: str | None = None
     defaults_to_load_time: bool = False
+    value_range: tuple[int, int] | None = None
+    compares_exactly: bool = False
     label: str | None = None
 
     @property

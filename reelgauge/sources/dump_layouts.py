@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, Times
 
 from reelgauge.functions.literals import ESCAPES
 from reelgauge.operators.ordering import running
-from reelgauge.schema import BIGINT, INT, TEXT, TIMESTAMP, ColumnSpec, TableSpec
+from reelgauge.schema import BIGINT, BYTES, INT, TEXT, TIMESTAMP, ColumnSpec, TableSpec
 from reelgauge.workspace import checkpoint
 
 LINES_PER_BLOCK = 128
@@ -25,6 +25,8 @@ _QUOTED = r"'(?:[^'\\]|\\.|'')*+'"
 _COLUMN_PARTS = re.compile(
     rf"  `(?P<name>[^`]+)` (?P<type>\w*)(?:\((?P<size>(?:{_QUOTED}|[^')])*)\))?(?P<rest>.*)", re.S
 )
+_EXACT_TABLE = rf"\A\)(?:[^']|{_QUOTED})*?COLLATE=\w*_bin\b"
+_BINARY_TYPES = ("binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob")
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "mediumint": 24, "int": 32, "integer": 32, "bigint": 64}
 
 
@@ -41,8 +43,8 @@ def with_latest_marker(lines: DataFrame, marker: Column, by: Sequence[str]) -> D
 def declarations(lines: DataFrame) -> DataFrame:
     """One row per declaration: ``dump_id``, ``line_no`` of its opening, ``table_name`` and its ``body``.
 
-    The body holds the column and unique-key lines in order. A declaration runs to the next line that starts with a
-    closing bracket, the next opening or the end of its dump.
+    The body holds the column, unique-key and closing lines in order. A declaration runs to the next line that starts
+    with a closing bracket, the next opening or the end of its dump.
     """
     text = F.col("line_text")
     is_border = text.startswith(")") | text.rlike(_OPENING)
@@ -50,15 +52,29 @@ def declarations(lines: DataFrame) -> DataFrame:
     # Prefixes rule out the long data lines without decoding them, and saving the rest spares a second scan.
     could_declare = text.startswith("  ") | text.startswith(")") | text.startswith("CREATE TABLE `")
     structure = checkpoint(lines.where(could_declare).where(is_border | text.rlike(_COLUMN) | text.rlike(_KEY)))
+    # A border marks the lines after it, so a closing line still belongs to what it closes.
+    borders = structure.where(is_border).select("dump_id", F.expr("line_no + 1L AS line_no"), border.alias("border"))
     return (
-        with_latest_marker(structure, border, ["dump_id"])
-        .where((F.col("latest.table_name") != "") & (F.col("latest.line_no") < F.col("line_no")))
+        with_latest_marker(structure.unionByName(borders, allowMissingColumns=True), F.col("border"), ["dump_id"])
+        .where((F.col("latest.table_name") != "") & ~text.rlike(_OPENING))
         .select("dump_id", "latest.*", F.struct("line_no", "line_text").alias("line"))
         .groupBy("dump_id", "line_no", "table_name")
         .agg(F.sort_array(F.collect_list("line"))["line_text"].alias("body"))
     )
 
 
+def layout_id() -> Column:
+    """A digest of what a declaration means. Comments, key names and table options but the collation are left out."""
+
+    def meaning(line: Column) -> Column:
+        uncommented = F.regexp_replace(line, rf"(?s)(`[^`]*`|{_QUOTED})| COMMENT {_QUOTED}|,\z", "$1")
+        return F.regexp_replace(uncommented, r"\A(  UNIQUE KEY )`[^`]*` ", "$1")
+
+    inner = F.transform(F.filter("body", lambda line: ~line.startswith(")")), meaning)
+    is_exact = F.exists("body", lambda line: line.rlike(_EXACT_TABLE))
+    return F.sha2(F.to_json(F.struct("table_name", inner.alias("lines"), is_exact.alias("is_exact"))), 256)
+
+
 def dump_schema_drift(lines: DataFrame) -> DataFrame:
     """The distinct layouts that dumps declare for each table, with how many dumps use each and from when to when.
 
@@ -92,37 +108,58 @@ def _data_type(name: str, size: str, is_unsigned: bool) -> DataType:
         return DecimalType(*numbers[:2])
     if name in ("decimal", "numeric", "float", "double", "real"):
         return DoubleType()
+    if name in _BINARY_TYPES:
+        return BYTES
     if name == "timestamp" and not any(numbers):
         return TIMESTAMP
     return {"timestamp": TimestampNTZType(), "datetime": TimestampNTZType(), "date": DateType()}.get(name, TEXT)
 
 
+def _value_range(name: str, is_unsigned: bool) -> tuple[int, int] | None:
+    if name not in _INTEGER_BITS:
+        return None
+    values = 2 ** _INTEGER_BITS[name]
+    return (0, values - 1) if is_unsigned else (-values // 2, values // 2 - 1)
+
+
+def _default_text(word: str, data_type: DataType) -> str | None:
+    if word.upper() == "NULL" or word.upper().startswith("CURRENT_TIMESTAMP"):
+        return None
+    if data_type == BYTES:
+        return word[2:] if word.startswith("0x") else _unquoted(word).encode().hex()
+    return _unquoted(word)
+
+
 def _unquoted(word: str) -> str:
     if not word.startswith("'"):
         return word
     return re.sub(r"''|\\(.)", lambda escape: ESCAPES.get(escape[1], escape[1] or "'"), word[1:-1], flags=re.S)
 
 
-def _declared_column(line: re.Match[str]) -> ColumnSpec:
-    words = re.findall(rf"{_QUOTED}|[^\s,]+", line["rest"])
+def _declared_column(line: re.Match[str], table_compares_exactly: bool) -> ColumnSpec:
+    words = [word for word in re.findall(rf"{_QUOTED}|[^\s,]+", line["rest"]) if word != "_binary"]
     after = {word.upper(): following for word, following in zip(words, [*words[1:], ""], strict=False)}
     type_name, size, default = line["type"].lower(), line["size"] or "", after.get("DEFAULT", "NULL")
-    is_load_time = default.upper().startswith("CURRENT_TIMESTAMP")
+    data_type = _data_type(type_name, size, "UNSIGNED" in after)
+    compares_exactly = after["COLLATE"].endswith("_bin") if "COLLATE" in after else table_compares_exactly
     return ColumnSpec(
         name=line["name"],
-        data_type=_data_type(type_name, size, "UNSIGNED" in after),
+        data_type=data_type,
         comment=_unquoted(after.get("COMMENT", "")),
         max_length=int(size) if type_name in ("char", "varchar") and size.isdigit() else None,
         required=after.get("NOT", "").upper() == "NULL",
-        default=None if is_load_time or default.upper() == "NULL" else _unquoted(default),
-        defaults_to_load_time=is_load_time,
+        default=_default_text(default, data_type),
+        defaults_to_load_time=default.upper().startswith("CURRENT_TIMESTAMP"),
+        value_range=_value_range(type_name, "UNSIGNED" in after),
+        compares_exactly=data_type == TEXT and compares_exactly,
     )
 
 
 def declared_table(name: str, body: Sequence[str]) -> TableSpec:
-    """The table that the column and key lines of a declaration describe. A primary key's columns are required."""
+    """The table that the body of a declaration describes. A primary key's columns are required."""
     column_lines = filter(None, map(_COLUMN_PARTS.match, body))
-    columns = {line["name"].lower(): _declared_column(line) for line in column_lines}
+    compares_exactly = any(re.match(_EXACT_TABLE, line) for line in body)
+    columns = {line["name"].lower(): _declared_column(line, compares_exactly) for line in column_lines}
     keys = []
     for line in sorted(line for line in body if line.startswith(("  PRIMARY KEY ", "  UNIQUE KEY "))):
         members = [member.lower() for member in re.findall(r"[(,] ?`([^`]+)`", line)]

@@ -13,6 +13,7 @@ SCHEMAS = {
     "incoming_videos": VIDEO_OFFERS,
     "incoming_categories": CATEGORY_OFFERS,
     "dump_lines": DUMP_LINES,
+    "backup_lines": DUMP_LINES,
 }
 
 

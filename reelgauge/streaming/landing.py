@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelgauge.plans.dump_import import parse_dumps
 from reelgauge.plans.loads import VideoStore
 from reelgauge.schema import VIDEOS
 from reelgauge.session import run_together
 from reelgauge.sources import files
-from reelgauge.sources.dump_files import number_lines
-from reelgauge.sources.dump_tuples import POSITION_FIELDS, checked_tuples, rejected_schema
+from reelgauge.sources.dump_files import dump_ids_by_path, with_serials
+from reelgauge.sources.dump_tuples import POSITION_FIELDS, rejected_schema
 from reelgauge.sources.versioned import VersionedTable
 from reelgauge.streaming.job import StreamJob
-from reelgauge.workspace import checkpoint
 
 
 class DumpIngest(StreamJob):
-    """Appends the valid video tuples of arriving dumps to a landing table, and the others to ``rejected``.
+    """Appends the valid video tuples of arriving dumps to a landing table, and the rest to ``rejected``.
 
     The stream is either numbered dump lines or :func:`reelgauge.sources.dump_files.stream_dump_files` with one file
     per dump. Tuples that repeat an ``aid`` all land. A batch is written under its id, so each lands exactly once.
@@ -33,14 +33,14 @@ class DumpIngest(StreamJob):
         self.rejected = VersionedTable(spark, files.child(folder, "rejected"), rejected_schema(VIDEOS), max_deltas=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch, keep_unnumbered_apart=True)
-        tuples = checkpoint(checked_tuples(lines, VIDEOS))
+        tuples, unread, _ = parse_dumps(with_serials(batch), VIDEOS, dump_ids=dump_ids_by_path)
         is_valid = F.col("reason").isNull()
+        rejected = tuples.where(~is_valid).unionByName(unread, allowMissingColumns=True)
         run_together(
             self.spark,
             [
                 partial(self.landing.add, tuples.where(is_valid), batch_id),
-                partial(self.rejected.add, tuples.where(~is_valid), batch_id),
+                partial(self.rejected.add, rejected, batch_id),
             ],
         )
 

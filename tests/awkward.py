@@ -102,6 +102,7 @@ def tables() -> dict[str, list[dict]]:
         "incoming_videos": _offers(rng, videos),
         "incoming_categories": category_offers + category_offers[:5],
         "dump_lines": line_rows(_dumps()),
+        "backup_lines": line_rows(_dumps() | {9: ["REPLACE INTO `weekly_videos` (`cid`, `aid`) VALUES (5,1);"]}),
     }
 
 
@@ -113,4 +114,5 @@ def blank_tables() -> dict[str, list[dict]]:
         "incoming_videos": [{"offer_id": 1, "received_at": at()}],
         "incoming_categories": [{"offer_id": 1}],
         "dump_lines": line_rows({1: [""]}),
+        "backup_lines": line_rows({1: [""]}),
     }

@@ -30,7 +30,10 @@ def test_a_query_result_is_shown_and_saved(run, awkward_dir, tmp_path):
 def test_an_export_can_be_imported_again(run, awkward_dir, tmp_path):
     dumps = run("export", "--data", awkward_dir, "--output", tmp_path / "export").strip()
     ledger = run("import", "--dumps", dumps, "--output", tmp_path / "import", "--steps", 1)
-    assert "|0|402|0|0|0|402|" in ledger.replace(" ", "")
+    assert "|1|402|0|0|0|402|" in ledger.replace(" ", "")
+    assert "duplicate" not in run("replay", "--dumps", dumps, "--output", tmp_path / "replay")
+    url = "jdbc:derby:memory:command_line;create=true"
+    assert "weekly_videos: 402 rows, 0 rejects" in run("load", "--dumps", dumps, "--output", tmp_path, "--url", url)
 
 
 def test_only_some_streams_start_from_the_stored_videos(run, blank_dir, tmp_path):

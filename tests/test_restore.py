@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,16 +32,17 @@ def test_a_declaration_gives_types_defaults_and_keys():
     table = declared_table("tips", [*TIPS, "  `kind` enum('a) b','c') DEFAULT NULL,", "  `small` tinyint(1) DEFAULT 7"])
     assert table.keys == (("id",), ("reason", "net.amount"))
     assert table.columns == (
-        ColumnSpec("id", BIGINT, "the tip's id, NOT NULL DEFAULT 3", required=True),
+        ColumnSpec("id", BIGINT, "the tip's id, NOT NULL DEFAULT 3", required=True, value_range=(0, 2**32 - 1)),
         ColumnSpec("reason", TEXT, max_length=3, required=True, default="a'b"),
         ColumnSpec("net.amount", DecimalType(5, 2), default="0.50"),
         ColumnSpec("paid", TIMESTAMP, defaults_to_load_time=True),
         ColumnSpec("kind", TEXT),
-        ColumnSpec("small", INT, default="7"),
+        ColumnSpec("small", INT, default="7", value_range=(-128, 127)),
     )
 
 
-def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path):
+def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelgauge.plans.restore.MAX_CONCURRENT_JOBS", 2)
     tips = ["CREATE TABLE `Tips` (", *TIPS, ");"]
     first = ["(4000000000,'ok',1.5,NULL)", "(2,'OK',1.50,NULL)", "(3,'ok',NULL,NULL)", "(4,'ok',NULL,NULL)"]
     broken = ["(3,'new',2,NULL)", "(NULL,'x',1,NULL)", "(5,'long',1,NULL)", "(6,'x',1000,NULL)"]
@@ -92,7 +94,7 @@ def test_every_tuple_is_restored_under_the_declaration_before_it(spark, tmp_path
 
 def test_columns_that_an_insert_omits_get_their_declared_defaults(spark, tmp_path):
     inserts = [
-        "INSERT INTO `tips` (`paid`, `ID`) VALUES (NULL,1),(NULL,1);",
+        "INSERT INTO `tips` (`paid`, `id`) VALUES (NULL,1),(NULL,1);",
         "INSERT INTO `tips` (`id`,`reason`) VALUES (2,'now');",
         "INSERT INTO `tips` (`reason`) VALUES ('x');",
         "INSERT INTO `tips` (`id`,`tip`) VALUES (3,4);",
@@ -114,3 +116,52 @@ def test_older_layouts_that_the_import_rejects_are_recovered(spark, sample_dir,
     assert sum(found for _, found, _ in per_table) == tuples.count()
     assert sum(restored for *_, restored in per_table) > tuples.where("error IS NULL").count()
     assert all(spark.table(f"{database}.{name}").count() == restored for name, _, restored in per_table)
+
+
+def restored(spark, tmp_path, columns, *statements, closing=");"):
+    """The rows of one declared table without their dump, and the reasons of its rejects in dump order."""
+    database = scratch_database(spark)
+    lines = dump_lines(spark, {1: ["CREATE TABLE `t` (", *columns, closing, *statements]})
+    restore_as_declared(lines, database, str(tmp_path))
+    reasons = rows_of(spark.read.parquet(str(tmp_path / "rejected")), "line_no", "tuple_no", "reason")
+    return rows_of(spark.table(f"{database}.t_v1").drop("_dump_id")), [reason for *_, reason in reasons]
+
+
+def test_keys_compare_under_their_collation_and_replace_prevails(spark, tmp_path):
+    columns = ["  `code` text,", "  `name` text COLLATE utf8mb4_0900_ai_ci,", "  UNIQUE KEY `a` (`code`),"]
+    statements = [
+        insert("('BV1a','é')", "('BV1A','x')", "('other','E')", table="t"),
+        "REPLACE INTO `t` VALUES ('BV1A','new');",
+        "REPLACE t SET code = 'unread';",
+    ]
+    closing = ") ENGINE=InnoDB COLLATE=utf8mb4_bin;"
+    rows, reasons = restored(spark, tmp_path, [*columns, "  UNIQUE KEY `b` (`name`)"], *statements, closing=closing)
+    assert (rows, reasons) == ([("BV1A", "new"), ("BV1a", "é")], ["duplicate:code", "duplicate:name", "unread"])
+
+
+def test_integers_must_lie_in_their_declared_range(spark, tmp_path):
+    columns = ["  `a` tinyint unsigned,", "  `b` smallint,", "  `c` bigint unsigned"]
+    tuples = [f"(255,-32768,{2**64 - 1})", "(-5,0,0)", "(256,0,0)", "(0,32768,0)", f"(0,0,{2**64})", "(0,0,-1)"]
+    rows, reasons = restored(spark, tmp_path, columns, insert(*tuples, table="t"))
+    assert (rows, reasons) == ([(255, -32_768, 2**64 - 1)], ["bad_value"] * 5)
+
+
+def test_bytes_are_read_from_hex_and_from_quoted_text(spark, tmp_path):
+    tuples = ["(1,0x41fF)", r"(2,_binary 'é\0,')", "(3,'0x41')", "(4,NULL)", "(5,0x4)", "(6,7)"]
+    statements = [insert(*tuples, table="t"), "INSERT INTO `t` (`id`) VALUES (7);"]
+    rows, reasons = restored(spark, tmp_path, ["  `id` int,", "  `data` blob DEFAULT 0x00ff"], *statements)
+    assert rows == [(1, b"A\xff"), (2, "é\0,".encode()), (3, b"0x41"), (4, None), (7, b"\0\xff")]
+    assert reasons == ["bad_value"] * 2
+
+
+def test_over_a_thousand_declarations_and_lists_that_differ_only_in_form_share_a_table(spark, tmp_path):
+    def dump(number, order):
+        columns = [f"  `{name}` int DEFAULT NULL COMMENT 'it''s number {number}'," for name in "abcdefg"]
+        names, values = ",".join(f"`{name}`" for name in order), ",".join(str(ord(name)) for name in order)
+        return ["CREATE TABLE `t` (", *columns, f") COMMENT='{number}'", f"INSERT INTO `t` ({names}) VALUES ({values})"]
+
+    dumps = {number: dump(number, order) for number, order in zip(range(1_100), permutations("abcdefg"), strict=False)}
+    database = scratch_database(spark)
+    account = restore_as_declared(dump_lines(spark, dumps), database, str(tmp_path))
+    assert rows_of(account, "restored_as", "restored") == [("t_v1", 1)] * 1_100
+    assert rows_of(spark.table(f"{database}.t_v1").drop("_dump_id").distinct()) == [tuple(b"abcdefg")]

@@ -12,12 +12,15 @@ import pytest
 from reelgauge.queries.definitions import sql_definition
 from reelgauge.queries.inputs import stored_videos
 from reelgauge.schema import VIDEO_OFFERS
+from reelgauge.session import run_together
 from reelgauge.sources.dump_files import stream_dump_files
 from reelgauge.sources.tables import stream_table, table_path
+from reelgauge.streaming.job import StreamJob
 from reelgauge.streaming.landing import DumpIngest, VideoUpserts
 from reelgauge.streaming.monitor import LoadMonitor
 from reelgauge.streaming.totals import CategoryStats, DailyStats, TopCreators, ViewForecast
 from reelgauge.streaming.trending import TrendingVideos
+from reelgauge.workspace import checkpoint, materialize, shared_folder
 from tests.builders import arrow_table, at, insert, offers, rows_of, video_tuple
 from tests.comparison import assert_same_table, run_sql
 from tests.faults import stopped_at
@@ -77,7 +80,7 @@ def test_a_late_reading_can_empty_a_period(spark, tmp_path):
 def test_dump_files_land_once_as_they_arrive(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name in ("dump-2.sql", "dump-1.sql", "north.sql", "south.sql"):
+    for name in ("dump_id=2.sql", "dump_id=1.sql", "north-1.sql", "south-1.sql"):
         (inbox / name).write_text("-- made up\n" + insert("(0)", video_tuple(aid=7)))
         job = DumpIngest(spark, str(tmp_path / "job"))
         landed = job.catch_up(stream_dump_files(spark, str(inbox)))
@@ -103,3 +106,33 @@ def test_a_running_job_publishes_after_every_batch(spark, tmp_path):
         assert rows_of(job.result()) == [(1, "renamed", 8, 1)]
     finally:
         query.stop()
+
+
+def test_a_creator_outside_the_first_k_moves_up_when_the_leader_falls(spark, tmp_path):
+    job = TopCreators(spark, str(tmp_path), k=1)
+    videos = [{"offer_id": aid, "aid": aid, "owner_name": f"creator {aid}", "view_count": aid} for aid in range(50)]
+    job.process(offers(spark, videos), 0)
+    job.process(offers(spark, [videos[49] | {"offer_id": 99, "view_count": 0}]), 1)
+    assert rows_of(job.result()) == [(1, "creator 48", 48, 1)]
+
+
+def test_thirty_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
+    # Holding on to the frames keeps Spark's own cleaner out of it, as in a session that has none.
+    saved = []
+
+    class Saving(StreamJob):
+        def process(self, batch, batch_id):
+            saved.extend(run_together(spark, [lambda: checkpoint(batch), lambda: materialize(batch, "batch")]))
+
+        def result(self):
+            return spark.range(0)
+
+    def entries():
+        shared = Path(shared_folder(spark).removeprefix("file:"))
+        return {*shared.glob("**/rdd-*"), *shared.glob("batch-*")}
+
+    for number in range(30):
+        deliver(tmp_path, "incoming_videos", arrow_table([{"offer_id": number}], VIDEO_OFFERS), number / 2)
+    before = entries()
+    Saving(spark, str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path), "incoming_videos", 1))
+    assert len(saved) == 60 and entries() <= before
