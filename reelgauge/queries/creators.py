@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.models import effects
-from reelgauge.operators import creators, identity, sketches
+from reelgauge.operators import cohorts, creators, identity, sketches
 from reelgauge.queries.inputs import prepared_videos, stored_videos
 
 
@@ -39,6 +39,11 @@ def creator_upload_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return creators.creator_upload_cadence(prepared_videos(spark, data_dir))
 
 
+def creator_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each UTC month's new creators over the later months: how many publish again, and the views they bring."""
+    return cohorts.creator_cohort_retention(prepared_videos(spark, data_dir))
+
+
 def approx_heavy_creators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creators who hold at least half a percent of the named videos."""
     return sketches.approx_heavy_creators(prepared_videos(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions import labels, numbers, times
-from reelgauge.operators import prepare, profile, sketches, views
+from reelgauge.operators import prepare, profile, sketches, topics, views
 from reelgauge.queries.inputs import prepared_videos, stored_videos
 
 VIEWS_AND_LIKES = "SELECT view_count, like_count, tname FROM videos WHERE view_count > 0 AND like_count > 0"
@@ -27,6 +27,11 @@ def sql_over_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.sql_query(prepared_videos(spark, data_dir), VIEWS_AND_LIKES)
 
 
+def topic_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos, creators and views of every topic tag in the feed posts, with its main category."""
+    return topics.topic_tag_stats(stored_videos(spark, data_dir))
+
+
 def profile_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values and sizes for each of the 24 stored columns."""
     return profile.profile_columns(stored_videos(spark, data_dir))
