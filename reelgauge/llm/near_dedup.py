@@ -9,9 +9,9 @@ components share a bucket. No bucket is capped, and none is expanded into all it
 3. Where a bucket still holds several classes, the members outside its largest are compared with the other classes, in
    tiles. Pairs within a class are skipped, since they could change nothing.
 
-A pair reaches the texts only if its sizes and signatures allow a link, and is linked only after its exact multiset
-overlap was counted. So there are no false links. With the defaults, a pair right at the threshold is missed with a
-probability of three in a million, and one at 0.85 with less than one in a hundred million.
+A pair reaches the texts only if its sizes, parities and signatures allow a link, and is linked only after its exact
+multiset overlap was counted. So there are no false links. With the defaults, a pair right at the threshold is missed
+with a probability of three in a million, and one at 0.85 with less than one in a hundred million.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +30,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.columns import sum_of
 from reelgauge.llm.arrays import GOLDEN_GAMMA, list_array, mix, offsets_of, ranges, runs, slices_by_size
 from reelgauge.llm.bag_minhash import bag_minhash
 from reelgauge.llm.corpus import identified_texts, keep_documents, smallest_reachable
 from reelgauge.llm.counting import Blocks, Totals, once_each
 from reelgauge.llm.words import extend, hashed_words
 from reelgauge.operators.components import connected_components
-from reelgauge.operators.joins import broadcast_if_small, join_lookup
+from reelgauge.operators.joins import broadcast_if_small, join_lookup, may_be_among
 from reelgauge.sizing import shuffle_partitions, size_of, spread
 from reelgauge.workspace import checkpoint, materialize
 
 _SIGNED = "doc_id long, bag binary, buckets array<long>, sketch array<long>"
+_MEASURED = "doc_id long, text string, centrality long, size long, shared long, parities array<long>"
 
 _BATCH_BYTES = 2**20
 
 # A sketch keeps this many bits of every signature component, enough to estimate a similarity.
 _SKETCH_BITS = 4
 
+# A document's shared shingles are hashed to the bits of this many words, each of which keeps the parity of its count.
+_PARITY_WORDS = 16
+
 # The members of a large bucket are dealt into tiles of about this many.
-_TILE_ROWS = 256
+_TILE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,17 @@ class Similarity:
         return self.bands * self.band_length
 
 
+class _Candidates(NamedTuple):
+    """The documents that may have a link.
+
+    ``members`` has a row per document and ``bucket``; its ``centrality`` adds up the sizes of a document's buckets.
+    """
+
+    members: DataFrame
+    profiles: DataFrame
+    texts: DataFrame
+
+
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per ``doc_id``: its ``class_id``, the smallest id that links lead to, and ``kept``, whether that is its own.
 
@@ -83,9 +98,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     twins = join_lookup(signed.select("doc_id", "bag"), checkpoint(equal), ["bag"], load="copies", spread_by="doc_id")
     twins = checkpoint(twins.where("doc_id != b").select("doc_id", "b"))
 
-    members, member_texts = _bucket_members(signed.join(broadcast_if_small(twins), "doc_id", "anti"), texts, bags)
-    links = _verified(_pairs_with_centres(members, similarity), member_texts, bags)
-    links = links.union(_verified(_pairs_across_classes(members, links, similarity), member_texts, bags))
+    candidates = _candidates(signed.join(broadcast_if_small(twins), "doc_id", "anti"), texts, bags)
+    links = _verified(_pairs_with_centres(candidates, similarity), candidates.texts, bags)
+    links = links.union(_verified(_pairs_across_classes(candidates, links, similarity), candidates.texts, bags))
 
     classes = smallest_reachable(links.union(twins))
     return (
@@ -100,54 +115,62 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, near_duplicates(docs, similarity))
 
 
-def _bucket_members(signed: DataFrame, texts: DataFrame, bags: _Bags) -> tuple[DataFrame, DataFrame]:
-    """A row per ``bucket`` and document that may have a link in it, and the texts of those documents.
-
-    ``centrality`` adds up the sizes of a document's buckets. ``profile`` is what :func:`_may_link` needs.
-    """
+def _candidates(signed: DataFrame, texts: DataFrame, bags: _Bags) -> _Candidates:
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = checkpoint(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
     entries = checkpoint(join_lookup(entries, sizes, ["bucket"], load="members", spread_by="doc_id"))
-    candidates = checkpoint(entries.groupBy("doc_id").agg(F.sum("members").alias("centrality")))
+    in_company = checkpoint(entries.groupBy("doc_id").agg(F.sum("members").alias("centrality")))
 
-    blocks = Blocks.of(materialize(texts.join(broadcast_if_small(candidates), "doc_id"), "candidates"))
-    measured = blocks.counting(bags.shingle_keys).map(
-        bags.measure, "doc_id long, text string, centrality long, size long, shared long"
-    )
+    with_texts = texts.where(may_be_among(in_company, ["doc_id"])).join(in_company, "doc_id")
+    measured = Blocks.of(materialize(with_texts, "candidates")).counting(bags.shingle_keys).map(bags.measure, _MEASURED)
     linkable = materialize(measured.where(F.col("shared") / F.col("size") >= bags.similarity.threshold), "linkable")
-    profiles = linkable.join(signed, "doc_id").select(
-        "doc_id", "centrality", F.struct("doc_id", "size", "shared", "sketch").alias("profile")
+    profile = F.struct("size", "shared", "parities", "sketch").alias("profile")
+    return _Candidates(
+        checkpoint(entries.join(linkable, "doc_id").select("bucket", "doc_id", "centrality")),
+        checkpoint(linkable.join(signed, "doc_id").select("doc_id", profile)),
+        linkable.select("doc_id", "text"),
     )
-    return checkpoint(entries.drop("members").join(profiles, "doc_id")), linkable.select("doc_id", "text")
 
 
-def _may_link(one: Column, other: Column, similarity: Similarity) -> Column:
-    """Whether two profiles leave room for a link.
+def _may_link(similarity: Similarity) -> Column:
+    """Whether the columns ``profile`` and ``other`` leave room for a link.
 
-    The overlap is at most the shingles that either document shares with anyone. And by Hoeffding's inequality, the
-    signatures of a linked pair differ in more components than allowed here less than once in a billion times.
+    The overlap lies within the shingles that both documents share with anyone, and every differing parity bit proves
+    one of those to be in only one of them. By Hoeffding's inequality, moreover, the signatures of a linked pair differ
+    in more components than allowed here less than once in a billion times.
     """
-    overlap = F.least(one["shared"], other["shared"])
-    differing = sum_of(
-        F.bit_count(reduce(Column.bitwiseOR, [one.sketch[at].bitwiseXOR(other.sketch[at]) for at in word]))
-        for word in np.arange(math.ceil(similarity.components / 64) * _SKETCH_BITS).reshape(_SKETCH_BITS, -1).T.tolist()
-    )
+
+    def differing_bits(field: str, words: int, planes: int) -> str:
+        changes = [f"(profile.{field}[{at}] ^ other.{field}[{at}])" for at in range(words * planes)]
+        return " + ".join(f"bit_count({' | '.join(changes[word::words])})" for word in range(words))
+
+    def reaches(overlap: str) -> Column:
+        return F.expr(f"{overlap} / (profile.size + other.size - {overlap})") >= similarity.threshold
+
     allowed = similarity.components * (1 - similarity.threshold) + math.sqrt(similarity.components * math.log(1e9) / 2)
-    return (overlap / (one["size"] + other["size"] - overlap) >= similarity.threshold) & (differing <= allowed)
+    return (
+        reaches("least(profile.shared, other.shared)")
+        & (F.expr(differing_bits("sketch", math.ceil(similarity.components / 64), _SKETCH_BITS)) <= allowed)
+        & reaches(f"((profile.shared + other.shared - ({differing_bits('parities', _PARITY_WORDS, 1)})) DIV 2)")
+    )
 
 
-def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
-    centre = F.max_by("profile", F.struct("centrality", "doc_id"))
-    centres = members.groupBy("bucket").agg(centre.alias("other"), F.count("*").alias("members")).where("members > 1")
+def _pairs_with_centres(candidates: _Candidates, similarity: Similarity) -> DataFrame:
+    members, profiles, _ = candidates
+    centre = F.max(F.struct("centrality", "doc_id")).doc_id
+    centres = members.groupBy("bucket").agg(centre.alias("other_id"), F.count("*").alias("members"))
     paired = join_lookup(members, checkpoint(centres), ["bucket"], load="members", spread_by="doc_id")
-    return paired.where("doc_id != other.doc_id").where(_may_link(F.col("profile"), F.col("other"), similarity))
+    pairs = checkpoint(paired.where("doc_id != other_id").select("doc_id", "other_id").distinct())
+    described = join_lookup(pairs, profiles.toDF("other_id", "other"), ["other_id"], spread_by="doc_id")
+    return described.join(profiles, "doc_id").where(_may_link(similarity))
 
 
-def _pairs_across_classes(members: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_across_classes(candidates: _Candidates, links: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that share a bucket but, as far as ``links`` go, not a class."""
+    members, profiles, _ = candidates
     classed = checkpoint(
         members.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", "profile", F.coalesce("component", "doc_id").alias("class")
+            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("class")
         )
     )
     mixed = (
@@ -158,6 +181,7 @@ def _pairs_across_classes(members: DataFrame, links: DataFrame, similarity: Simi
         .where("members > largest.count")
     )
     in_mixed = join_lookup(classed, checkpoint(mixed), ["bucket"], load="members", spread_by="doc_id")
+    in_mixed = in_mixed.join(profiles, "doc_id")
 
     # A bucket becomes a grid: its outsiders are dealt into rows, all its members into columns.
     rows, columns = F.ceil(F.expr("members - largest.count") / _TILE_ROWS), F.ceil(F.col("members") / _TILE_ROWS)
@@ -165,6 +189,7 @@ def _pairs_across_classes(members: DataFrame, links: DataFrame, similarity: Simi
         "bucket",
         F.pmod(F.xxhash64("doc_id"), rows).alias("row"),
         F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"),
+        "doc_id",
         "profile",
         "class",
     )
@@ -172,18 +197,19 @@ def _pairs_across_classes(members: DataFrame, links: DataFrame, similarity: Simi
         "bucket",
         F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
         F.pmod(F.xxhash64("doc_id"), columns).alias("column"),
+        F.col("doc_id").alias("other_id"),
         F.col("profile").alias("other"),
         F.nullif("class", "largest.class").alias("other_class"),
     )
     tile, partitions = ["bucket", "row", "column"], shuffle_partitions(members)
     is_open = F.col("other_class").isNull() | (F.col("class") < F.col("other_class"))
     tiles = outsiders.repartition(partitions, *tile).join(others.repartition(partitions, *tile).hint("merge"), tile)
-    return tiles.where(is_open & _may_link(F.col("profile"), F.col("other"), similarity))
+    return tiles.where(is_open & _may_link(similarity))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, bags: _Bags) -> DataFrame:
-    """The links ``(a, b)`` among the ``pairs`` of a ``profile`` and an ``other``; saved."""
-    ids = ["profile.doc_id", "other.doc_id"]
+    """The links ``(a, b)`` among the ``pairs`` of a ``doc_id`` and an ``other_id``; saved."""
+    ids = ["doc_id", "other_id"]
     pairs = checkpoint(pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct())
     if size_of(pairs) == 0:
         return pairs
@@ -223,10 +249,19 @@ class _Bags:
         return once_each(self._numbered_shingles(block["text"])[0])
 
     def measure(self, block: pa.Table, shingle_totals: Totals) -> pa.Table:
-        """Add the ``size`` of each bag, and how much of it is ``shared`` with some other candidate."""
+        """Add the ``size`` of each bag, how much of it is ``shared`` with another candidate, and its ``parities``."""
         shingles, offsets = self._numbered_shingles(block["text"])
-        shared = np.add.reduceat(shingle_totals(shingles)[:, 0] > 1, offsets[:-1], dtype=np.int64)
-        return block.drop_columns("block").append_column("size", [np.diff(offsets)]).append_column("shared", [shared])
+        is_shared = shingle_totals(shingles)[:, 0] > 1
+        documents = np.repeat(np.arange(len(block)), np.diff(offsets))[is_shared]
+        word, bit = np.divmod((shingles[is_shared] % np.uint64(64 * _PARITY_WORDS)).astype(np.int64), 64)
+        parities = np.zeros(len(block) * _PARITY_WORDS, np.int64)
+        np.bitwise_xor.at(parities, documents * _PARITY_WORDS + word, 1 << bit)
+        return (
+            block.drop_columns("block")
+            .append_column("size", [np.diff(offsets)])
+            .append_column("shared", [np.bincount(documents, minlength=len(block))])
+            .append_column("parities", list_array(parities, np.full(len(block), _PARITY_WORDS)))
+        )
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_size(batches, _BATCH_BYTES, "text_a", "text_b"):
