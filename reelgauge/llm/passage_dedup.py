@@ -130,7 +130,7 @@ class _Search:
             segments = binary_array(_cut_out(data, positions[part], lengths), lengths)
             is_copy = _is_later_copy(segments)
             firsts = _located(ids, offsets, positions[part], windows[part], anchors[part], segments)
-            starts, stops = _united(positions[part][is_copy], (positions[part] + windows[part])[is_copy])
+            starts, stops = _united(offsets, positions[part][is_copy], windows[part][is_copy])
             nothing = pa.nulls(len(starts), pa.binary())
             parts += [firsts.filter(~is_copy), _located(ids, offsets, starts, stops - starts, mix(starts), nothing)]
         return pa.concat_tables(parts)
@@ -152,14 +152,12 @@ class _Search:
     def cut(self, block: pa.Table, repeated: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(block["text"])
         document = np.searchsorted(block["doc_id"].to_numpy(), repeated["doc_id"].to_numpy())
-        # A spare position after each document keeps the spans of neighbours apart.
-        origins = offsets + np.arange(len(offsets))
-        starts = origins[document] + repeated["start"].to_numpy()
-        starts, stops = _united(starts, starts + repeated["windows"].to_numpy() + self.window - 1)
-        document = np.searchsorted(origins, starts, side="right") - 1
-        spans = pa.StructArray.from_arrays([starts - origins[document], stops - origins[document]], ["start", "stop"])
-
-        stretches = np.diff(np.column_stack([starts - document, stops - document]).ravel(), prepend=0, append=len(data))
+        starts = offsets[document] + repeated["start"].to_numpy()
+        starts, stops = _united(offsets, starts, repeated["windows"].to_numpy() + self.window - 1)
+        document = np.searchsorted(offsets, starts, side="right") - 1
+        spans = pa.StructArray.from_arrays([starts - offsets[document], stops - offsets[document]], ["start", "stop"])
+
+        stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         removed = np.bincount(document, stops - starts, len(block)).astype(np.int64)
         return pa.table(
@@ -233,11 +231,11 @@ class _Search:
         return pa.record_batch({"doc_id": segments["doc_id"].take(segment), "start": starts, "windows": counts})
 
 
-def _united(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of half-open intervals, as the fewest intervals, in order."""
-    starts, stops = np.sort(starts), np.sort(stops)
+def _united(offsets: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the union of some stretches of a block, in order. Documents are never joined."""
+    starts, stops = np.sort(starts), np.sort(starts + lengths)
     is_gap = np.ones(len(starts) + 1, bool)
-    is_gap[1:-1] = starts[1:] > stops[:-1]
+    is_gap[1:-1] = (starts[1:] > stops[:-1]) | np.isin(starts[1:], offsets)
     return starts[is_gap[:-1]], stops[is_gap[1:]]
 
 
