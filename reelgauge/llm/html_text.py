@@ -211,12 +211,12 @@ def _pass_points_up(blocks: list[_Block]) -> None:
 def _select(elements: list[_Element]) -> None:
     """Mark the best container, widened to the article that it is a part of, and the siblings that continue it."""
     best = ancestor = max((one for one in elements if one.chars and one.tag not in _PARAGRAPHS), key=_Element.score)
-    needed = max(10, best.score() / 5)
+    needed = best.score() / 5
     while best.tag != "article" and (ancestor := ancestor.parent):
         best = ancestor if ancestor.tag == "article" or ancestor.chars == best.chars else best
 
     for element in elements:
         is_sibling = element.parent is best.parent and (best.tag != "article" or element.tag in ("article", "h1"))
-        is_prose = element.tag in _HEADINGS or (element.tag in _PARAGRAPHS and element.chars > 80)
-        continues = is_sibling and (element.score() >= needed or (is_prose and element.link_density() < 0.25))
+        is_prose = element.chars > 80 and (element.tag in _PARAGRAPHS or element.score() >= needed)
+        continues = is_sibling and (is_prose or element.tag in _HEADINGS) and element.link_density() < 0.25
         element.selected = element is best or continues or bool(element.parent and element.parent.selected)
