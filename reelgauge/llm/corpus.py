@@ -10,6 +10,8 @@ from reelgauge.operators.components import connected_components
 from reelgauge.operators.joins import broadcast_if_small, join_lookup
 from reelgauge.workspace import checkpoint
 
+_ASIDE = "input:"
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -44,15 +46,16 @@ def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return identified(docs).join(dropped, "doc_id", "left_anti").select(*map(sql_name, docs.columns))
 
 
-def wrap_row(rows: DataFrame, *exposed: Column | str) -> DataFrame:
-    """Put all columns into the struct ``row``, where no working column can clash with them, beside ``exposed``."""
-    return rows.select(struct_of(rows.columns).alias("row"), *exposed)
+def set_columns_aside(rows: DataFrame, *exposed: Column | str) -> DataFrame:
+    """Give all columns names that no working column can clash with, and add ``exposed``."""
+    return rows.select(*[F.col(sql_name(name)).alias(_ASIDE + name) for name in rows.columns], *exposed)
 
 
-def unwrap_row(wrapped: DataFrame, *added: str) -> DataFrame:
-    """Undo :func:`wrap_row` and append the ``added`` columns, which replace any of the same name."""
-    names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
-    return wrapped.select(*[F.col("row")[name].alias(name) for name in names], *added)
+def bring_columns_back(rows: DataFrame, *added: str) -> DataFrame:
+    """Undo :func:`set_columns_aside` and append the ``added`` columns, which replace any of the same name."""
+    names = [name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE)]
+    restored = [F.col(sql_name(_ASIDE + name)).alias(name) for name in names if name.lower() not in added]
+    return rows.select(*restored, *added)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.llm.corpus import identified, text_or_empty, uniform_draw, unwrap_row, wrap_row
+from reelgauge.llm.corpus import bring_columns_back, identified, set_columns_aside, text_or_empty, uniform_draw
 from reelgauge.operators.joins import join_lookup, join_on, with_overall
 from reelgauge.session import small_frame
 from reelgauge.sizing import shuffle_partitions
@@ -86,9 +86,10 @@ def mix_sources(
     """
     docs = identified(docs)
     rates = repetition_rates(docs, weights, temperature, epochs)
-    rated = join_lookup(wrap_row(docs, "doc_id", "source"), rates, ["source"], load="documents", spread_by="doc_id")
+    rows = set_columns_aside(docs, "doc_id", "source")
+    rated = join_lookup(rows, rates, ["source"], load="documents", spread_by="doc_id")
     seeds = (F.lit(seed), F.col("doc_id").cast("long"))
-    counted = rated.select("row", "doc_id", poisson_quantile(uniform_draw(*seeds), F.col("rate")).alias("copies"))
+    counted = rated.withColumn("copies", poisson_quantile(uniform_draw(*seeds), F.col("rate")))
 
     firsts = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_TASK)))
     lots = counted.withColumn("first", F.explode(firsts))
@@ -96,7 +97,7 @@ def mix_sources(
         many = F.col("copies") > COPIES_PER_TASK
         lots = lots.where(~many).union(lots.where(many).repartition(shuffle_partitions(docs), "doc_id", "first"))
     last = F.least(F.col("first") + COPIES_PER_TASK, F.col("copies")) - 1
-    copies = lots.select("row", "doc_id", F.explode(F.sequence("first", last)).alias("copy"))
+    copies = lots.withColumn("copy", F.explode(F.sequence("first", last)))
 
     # The key is uniform, so its ranges are known without the sampling pass of a sort.
     partitions = shuffle_partitions(docs)
@@ -105,4 +106,4 @@ def mix_sources(
         .repartitionById(partitions, F.floor(F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key", "doc_id", "copy")
     )
-    return unwrap_row(shuffled, "copy", "shuffle_key") if numbered else unwrap_row(shuffled)
+    return bring_columns_back(shuffled, "copy", "shuffle_key") if numbered else bring_columns_back(shuffled)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import sql_name
-from reelgauge.llm.corpus import identified, unwrap_row, wrap_row
+from reelgauge.llm.corpus import bring_columns_back, identified, set_columns_aside
 from reelgauge.operators.ordering import running
 from reelgauge.sizing import shuffle_partitions
 
@@ -65,11 +65,11 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", content: st
     stays empty.
     """
     draw = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("long")).alias("draw")
-    rows = wrap_row(identified(docs, content=content), "doc_id", shard_of(key, shards).alias("shard"), draw)
+    rows = set_columns_aside(identified(docs, content=content), "doc_id", shard_of(key, shards).alias("shard"), draw)
     block_bits = max(1, (16 * shuffle_partitions(docs) // shards).bit_length())
     block = F.shiftright("draw", 64 - block_bits)
     counted = running(rows, {"slot": F.lit(1)}, by=["shard"], order=[F.asc("draw"), F.asc("doc_id")], block=block)
-    return unwrap_row(counted.withColumn("slot", F.col("slot") - 1), "shard", "slot")
+    return bring_columns_back(counted.withColumn("slot", F.col("slot") - 1), "shard", "slot")
 
 
 def rows_to_move(docs: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

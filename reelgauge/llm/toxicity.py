@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from reelgauge.llm.arrays import runs, slices_by_size
-from reelgauge.llm.corpus import text_or_empty, uniform_draw, unwrap_row, wrap_row
+from reelgauge.llm.corpus import bring_columns_back, set_columns_aside, text_or_empty, uniform_draw
 from reelgauge.llm.words import extend, hashed_words
 from reelgauge.operators.joins import broadcast_if_small
 from reelgauge.sizing import spread
@@ -101,8 +101,9 @@ def score_toxicity(docs: DataFrame, model: DataFrame, threshold: float = 0.7) ->
     A null text is scored as empty. Rows are independent, so repeated rows and null ids are scored like any other.
     Other columns pass through, except that those two names are replaced. An empty table stays empty.
     """
-    scored = wrap_row(spread(docs), toxicity_score(F.col("text"), model).alias("score"))
-    return unwrap_row(scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
+    scored = set_columns_aside(spread(docs), toxicity_score(F.col("text"), model).alias("score"))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return bring_columns_back(scored.withColumn("predicted", predicted), "score", "predicted")
 
 
 def drop_toxic(docs: DataFrame, model: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -226,7 +227,9 @@ def ftrl_proximal(
     for _ in range(min(math.ceil(training.updates / len(examples)), _MAX_PASSES)):
         for index in random.permutation(len(examples)):
             coordinates, values = examples[index]
-            shown = random.random(len(values)) >= training.dropout
+            draws = random.random(len(values))
+            # One strong feature always shows. Without any, the label could only be learned from chance ones.
+            shown = (draws >= training.dropout) | (values * (1 + draws) == (values * (1 + draws)).max(initial=0))
             coordinates, values = np.append(coordinates[shown], size), np.append(values[shown], 1.0)
             old_roots = roots[coordinates]
             weights = solve(sums[coordinates], old_roots)
