@@ -15,7 +15,7 @@ from reelgauge.llm.near_dedup import drop_near_duplicates
 from reelgauge.llm.queries import pack_for_training, read_corpus_table, toxicity_model
 from reelgauge.llm.toxicity import drop_toxic
 from reelgauge.sources import files
-from reelgauge.workspace import scratch_folder
+from reelgauge.workspace import releasing, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = files.save(stage(spark, docs, sf_dir), output, name)
+        with releasing():
+            docs = files.save(stage(spark, docs, sf_dir), output, name)
     return docs
