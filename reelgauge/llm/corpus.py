@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def readable_text() -> Column:
+    """For operators that read characters: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def uniform_draw(*seeds: Column | str) -> Column:
     """A number in [0, 1) that is decided by ``seeds``."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
@@ -35,9 +42,9 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return known.groupBy(key).agg(standing.alias("_row")).select("_row.*")
 
 
-def identified_texts(docs: DataFrame) -> DataFrame:
+def identified_texts(docs: DataFrame, text: Callable[[], Column] = text_or_empty) -> DataFrame:
     """Just ``doc_id``, as a long, and a non-null ``text`` for each of the :func:`identified` documents."""
-    return identified(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    return identified(docs.select(F.col("doc_id").cast("long"), text().alias("text")))
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:

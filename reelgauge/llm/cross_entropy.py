@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, ranges, runs
-from reelgauge.llm.corpus import identified_texts
+from reelgauge.llm.corpus import identified_texts, readable_text
 from reelgauge.llm.counting import BLOCK_BYTES, Blocks, Totals
 from reelgauge.llm.words import extend, hashed_words
 
@@ -57,7 +57,7 @@ def cross_entropy_difference(
         raise ValueError("order and min_count must be at least 1, and the prior above zero")
     # Marks have a null text and travel to the block of their document, which spares the texts a join.
     marks = target.select(F.col("doc_id").cast("long")).dropna().distinct()
-    rows = identified_texts(docs).unionByName(marks, allowMissingColumns=True)
+    rows = identified_texts(docs, readable_text).unionByName(marks, allowMissingColumns=True)
     models = _Models(order, min_count, prior)
     blocks = Blocks.of(rows, block_bytes // max(order - 1, 1))
     scores = blocks.counting(models.word_keys, 4).counting(models.ngram_keys).map(models.score, _SCORES)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import GOLDEN_GAMMA, list_array, mix, offsets_of, ranges, runs, slices_by_size
 from reelgauge.llm.bag_minhash import bag_minhash
-from reelgauge.llm.corpus import identified_texts, keep_documents, smallest_reachable
+from reelgauge.llm.corpus import identified_texts, keep_documents, readable_text, smallest_reachable
 from reelgauge.llm.counting import Blocks, Totals, once_each
 from reelgauge.llm.words import extend, hashed_words
 from reelgauge.operators.components import connected_components
@@ -92,7 +92,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     without an id are left out and a repeated id counts once. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    texts, bags = identified_texts(docs), _Bags(similarity)
+    texts, bags = identified_texts(docs, readable_text), _Bags(similarity)
     signed = materialize(spread(texts).mapInArrow(bags.sign, _SIGNED), "signed")
     equal = signed.groupBy("bag").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies")).where("copies > 1")
     twins = join_lookup(signed.select("doc_id", "bag"), checkpoint(equal), ["bag"], load="copies", spread_by="doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import binary_array, flat_bytes, ranges, slices_by_size
-from reelgauge.llm.corpus import text_or_empty
+from reelgauge.llm.corpus import readable_text
 from reelgauge.llm.hilbert import curve_keys
 from reelgauge.llm.tokens import Encoder, Vocabulary, read_vocabulary
 from reelgauge.operators.joins import broadcast_if_small
@@ -50,7 +50,7 @@ def pack_documents(
     vocabulary = read_vocabulary(tokenizer_path)
     stored_type = "<u2" if max(vocabulary.largest_id, separator_id) < 2**16 else "<u4"
     tokenize = partial(_tokenize, vocabulary, np.array([separator_id], stored_type), dimensions)
-    texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), readable_text().alias("text")))
     tokenized = materialize(
         texts.mapInArrow(tokenize, "doc_id long, curve_key long, doc_tokens long, ids binary").withColumns(
             {"checksum": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}

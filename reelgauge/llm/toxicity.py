@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from reelgauge.llm.arrays import runs, slices_by_size
-from reelgauge.llm.corpus import bring_columns_back, set_columns_aside, text_or_empty, uniform_draw
+from reelgauge.llm.corpus import bring_columns_back, readable_text, set_columns_aside, uniform_draw
 from reelgauge.llm.words import extend, hashed_words
 from reelgauge.operators.joins import broadcast_if_small
 from reelgauge.sizing import spread
@@ -67,7 +67,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     its examples do not depend on the partitioning. Without labelled documents the model is empty. The result is saved.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("draw", uniform_draw("text"))
+    texts = docs.select("doc_id", readable_text().alias("text")).withColumn("draw", uniform_draw("text"))
     labelled = checkpoint(
         texts.select("doc_id", "draw", F.greatest(F.octet_length("text"), F.lit(256)).alias("bytes"))
         .distinct()

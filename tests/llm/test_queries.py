@@ -9,6 +9,7 @@ from functools import partial
 from importlib.resources import files
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
@@ -64,6 +65,16 @@ def test_a_row_of_nulls_gives_one_row(spark, tmp_path):
     assert rows_of(queries.document_shards(spark, str(tmp_path)), "size", "text_crc32", "slot") == [(1, 0, 0)]
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, labels=[{"doc_id": 3, "toxic": 1, "quality": 1}])
+    # Deliberately corrupted text.
+    broken = pa.array([b"caf\xe9 \xff"]).view(pa.string())
+    pq.write_table(pa.table({"doc_id": [3], "text": broken}), table_path(data_dir, "documents"))
+    pq.write_table(pa.table({"page_id": [3], "html": broken}), table_path(data_dir, "pages"))
+    jobs = [job for job in PER_ROW if job is not queries.embedding_duplicates]
+    assert row_counts(spark, jobs, data_dir) == [1] * len(jobs)
+
+
 def test_sharding_runs_no_python(spark, sample_dir, capsys):
     shards = queries.document_shards(spark, sample_dir)
     assert all(grown in (shard, 8) for shard, grown in rows_of(shards, "shard", "grown_shard"))
