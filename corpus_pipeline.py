@@ -7,6 +7,8 @@ what becomes of nulls, empty and long texts, ties and repeated rows; an empty ta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.llm.exact_dedup import drop_exact_duplicates
@@ -14,6 +16,7 @@ from reelgauge.llm.mixing import mix_sources
 from reelgauge.llm.near_dedup import drop_near_duplicates
 from reelgauge.llm.queries import pack_for_training, read_corpus_table, toxicity_model
 from reelgauge.llm.toxicity import drop_toxic
+from reelgauge.session import build_session
 from reelgauge.sources import files
 from reelgauge.workspace import releasing, scratch_folder
 
@@ -64,3 +67,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         with releasing():
             docs = files.save(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data, arguments.output)
+    pieces.selectExpr("max(sequence_id) + 1 AS sequences", "sum(length) AS tokens").show()
