@@ -81,7 +81,9 @@ def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
-def test_a_small_batch_reads_only_the_files_of_its_buckets(large_spark, tmp_path):
+def test_a_small_batch_reads_only_the_files_of_its_buckets(large_spark, tmp_path, monkeypatch):
+    # Files this small are mostly footer, which would make two changes look like a quarter of the table.
+    monkeypatch.setattr("reelgauge.sources.versioned.REWRITE_SHARE", 10)
     table = VersionedTable(large_spark, str(tmp_path), SCHEMA, keys=["key"], max_deltas=2, bucket_by="key")
     table.replace(large_spark.range(600).selectExpr("nullif(string(id), '0') AS key", "id AS value"))
     batch = entries(large_spark, {"7": 1, None: 1})
