@@ -8,7 +8,7 @@ cluster that runs empty.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import uniform_draw
@@ -77,27 +77,28 @@ def engagement_clusters(
     points, rng = engagement_points(videos), np.random.default_rng(seed)
     summary = [F.count("*").alias("videos"), *[F.avg(name).alias(name) for name in COORDINATES]]
     progress = [F.count_if(F.col("cluster") != F.col("nearest")), F.sum("cluster_cost"), F.sum("nearest_cost")]
-    clusters, has_empty_cluster = [], True
+
+    def start_from(kept: list[Row]) -> tuple[np.ndarray, list[Row]]:
+        """Centres at the means of the ``kept`` clusters and at new points, and the clusters around them."""
+        drawn = _fill_up(points, np.array([row[2:] for row in kept]).reshape(-1, len(COORDINATES)), k, rng)
+        drawn = drawn if len(drawn) else np.zeros((1, len(COORDINATES)))
+        return drawn, sorted(_assign(points, drawn, "cluster").groupBy("cluster").agg(*summary).collect())
+
+    centres, clusters = start_from([])
     for _ in range(MAX_ITERATIONS):
-        means = np.array([cluster[2:] for cluster in clusters]).reshape(-1, len(COORDINATES))
-        if has_empty_cluster:
-            centres = _fill_up(points, means, k, rng)
-            if not len(centres):
-                assigned = points.select("aid", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-                break
-            clusters = sorted(_assign(points, centres, "cluster").groupBy("cluster").agg(*summary).collect())
-        else:
-            # One pass both judges this assignment and sums up the next.
-            assigned = _assign(_assign(points, centres, "cluster"), means, "nearest")
-            following = sorted(assigned.groupBy("nearest").agg(*summary, *progress).collect())
-            _, total, *_, misplaced, cost, next_cost = np.sum(following, axis=0)
-            if misplaced == 0 or (misplaced <= tolerance * total and next_cost >= (1 - tolerance) * cost):
-                assigned = assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(means), "cluster")))
-                break
-            centres, clusters = means, [row[: -len(progress)] for row in following]
-        has_empty_cluster = len(clusters) < len(centres)
+        if 0 < len(clusters) < len(centres):
+            centres, clusters = start_from(clusters)
+            continue
+        means = np.array([row[2:] for row in clusters]) if clusters else centres
+        assigned = _assign(points, centres, "cluster")
+        # One pass both judges this assignment and sums up the next.
+        following = sorted(_assign(assigned, means, "nearest").groupBy("nearest").agg(*summary, *progress).collect())
+        total, misplaced, cost, next_cost = (sum(row[column] for row in following) for column in (1, -3, -2, -1))
+        if misplaced == 0 or (misplaced <= tolerance * total and next_cost >= (1 - tolerance) * cost):
+            break
+        centres, clusters = means, [row[: -len(progress)] for row in following]
     else:
         raise ArithmeticError(f"the clusters did not settle in {MAX_ITERATIONS} iterations")
 
     files.save(small_frame(videos.sparkSession, clusters, CENTRES_SCHEMA).coalesce(1), model_folder, "centres")
-    return assigned.select("aid", "cluster", "distance")
+    return assigned.select("aid", "cluster", F.sqrt(F.get(_squared_distances(means), "cluster")).alias("distance"))
