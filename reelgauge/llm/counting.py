@@ -27,6 +27,9 @@ from reelgauge.sizing import shuffle_partitions
 
 BLOCK_BYTES = 3 * 2**20
 
+# This holds even if the session's number of shuffle partitions is far too small for the corpus.
+_MAX_BLOCKS_PER_TASK = 256
+
 # The high bits of a key choose its shard, and only this many low bytes are sent. A shard holds under a million keys,
 # so at any corpus size less than one key in a million is counted together with another.
 _KEY_BYTES = 5
@@ -44,10 +47,11 @@ Totals = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a unique ``doc_id`` and a ``text`` in ``count`` blocks, and the replies to their rounds of counting."""
+    """Rows with a unique ``doc_id`` and a ``text`` in ``count`` blocks, and the replies to each count so far."""
 
     rows: DataFrame
     count: int
+    partitions: int
     replies: tuple[DataFrame, ...] = ()
 
     @classmethod
@@ -55,12 +59,13 @@ class Blocks:
         [(size,)] = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).collect()
         needed = (size or 1) / block_bytes
         count = math.ceil(max(needed, min(8 * needed, docs.sparkSession.sparkContext.defaultParallelism)))
-        return cls(docs.withColumn("block", _block_of(count)).repartition(shuffle_partitions(docs), "block"), count)
+        partitions = max(shuffle_partitions(docs), count // _MAX_BLOCKS_PER_TASK)
+        return cls(docs.withColumn("block", _block_of(count)).repartition(partitions, "block"), count, partitions)
 
     def counting(self, keys_of: Callable[..., tuple[np.ndarray, np.ndarray]], blocks_per_shard: int = 1) -> Blocks:
-        """Add a round of counting.
+        """Add a pass that counts keys over all blocks.
 
-        ``keys_of`` takes a block and the :data:`Totals` of each earlier round. It returns well-mixed 64-bit keys, which
+        ``keys_of`` takes a block and the :data:`Totals` of each earlier count. It returns well-mixed 64-bit keys, which
         may repeat, and a row of weights for each. A block should have under a million distinct keys; if it has far
         fewer, ``blocks_per_shard`` can be raised accordingly.
         """
@@ -69,12 +74,12 @@ class Blocks:
         def ask(block: pa.Table, *earlier: Totals) -> pa.Table:
             return _requests(block["block"][0].as_py(), shards, *keys_of(block, *earlier))
 
-        requests = self.map(ask, _REQUESTS).repartition(shuffle_partitions(self.rows), "shard")
+        requests = self.map(ask, _REQUESTS).repartition(self.partitions, "shard")
         replies = requests.groupBy("shard").applyInArrow(_answer, _REPLIES)
         return replace(self, replies=(*self.replies, replies.withColumn("turn", F.lit(len(self.replies)))))
 
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Call ``function`` with each block, ordered by id, and the :data:`Totals` of each round."""
+        """Call ``function`` with each block, ordered by id, and the :data:`Totals` of each count."""
         if not self.replies:
             return self.rows.groupBy("block").applyInArrow(lambda block: function(block.sort_by("doc_id")), schema)
         turns = range(len(self.replies))

@@ -109,7 +109,7 @@ class _Models:
         summary = np.array([tokens.weights[~is_known].sum(axis=0), tokens.weights.sum(axis=0), [first_seen_here] * 2])
         ngrams = self._ngrams(tokens, terms)
         weights = [summary.astype(np.int32), *[tokens.weights.take(places, axis=0) for places, _ in ngrams]]
-        return self._second_round_keys(ngrams), np.concatenate(weights)
+        return self._second_pass_keys(ngrams), np.concatenate(weights)
 
     def score(self, block: pa.Table, word_totals: Totals, ngram_totals: Totals) -> pa.Table:
         tokens = _Tokens(block)
@@ -117,7 +117,7 @@ class _Models:
         terms = self._in_vocabulary(tokens, counts)
         ngrams = self._ngrams(tokens, terms)
         borders = np.cumsum([3, *[len(places) for places, _ in ngrams]])[:-1]
-        summary, *ngram_counts = np.split(ngram_totals(self._second_round_keys(ngrams))[:, :2], borders)
+        summary, *ngram_counts = np.split(ngram_totals(self._second_pass_keys(ngrams))[:, :2], borders)
         unknown, all_tokens, vocabulary = summary
         counts[terms == _UNKNOWN] = unknown
 
@@ -158,5 +158,5 @@ class _Models:
         return ngrams
 
     @staticmethod
-    def _second_round_keys(ngrams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def _second_pass_keys(ngrams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         return np.concatenate([[_UNKNOWN, _ALL_TOKENS, _VOCABULARY], *[keys for _, keys in ngrams]])

@@ -11,6 +11,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,9 +27,11 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# Python refuses to convert a number of thousands of digits.
+_OVERLONG_ENTITY = re.compile(r"&#\d{100,};?")
 
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_OPENED = set("area base body br col embed head hr html img input link meta param source track wbr".split())
+_ITEMS = set("dd dt li td th".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption li p pre summary th".split())
 _BLOCKS = _PARAGRAPHS | set(
@@ -98,7 +101,8 @@ def main_text(page: Column) -> Column:
 
 
 def main_text_of(page: str) -> str:
-    elements, blocks = _parse(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page.removeprefix("\N{BOM}")))
+    tree = _Tree(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", page.removeprefix("\N{BOM}")))
+    elements, blocks = tree.elements, tree.blocks
     _measure(elements, blocks)
     _exclude_furniture(elements)
     blocks = [block for block in blocks if not block.element.excluded]
@@ -110,54 +114,78 @@ def main_text_of(page: str) -> str:
     return "\n".join(block.text for block in blocks if block.element.selected)
 
 
-def _parse(page: str) -> tuple[list[_Element], list[_Block]]:
-    """The block elements, parents first, and the text blocks in page order. Inline elements only shape the text."""
-    elements, blocks = [_Element("body", None)], []
-    # Per open tag: its name, the block element in effect, and whether it lies in an inline element that is left out.
-    stack, open_tags = [("", elements[0], False)], Counter()
-    parts, link_parts, position = [], [], 0
-
-    def add_text(text: str) -> None:
-        if text and not stack[-1][2]:
-            parts.append(html.unescape(text))
-            link_parts.extend(parts[-1:] if open_tags["a"] else [])
-
-    def end_block() -> None:
-        if text := " ".join("".join(parts).split()):
-            blocks.append(_Block(stack[-1][1], text, len(" ".join("".join(link_parts).split()))))
-        parts.clear()
-        link_parts.clear()
-
-    def close(tag: str) -> None:
-        depth = open_tags[tag]
-        while 0 < depth == open_tags[tag]:
-            if stack[-1][0] in _BLOCKS:
-                end_block()
-            open_tags[stack.pop()[0]] -= 1
-
-    for markup in _MARKUP.finditer(page):
-        add_text(page[position : markup.start()])
-        position, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag in ("br", "hr") or tag in _BLOCKS:
-            end_block()
-        if markup["closing"]:
-            close(stack[-1][1].tag if tag in _HEADINGS and stack[-1][1].tag in _HEADINGS else tag)
-        elif tag not in _VOID and tag not in ("", "html", "head", "body"):
-            # End tags that may be left out.
-            close("p" if tag in _BLOCKS else "a" if tag == "a" else "")
-            close(tag if tag in ("li", "dd", "dt", "td", "th") and stack[-1][1].tag == tag else "")
-            _, parent, muted = stack[-1]
-            element = _describe(tag, markup["attributes"], parent, in_article=open_tags["article"] > 0)
-            if tag in _BLOCKS:
-                elements.append(element)
-                stack.append((tag, element, muted))
-            else:
-                stack.append((tag, parent, muted or element.excluded or (element.suspect and parent.tag != "pre")))
-            open_tags[tag] += 1
-            close(tag if tag == "svg" and markup["attributes"].endswith("/") else "")
-    add_text(page[position:])
-    end_block()
-    return elements, blocks
+class _OpenTag(NamedTuple):
+    """A tag's name, the block element in effect in it, and whether an inline element around it is left out."""
+
+    name: str
+    element: _Element
+    is_muted: bool
+
+
+class _Tree:
+    """A page's block ``elements``, parents first, and its text ``blocks`` in order."""
+
+    def __init__(self, page: str) -> None:
+        self.elements: list[_Element] = [_Element("body", None)]
+        self.blocks: list[_Block] = []
+        self._stack, self._open = [_OpenTag("body", self.elements[0], False)], Counter()
+        self._texts: list[str] = []
+        self._link_texts: list[str] = []
+
+        position = 0
+        for markup in _MARKUP.finditer(page):
+            self._add_text(page[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag == "br" or tag in _BLOCKS:
+                self._end_block()
+            if markup["closing"]:
+                # Any heading's end tag closes any heading.
+                current = self._stack[-1].element.tag
+                self._close(current if {tag, current} <= _HEADINGS else tag)
+            elif tag and tag not in _NEVER_OPENED:
+                self._start(tag, markup["attributes"])
+        self._add_text(page[position:])
+        self._end_block()
+
+    def _add_text(self, text: str) -> None:
+        if text and not self._stack[-1].is_muted:
+            self._texts.append(html.unescape(text))
+            if self._open["a"]:
+                self._link_texts.append(self._texts[-1])
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._texts).split()):
+            link_chars = len(" ".join("".join(self._link_texts).split()))
+            self.blocks.append(_Block(self._stack[-1].element, text, link_chars))
+        self._texts, self._link_texts = [], []
+
+    def _start(self, tag: str, attributes: str) -> None:
+        # Some end tags may be left out.
+        if tag in _BLOCKS:
+            self._close("p")
+        if tag == "a" or (tag in _ITEMS and self._stack[-1].element.tag == tag):
+            self._close(tag)
+
+        _, parent, is_muted = self._stack[-1]
+        element = _describe(tag, attributes, parent, in_article=self._open["article"] > 0)
+        if tag in _BLOCKS:
+            self.elements.append(element)
+            self._stack.append(_OpenTag(tag, element, is_muted))
+        else:
+            # In a code listing, a class such as "comment" is only colouring.
+            is_furniture = element.excluded or (element.suspect and parent.tag != "pre")
+            self._stack.append(_OpenTag(tag, parent, is_muted or is_furniture))
+        self._open[tag] += 1
+        if tag == "svg" and attributes.endswith("/"):
+            self._close(tag)
+
+    def _close(self, tag: str) -> None:
+        """Close the innermost open ``tag``, if any, and whatever was left open inside it."""
+        depth = self._open[tag]
+        while 0 < depth == self._open[tag]:
+            if self._stack[-1].name in _BLOCKS:
+                self._end_block()
+            self._open[self._stack.pop().name] -= 1
 
 
 def _describe(tag: str, attribute_text: str, parent: _Element, in_article: bool) -> _Element:

@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Poisson replication.
 
-A source that holds less of the corpus than its weight asks for gets a repetition rate above one, and the other way
-round. Each document then draws its number of copies from a Poisson distribution with that mean, by inverting the
+A source that holds less of the corpus than its weight asks for gets a repetition rate above one, and vice
+versa. Each document then draws its number of copies from a Poisson distribution with that mean, by inverting the
 distribution at a hash of its id. So the result meets the weights in expectation, and a retried task or a second run
 makes the same copies in the same order.
 """
