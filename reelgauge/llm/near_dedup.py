@@ -6,7 +6,9 @@ components share a bucket. No bucket is capped, and none is expanded into all it
 1. A document with too few shingles that any other candidate has can link with nothing, and leaves its buckets.
 2. Every member of a bucket is compared with the bucket's most central one. That unites a group of near copies of any
    size with a few comparisons for each member.
-3. Where a bucket still holds several classes, the members outside its largest are compared with the other classes, in
+3. As in the first step, a document leaves if too few of its shingles occur outside the class it now has. This
+   separates groups that have only boilerplate in common, without comparing their members.
+4. Where a bucket still holds several classes, the members outside its largest are compared with the other classes, in
    tiles. Pairs within a class are skipped, since they could change nothing.
 
 A pair reaches the texts only if its sizes, parities and signatures allow a link, and is linked only after its exact
@@ -98,9 +100,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     twins = join_lookup(signed.select("doc_id", "bag"), checkpoint(equal), ["bag"], load="copies", spread_by="doc_id")
     twins = checkpoint(twins.where("doc_id != b").select("doc_id", "b"))
 
-    candidates = _candidates(signed.join(broadcast_if_small(twins), "doc_id", "anti"), texts, bags)
+    distinct = signed.join(broadcast_if_small(twins), "doc_id", "anti")
+    entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"), F.lit(None).cast("long").alias("class"))
+    candidates = _candidates(entries, texts, signed, bags)
     links = _verified(_pairs_with_centres(candidates, similarity), candidates.texts, bags)
-    links = links.union(_verified(_pairs_across_classes(candidates, links, similarity), candidates.texts, bags))
+
+    so_far = connected_components(links).selectExpr("node AS doc_id", "component AS class")
+    entries = checkpoint(candidates.members.select("doc_id", "bucket").join(so_far, "doc_id", "left"))
+    candidates = _candidates(entries, candidates.texts, signed, bags)
+    links = links.union(_verified(_pairs_across_classes(candidates, similarity), candidates.texts, bags))
 
     classes = smallest_reachable(links.union(twins))
     return (
@@ -115,18 +123,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, near_duplicates(docs, similarity))
 
 
-def _candidates(signed: DataFrame, texts: DataFrame, bags: _Bags) -> _Candidates:
-    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = checkpoint(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
-    entries = checkpoint(join_lookup(entries, sizes, ["bucket"], load="members", spread_by="doc_id"))
-    in_company = checkpoint(entries.groupBy("doc_id").agg(F.sum("members").alias("centrality")))
+def _candidates(entries: DataFrame, texts: DataFrame, signed: DataFrame, bags: _Bags) -> _Candidates:
+    """Of ``entries`` with a ``bucket``, ``doc_id`` and ``class``, those that may link outside their class.
+
+    A null class stands for one that holds just the document.
+    """
+    own_class = F.coalesce("class", "doc_id")
+    is_mixed = (F.min(own_class) < F.max(own_class)).alias("is_mixed")
+    sizes = checkpoint(entries.groupBy("bucket").agg(F.count("*").alias("members"), is_mixed).where("members > 1"))
+    entries = checkpoint(join_lookup(entries, sizes, ["bucket"], load="members", spread_by="doc_id").where("is_mixed"))
+    in_company = checkpoint(entries.groupBy("doc_id", "class").agg(F.sum("members").alias("centrality")))
 
     with_texts = texts.where(may_be_among(in_company, ["doc_id"])).join(in_company, "doc_id")
     measured = Blocks.of(materialize(with_texts, "candidates")).counting(bags.shingle_keys).map(bags.measure, _MEASURED)
     linkable = materialize(measured.where(F.col("shared") / F.col("size") >= bags.similarity.threshold), "linkable")
     profile = F.struct("size", "shared", "parities", "sketch").alias("profile")
     return _Candidates(
-        checkpoint(entries.join(linkable, "doc_id").select("bucket", "doc_id", "centrality")),
+        checkpoint(entries.join(linkable, "doc_id").select("bucket", "doc_id", own_class.alias("class"), "centrality")),
         checkpoint(linkable.join(signed, "doc_id").select("doc_id", profile)),
         linkable.select("doc_id", "text"),
     )
@@ -165,23 +178,17 @@ def _pairs_with_centres(candidates: _Candidates, similarity: Similarity) -> Data
     return described.join(profiles, "doc_id").where(_may_link(similarity))
 
 
-def _pairs_across_classes(candidates: _Candidates, links: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but, as far as ``links`` go, not a class."""
+def _pairs_across_classes(candidates: _Candidates, similarity: Similarity) -> DataFrame:
+    """The pairs that share a bucket but not a class."""
     members, profiles, _ = candidates
-    classed = checkpoint(
-        members.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("class")
-        )
-    )
-    mixed = (
-        classed.groupBy("bucket", "class")
+    buckets = (
+        members.groupBy("bucket", "class")
         .count()
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "class")).alias("largest"), F.sum("count").alias("members"))
-        .where("members > largest.count")
     )
-    in_mixed = join_lookup(classed, checkpoint(mixed), ["bucket"], load="members", spread_by="doc_id")
-    in_mixed = in_mixed.join(profiles, "doc_id")
+    described = join_lookup(members, checkpoint(buckets), ["bucket"], load="members", spread_by="doc_id")
+    in_mixed = described.where("members > largest.count").join(profiles, "doc_id")
 
     # A bucket becomes a grid: its outsiders are dealt into rows, all its members into columns.
     rows, columns = F.ceil(F.expr("members - largest.count") / _TILE_ROWS), F.ceil(F.col("members") / _TILE_ROWS)
@@ -246,18 +253,20 @@ class _Bags:
             )
 
     def shingle_keys(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return once_each(self._numbered_shingles(block["text"])[0])
+        return once_each(self._overall_and_in_class(block)[0])
 
     def measure(self, block: pa.Table, shingle_totals: Totals) -> pa.Table:
-        """Add the ``size`` of each bag, how much of it is ``shared`` with another candidate, and its ``parities``."""
-        shingles, offsets = self._numbered_shingles(block["text"])
-        is_shared = shingle_totals(shingles)[:, 0] > 1
+        """Add the ``size`` of each bag, how much of it is ``shared`` with another class, and its ``parities``."""
+        keys, offsets, has_class = self._overall_and_in_class(block)
+        shingles, totals, inside = keys[: offsets[-1]], shingle_totals(keys)[:, 0], np.ones(offsets[-1], np.int64)
+        inside[has_class] = totals[offsets[-1] :]
+        is_shared = totals[: offsets[-1]] > inside
         documents = np.repeat(np.arange(len(block)), np.diff(offsets))[is_shared]
         word, bit = np.divmod((shingles[is_shared] % np.uint64(64 * _PARITY_WORDS)).astype(np.int64), 64)
         parities = np.zeros(len(block) * _PARITY_WORDS, np.int64)
         np.bitwise_xor.at(parities, documents * _PARITY_WORDS + word, 1 << bit)
         return (
-            block.drop_columns("block")
+            block.drop_columns(["block", "class"])
             .append_column("size", [np.diff(offsets)])
             .append_column("shared", [np.bincount(documents, minlength=len(block))])
             .append_column("parities", list_array(parities, np.full(len(block), _PARITY_WORDS)))
@@ -272,6 +281,13 @@ class _Bags:
             unions = np.diff(offsets)[pairs].sum(axis=0) - overlaps
             yield batch.select(["a", "b"]).filter(overlaps / unions >= self.similarity.threshold)
 
+    def _overall_and_in_class(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys for all shingles and then for those within a class, the texts' offsets, and which have a class."""
+        shingles, offsets = self._numbered_shingles(block["text"])
+        has_class = np.repeat(block["class"].is_valid().to_numpy(), np.diff(offsets))
+        classes = np.repeat(mix(block["class"].fill_null(0).to_numpy()), np.diff(offsets))
+        return np.concatenate([shingles, extend(classes[has_class], shingles[has_class])]), offsets, has_class
+
     def _shingles(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes of all shingles, sorted within each text, the texts' offsets there, and the text of each."""
         width = self.similarity.shingle_words

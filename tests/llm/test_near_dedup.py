@@ -91,6 +91,22 @@ def test_the_tiles_alone_find_every_link(spark, monkeypatch):
     assert rows_of(near_dedup.near_duplicates(documents(spark, texts))) == by_all_pairs(texts)
 
 
+def test_groups_that_share_only_boilerplate_are_never_compared_member_by_member(spark, monkeypatch):
+    remaining, across_classes = [], near_dedup._pairs_across_classes
+
+    def counting(candidates, similarity):
+        remaining.append(candidates.members.count())
+        return across_classes(candidates, similarity)
+
+    monkeypatch.setattr(near_dedup, "_pairs_across_classes", counting)
+    rng = random.Random(14)
+    boilerplate = prose(rng, 150)
+    pages = [f"{boilerplate} {prose(rng, 50)}" for _ in range(200)]
+    docs = documents(spark, {doc_id: pages[doc_id // 2] + " end" * (doc_id % 2) for doc_id in range(400)})
+    assert rows_of(near_dedup.near_duplicates(docs), "doc_id", "class_id") == [(n, n - n % 2) for n in range(400)]
+    assert remaining == [0]
+
+
 def test_a_large_group_takes_few_comparisons_per_member(spark, monkeypatch):
     compared, verified = [], near_dedup._verified
 
