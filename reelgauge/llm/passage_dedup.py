@@ -8,7 +8,7 @@ earliest of them are removed. One array over a whole corpus fits no machine, so
 2. Anchors are counted over the corpus. A segment whose anchor occurs once repeats nothing and stays where it is.
 3. The windows of a very common anchor would crowd one task. Each becomes a segment and its own anchor, counted again.
 4. The remaining segments meet by anchor. Identical ones are folded into the earliest, before the shuffle and after it,
-   so that a huge group of copies enters a suffix array once.
+   so that a huge group of copies enters a suffix array at most once.
 5. Each task builds suffix arrays over about a megabyte of segments at a time, and reports the repeated windows.
 
 Hashes only decide what meets where. Bytes are removed only after they were compared, so the result is exact.
@@ -30,7 +30,6 @@ from reelgauge.llm.arrays import binary_array, flat_bytes, list_array, mix, rang
 from reelgauge.llm.corpus import identified_texts
 from reelgauge.llm.counting import BLOCK_BYTES, Blocks, Totals, once_each
 from reelgauge.llm.suffix_array import suffix_array
-from reelgauge.sizing import shuffle_partitions
 
 # Successive windows of a document, the first of which begins at byte ``start``.
 _WINDOWS = "doc_id long, start long, windows long"
@@ -61,7 +60,7 @@ def remove_repeated_passages(
         blocks.counting(search.anchor_keys, 8)
         .counting(search.crowded_window_keys, 1)
         .map(search.candidates, f"{_WINDOWS}, anchor long, bytes binary")
-        .repartition(shuffle_partitions(docs), "anchor")
+        .repartition(blocks.partitions, "anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(search.repeated_windows, _WINDOWS)
     )
@@ -142,6 +141,9 @@ class _Search:
             is_copy = _is_later_copy(batch["bytes"])
             yield batch.select(["doc_id", "start", "windows"]).filter(is_copy)
             segments = pa.concat_batches([*waiting, batch.filter(~is_copy)])
+            # A segment that folding left alone has nothing to be compared with. The last anchor may go on, though.
+            _, sizes = runs(segments["anchor"].to_numpy())
+            segments = segments.filter(np.repeat((sizes > 1) | (sizes.cumsum() == len(segments)), sizes))
             anchor_starts, _ = runs(segments["anchor"].to_numpy())
             cuts = anchor_starts[runs(flat_bytes(segments["bytes"])[1][anchor_starts] // self.array_bytes)[0]]
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
