@@ -35,11 +35,14 @@ _HOPEFUL = "low long, high long, vec_id long"
 # The most numbers in a tile, and in any one intermediate matrix.
 _MATRIX_CELLS = 2**20
 
+# Large tiles mean few copies of each code, but a label with room for them gets this many, to keep the cores busy.
+_USUAL_TILES, _LEAST_TILE_ROWS = 8, 512
+
 # Far more than the rounding error of evaluating the bound in single precision.
 _ROUNDING_MARGIN = 1e-5
 
 
-def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048) -> DataFrame:
+def embedding_duplicates(vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 16_384) -> DataFrame:
     """Link the vectors of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
     Returns per ``vec_id``: ``n_links`` to other vectors, ``component_id``, the smallest id that links lead to, and
@@ -92,9 +95,10 @@ def _tiled_codes(distinct: DataFrame, tile_rows: int) -> DataFrame:
     sized = distinct.withColumn("width", F.size("embedding"))
     families = sized.groupBy("label", "width").agg(F.min("node").alias("family"), F.count("*").alias("members"))
     rows_per_tile = F.least(F.lit(tile_rows), F.ceil(_MATRIX_CELLS / F.col("width")))
+    usual = F.least(F.lit(_USUAL_TILES), F.col("members") / _LEAST_TILE_ROWS)
     return (
         join_lookup(sized, checkpoint(families), ["label", "width"], load="members", spread_by="node")
-        .withColumn("tiles", F.ceil(F.col("members") / rows_per_tile))
+        .withColumn("tiles", F.ceil(F.greatest(F.col("members") / rows_per_tile, usual)))
         .selectExpr("node AS vec_id", "family", "tiles", "pmod(xxhash64(node), tiles) AS tile", "copies", "embedding")
         .mapInArrow(_add_codes, f"{_CODED}, code binary, scale double, error double")
     )
