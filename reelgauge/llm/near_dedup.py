@@ -54,7 +54,7 @@ _SKETCH_BITS = 4
 _PARITY_WORDS = 16
 
 # The members of a large bucket are dealt into tiles of about this many.
-_TILE_ROWS = 1024
+_TILE_ROWS = 256
 
 
 @dataclass(frozen=True)
