@@ -3,7 +3,11 @@
 Words, n-grams and substrings are far too many to broadcast, and as rows of their own they would cost many times the
 text. So the documents are dealt into blocks of a few megabytes. A block counts its own keys and sends each shard of the
 key space one row with a packed array of them. The shard adds up what all blocks sent and answers each with the totals,
-in the order asked. A key that is in every document still reaches its shard only once per block.
+in the order asked.
+
+With very many blocks, those rows would hold a key or two each, and the shard of a common word would get one from every
+block. So they travel through as many levels of relays as it takes to bound the partners of each. A relay adds up what a
+group of blocks sends to a range of shards, asks in their place, and hands the totals back. No count depends on that.
 
 Everything is a deterministic function of the rows, so Spark can recompute any lost part. The text is shuffled once, and
 all passes over it read that same shuffle.
@@ -30,7 +34,10 @@ BLOCK_BYTES = 3 * 2**20
 # This holds even if the session's number of shuffle partitions is far too small for the corpus.
 _MAX_BLOCKS_PER_TASK = 256
 
-# The high bits of a key choose its shard, and only this many low bytes are sent. A shard holds under a million keys,
+# The most rows that a block, relay or shard sends or gets. About 100 GB then need no relay, and 3 PB one level.
+MAX_PARTNERS = 2**15
+
+# The high bits of a key choose its shard, and only this many low bytes go there. A shard holds under a million keys,
 # so at any corpus size less than one key in a million is counted together with another.
 _KEY_BYTES = 5
 
@@ -52,6 +59,7 @@ class Blocks:
     rows: DataFrame
     count: int
     partitions: int
+    max_partners: int = MAX_PARTNERS
     replies: tuple[DataFrame, ...] = ()
 
     @classmethod
@@ -69,13 +77,12 @@ class Blocks:
         may repeat, and a row of weights for each. A block should have under a million distinct keys; if it has far
         fewer, ``blocks_per_shard`` can be raised accordingly.
         """
-        shards = math.ceil(self.count / blocks_per_shard)
+        hop = _Hop.first(self.count, math.ceil(self.count / blocks_per_shard), self.max_partners)
 
         def ask(block: pa.Table, *earlier: Totals) -> pa.Table:
-            return _requests(block["block"][0].as_py(), shards, *keys_of(block, *earlier))
+            return hop.requests(block["block"][0].as_py(), *keys_of(block, *earlier))
 
-        requests = self.map(ask, _REQUESTS).repartition(self.partitions, "shard")
-        replies = requests.groupBy("shard").applyInArrow(_answer, _REPLIES)
+        replies = hop.replies(self.map(ask, _REQUESTS), self.partitions)
         return replace(self, replies=(*self.replies, replies.withColumn("turn", F.lit(len(self.replies)))))
 
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -108,16 +115,64 @@ def _block_of(count: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(count))
 
 
-def _requests(block: int, shards: int, keys: np.ndarray, weights: np.ndarray) -> pa.Table:
-    order = np.argsort(keys)
-    firsts, _ = runs(keys := keys[order])
-    keys, counts = keys[firsts], np.add.reduceat(weights.take(order, axis=0), firsts, dtype=np.int64)
-    shard_of_key = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    starts, lengths = runs(shard_of_key)
-    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-    addresses = {"block": np.full(len(starts), block), "shard": shard_of_key[starts]}
-    sent_keys = {"keys": binary_array(low_bytes.ravel(), lengths * _KEY_BYTES)}
-    return pa.table(addresses | sent_keys | _packed(counts, lengths))
+@dataclass(frozen=True)
+class _Hop:
+    """One leg of the way to the ``shards``, on which an address stands for ``span`` of them.
+
+    Each relay unites ``partners`` senders and splits its range of shards as many ways, so it is as large as a shard.
+    """
+
+    shards: int
+    partners: int
+    span: int
+
+    @classmethod
+    def first(cls, blocks: int, shards: int, max_partners: int) -> _Hop:
+        legs = max(math.ceil(math.log2(blocks) / math.log2(max_partners)), 1)
+        partners = min(math.ceil(blocks ** (1 / legs)), max_partners)
+        return cls(shards, partners, partners ** (legs - 1))
+
+    @property
+    def following(self) -> _Hop:
+        return replace(self, span=self.span // self.partners)
+
+    def requests(self, sender: int, keys: np.ndarray, weights: np.ndarray) -> pa.Table:
+        """A row per address with its distinct keys, in order, and their summed weights. A relay needs whole keys."""
+        order = np.argsort(keys)
+        firsts, _ = runs(keys := keys[order])
+        keys, counts = keys[firsts], np.add.reduceat(weights.take(order, axis=0), firsts, dtype=np.int64)
+        address = ((keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64) // self.span
+        starts, lengths = runs(address)
+        width = _KEY_BYTES if self.span == 1 else 8
+        low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+        addresses = {"block": np.full(len(starts), sender), "shard": address[starts]}
+        sent_keys = {"keys": binary_array(low_bytes.ravel(), lengths * width)}
+        return pa.table(addresses | sent_keys | _packed(counts, lengths))
+
+    def replies(self, requests: DataFrame, partitions: int) -> DataFrame:
+        """A row of corpus-wide totals for each row of :meth:`requests`."""
+        if self.span == 1:
+            return requests.repartition(partitions, "shard").groupBy("shard").applyInArrow(_answer, _REPLIES)
+        grouped = requests.withColumn("senders", F.expr(f"block DIV {self.partners}"))
+        relays = grouped.repartition(partitions, "senders", "shard").groupBy("senders", "shard")
+        answered = self.following.replies(relays.applyInArrow(lambda rows: self._pass_on(rows), _REQUESTS), partitions)
+        addressed = answered.withColumn("shards", F.expr(f"shard DIV {self.partners}")).groupBy("block", "shards")
+        return relays.cogroup(addressed).applyInArrow(_pass_back, _REPLIES)
+
+    def _pass_on(self, requests: pa.Table) -> pa.Table:
+        keys = flat_bytes(requests["keys"])[0].view("<u8")
+        return self.following.requests(requests["senders"][0].as_py(), keys, _unpacked(requests).reshape(len(keys), -1))
+
+
+def _pass_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    """Share out a relay's replies. If it was the first to have a key, so was the first of its senders with that key."""
+    requests = requests.sort_by("block")
+    key_bytes, offsets = flat_bytes(requests["keys"])
+    distinct, firsts, inverse = np.unique(key_bytes.view("<u8"), return_index=True, return_inverse=True)
+    totals = _unpacked(replies.sort_by("shard")).reshape(len(distinct), -1).take(inverse, axis=0)
+    totals[:, -1] &= firsts[inverse] == np.arange(len(inverse))
+    addresses = {name: requests[name] for name in ("block", "shard")}
+    return pa.table(addresses | _packed(totals, np.diff(offsets) // 8))
 
 
 def _answer(requests: pa.Table) -> pa.Table:

@@ -3,17 +3,20 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from reelgauge.llm.arrays import list_array
-from reelgauge.llm.counting import Blocks, once_each
+from reelgauge.llm.arrays import list_array, mix
+from reelgauge.llm.counting import MAX_PARTNERS, Blocks, _Hop, once_each
 from reelgauge.llm.words import hashed_words
 from tests.llm.corpora import documents, prose, words_of
 
 
-def test_every_word_learns_its_count_from_one_shuffle_of_the_text(spark, capsys):
+@pytest.mark.parametrize("max_partners", [MAX_PARTNERS, 5, 3], ids=["direct", "one relay", "two relays"])
+def test_every_word_learns_its_count_from_one_shuffle_of_the_text(spark, capsys, max_partners):
     rng = random.Random(1)
     texts = {doc_id: prose(rng, rng.randrange(90)) + " the" * 30 for doc_id in range(80)} | {80: ""}
 
@@ -24,7 +27,7 @@ def test_every_word_learns_its_count_from_one_shuffle_of_the_text(spark, capsys)
         firsts[0] = len(set(words[is_first == 1]))
         return pa.table({"doc_id": block["doc_id"], "counts": list_array(counts, lengths), "firsts": firsts})
 
-    blocks = Blocks.of(documents(spark, texts), block_bytes=2_000)
+    blocks = replace(Blocks.of(documents(spark, texts), block_bytes=2_000), max_partners=max_partners)
     counted = blocks.counting(lambda block: once_each(hashed_words(block["text"])[0]), blocks_per_shard=3)
     result = counted.map(report, "doc_id long, counts array<long>, firsts long")
     rows, expected = result.collect(), Counter(words_of(" ".join(texts.values())))
@@ -35,3 +38,30 @@ def test_every_word_learns_its_count_from_one_shuffle_of_the_text(spark, capsys)
     assert sum(row.firsts for row in rows) == len(expected)
     result.explain()
     assert re.search(r"ReusedExchange \[doc_id", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("texts", [0, 1, 90])
+def test_relays_change_no_total_and_no_first_block(spark, texts):
+    rng = random.Random(2)
+    docs = documents(spark, {doc_id: prose(rng, doc_id) + " the" * 9 * doc_id for doc_id in range(texts)})
+
+    def weighted_words(block):
+        words = hashed_words(block["text"])[0]
+        return words, np.tile([1, 2**33], (len(words), 1))
+
+    def report(block, totals):
+        words, lengths = hashed_words(block["text"])
+        return pa.table({"doc_id": block["doc_id"], "totals": list_array(totals(words).ravel(), 3 * lengths)})
+
+    def counted(blocks):
+        return dict(blocks.counting(weighted_words).map(report, "doc_id long, totals array<long>").collect())
+
+    direct = Blocks.of(docs, block_bytes=8_000)
+    assert counted(replace(direct, max_partners=3)) == counted(direct)
+
+
+@pytest.mark.parametrize("blocks", [1, 2, MAX_PARTNERS, MAX_PARTNERS + 1, 33_000_000, MAX_PARTNERS**2 + 1])
+def test_a_block_sends_a_bounded_number_of_rows_at_any_corpus_size(blocks):
+    hop = _Hop.first(blocks, blocks, MAX_PARTNERS)
+    assert hop.partners * hop.span >= blocks
+    assert len(hop.requests(0, *once_each(mix(np.arange(400_000))))) <= hop.partners <= MAX_PARTNERS
