@@ -44,33 +44,42 @@ _TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "bloc
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_WORDS = set("article body content entry main post story text".split())
+_STORY_WORDS = set("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | set("body content main text".split())
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
+# To continue the best container, a sibling's own paragraphs must earn this share of the points that its did. One with
+# the title in it is usually the whole article, so after that they must also earn as much as a few paragraphs do.
+_SIBLING_SHARE, _POINTS_AFTER_TITLED = 1 / 5, 10
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     parent: _Element | None
     points: float = 0.0
+    own_points: float = 0.0
+    classes: str = ""
     excluded: bool = False
     suspect: bool = False
     chars: int = 0
     link_chars: int = 0
     holds_title: bool = False
+    is_titled: bool = False
     selected: bool = False
 
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
     def score(self) -> float:
-        return self.points * (1 - self.link_density())
+        """Paragraphs that stand right beside the title count twice."""
+        return (self.points + self.is_titled * self.own_points) * (1 - self.link_density())
 
 
 @dataclass(slots=True)
@@ -109,7 +118,7 @@ def main_text_of(page: str) -> str:
     if not blocks:
         return ""
     _measure(elements, blocks)
-    _pass_points_up(blocks)
+    _pass_points_up(elements, blocks)
     _select(elements)
     return "\n".join(block.text for block in blocks if block.element.selected)
 
@@ -167,7 +176,7 @@ class _Tree:
             self._close(tag)
 
         _, parent, is_muted = self._stack[-1]
-        element = _describe(tag, attributes, parent, in_article=self._open["article"] > 0)
+        element = _describe(tag, attributes, parent, in_article=self._open["article"] + self._open["main"] > 0)
         if tag in _BLOCKS:
             self.elements.append(element)
             self._stack.append(_OpenTag(tag, element, is_muted))
@@ -194,11 +203,15 @@ def _describe(tag: str, attribute_text: str, parent: _Element, in_article: bool)
     element.excluded = tag in _FURNITURE_TAGS or (tag == "header" and not in_article)
     if attribute_text:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-        labels = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        # The id of a heading is made from its words, which may be any.
+        names = ("class", "role") if {tag, parent.tag} & _HEADINGS else ("class", "id", "role")
+        labels = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in names))
         words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels)}
         style = attributes.get("style", "").replace(" ", "").lower()
-        element.points += 25 * bool(words & _CONTENT_WORDS)
-        element.suspect |= bool((words - {"header"} if in_article else words) & _FURNITURE_WORDS)
+        harmless = {"header"} if in_article or words & _STORY_WORDS else set()
+        element.classes = attributes.get("class", "")
+        element.points += 25 * bool(words & _CONTENT_WORDS and "header" not in words)
+        element.suspect |= bool((words - harmless) & _FURNITURE_WORDS)
         element.excluded |= "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
     return element
 
@@ -206,45 +219,71 @@ def _describe(tag: str, attribute_text: str, parent: _Element, in_article: bool)
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
     """Total the characters of ``blocks`` under every element."""
     for element in elements:
-        element.chars = element.link_chars = 0
+        element.chars, element.link_chars, element.holds_title = 0, 0, False
     for block in blocks:
         block.element.chars += len(block.text)
         block.element.link_chars += block.link_chars
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+        element.parent.holds_title |= element.holds_title or (element.tag in ("h1", "main") and element.chars > 0)
 
 
 def _exclude_furniture(elements: list[_Element]) -> None:
-    """A form or a suspect name is forgiven only in a wrapper, which holds the title and most of the page."""
+    """A form or a suspect name is forgiven only around the title, in an article or a wrapper of most of the page."""
     for element in elements[1:]:
-        is_wrapper = element.holds_title and 2 * element.chars > elements[0].chars
+        is_wrapper = element.holds_title and (element.tag == "article" or 2 * element.chars > elements[0].chars)
         is_menu = element.tag in ("ul", "ol", "div") and element.link_density() > 0.8 and not element.holds_title
         element.excluded |= element.parent.excluded or is_menu or (element.suspect and not is_wrapper)
 
 
-def _pass_points_up(blocks: list[_Block]) -> None:
+def _pass_points_up(elements: list[_Element], blocks: list[_Block]) -> None:
+    """A paragraph's points are the ``own_points`` of its container, and of any wrapper that holds little else."""
     for block in blocks:
         commas = sum(map(block.text.count, ",，、،"))
         points = min(len(block.text) / 25, 1) + commas + min(len(block.text) // 100, 3)
         ancestor = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
+        ancestor.own_points += points
+        ancestor.is_titled |= block.element.tag == "h1"
         for share in _ANCESTOR_SHARES:
             if ancestor is None:
                 break
             ancestor.points += points * share
             ancestor = ancestor.parent
+    for element in reversed(elements[1:]):
+        if element.chars > 0.8 * element.parent.chars:
+            element.parent.own_points += element.own_points
 
 
 def _select(elements: list[_Element]) -> None:
     """Mark the best container, widened to the article that it is a part of, and the siblings that continue it."""
     best = ancestor = max((one for one in elements if one.chars and one.tag not in _PARAGRAPHS), key=_Element.score)
-    needed = best.score() / 5
+    needed = best.own_points * _SIBLING_SHARE
     while best.tag != "article" and (ancestor := ancestor.parent):
         best = ancestor if ancestor.tag == "article" or ancestor.chars == best.chars else best
 
-    for element in elements:
-        is_sibling = element.parent is best.parent and (best.tag != "article" or element.tag in ("article", "h1"))
-        is_prose = element.chars > 80 and (element.tag in _PARAGRAPHS or element.score() >= needed)
-        continues = is_sibling and (is_prose or element.tag in _HEADINGS) and element.link_density() < 0.25
-        element.selected = element is best or continues or bool(element.parent and element.parent.selected)
+    siblings = [element for element in elements if element is best or _may_join(element, best)]
+    if best.holds_title:
+        siblings, needed = siblings[siblings.index(best) :], max(needed, _POINTS_AFTER_TITLED)
+    parts = {place for place, sibling in enumerate(siblings) if sibling is best or _continues(sibling, best, needed)}
+    first, last = min(parts), max(parts)
+    # A heading stays if a part follows it, and a short paragraph if it lies between two.
+    for place, sibling in enumerate(siblings[: last + 1]):
+        is_heading = sibling.tag in _HEADINGS or sibling.is_titled
+        sibling.selected = place in parts or is_heading or (place > first and sibling.tag in _PARAGRAPHS)
+
+    for element in elements[1:]:
+        element.selected |= element.parent.selected
+
+
+def _may_join(element: _Element, best: _Element) -> bool:
+    """Whether it is a sibling with text and few links. An ``article`` element takes only its like and a title."""
+    is_sibling = element.parent is best.parent and (best.tag != "article" or element.tag in ("article", "h1"))
+    return is_sibling and element.chars > 0 and element.link_density() < 0.25
+
+
+def _continues(sibling: _Element, best: _Element, needed: float) -> bool:
+    """Whether it is styled like ``best`` or has prose of its own. In a thread of comments, each has its container."""
+    if (best.classes or best.tag == "section") and (sibling.tag, sibling.classes) == (best.tag, best.classes):
+        return True
+    return sibling.chars > 80 and (sibling.tag in _PARAGRAPHS or sibling.own_points > needed)

@@ -15,6 +15,9 @@ SECOND = "Farmers moved their herds uphill, while the council, meeting at noon,
 CHATTER = "What a story, honestly, I could not agree more, and I would add, if I may, that it happens yearly. " * 6
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news, local and beyond</a></ul>"
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+TITLED = f"<h1>Flood</h1>{STORY}"
+SMALL_PRINT = "This site keeps small files on your device, as most do, and by reading on you agree that it may."
+THREAD = f"<div><b>A reader</b><p>{SMALL_PRINT}</p></div>" * 4
 
 
 @pytest.mark.parametrize(
@@ -38,6 +41,29 @@ def test_only_the_article_is_kept(page):
     assert main_text_of(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{SMALL_PRINT}</div><div>{MENU}</div><div>{TITLED}</div><div>{SMALL_PRINT}</div>",
+        f"<p>{SMALL_PRINT}</p><div class=c1>{TITLED}</div><div class=c2>{THREAD}</div>",
+        f"<div>{TITLED}</div><h3>What readers say</h3><div>{THREAD}</div>",
+        f"<article class='post comments-open'>{TITLED}</article><div id=disqus_thread><p>{CHATTER}</div>",
+        f"<header>Site</header><main><header><h1>Flood</h1></header>{STORY}</main>",
+        f"<div class=post><div class=entry-header><h1>Flood</h1></div><div class=entry-content>{STORY}</div></div>",
+        f"<article><h1 id=related-work><span id=Social_life>Flood</span></h1>{STORY}</article>",
+        f"<div class=part><h1>Flood</h1><p>{FIRST}</div><div class=part><p>{SECOND}</div><div>{SMALL_PRINT}</div>",
+        f"<section><h1>Flood</h1><p>{FIRST}</section><section><p>{SECOND}</section><div>{SMALL_PRINT}</div>",
+    ],
+)
+def test_the_title_tells_the_article_where_names_say_nothing_or_mislead(page):
+    assert main_text_of(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+def test_a_short_paragraph_between_two_parts_is_kept():
+    page = f"<p>Skip.<div class=text>{STORY}</div><p>No.<div class=text>{STORY}</div><p>Top."
+    assert main_text_of(page).split("\n") == [FIRST, SECOND, "No.", FIRST, SECOND]
+
+
 def test_every_block_of_the_article_is_kept_however_short():
     page = f"""<article><header><h1>Flood &amp; ferry</h1></header><div><p><b>{FIRST}<br><p>No.<p>No.</div>
         <h2>Next</h3><ul><li>one<li>t<i>w</i>o</ul><blockquote>  caf&eacute;\n\t&#x4e2d;&lt;p&gt; 1 < 2 </blockquote>
