@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.operators.quality import Admission
 from reelgauge.plans.dump_import import load_parsed, parse_both_tables
 from reelgauge.plans.report import run_report, write_report
 from reelgauge.schema import CATEGORIES, VIDEOS, TableSpec
@@ -41,16 +42,25 @@ def run_from_dumps(
     parsers = parse_both_tables(scan_dump_files(spark, dump_folder), all_forms)
     create_tables(spark, database, replace=True)
 
-    def load(table: TableSpec) -> DataFrame:
-        loaded, rejected = load_parsed(parsers[table](), table, database, files.child(output_folder, "rejected"))
-        tuples, unread = rejected.agg(F.count("tuple_no"), F.count_if(F.col("reason") == UNREAD)).first()
-        log.info("%s: %d tuples rejected", table.name, tuples)
-        if unread:
-            log.warning("%d insert statements were not read; see the reason %r among the rejects", unread, UNREAD)
-        return loaded
-
-    videos, _ = run_together(spark, [partial(load, VIDEOS), partial(load, CATEGORIES)])
-    report = write_report(run_report(videos, tz), output_folder, format)
-    if not report:
-        return small_frame(spark, [], FORECAST_SCHEMA)
-    return report["view_forecast"].withColumn("videos_loaded", videos.agg(F.count("*")).scalar())
+    def load(table: TableSpec) -> Admission:
+        return load_parsed(parsers[table](), table, database, files.child(output_folder, "rejected"))
+
+    def forecast(videos: DataFrame) -> DataFrame:
+        report = write_report(run_report(videos, tz), output_folder, format)
+        if not report:
+            return small_frame(spark, [], FORECAST_SCHEMA)
+        return report["view_forecast"].withColumn("videos_loaded", videos.agg(F.count("*")).scalar())
+
+    def load_and_report() -> DataFrame:
+        videos, rejected = load(VIDEOS)
+        return run_together(spark, [partial(forecast, videos), partial(_log_rejects, VIDEOS, rejected)])[0]
+
+    # No analysis reads the category list, so the report does not wait for it.
+    return run_together(spark, [load_and_report, lambda: _log_rejects(CATEGORIES, load(CATEGORIES).rejected)])[0]
+
+
+def _log_rejects(table: TableSpec, rejected: DataFrame) -> None:
+    tuples, unread = rejected.agg(F.count("tuple_no"), F.count_if(F.col("reason") == UNREAD)).first()
+    log.info("%s: %d tuples rejected", table.name, tuples)
+    if unread:
+        log.warning("%d insert statements were not read; see the reason %r among the rejects", unread, UNREAD)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,21 @@ CONTROL_COLUMNS = {
     "view_forecast": "predicted_views",
 }
 
+_VIDEO_ANALYSES = {
+    "category_distribution": categories.categories_by_count,
+    "category_avg_views": categories.categories_by_avg_views,
+    "view_interaction_pairs": lambda videos: interactions.view_interaction_pairs(spread(videos, "aid")),
+    "duration_histogram": durations.duration_histogram,
+    "duration_kde": durations.duration_kde,
+    "top_creators": creators.top_creators,
+}
+_DAILY_ANALYSES = {
+    "daily_series": daily.in_date_order,
+    "trend_fit": trend.trend_fit,
+    "trend_series": trend.trend_series,
+    "view_forecast": trend.view_forecast,
+}
+
 
 def run_report(stored: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
     """The report's tables by name; none if there are no videos.
@@ -44,27 +59,19 @@ def run_report(stored: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
         return {}
 
     videos = prepare_videos(stored)
-    by_count, by_views, histogram, days = run_together(
-        stored.sparkSession,
-        [
-            partial(categories.categories_by_count, videos),
-            partial(categories.categories_by_avg_views, videos),
-            partial(durations.duration_histogram, videos),
-            partial(checkpoint, daily.daily_stats(videos, tz)),
-        ],
-    )
-    return {
-        "category_distribution": by_count,
-        "category_avg_views": by_views,
-        "view_interaction_pairs": interactions.view_interaction_pairs(spread(videos, "aid")),
-        "duration_histogram": histogram,
-        "duration_kde": durations.duration_kde(videos),
-        "daily_series": daily.in_date_order(days),
-        "top_creators": creators.top_creators(videos),
-        "trend_fit": trend.trend_fit(days),
-        "trend_series": trend.trend_series(days),
-        "view_forecast": trend.view_forecast(days),
-    }
+
+    def daily_tables() -> dict[str, DataFrame]:
+        days = checkpoint(daily.daily_stats(videos, tz))
+        return _analyse(days, _DAILY_ANALYSES)
+
+    by_video, by_day = run_together(stored.sparkSession, [partial(_analyse, videos, _VIDEO_ANALYSES), daily_tables])
+    return {name: (by_video | by_day)[name] for name in CONTROL_COLUMNS}
+
+
+def _analyse(rows: DataFrame, analyses: Mapping[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
+    """Apply the analyses side by side, so that some are planned while the jobs of others run."""
+    tables = run_together(rows.sparkSession, [partial(analysis, rows) for analysis in analyses.values()])
+    return dict(zip(analyses, tables, strict=True))
 
 
 def write_report(tables: Mapping[str, DataFrame], folder: str, format: str = "parquet") -> dict[str, DataFrame]:
