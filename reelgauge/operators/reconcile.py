@@ -17,8 +17,8 @@ def reconcile(dumped: DataFrame, stored: DataFrame, table: TableSpec, position:
     """Compare, per primary key, the first dumped row by ``position`` with the stored row.
 
     ``status`` is 'dump_only', 'table_only', 'same' or 'changed'; ``changed_columns`` names the differences in table
-    order. Values compare exactly, and null equals only null. Of a stored row that no dump has, hardly ever more than
-    the key is shuffled.
+    order. Values compare exactly, and null equals only null. Of a stored row that no dump has, mostly just the key is
+    shuffled; that saving fades once the dumps hold many millions of keys.
     """
     key = list(table.keys[0])
     compared = [name for name in table.names if name not in key]
