@@ -5,18 +5,25 @@ common it is overall. It then gains, for each of the video's clues, the logarith
 makes it. Clues are the length band and the words and pairs of Chinese characters in the whole title, description and
 feed post. A clue is stored only for the categories that it clearly favours, so scoring weighs a few categories per
 video instead of all. The model is three tables, so neither vocabulary nor accounts have to fit in memory.
+
+More training gives each clue more votes, so shuffling every video's votes would grow faster than the table. The
+commonest clues are broadcast instead, and their votes are added up where the video lies. Only the rest are joined.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import join_lookup
+from reelgauge.operators.joins import join_lookup, may_be_among
 from reelgauge.session import run_together
-from reelgauge.sizing import spread
+from reelgauge.sizing import fits_broadcast, size_of, spread, total_bytes
 from reelgauge.sources import files
 from reelgauge.workspace import checkpoint
 
@@ -25,24 +32,42 @@ _CHOICE = "struct<cost: double, category: string>"
 MODEL_TABLES = {
     "categories": "category string, size bigint, prior double",
     "accounts": f"owner_mid bigint, habits map<string, double>, usual {_CHOICE}",
-    "clues": "clue string, votes array<struct<category: string, prior: double, weight: decimal(8, 6)>>",
+    "clues": "clue string, votes array<struct<category: string, prior: double, weight: decimal(8, 6)>>, videos bigint",
 }
 
+# Scoring counts weights in millionths, whose sums are as exact as those of the decimals.
+_WEIGHT_UNITS = 10**6
+_VOTES = "array<struct<category: string, log_prior: double, units: bigint>>"
+
 # A clue votes for a category if it makes that at least twice as common, with a log-likelihood ratio that chance reaches
 # in about one of 100,000 pairs.
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 10.0
 
+# What a task holds at once: this much of the clue table, and this many sums of a video and a category.
+BROADCAST_CLUE_BYTES = 64 * 2**20
+MAX_SUMS = 2**21
+
 _IDEOGRAPH = r"\x{4e00}-\x{9fff}\x{3400}-\x{4dbf}\x{20000}-\x{3ffff}"
 _WORD = rf"[[^{_IDEOGRAPH}]&&[\p{{L}}\p{{N}}]]{{2,}}"
 _CHARACTER_PAIR = rf"(?=([{_IDEOGRAPH}]{{2}}))"
 
 
+class _CommonClues(NamedTuple):
+    """The votes of ``clues[i]`` lie from ``offsets[i]`` to ``offsets[i + 1]`` in the three arrays that follow."""
+
+    clues: pa.StringArray
+    offsets: np.ndarray
+    categories: pa.DictionaryArray
+    log_priors: np.ndarray
+    units: np.ndarray
+
+
 def _clues() -> Column:
     text = F.lower(F.concat_ws(" ", "title", "description", "dynamic"))
     words, pairs = F.regexp_extract_all(text, F.lit(_WORD), 0), F.regexp_extract_all(text, F.lit(_CHARACTER_PAIR), 1)
     length_band = F.concat_ws("", F.lit("length:"), F.floor(F.log2("duration")).cast("string"))
-    return F.explode(F.array_distinct(F.concat(words, pairs, F.array(length_band)))).alias("clue")
+    return F.array_distinct(F.concat(words, pairs, F.array(length_band)))
 
 
 def _account_habits(labelled: DataFrame) -> DataFrame:
@@ -60,7 +85,7 @@ def _account_habits(labelled: DataFrame) -> DataFrame:
 
 
 def _clue_votes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
-    clues = spread(labelled, "aid").select("category", _clues())
+    clues = spread(labelled, "aid").select("category", F.explode(_clues()).alias("clue"))
     counts = clues.groupBy("clue", "category").agg(F.count("*").alias("seen"))
     # The window holds one row per category, however common the clue.
     totalled = counts.withColumn("videos", F.sum("seen").over(Window.partitionBy("clue")))
@@ -73,7 +98,7 @@ def _clue_votes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
         .where(seen >= MIN_LIFT * expected)
         .where(seen * log_lift - seen + expected >= MIN_EVIDENCE)
         .groupBy("clue")
-        .agg(F.collect_list(vote).alias("votes"))
+        .agg(F.collect_list(vote).alias("votes"), F.max("videos").alias("videos"))
     )
 
 
@@ -90,33 +115,124 @@ def train(stored: DataFrame, model_folder: str) -> None:
     run_together(stored.sparkSession, [partial(files.save, rows, model_folder, name) for name, rows in tables.items()])
 
 
-def score(stored: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``predicted_tname`` from a saved model; it is null only if the model was trained on nothing.
+def _vote(category: Column, prior: Column, weight: Column) -> Column:
+    units = (weight * _WEIGHT_UNITS).cast("long")
+    return F.struct(category.alias("category"), F.log(prior).alias("log_prior"), units.alias("units"))
 
-    The candidates are the categories that a video's clues vote for, and the account's usual or else the commonest one.
-    """
-    categories, accounts, clues = (
-        stored.sparkSession.read.schema(schema).parquet(files.child(model_folder, name))
-        for name, schema in MODEL_TABLES.items()
+
+def _is_common(clues: DataFrame) -> Column:
+    """A condition that holds for the most frequent clues, as many as fit ``BROADCAST_CLUE_BYTES``."""
+    # Eight bands of frequency to each doubling, so a few hundred at most.
+    band = F.coalesce(F.floor(8 * F.log2("videos")), F.lit(0))
+    room = BROADCAST_CLUE_BYTES
+    for number, size in sorted(clues.groupBy(band).agg(total_bytes(clues)).collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return band > number
+    return F.lit(True)
+
+
+def _collect_clues(common: DataFrame) -> _CommonClues:
+    votes = F.transform("votes", lambda vote: _vote(vote["category"], vote["prior"], vote["weight"]))
+    clues, lists = (column.combine_chunks() for column in common.select("clue", votes).toArrow().columns)
+    categories, log_priors, units = lists.values.flatten()
+    return _CommonClues(
+        clues, lists.offsets.to_numpy(), categories.dictionary_encode(), log_priors.to_numpy(), units.to_numpy()
+    )
+
+
+def _joined_votes(stored: DataFrame, clues: DataFrame, is_common: Column, is_pooled: Column) -> DataFrame:
+    """Per ``aid``, the summed votes of its rare clues, or of all its clues where ``is_pooled`` holds."""
+    asked = (
+        spread(stored, "aid")
+        .where(F.col("aid").isNotNull())
+        .select("aid", F.explode(_clues()).alias("clue"))
+        .where(is_pooled | may_be_among(clues.where(~is_common), ["clue"]))
     )
-    votes = (
-        join_lookup(spread(stored, "aid").select("aid", _clues()), clues, ["clue"], spread_by="aid")
+    return (
+        join_lookup(asked, clues, ["clue"], spread_by="aid")
+        .where(is_pooled | ~is_common)
         .select("aid", F.inline("votes"))
         .groupBy("aid", "category", "prior")
-        .agg((F.log("prior") + F.sum("weight")).alias("score"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("aid")
-        .agg(F.collect_list(F.struct("category", "score")).alias("votes"))
+        .agg(F.collect_list(_vote(F.col("category"), F.col("prior"), F.col("weight"))).alias("votes"))
     )
 
-    def choice(vote: Column) -> Column:
-        habit = F.coalesce(F.try_element_at("habits", vote["category"]), F.lit(0.0))
-        return F.struct((-vote["score"] - habit).alias("cost"), vote["category"].alias("category"))
 
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The row of every entry of some lists, and the entries."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+
+
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).fill_null(-1).to_numpy()
+
+
+def _best_voted(common: _CommonClues, clues: pa.ListArray, votes: pa.ListArray, habits: pa.ListArray) -> pa.Array:
+    """Each video's best choice among the categories that its common ``clues`` or joined ``votes`` name, else null."""
+    voter, joined = _entries(votes)
+    names = pa.concat_arrays([common.categories.dictionary, joined.field("category")]).unique().sort()
+    rows, width = len(clues), len(names)
+    if not rows * width:
+        return pa.nulls(rows, pa.struct({"cost": pa.float64(), "category": names.type}))
+    if rows > 1 and rows * width > MAX_SUMS:
+        halves = slice(rows // 2), slice(rows // 2, rows)
+        return pa.concat_arrays([_best_voted(common, clues[half], votes[half], habits[half]) for half in halves])
+
+    sums, log_priors = np.zeros((rows, width), np.int64), np.zeros(width)
+    category = _places(joined.field("category"), names)
+    sums[voter, category], log_priors[category] = joined.field("units"), joined.field("log_prior")
+
+    category = _places(common.categories.dictionary, names)[common.categories.indices.to_numpy()]
+    log_priors[category] = common.log_priors
+    video, texts = _entries(clues)
+    clue = _places(texts, common.clues)
+    video, clue = video[clue >= 0], clue[clue >= 0]
+    vote, end = common.offsets[clue], common.offsets[clue + 1]
+    # One vote of every clue at a time, so memory does not grow with the votes that a clue has.
+    while len(vote):
+        np.add.at(sums.reshape(-1), video * width + category[vote], common.units[vote])
+        more = vote + 1 < end
+        video, vote, end = video[more], vote[more] + 1, end[more]
+
+    costs = np.where(sums > 0, -(log_priors + sums / _WEIGHT_UNITS), np.inf)
+    video, habit = _entries(habits)
+    category = _places(habit.field("key"), names)
+    costs[video[category >= 0], category[category >= 0]] -= habit.field("value").to_numpy()[category >= 0]
+    cost, best = costs.min(axis=1), names.take(costs.argmin(axis=1))
+    return pa.StructArray.from_arrays([cost, best], ["cost", "category"], mask=pa.array(np.isinf(cost)))
+
+
+def score(stored: DataFrame, model_folder: str) -> DataFrame:
+    """Add ``predicted_tname`` from a saved model; it is null only if the model was trained on nothing.
+
+    The candidates are the categories that a video's clues vote for, and the account's usual or else the commonest one.
+    A video is its ``aid``: rows that share one pool their votes, and a row without one has none.
+    """
+    spark = stored.sparkSession
+    categories, accounts, clues = (
+        spark.read.schema(schema).parquet(files.child(model_folder, name)) for name, schema in MODEL_TABLES.items()
+    )
+    is_common, has_id = _is_common(clues), F.col("aid").isNotNull()
+    common = spark.sparkContext.broadcast(_collect_clues(clues.where(is_common)))
+    repeated = checkpoint(stored.where(has_id).groupBy("aid").count().where(F.col("count") > 1))
+    is_pooled = may_be_among(repeated, ["aid"]) if size_of(repeated) else F.lit(False)
+
+    videos = spread(stored, "aid") if fits_broadcast(accounts) else stored
+    if size_of(repeated) or not clues.where(~is_common).isEmpty():
+        videos = videos.join(_joined_votes(stored, clues, is_common, is_pooled), "aid", "left")
+    else:
+        videos = videos.withColumn("votes", F.lit(None).cast(_VOTES))
+
+    @F.arrow_udf(_CHOICE)
+    def best_voted(own_clues: pa.Array, votes: pa.Array, habits: pa.Array) -> pa.Array:
+        return _best_voted(common.value, own_clues, votes, habits)
+
+    voted = best_voted(F.when(has_id & ~is_pooled, _clues()), "votes", F.map_entries("habits"))
     commonest = categories.agg(F.min(F.struct((-F.log("prior")).alias("cost"), "category"))).scalar()
-    best = F.least(F.array_min(F.transform("votes", choice)), F.coalesce("usual", commonest))
     return (
-        join_lookup(stored, accounts, ["owner_mid"], spread_by="aid", how="left")
-        .join(votes, "aid", "left")
-        .withColumn("predicted_tname", best["category"])
+        join_lookup(videos, accounts, ["owner_mid"], spread_by="aid", how="left")
+        .withColumn("predicted_tname", F.least(voted, F.coalesce("usual", commonest))["category"])
         .drop("votes", "habits", "usual")
     )
