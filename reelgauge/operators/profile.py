@@ -2,58 +2,48 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
 
 from reelgauge.functions.columns import sql_name
-from reelgauge.sizing import spread
 
 
-def _cell(field: StructField) -> str:
-    """SQL for a value's size, and for what tells it from other values of that size: a remainder or the text."""
-    value = sql_name(field.name)
+def _size(value: Column, field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
-        return f"bigint(char_length({value})), int(NULL), {value}"
+        return F.char_length(value).cast("long")
     if isinstance(field.dataType, TimestampType):
-        return f"unix_seconds({value}), int(pmod(unix_micros({value}), 1000000)), string(NULL)"
+        return F.unix_seconds(value)
     if isinstance(field.dataType, IntegralType):
-        return f"bigint({value}), int(NULL), string(NULL)"
+        return value.cast("long")
     raise TypeError(f"cannot profile column {field.name} of type {field.dataType.simpleString()}")
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, and how many values have size zero or below, with the range.
-
-    A value's size is the integer itself, a text's length in code points or a timestamp's epoch seconds. One scan
-    counts the distinct values of all columns together, and every figure is read off those counts.
-    """
-    fields = table.schema.fields
-    cells = ", ".join(f"{index}, {_cell(field)}" for index, field in enumerate(fields))
-    distinct_values = (
-        spread(table, fields[0].name)
-        .selectExpr(f"stack({len(fields)}, {cells}) AS (index, size, remainder, text)")
-        .groupBy("index", "size", "remainder", "text")
+def _column_profile(table: DataFrame, field: StructField) -> DataFrame:
+    return (
+        table.groupBy(F.col(sql_name(field.name)).alias("value"))
         .agg(F.count("*").alias("rows"))
-    )
-    every_column = table.sparkSession.range(0, len(fields), numPartitions=1).select(
-        F.col("id").cast("int").alias("index"), F.lit(0).alias("rows")
+        .select("rows", _size(F.col("value"), field).alias("size"))
+        .selectExpr(
+            "coalesce(sum(rows), 0) AS row_count",
+            "coalesce(sum(IF(size IS NULL, rows, 0)), 0) AS null_count",
+            "count(size) AS distinct_count",
+            "coalesce(sum(IF(size = 0, rows, 0)), 0) AS zero_count",
+            "coalesce(sum(IF(size < 0, rows, 0)), 0) AS negative_count",
+            "min(size) AS min_size",
+            "max(size) AS max_size",
+        )
+        .select(F.lit(field.name).alias("column_name"), "*")
     )
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    size = F.col("size")
-    return (
-        distinct_values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(table.columns), "index").alias("column_name"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            rows_where(size.isNull()).alias("null_count"),
-            F.count(size).alias("distinct_count"),
-            rows_where(size == 0).alias("zero_count"),
-            rows_where(size < 0).alias("negative_count"),
-            F.min(size).alias("min_size"),
-            F.max(size).alias("max_size"),
-        )
-    )
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, exact distinct values, and how many values have size zero or below, with the range.
+
+    A value's size is the integer itself, a text's length in code points or a timestamp's epoch seconds. Each column
+    is scanned and counted on its own, so a task holds a share of one column's distinct values, however wide the table.
+    Columnar files are still read once in all; a frame that is costly to compute should be saved first.
+    """
+    return reduce(DataFrame.union, [_column_profile(table, field) for field in table.schema])
