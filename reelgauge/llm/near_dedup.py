@@ -29,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import GOLDEN_GAMMA, list_array, mix, offsets_of, ranges, runs, slices_by_size
@@ -38,8 +38,8 @@ from reelgauge.llm.corpus import identified_texts, keep_documents, readable_text
 from reelgauge.llm.counting import Blocks, Totals, once_each
 from reelgauge.llm.words import extend, hashed_words
 from reelgauge.operators.components import connected_components
-from reelgauge.operators.joins import broadcast_if_small, join_lookup, may_be_among
-from reelgauge.sizing import shuffle_partitions, size_of, spread
+from reelgauge.operators.joins import MIN_PIECE_ROWS, broadcast_if_small, join_lookup, may_be_among
+from reelgauge.sizing import fits_broadcast, shuffle_partitions, size_of, spread
 from reelgauge.workspace import checkpoint, materialize
 
 _SIGNED = "doc_id long, bag binary, buckets array<long>, sketch array<long>"
@@ -56,6 +56,9 @@ _PARITY_WORDS = 16
 # The members of a large bucket are dealt into tiles of about this many.
 _TILE_ROWS = 256
 
+# This keeps each task's summary of its largest buckets under 200 kB, however many shuffle partitions there are.
+_MAX_CROWDED_BUCKETS = 4_096
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -100,14 +103,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     twins = join_lookup(signed.select("doc_id", "bag"), checkpoint(equal), ["bag"], load="copies", spread_by="doc_id")
     twins = checkpoint(twins.where("doc_id != b").select("doc_id", "b"))
 
-    distinct = signed.join(broadcast_if_small(twins), "doc_id", "anti")
-    entries = distinct.select("doc_id", F.explode("buckets").alias("bucket"), F.lit(None).cast("long").alias("class"))
-    candidates = _candidates(entries, texts, signed, bags)
+    candidates = _candidates(_in_shared_buckets(signed, twins), texts, signed, bags)
     links = _verified(_pairs_with_centres(candidates, similarity), candidates.texts, bags)
 
     so_far = connected_components(links).selectExpr("node AS doc_id", "component AS class")
     entries = checkpoint(candidates.members.select("doc_id", "bucket").join(so_far, "doc_id", "left"))
-    candidates = _candidates(entries, candidates.texts, signed, bags)
+    candidates = _candidates(_in_mixed_buckets(entries), candidates.texts, signed, bags)
     links = links.union(_verified(_pairs_across_classes(candidates, similarity), candidates.texts, bags))
 
     classes = smallest_reachable(links.union(twins))
@@ -123,23 +124,64 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, near_duplicates(docs, similarity))
 
 
-def _candidates(entries: DataFrame, texts: DataFrame, signed: DataFrame, bags: _Bags) -> _Candidates:
-    """Of ``entries`` with a ``bucket``, ``doc_id`` and ``class``, those that may link outside their class.
+def _own_class() -> Column:
+    """A null ``class`` stands for one that holds just the document."""
+    return F.coalesce("class", "doc_id")
+
+
+def _in_shared_buckets(signed: DataFrame, twins: DataFrame) -> DataFrame:
+    """An entry without a class for every document, ``twins`` aside, and bucket in which it is not alone; saved."""
+    distinct = signed.select("doc_id", "buckets").join(broadcast_if_small(twins), "doc_id", "anti")
+    if not fits_broadcast(twins):
+        # Otherwise every pass over the entries would repeat the join's shuffle.
+        distinct = materialize(distinct, "distinct")
+    entries = _with_bucket_sizes(distinct.select("doc_id", F.explode("buckets").alias("bucket")))
+    return checkpoint(entries.where("members > 1").withColumn("class", F.lit(None).cast("long")))
 
-    A null class stands for one that holds just the document.
+
+def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
+    """Add to every entry the number of ``members`` of its ``bucket``.
+
+    Nearly all buckets have a single member, so counting them and joining back would shuffle the entries twice, where a
+    window does so once. Only the few buckets that are too large for one task are counted and looked up.
     """
-    own_class = F.coalesce("class", "doc_id")
-    is_mixed = (F.min(own_class) < F.max(own_class)).alias("is_mixed")
+    members = F.count("*").over(Window.partitionBy("bucket"))
+    if not (buckets := _crowded_buckets(entries)):
+        return entries.withColumn("members", members)
+    is_crowded = F.col("bucket").isin(buckets)
+    sizes = checkpoint(entries.where(is_crowded).groupBy("bucket").agg(F.count("*").alias("members")))
+    looked_up = join_lookup(entries.where(is_crowded), sizes, ["bucket"], load="members", spread_by="doc_id")
+    return entries.where(~is_crowded).withColumn("members", members).unionByName(looked_up)
+
+
+def _crowded_buckets(entries: DataFrame) -> list[int]:
+    """The buckets with more than about a shuffle partition's share of the entries. No count depends on the estimate."""
+    shares = min(shuffle_partitions(entries), _MAX_CROWDED_BUCKETS)
+    [(largest, total)] = entries.selectExpr(f"approx_top_k(bucket, {shares}, {3 * shares})", "count(*)").collect()
+    return [bucket for bucket, members in largest if members > max(total / shares, MIN_PIECE_ROWS)]
+
+
+def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose bucket holds more than one class, with its number of ``members``; saved."""
+    is_mixed = (F.min(_own_class()) < F.max(_own_class())).alias("is_mixed")
     sizes = checkpoint(entries.groupBy("bucket").agg(F.count("*").alias("members"), is_mixed).where("members > 1"))
-    entries = checkpoint(join_lookup(entries, sizes, ["bucket"], load="members", spread_by="doc_id").where("is_mixed"))
+    return checkpoint(join_lookup(entries, sizes, ["bucket"], load="members", spread_by="doc_id").where("is_mixed"))
+
+
+def _candidates(entries: DataFrame, texts: DataFrame, signed: DataFrame, bags: _Bags) -> _Candidates:
+    """Of the saved ``entries``, those that may link outside their class.
+
+    An entry has a ``doc_id``, its ``class``, a ``bucket`` and that bucket's number of ``members``.
+    """
     in_company = checkpoint(entries.groupBy("doc_id", "class").agg(F.sum("members").alias("centrality")))
 
     with_texts = texts.where(may_be_among(in_company, ["doc_id"])).join(in_company, "doc_id")
     measured = Blocks.of(materialize(with_texts, "candidates")).counting(bags.shingle_keys).map(bags.measure, _MEASURED)
     linkable = materialize(measured.where(F.col("shared") / F.col("size") >= bags.similarity.threshold), "linkable")
     profile = F.struct("size", "shared", "parities", "sketch").alias("profile")
+    members = entries.join(linkable, "doc_id").select("bucket", "doc_id", _own_class().alias("class"), "centrality")
     return _Candidates(
-        checkpoint(entries.join(linkable, "doc_id").select("bucket", "doc_id", own_class.alias("class"), "centrality")),
+        checkpoint(members),
         checkpoint(linkable.join(signed, "doc_id").select("doc_id", profile)),
         linkable.select("doc_id", "text"),
     )

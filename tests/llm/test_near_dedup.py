@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelgauge.llm import near_dedup
 from reelgauge.llm.bag_minhash import bag_minhash
@@ -20,6 +21,7 @@ from tests.llm.corpora import (
     untidy_documents,
     words_of,
 )
+from tests.metrics import shuffled_rows, step_metrics
 
 
 def weighted_jaccard(one, other):
@@ -121,3 +123,32 @@ def test_a_large_group_takes_few_comparisons_per_member(spark, monkeypatch):
     kept = near_dedup.drop_near_duplicates(docs)
     assert (kept.columns, rows_of(kept, "doc_id")) == (docs.columns, [(0,), (1_000,)])
     assert sum(compared) < 10 * 1_000
+
+
+def test_bucket_entries_are_shuffled_once_when_nothing_can_be_broadcast(large_spark):
+    rng = random.Random(3)
+    texts = {doc_id: prose(rng, 60) for doc_id in range(1_000)}
+    docs = documents(large_spark, texts | {1_000: texts[0], 1_001: f"{texts[1]} end"})
+
+    def finds_both_copies():
+        assert rows_of(near_dedup.near_duplicates(docs).where("NOT kept")) == [(1_000, 0, False), (1_001, 1, False)]
+
+    entries = len(texts) * near_dedup.Similarity().bands
+    assert entries <= shuffled_rows(large_spark, finds_both_copies) < 1.5 * entries
+
+
+def test_a_crowded_bucket_is_counted_without_meeting_in_one_task(spark):
+    entries = spark.range(2_000).selectExpr("id AS doc_id", "if(id < 1000, -1, id DIV 2) AS bucket")
+    counted = near_dedup._with_bucket_sizes(entries)
+    assert sum(step_metrics(counted, "shuffleRecordsWritten")) == 1_000
+    assert rows_of(counted) == [(n, -1, 1_000) if n < 1_000 else (n, n // 2, 2) for n in range(2_000)]
+    assert rows_of(near_dedup._with_bucket_sizes(entries.where("doc_id < 0"))) == []
+
+
+def test_classes_do_not_depend_on_which_buckets_count_as_crowded(spark, monkeypatch):
+    def every_other_shared(entries):
+        return [bucket for bucket, _ in rows_of(entries.groupBy("bucket").count().where("count > 1"))[::2]]
+
+    monkeypatch.setattr(near_dedup, "_crowded_buckets", every_other_shared)
+    texts = borderline_corpus()
+    assert rows_of(near_dedup.near_duplicates(untidy_documents(spark, texts))) == by_all_pairs(texts)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _steps(step) -> Iterator:
@@ -23,3 +24,18 @@ def step_metrics(frame: DataFrame, name: str) -> list[int]:
     frame.collect()
     steps = _steps(frame._jdf.queryExecution().executedPlan())
     return [step.metrics().apply(name).value() for step in steps if step.metrics().contains(name)]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and return the number of rows that all its jobs together wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped.
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
