@@ -6,13 +6,13 @@ starts with an aggregation that combines rows before the shuffle, so a dominant
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.columns import loose_name
 from reelgauge.functions.labels import format_label
 from reelgauge.functions.times import publish_month
-from reelgauge.operators.grouping import by_category_and_month
+from reelgauge.operators.grouping import GRAINS, by_category_and_month
 from reelgauge.operators.interactions import interaction_counts
 from reelgauge.operators.ordering import exact_median, with_place
 from reelgauge.schema import INTERACTIONS
@@ -99,22 +99,51 @@ def category_engagement_rates(videos: DataFrame) -> DataFrame:
     )
 
 
+def _creator_cells(dated: DataFrame) -> DataFrame:
+    """The categories and months of all creators, with a flag named after each grain: whether the row counts there.
+
+    A creator counts in just one of their cells of a category, of a month and of the whole table. The task that picks
+    those gets at most one row per cell, however many videos the creator has.
+    """
+    cells = dated.where("owner_name IS NOT NULL").select("tname", "pub_month", "owner_name").distinct()
+    # Every cell is listed under its category and under its month, so that one sort serves both subtotals.
+    listed = cells.repartition("owner_name").selectExpr(
+        "*", "stack(2, true, tname, NULL, false, NULL, pub_month) AS (by_category, category, month)"
+    )
+    in_order = Window.partitionBy("owner_name").orderBy("by_category", "category", "month")
+    place = F.row_number().over(in_order)
+    placed = listed.withColumns({"place": place, "opens_subtotal": place == F.rank().over(in_order)})
+    return placed.selectExpr(
+        "tname",
+        "pub_month",
+        "by_category AS category_month",
+        "by_category AND opens_subtotal AS category",
+        "NOT by_category AND opens_subtotal AS month",
+        "place = 1 AS `all`",
+    )
+
+
 def category_month_rollup(videos: DataFrame, tz: str = "UTC") -> DataFrame:
     """Videos, distinct creators, views and likes by category and month, with both subtotals and the grand total.
 
-    Videos are first reduced to one row per category, month and creator, so the cube multiplies those and not the
-    videos.
+    Everything is first reduced to numbers per category and month that add up, so the cube multiplies those and not the
+    videos or the creators.
     """
-    cells = videos.groupBy("tname", publish_month(F.col("pubdate"), tz).alias("pub_month"), "owner_name").agg(
-        F.count("*").alias("videos"),
+    dated = videos.withColumn("pub_month", publish_month(F.col("pubdate"), tz))
+    counters = dated.select("tname", "pub_month", "view_count", "like_count", F.lit(True).alias("is_video"))
+    rows = counters.unionByName(_creator_cells(dated), allowMissingColumns=True)
+    cells = rows.groupBy("tname", "pub_month").agg(
+        F.count_if("is_video").alias("videos"),
         F.count("view_count").alias("videos_with_views"),
         F.sum("view_count").alias("views"),
         F.sum("like_count").alias("likes"),
+        *[F.count_if(grain).alias(f"{grain}_creators") for grain in GRAINS],
     )
+    creators_by_grain = F.array(*[F.sum(f"{grain}_creators") for grain in GRAINS])
     return by_category_and_month(
         cells,
         F.sum("videos").alias("video_count"),
-        F.count_distinct("owner_name").alias("creator_count"),
+        F.get(creators_by_grain, F.grouping_id().cast("int")).alias("creator_count"),
         F.sum("views").alias("view_count"),
         F.sum("likes").alias("like_count"),
         F.try_divide(F.sum("views"), F.sum("videos_with_views")).alias("avg_view_count"),
