@@ -178,15 +178,26 @@ def _candidates(entries: DataFrame, texts: DataFrame, signed: DataFrame, bags: _
     with_texts = texts.where(may_be_among(in_company, ["doc_id"])).join(in_company, "doc_id")
     measured = Blocks.of(materialize(with_texts, "candidates")).counting(bags.shingle_keys).map(bags.measure, _MEASURED)
     linkable = materialize(measured.where(F.col("shared") / F.col("size") >= bags.similarity.threshold), "linkable")
-    profile = F.struct("size", "shared", "parities", "sketch").alias("profile")
     members = entries.join(linkable, "doc_id").select("bucket", "doc_id", _own_class().alias("class"), "centrality")
     return _Candidates(
         checkpoint(members),
-        checkpoint(linkable.join(signed, "doc_id").select("doc_id", profile)),
+        checkpoint(linkable.join(signed, "doc_id").select("doc_id", _profile(bags.similarity))),
         linkable.select("doc_id", "text"),
     )
 
 
+def _profile(similarity: Similarity) -> Column:
+    """What :func:`_may_link` compares, with a field for each word of the parities and the sketch.
+
+    The JVM only interprets a method of over 8,000 bytes, which a join on that condition would be with array lookups or
+    nullable fields. No word is ever null; ``coalesce`` just tells Spark so.
+    """
+    lengths = {"parities": _PARITY_WORDS, "sketch": math.ceil(similarity.components / 64) * _SKETCH_BITS}
+    places = [(name, at) for name, length in lengths.items() for at in range(length)]
+    words = [F.coalesce(F.col(name)[at], F.lit(0)).alias(f"{name}_{at}") for name, at in places]
+    return F.struct("size", "shared", *words).alias("profile")
+
+
 def _may_link(similarity: Similarity) -> Column:
     """Whether the columns ``profile`` and ``other`` leave room for a link.
 
@@ -196,7 +207,7 @@ def _may_link(similarity: Similarity) -> Column:
     """
 
     def differing_bits(field: str, words: int, planes: int) -> str:
-        changes = [f"(profile.{field}[{at}] ^ other.{field}[{at}])" for at in range(words * planes)]
+        changes = [f"(profile.{field}_{at} ^ other.{field}_{at})" for at in range(words * planes)]
         return " + ".join(f"bit_count({' | '.join(changes[word::words])})" for word in range(words))
 
     def reaches(overlap: str) -> Column:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -152,3 +153,20 @@ def test_classes_do_not_depend_on_which_buckets_count_as_crowded(spark, monkeypa
     monkeypatch.setattr(near_dedup, "_crowded_buckets", every_other_shared)
     texts = borderline_corpus()
     assert rows_of(near_dedup.near_duplicates(untidy_documents(spark, texts))) == by_all_pairs(texts)
+
+
+def test_the_comparisons_in_tiles_are_short_enough_for_the_jvm_to_compile(spark, monkeypatch, capsys):
+    across_classes = near_dedup._pairs_across_classes
+
+    def explaining(*arguments):
+        pairs = across_classes(*arguments).select("doc_id", "other_id")
+        pairs.collect()
+        pairs.explain("codegen")
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "_pairs_across_classes", explaining)
+    texts = borderline_corpus()
+    assert rows_of(near_dedup.near_duplicates(untidy_documents(spark, texts))) == by_all_pairs(texts)
+    code = capsys.readouterr().out
+    assert "bit_count" in code
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
