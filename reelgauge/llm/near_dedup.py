@@ -175,15 +175,13 @@ def _candidates(entries: DataFrame, texts: DataFrame, signed: DataFrame, bags: _
     """
     in_company = checkpoint(entries.groupBy("doc_id", "class").agg(F.sum("members").alias("centrality")))
 
-    with_texts = texts.where(may_be_among(in_company, ["doc_id"])).join(in_company, "doc_id")
+    may_be_candidate = may_be_among(in_company, ["doc_id"])
+    with_texts = texts.where(may_be_candidate).join(in_company, "doc_id")
     measured = Blocks.of(materialize(with_texts, "candidates")).counting(bags.shingle_keys).map(bags.measure, _MEASURED)
     linkable = materialize(measured.where(F.col("shared") / F.col("size") >= bags.similarity.threshold), "linkable")
     members = entries.join(linkable, "doc_id").select("bucket", "doc_id", _own_class().alias("class"), "centrality")
-    return _Candidates(
-        checkpoint(members),
-        checkpoint(linkable.join(signed, "doc_id").select("doc_id", _profile(bags.similarity))),
-        linkable.select("doc_id", "text"),
-    )
+    profiles = linkable.join(signed.where(may_be_candidate), "doc_id").select("doc_id", _profile(bags.similarity))
+    return _Candidates(checkpoint(members), checkpoint(profiles), linkable.select("doc_id", "text"))
 
 
 def _profile(similarity: Similarity) -> Column:

@@ -170,3 +170,15 @@ def test_the_comparisons_in_tiles_are_short_enough_for_the_jvm_to_compile(spark,
     code = capsys.readouterr().out
     assert "bit_count" in code
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+
+
+def test_the_sketches_of_documents_without_company_stay_out_of_the_shuffle(large_spark):
+    texts = large_spark.range(2).selectExpr("id AS doc_id", "'the same few words twice' AS text")
+    entries = texts.selectExpr("doc_id", "7L AS bucket", "bigint(NULL) AS class", "2L AS members")
+    signed = large_spark.range(20_000).selectExpr("id AS doc_id", "array_repeat(id, 12) AS sketch")
+
+    def profiles_both():
+        candidates = near_dedup._candidates(entries, texts, signed, near_dedup._Bags(near_dedup.Similarity()))
+        assert rows_of(candidates.profiles, "doc_id") == [(0,), (1,)]
+
+    assert shuffled_rows(large_spark, profiles_both) < 2_000
